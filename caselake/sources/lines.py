@@ -1,0 +1,68 @@
+"""Reading large text files in parallel although their records may span lines.
+
+A reader that starts in the middle of a file cannot know whether it is inside a quoted field or a bracket.
+One cheap pass counts the opening and closing marks in every split; running totals over these counts then
+tell each split in which state it begins.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from caselake.functions.expressions import named, quoted
+from caselake.sources.listing import INPUT, StoredFile, scan
+
+_FILE = quoted(INPUT)
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+def read_lines(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
+    """Each line as ``value``, with the ``split`` that read it and a ``line`` that orders it within the split."""
+    reader = spark.read.format("text").option("lineSep", "\n")
+    return scan(spark, reader, files, "_metadata.file_block_start AS split", "monotonically_increasing_id() AS line")
+
+
+def join_lines(lines: DataFrame, change: str, is_closed: str) -> DataFrame:
+    """Join lines into records, each with its file, its ``value`` and a ``position`` that orders it there.
+
+    Args:
+        lines: The result of ``read_lines``.
+        change: By how much a line's ``value`` moves the nesting level, which starts at 0.
+        is_closed: The condition on a level, written ``{level}``, under which a line break ends a record.
+    """
+    lines = lines.selectExpr("*", f"{change} AS change")
+    entered = f"coalesce(sum(change) OVER (PARTITION BY {_FILE} ORDER BY split {_BEFORE}), 0) AS entered"
+    splits = lines.groupBy(INPUT, "split").agg(*named(change="sum(change)")).selectExpr(_FILE, "split", entered)
+    level = f"entered + coalesce(sum(change) OVER (PARTITION BY {_FILE}, split ORDER BY line {_BEFORE}), 0)"
+    parts = (
+        lines.join(splits, [INPUT, "split"])
+        .selectExpr("*", f"{level} AS level")
+        .selectExpr(
+            _FILE,
+            "struct(split, line) AS position",
+            "value",
+            f"{is_closed.format(level='level')} AS opens",
+            f"{is_closed.format(level='(level + change)')} AS closes",
+        )
+    )
+    within_splits = _glue(parts.where("NOT (opens AND closes)"), "position.split")
+    # At most two pieces per split are still unfinished; only those meet in a window over the whole file.
+    across_splits = _glue(within_splits, "if(opens AND closes, position.split, NULL)")
+    return parts.where("opens AND closes").unionByName(across_splits).drop("opens", "closes")
+
+
+def _glue(parts: DataFrame, scope: str) -> DataFrame:
+    """Join the consecutive parts of each record that share a value of ``scope``."""
+    glued = named(
+        position="min(position)",
+        value=r"array_join(sort_array(collect_list(struct(position, value))).value, '\n')",
+        opens="bool_or(opens)",
+        closes="bool_or(closes)",
+    )
+    return (
+        parts.selectExpr("*", f"{scope} AS scope")
+        .selectExpr("*", f"count_if(opens) OVER (PARTITION BY {_FILE}, scope ORDER BY position) AS record")
+        .groupBy(INPUT, "scope", "record")
+        .agg(*glued)
+        .drop("scope", "record")
+    )
