@@ -54,7 +54,8 @@ def pending_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
 def touched_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """The landed files whose size or modified time is not the recorded one: the only ones worth hashing."""
     untouched = f"file_size = entry.file_size AND {cut_to_seconds('last_modified')} = entry.last_modified"
-    return _with_entries(files, ledger, "left").where(f"entry.file_etag IS NULL OR ({untouched}) IS NOT TRUE").drop("entry")
+    compared = _with_entries(files, ledger, "left")
+    return compared.where(f"entry.file_etag IS NULL OR ({untouched}) IS NOT TRUE").drop("entry")
 
 
 def reconcile(files: DataFrame, ledger: DataFrame) -> DataFrame:

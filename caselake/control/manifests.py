@@ -98,7 +98,9 @@ def _fingerprints(ordered: DataFrame) -> DataFrame:
                     digests[table] = hashlib.md5(usedforsecurity=False)
                 digests[table].update(piece.encode())
         if digests:
-            yield pa.record_batch({"table_name": list(digests), "digest": [md5.hexdigest() for md5 in digests.values()]})
+            yield pa.record_batch(
+                {"table_name": list(digests), "digest": [md5.hexdigest() for md5 in digests.values()]}
+            )
 
     piece = r"concat(if(entry_no = 1, '[', ', '), '\'', url, '\'', if(is_last, ']', '')) AS piece"
     return ordered.selectExpr("table_name", piece).mapInArrow(hash_lists, "table_name string, digest string")

@@ -8,13 +8,13 @@ from pathlib import Path
 from string import Template
 
 
-def definition(name: str, *more_folders: Path) -> str:
-    """The definition as one self-contained query over the exported tables.
+def definitions(*more_folders: Path) -> dict[str, str]:
+    """Every definition in the package and in ``more_folders``, by name, with its parts filled in."""
+    files = (file for folder in (Path(__file__).parent, *more_folders) for file in folder.rglob("*.sql"))
+    templates = {file.stem: Template(file.read_text(encoding="utf-8").strip()) for file in files}
 
-    Args:
-        more_folders: Places outside the package that hold further definitions.
-    """
-    folders = (Path(__file__).parent, *more_folders)
-    (file,) = (file for folder in folders for file in folder.rglob(f"{name}.sql"))
-    template = Template(file.read_text(encoding="utf-8").strip())
-    return template.substitute({part: f"({definition(part, *more_folders)})" for part in template.get_identifiers()})
+    def expanded(name: str) -> str:
+        template = templates[name]
+        return template.substitute({part: f"({expanded(part)})" for part in template.get_identifiers()})
+
+    return {name: expanded(name) for name in templates}

@@ -6,6 +6,9 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A dollar sign is escaped because Spark would substitute "${name}" even inside a string.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def named(**expressions: str) -> list[Column]:
     """Named columns for ``select`` and ``agg``, as in ``agg(*named(calls="count(*)"))``."""
@@ -29,7 +32,7 @@ def literal(value: str | int | float | date | datetime) -> str:
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     if isinstance(value, float):
         return f"double('{value}')"
     return str(value)

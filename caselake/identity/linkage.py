@@ -157,7 +157,8 @@ def link_customers(
     marks = _marks(fields, match_rules(model, threshold, conclusive))
     links = link_by_shared_value(marks, "customer_id", ["pattern_no", "mark"])
     persons = warehouse.mart("customer_persons").replace(assign_persons(customers.select("customer_id"), links))
-    return warehouse.mart("master_customers").replace(master_records(customers.join(persons.read(), "customer_id"))).read()
+    masters = master_records(customers.join(persons.read(), "customer_id"))
+    return warehouse.mart("master_customers").replace(masters).read()
 
 
 def customer_record_linkage(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:

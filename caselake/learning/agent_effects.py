@@ -34,7 +34,8 @@ def agent_effects(calls: DataFrame, direct_up_to: int = DIRECT_SOLVE_CATEGORIES)
     equations = materialize(_unexplained(cells, "total"), "equations")
     solve = _solve_directly if equations.count() <= direct_up_to else _solve_iteratively
     effect = f"sum(total - n * effect) / (sum(n) + {AGENT_PENALTY})"
-    return cells.join(solve(cells, equations), "category").groupBy("agent_id").agg(*named(calls="sum(n)", effect=effect))
+    solved = cells.join(solve(cells, equations), "category")
+    return solved.groupBy("agent_id").agg(*named(calls="sum(n)", effect=effect))
 
 
 def _unexplained(cells: DataFrame, amount: str) -> DataFrame:
@@ -43,7 +44,8 @@ def _unexplained(cells: DataFrame, amount: str) -> DataFrame:
     For the cells' totals this is ``b``, and for ``n * c`` it is ``S c``.
     """
     absorbed = cells.groupBy("agent_id").agg(*named(per_call=f"sum({amount}) / (sum(n) + {AGENT_PENALTY})"))
-    return cells.join(absorbed, "agent_id").groupBy("category").agg(*named(n="sum(n)", rest=f"sum({amount} - n * per_call)"))
+    left_over = named(n="sum(n)", rest=f"sum({amount} - n * per_call)")
+    return cells.join(absorbed, "agent_id").groupBy("category").agg(*left_over)
 
 
 def _solve_directly(cells: DataFrame, equations: DataFrame) -> DataFrame:
@@ -63,7 +65,8 @@ def _solve_directly(cells: DataFrame, equations: DataFrame) -> DataFrame:
     positions = literal_rows(spark, enumerate(row.category for row in rows), "position int, category string")
     mixes = cells.join(positions, "category").groupBy("agent_id").agg(*named(mix="collect_list(struct(position, n))"))
     system = np.diag([float(row.n) for row in rows])
-    for entry, value in mixes.mapInArrow(absorbed_parts, "entry long, value double").groupBy("entry").sum("value").collect():
+    parts = mixes.mapInArrow(absorbed_parts, "entry long, value double")
+    for entry, value in parts.groupBy("entry").sum("value").collect():
         system.flat[entry] -= value
     effects = np.linalg.solve(system, [row.rest for row in rows])
     return literal_rows(spark, zip((row.category for row in rows), effects.tolist()), "category string, effect double")
@@ -79,7 +82,11 @@ def _solve_iteratively(cells: DataFrame, equations: DataFrame) -> DataFrame:
         probed = materialize(state.join(_unexplained(cells.join(state, "category"), "n * direction"), "category"))
         step = literal(error / probed.selectExpr("sum(direction * rest)").collect()[0][0])
         moved = probed.selectExpr(
-            "category", "n", "direction", f"effect + {step} * direction AS effect", f"residual - {step} * rest AS residual"
+            "category",
+            "n",
+            "direction",
+            f"effect + {step} * direction AS effect",
+            f"residual - {step} * rest AS residual",
         )
         earlier_error, error = error, moved.selectExpr("sum(residual * residual / n)").collect()[0][0]
         direction = f"residual / n + {literal(error / earlier_error)} * direction AS direction"

@@ -30,11 +30,12 @@ def forecast_series(daily: DataFrame, start: date, horizon: int = HORIZON_DAYS)
     """
     series = daily.where(f"day < {literal(start)}").select(*_SERIES).distinct()
     median = "median(count) OVER (PARTITION BY channel, complaint_category)"
+    is_ordinary = "count <= 1.5 * usual + 3 * sqrt(usual + 1)"
     by_weekday = (
         _every_day(series, daily, start - timedelta(HISTORY_DAYS), HISTORY_DAYS)
         .selectExpr("*", f"{median} AS usual")
         .groupBy(*_SERIES, *named(weekday="weekday(day)"))
-        .agg(*named(typical="coalesce(avg(count) FILTER (WHERE count <= 1.5 * usual + 3 * sqrt(usual + 1)), median(count))"))
+        .agg(*named(typical=f"coalesce(avg(count) FILTER (WHERE {is_ordinary}), median(count))"))
     )
     level = "avg(typical) OVER (PARTITION BY channel, complaint_category)"
     factor = "try_divide(avg(typical) OVER (PARTITION BY channel, weekday), avg(typical) OVER (PARTITION BY channel))"

@@ -63,12 +63,14 @@ def predict_unresolved_calls(
             *_AGENT_FEATURES,
         )
     )
-    history, new = examples.where("is_history").selectExpr("*", "double(unresolved) AS label"), examples.where("NOT is_history")
+    history = examples.where("is_history").selectExpr("*", "double(unresolved) AS label")
+    new = examples.where("NOT is_history")
     if history.isEmpty():
         return new.selectExpr("complaint_id", "unresolved", "0.5D AS risk")
     features = ("complaint_category", "log_length", "length_unknown", *_AGENT_FEATURES)
-    model = PipelineModel.load(fit_and_save(history, features, LogisticRegression(family="binomial", **_FIT), model_dir))
-    return model.transform(new).select("complaint_id", "unresolved", vector_to_array("probability")[1].alias("risk"))
+    saved = fit_and_save(history, features, LogisticRegression(family="binomial", **_FIT), model_dir)
+    scored = PipelineModel.load(saved).transform(new)
+    return scored.select("complaint_id", "unresolved", vector_to_array("probability")[1].alias("risk"))
 
 
 def predict_resolution_time(
@@ -93,10 +95,12 @@ def predict_resolution_time(
             *_AGENT_FEATURES,
         )
     )
-    history, new = examples.where("is_history").selectExpr("*", "log1p(actual_hours) AS label"), examples.where("is_new")
+    history = examples.where("is_history").selectExpr("*", "log1p(actual_hours) AS label")
+    new = examples.where("is_new")
     reported = ("channel", "complaint_id", "actual_hours")
     if history.isEmpty():
         return new.selectExpr(*reported, "24D AS predicted_hours")
     features = ("channel", "complaint_category", "channel_category", *_AGENT_FEATURES)
-    model = PipelineModel.load(fit_and_save(history, features, LinearRegression(**_FIT), model_dir))
-    return model.transform(new).selectExpr(*reported, "greatest(expm1(prediction), 0) AS predicted_hours")
+    saved = fit_and_save(history, features, LinearRegression(**_FIT), model_dir)
+    scored = PipelineModel.load(saved).transform(new)
+    return scored.selectExpr(*reported, "greatest(expm1(prediction), 0) AS predicted_hours")

@@ -34,8 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = levels.pop()
     for leaders in reversed(levels):
-        onward = labels.selectExpr("node AS leader", "leader AS last_leader")
-        labels = materialize(lookup(leaders, onward, ["leader"]).selectExpr("node", "coalesce(last_leader, leader) AS leader"))
+        followed = lookup(leaders, labels.selectExpr("node AS leader", "leader AS last_leader"), ["leader"])
+        labels = materialize(followed.selectExpr("node", "coalesce(last_leader, leader) AS leader"))
     components = labels.groupBy("leader").agg(*named(component="min(node)", size="count(*)"))
     return lookup(labels, components, ["leader"]).drop("leader")
 

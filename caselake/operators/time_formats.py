@@ -58,7 +58,9 @@ class _Value:
     def shape(self) -> str:
         """What values that are spelled alike share: the kinds of their date fields, and their separator."""
         fields = [self.part[f"field{index}"] for index in range(3)]
-        kinds = [f"CASE WHEN {field} >= 'A' THEN 'a' WHEN length({field}) > 2 THEN '4' ELSE '2' END" for field in fields]
+        kinds = [
+            f"CASE WHEN {field} >= 'A' THEN 'a' WHEN length({field}) > 2 THEN '4' ELSE '2' END" for field in fields
+        ]
         return f"concat({', '.join(kinds)}, {self.part['separator']})"
 
     def date(self, order: str) -> str:

@@ -4,6 +4,7 @@ These loads remember nothing, so a second call appends the same rows again.
 """
 
 from collections.abc import Sequence
+from itertools import compress
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from caselake.storage.scratch import materialize
 from caselake.storage.table import Table
 from caselake.storage.warehouse import Warehouse
 
+FileFormat = Literal["parquet", "json"]
+
 # Where a raw row came from: its file's stem and URL, and the manifest that listed the file, if any.
 LINEAGE_COLUMNS = {"source_stem": "string", "source_file": "string", "manifest": "string"}
 
@@ -60,12 +63,14 @@ def read_json_lines(spark: SparkSession, feed: Feed, urls: Sequence[str]) -> Dat
     reader = spark.read.schema(ddl(dict.fromkeys(feed.raw_columns, "string")))
     text = reader.options(mode="FAILFAST", ignoreMissingFiles=False).json([exact_path(url) for url in urls])
     rows = text.selectExpr(
-        "*", f"{file_stem(unescaped('_metadata.file_name'))} AS source_stem", f"{unescaped('_metadata.file_path')} AS source_file"
+        "*",
+        f"{file_stem(unescaped('_metadata.file_name'))} AS source_stem",
+        f"{unescaped('_metadata.file_path')} AS source_file",
     )
     return with_recognised_times(rows, [name for name, kind in feed.raw_columns.items() if kind in TIME_TYPES])
 
 
-def read_listed(manifest: Location, feed: Feed, file_format: Literal["parquet", "json"] = "parquet") -> DataFrame | None:
+def read_listed(manifest: Location, feed: Feed, file_format: FileFormat = "parquet") -> DataFrame | None:
     """The rows of exactly the files that a manifest lists, each file once; None if there is no such file.
 
     A missing file is an error if its entry is mandatory, and is passed over otherwise.
@@ -73,7 +78,7 @@ def read_listed(manifest: Location, feed: Feed, file_format: Literal["parquet",
     spark = manifest.spark
     entries = [entry for entry in read_manifest(manifest) if entry]
     listed = sorted({entry["url"] for entry in entries if entry.get("url")})
-    found = {url for url, exists in zip(listed, in_parallel(spark, lambda url: Location(spark, url).exists(), listed)) if exists}
+    found = set(compress(listed, in_parallel(spark, lambda url: Location(spark, url).exists(), listed)))
     for entry in entries:
         if entry.get("mandatory") and entry.get("url") not in found:
             raise FileNotFoundError(f"{manifest} lists the mandatory file {entry.get('url')}, which does not exist")
@@ -83,9 +88,7 @@ def read_listed(manifest: Location, feed: Feed, file_format: Literal["parquet",
     return as_raw(feed, read(spark, feed, sorted(found)).selectExpr("*", f"{literal(manifest.url)} AS manifest"))
 
 
-def load_manifest(
-    manifest: Location, warehouse: Warehouse, feed: Feed, file_format: Literal["parquet", "json"] = "parquet"
-) -> Table:
+def load_manifest(manifest: Location, warehouse: Warehouse, feed: Feed, file_format: FileFormat = "parquet") -> Table:
     """Append the files that one manifest lists to the feed's raw table, all or nothing."""
     table = declare_raw(warehouse, feed)
     rows = read_listed(manifest, feed, file_format)
@@ -119,7 +122,9 @@ def replay_manifests(manifests: DataFrame, lake: Lake, warehouse: Warehouse, fee
     blocked = listed.where("source_file IS NULL AND mandatory").selectExpr("manifest_key", "'failed' AS status")
     judged = lookup(listed, blocked, ["manifest_key"]).fillna("success", ["status"])
     loads = materialize(
-        judged.where("status = 'success' AND source_file IS NOT NULL").selectExpr("source_file", "manifest_key AS manifest")
+        judged.where(
+            "status = 'success' AND source_file IS NOT NULL"
+        ).selectExpr("source_file", "manifest_key AS manifest")
     )
 
     table = declare_raw(warehouse, feed)

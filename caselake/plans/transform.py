@@ -47,7 +47,11 @@ def run_transform(
         .agg(*named(checks_run="int(count(*))", checks_failed="int(count_if(NOT passed))"))
         .join(sizes, "model", "left")
         .selectExpr(
-            "model", f"{_MATERIALIZATION} AS materialization", "coalesce(count, 0) AS row_count", "checks_run", "checks_failed"
+            "model",
+            f"{_MATERIALIZATION} AS materialization",
+            "coalesce(count, 0) AS row_count",
+            "checks_run",
+            "checks_failed",
         )
     )
     return Outcome(report, checks.problems)

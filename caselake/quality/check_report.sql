@@ -9,7 +9,8 @@ SELECT k.model, k.column_name, check_name,
                          WHEN v.value IS NULL THEN 0
                          WHEN check_name = 'unique' AND v.n > 1 THEN 1
                          WHEN check_name = 'accepted_values' AND NOT list_contains(accepted, v.value) THEN 1
-                         WHEN check_name = 'relationships' AND parent.value IS NULL THEN v.n END), 0)::BIGINT AS failures,
+                         WHEN check_name = 'relationships' AND parent.value IS NULL THEN v.n
+                    END), 0)::BIGINT AS failures,
        failures = 0 AS passed
 FROM checks k
 LEFT JOIN counted v ON v.model = k.model AND v.column_name = k.column_name

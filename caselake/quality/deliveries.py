@@ -26,21 +26,23 @@ def delivery_gaps(raw: Mapping[Feed, DataFrame]) -> DataFrame:
         days.where("day IS NOT NULL")
         .distinct()
         .selectExpr("*", "lead(day) OVER (PARTITION BY channel ORDER BY day) AS next_day")
-        .selectExpr("channel", "day + 1 AS gap_start", "next_day - 1 AS gap_end", "datediff(next_day, day) - 1 AS gap_days")
+        .selectExpr(
+            "channel", "day + 1 AS gap_start", "next_day - 1 AS gap_end", "datediff(next_day, day) - 1 AS gap_days"
+        )
         .where("gap_days > 0")
     )
 
 
 def arrival_lags(complaints: DataFrame) -> DataFrame:
     """Per channel, how many complaints took each number of days to be loaded for the first time."""
-    share = "sum(complaints) OVER (PARTITION BY channel ORDER BY lag_days) / sum(complaints) OVER (PARTITION BY channel)"
+    so_far = "sum(complaints) OVER (PARTITION BY channel ORDER BY lag_days)"
     return (
         complaints.groupBy(*COMPLAINT_KEY)
         .agg(*named(lag_days=f"datediff({day_of('min(load_timestamp)')}, {day_of('min(complaint_date)')})"))
         .where("lag_days IS NOT NULL")
         .groupBy("channel", "lag_days")
         .agg(*named(complaints="count(*)"))
-        .selectExpr("*", f"{share} AS cumulative_share")
+        .selectExpr("*", f"{so_far} / sum(complaints) OVER (PARTITION BY channel) AS cumulative_share")
     )
 
 

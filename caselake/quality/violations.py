@@ -91,7 +91,11 @@ def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
     checks = (Relationship("complaints", "customer_id", "customers"), Relationship("complaints", "agent_id", "agents"))
     return stack(
         check.violations(models).selectExpr(
-            "channel", "complaint_id", f"'{check.column}' AS column_name", f"{check.column} AS missing_key", "load_timestamp"
+            "channel",
+            "complaint_id",
+            f"'{check.column}' AS column_name",
+            f"{check.column} AS missing_key",
+            "load_timestamp",
         )
         for check in checks
     )

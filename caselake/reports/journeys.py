@@ -43,7 +43,8 @@ def repeat_complaints(spark: SparkSession, tables_dir: str, within_hours: int =
         inclusive=False,
     )
     timeline = with_running(arrivals.unionByName(expiries, allowMissingColumns=True), predecessors)
-    return timeline.where("change = 1 AND earlier_complaints > 0").select(*columns, "earlier_complaints", "previous_date")
+    repeats = timeline.where("change = 1 AND earlier_complaints > 0")
+    return repeats.select(*columns, "earlier_complaints", "previous_date")
 
 
 def complaint_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,6 +55,7 @@ def complaint_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_day = "OVER (PARTITION BY customer_id ORDER BY day)"
     moment = "struct(complaint_date AS time, channel)"
     continues = f"earliest.time - lag(latest.time) {by_day} <= INTERVAL {EPISODE_GAP_HOURS} HOURS"
+    day = named(earliest=f"min({moment})", latest=f"max({moment})", n="count(*)", channels=f"bit_or({CHANNEL_BIT})")
     episode = named(
         episode_start="min(earliest).time",
         episode_end="max(latest).time",
@@ -65,7 +67,7 @@ def complaint_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         _placed_complaints(spark, tables_dir)
         .groupBy("customer_id", *named(day=day_of("complaint_date")))
-        .agg(*named(earliest=f"min({moment})", latest=f"max({moment})", n="count(*)", channels=f"bit_or({CHANNEL_BIT})"))
+        .agg(*day)
         .selectExpr("*", f"{continues} AS continues")
         .selectExpr("*", f"int(count_if(continues IS NOT TRUE) {by_day}) AS episode_no")
         .groupBy("customer_id", "episode_no")

@@ -54,11 +54,12 @@ def backlog_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A resolved complaint without a sensible resolution date closes on the day that it opened.
     """
+    opening_day = day_of("complaint_date")
     closing_day = f"if({IS_RESOLVED}, {day_of('greatest(complaint_date, resolution_date)')}, NULL)"
     return (
         read_current(spark, tables_dir)
         .where("complaint_date IS NOT NULL")
-        .selectExpr("channel", f"stack(2, {day_of('complaint_date')}, true, {closing_day}, false) AS (backlog_day, opens)")
+        .selectExpr("channel", f"stack(2, {opening_day}, true, {closing_day}, false) AS (backlog_day, opens)")
         .where("backlog_day IS NOT NULL")
         .groupBy("channel", "backlog_day")
         .agg(*named(opened="count_if(opens)", closed="count_if(NOT opens)"))
@@ -84,6 +85,7 @@ def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     A complaint is first reduced to one status per load, which bounds what its window has to sort.
     """
     in_load_order = "OVER (PARTITION BY complaint_id, channel ORDER BY load_timestamp)"
+    wait = seconds_between("since", "load_timestamp")
     return (
         read_complaints(spark, tables_dir)
         .where("load_timestamp IS NOT NULL AND resolution_status IS NOT NULL")
@@ -94,5 +96,5 @@ def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
         .selectExpr("*", f"lag(load_timestamp) {in_load_order} AS since")
         .where("from_status IS NOT NULL")
         .groupBy("channel", "from_status", "to_status")
-        .agg(*named(transitions="count(*)", mean_wait_hours=f"avg({seconds_between('since', 'load_timestamp')}) / 3600"))
+        .agg(*named(transitions="count(*)", mean_wait_hours=f"avg({wait}) / 3600"))
     )

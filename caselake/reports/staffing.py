@@ -58,5 +58,5 @@ def hourly_concurrency(intervals: DataFrame, start: str, end: str) -> DataFrame:
 
 def peak_concurrent_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report per hour the most calls in progress at once and the total talk time, for staffing."""
-    calls = read_current(spark, tables_dir, [CALL_LOGS])
-    return hourly_concurrency(calls, "complaint_date", "resolution_date").toDF("hour_start", "peak_calls", "talk_seconds")
+    hours = hourly_concurrency(read_current(spark, tables_dir, [CALL_LOGS]), "complaint_date", "resolution_date")
+    return hours.toDF("hour_start", "peak_calls", "talk_seconds")

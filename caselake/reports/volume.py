@@ -59,7 +59,9 @@ def volume_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("complaint_category", *named(complaint_day=_DAY))
         .agg(*named(complaints="count(*)", customers=_CUSTOMERS))
     )
-    week_before = "OVER (PARTITION BY complaint_category ORDER BY complaint_day RANGE BETWEEN 7 PRECEDING AND 1 PRECEDING)"
+    week_before = (
+        "OVER (PARTITION BY complaint_category ORDER BY complaint_day RANGE BETWEEN 7 PRECEDING AND 1 PRECEDING)"
+    )
     return (
         daily.selectExpr("*", f"coalesce(sum(complaints) {week_before}, 0) AS before")
         .where(F.col("complaint_day") >= daily.selectExpr("min(complaint_day) + 7").scalar())
@@ -100,7 +102,10 @@ def distinct_complainers(sketches: DataFrame) -> DataFrame:
     return (
         sketches.selectExpr("*", "explode(sequence(0, 6)) AS days_later")
         .selectExpr(
-            "complaint_day + days_later AS complaint_day", "explode(array(channel, 'all')) AS channel", "days_later", "sketch"
+            "complaint_day + days_later AS complaint_day",
+            "explode(array(channel, 'all')) AS channel",
+            "days_later",
+            "sketch",
         )
         .groupBy("complaint_day", "channel")
         .agg(*estimates)

@@ -119,9 +119,10 @@ def _splittable(spark: SparkSession, files: Sequence[StoredFile]) -> tuple[list[
     """
     if not files:
         return [], []
+    quote_inside_a_field = r"""contains(value, '"') AND value RLIKE r'[^,"]"[^,"\r]'"""
     findings = named(
         spans_lines=rf"bool_or(mod({_QUOTES}, 2) = 1 OR locate('\r', value) BETWEEN 1 AND length(value) - 1)",
-        stray_quotes=rf"""mod(sum({_QUOTES}), 2) = 1 OR bool_or(contains(value, '"') AND value RLIKE r'[^,"]"[^,"\r]')""",
+        stray_quotes=f"mod(sum({_QUOTES}), 2) = 1 OR bool_or({quote_inside_a_field})",
     )
     found = {row[INPUT]: row for row in read_lines(spark, files).groupBy(INPUT).agg(*findings).collect()}
     return (

@@ -99,7 +99,9 @@ def _members(spark: SparkSession, files: Sequence[StoredFile], brackets: str) ->
         )
         .where("value != ''")
         .selectExpr("*", f"{body} AS body", "length(body) > 1 AND endswith(body, ',') AS continues")
-        .selectExpr(_FILE, "position", "opens", "closes", "continues", "left(body, length(body) - int(continues)) AS members")
+        .selectExpr(
+            _FILE, "position", "opens", "closes", "continues", "left(body, length(body) - int(continues)) AS members"
+        )
     )
 
 

@@ -3,11 +3,14 @@
 Like every Spark file source, the listings leave out empty files and names that start with ``_`` or ``.``.
 """
 
+import hashlib
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,17 +100,13 @@ def _binary_files(root: Location, prefixes: Iterable[str]) -> DataFrame:
     present = [(root / prefix).exact for prefix in prefixes if (root / prefix).exists()]
     if not present:
         return literal_rows(root.spark, [], f"{BINARY_FILE}, file_uri string")
-    return with_uri(root.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present))
+    reader = root.spark.read.format("binaryFile").options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    return with_uri(reader.load(present))
 
 
 def _streamed_md5(uri_column: str) -> Column:
     def md5_of(uri: str) -> str:
-        import hashlib
-        import re
-
-        from pyarrow.fs import FileSystem
-
-        system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+        system, path = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="%/:@"))
         digest = hashlib.md5(usedforsecurity=False)
         with system.open_input_stream(path, compression=None) as stream:
             while piece := stream.read(8 * 2**20):

@@ -1,4 +1,8 @@
-"""Reading a folder of exported tables, each stored as ``<name>.parquet``."""
+"""The input of the jobs that take a ``tables_dir``.
+
+That is a folder of exported tables, each stored as ``<name>.parquet``. For jobs that read only the raw tables
+and the ledger, a warehouse folder will do as well.
+"""
 
 from collections.abc import Iterable
 
@@ -6,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caselake.feeds import FEEDS, Feed
 from caselake.functions.expressions import ddl
-from caselake.storage.location import exact_path
+from caselake.storage.location import Location
+from caselake.storage.table import Table
 
 MANIFEST_ENTRIES = "array<struct<url: string, mandatory: boolean, meta: struct<content_length: bigint>>>"
 
@@ -34,16 +39,20 @@ TABLE_COLUMNS = {
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One exported table. Declaring the schema, where it is fixed, saves the job that would infer it."""
+    """One table of the folder. Declaring its schema, where that is fixed, saves the job that would infer it."""
+    folder = Location(spark, tables_dir)
+    exported = folder / f"{name}.parquet"
+    if not exported.exists() and (stored := Table(folder / "raw" / name.removeprefix("raw_"))).exists():
+        return stored.read().select(*TABLE_COLUMNS[name])
     reader = spark.read.schema(ddl(TABLE_COLUMNS[name])) if name in TABLE_COLUMNS else spark.read
-    return reader.parquet(exact_path(f"{tables_dir}/{name}.parquet"))
+    return reader.parquet(exported.exact)
 
 
 def read_raw(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
-    """The exported raw table of one feed."""
+    """The raw table of one feed."""
     return read_table(spark, tables_dir, f"raw_{feed.name}")
 
 
 def read_raw_tables(spark: SparkSession, tables_dir: str, feeds: Iterable[Feed] = FEEDS) -> dict[Feed, DataFrame]:
-    """The exported raw tables of several feeds."""
+    """The raw tables of several feeds."""
     return {feed: read_raw(spark, tables_dir, feed) for feed in feeds}

@@ -32,8 +32,8 @@ def ingest_call_logs(
     of files is then read like those of the daily extract.
     """
     landing.create({**source.feed.landed_columns, LOAD_TIME: "timestamp_ntz", "file_key": "string"})
-    reader = arriving_files(source.spark, files_per_batch).format("binaryFile").schema(BINARY_FILE)
-    files = with_uri(reader.load((source.root / source.prefix).exact)).selectExpr(*describe(source.root))
+    arrivals = arriving_files(source.root / source.prefix, "binaryFile", BINARY_FILE, files_per_batch)
+    files = with_uri(arrivals).selectExpr(*describe(source.root))
 
     def land(batch: DataFrame, batch_no: int) -> None:
         arrived = batch.collect()

@@ -74,7 +74,9 @@ def track_open_cases(feeds: Mapping[Feed, DataFrame], states: Table, counts: Tab
     after each batch. That is a scan of three columns and a shuffle of one row per agent and task.
     """
     summary = named(
-        open_complaints="count(*)", blocked="count_if(resolution_status = 'Blocked')", oldest_complaint="min(complaint_date)"
+        open_complaints="count(*)",
+        blocked="count_if(resolution_status = 'Blocked')",
+        oldest_complaint="min(complaint_date)",
     )
 
     def update(batch: DataFrame, _: int) -> None:

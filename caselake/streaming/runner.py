@@ -4,13 +4,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from caselake.feeds import Feed
 from caselake.functions.expressions import ddl
 from caselake.session import session_settings
 from caselake.sources.listing import FILES_PER_BATCH
-from caselake.storage.location import exact_path
+from caselake.storage.location import Location
 from caselake.storage.table import Notes, Table
 
 # Rows count however late they come, so state never expires. It is kept on disk rather than on the heap, and
@@ -23,14 +23,18 @@ STATE_SETTINGS = {
 }
 
 
-def arriving_files(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
-    """A reader of the files that appear below a folder, whatever their modified time."""
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d")
+def arriving_files(folder: Location, file_format: str, schema: str, files_per_batch: int) -> DataFrame:
+    """A stream of the files that appear below a folder, whatever their modified time."""
+    # Given as a pattern, the folder does not have to exist before the first delivery.
+    parent, _, name = folder.exact.rpartition("/")
+    pattern = parent + "/{" + name.replace(",", "\\,") + "}"
+    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+    return folder.spark.readStream.load(pattern, file_format, schema, **options)
 
 
 def raw_stream(spark: SparkSession, feed: Feed, folder: object, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The raw rows of a feed, as their Parquet files appear in a folder."""
-    return arriving_files(spark, files_per_batch).schema(ddl(feed.raw_columns)).parquet(exact_path(str(folder)))
+    return arriving_files(Location(spark, folder), "parquet", ddl(feed.raw_columns), files_per_batch)
 
 
 @dataclass(frozen=True)
