@@ -2,7 +2,5 @@
 SELECT table_name, 's3://lake.example/' || object_key AS file_path, trim(file_etag, '"') AS file_etag,
        file_size, last_modified
 FROM lake_objects
-JOIN (VALUES ('customers', 'customers'), ('agents', 'agents'), ('webforms', 'webforms'),
-             ('social_media', 'socialmedias'), ('call_logs', 'callcenters')) feeds (table_name, folder)
-  ON starts_with(object_key, 'raw_datas/' || folder || '/')
+JOIN ${feed_folders} ON starts_with(object_key, 'raw_datas/' || folder || '/')
 WHERE object_key ILIKE '%.parquet'

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caselake.defaults import LAKE_URL, REPORT_TIME
 from caselake.feeds import FEEDS, Feed
 from caselake.functions.expressions import literal, named
-from caselake.functions.paths import file_stem, has_suffix, unquoted_tag
+from caselake.functions.paths import file_stem, has_suffix, landed_key, unquoted_tag
 from caselake.functions.times import cut_to_seconds
 from caselake.operators.merge import merge_into
 from caselake.operators.skew import lookup
@@ -35,8 +35,8 @@ def landed_files(objects: DataFrame, lake_url: str = LAKE_URL) -> DataFrame:
 
 
 def loaded_files(ledger: DataFrame, feed: Feed) -> DataFrame:
-    """The path, tag and size of every file that one table has loaded."""
-    return ledger.where(f"table_name = {literal(feed.name)}").select("file_path", "file_etag", "file_size")
+    """The entries of the files that one table has loaded."""
+    return ledger.where(f"table_name = {literal(feed.name)}")
 
 
 def _with_entries(files: DataFrame, ledger: DataFrame, how: str) -> DataFrame:
@@ -116,3 +116,30 @@ def ledger_upsert(
     counts = rows_per_stem(read_raw_tables(spark, tables_dir))
     record_files(ledger, materialize(lookup(pending, counts, ["table_name", "source_stem"])), clock)
     return ledger.read()
+
+
+def load_row_counts(spark: SparkSession, tables_dir: str, lake_url: str = LAKE_URL) -> DataFrame:
+    """Count each file's rows in the raw tables, and say whether the ledger has the count of its last load right."""
+    counts = named(
+        versions="count(*)",
+        rows_in_table="sum(count)",
+        rows_last_loaded="max_by(count, struct(load_timestamp IS NULL, load_timestamp))",
+    )
+    ledger = read_table(spark, tables_dir, "file_ledger")
+    return stack(
+        rows.groupBy("source_stem", "load_timestamp")
+        .count()
+        .groupBy("source_stem", *named(file_path=landed_key(lake_url + feed.prefix, "source_stem")))
+        .agg(*counts)
+        .join(loaded_files(ledger, feed), "file_path", "left")
+        .selectExpr(
+            f"'{feed.name}' AS table_name",
+            "source_stem",
+            "versions",
+            "rows_in_table",
+            "rows_last_loaded",
+            "rows_loaded AS rows_recorded",
+            "rows_loaded <=> rows_last_loaded AS agrees",
+        )
+        for feed, rows in read_raw_tables(spark, tables_dir).items()
+    )

@@ -5,7 +5,7 @@ from caselake.identity import duplicates, linkage
 from caselake.learning import agent_effects, forecast, predictions, segments
 from caselake.models import dimensions, enriched, fact, staging
 from caselake.plans import extract, transform, upkeep
-from caselake.quality import deliveries, profiles, source_audit, suites, violations
+from caselake.quality import consistency, deliveries, profiles, source_audit, suites, violations
 from caselake.reports import agents, customers, journeys, resolution, staffing, volume
 
 JOBS = {
@@ -21,6 +21,7 @@ JOBS = {
         manifests.verify_manifest_urls,
         ledger.ledger_upsert,
         ledger.ledger_reconciliation,
+        ledger.load_row_counts,
         manifests.expired_manifests,
         readiness.source_readiness,
         # Models and their upkeep
@@ -59,6 +60,9 @@ JOBS = {
         deliveries.arrival_lag_report,
         deliveries.late_arriving_customers,
         profiles.heavy_hitter_customers,
+        consistency.fact_merge_drift,
+        consistency.conflicting_versions,
+        consistency.damaged_key_repairs,
         # Customer identity
         duplicates.customer_near_duplicates,
         duplicates.customer_identity_clusters,

@@ -15,17 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caselake.defaults import PERIOD_START
 from caselake.feeds import CALL_LOGS, SOCIAL_MEDIA, STATUSES, WEBFORMS
-from caselake.functions.expressions import literal, one_of
+from caselake.functions.expressions import literal, named, one_of
 from caselake.models.dimensions import read_agents
 from caselake.models.fact import DURATION_SECONDS, HAS_RESOLUTION_TIME, IS_OPEN, read_current
 from caselake.operators.skew import lookup
 from caselake.storage.scratch import materialize, scratch_folder
 
 HASHED_FEATURES = 2**13
-_FIT = {"regParam": 1e-3, "maxIter": 40, "tol": 1e-5}
+_FIT = {"weightCol": "weight", "regParam": 1e-3, "maxIter": 40, "tol": 1e-5}
 _AGENT_FEATURES = ("log_experience", "experience_unknown")
 
 
+def _in_steps(logarithm: str) -> str:
+    """A logarithm in steps of an eighth, far finer than the noise, so that examples repeat."""
+    return f"rint(8 * {logarithm}) / 8"
+
+
 def with_agent_features(complaints: DataFrame, agents: DataFrame) -> DataFrame:
     """Add the agent's experience on a logarithmic scale: the first years make the most difference."""
     experience = agents.selectExpr("agent_id", "ln(1 + greatest(double(experience_type), 0)) AS log_experience")
@@ -34,10 +39,15 @@ def with_agent_features(complaints: DataFrame, agents: DataFrame) -> DataFrame:
 
 
 def fit_and_save(training: DataFrame, features: Sequence[str], estimator: Estimator, model_dir: str | None) -> str:
-    """Fit the estimator to the ``label`` and save it with its feature hashing in a new folder, which is returned."""
+    """Fit the estimator to the ``label`` and save it with its feature hashing in a new folder, which is returned.
+
+    Examples with equal features and label are reduced to one weighted example first. That is the only pass over
+    all of them, however many iterations the estimator needs.
+    """
+    weighted = materialize(training.groupBy(*features, "label").agg(*named(weight="count(*)")), "examples")
     path = model_dir or scratch_folder(training.sparkSession, "model").url
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    Pipeline(stages=[hasher, estimator]).fit(training).save(path)
+    Pipeline(stages=[hasher, estimator]).fit(weighted).save(path)
     return path
 
 
@@ -58,7 +68,7 @@ def predict_unresolved_calls(
             f"complaint_date < {literal(since)} AS is_history",
             f"{IS_OPEN} AS unresolved",
             "complaint_category",
-            f"ln(1 + greatest({DURATION_SECONDS}, 0)) AS log_length",
+            f"{_in_steps(f'ln(1 + greatest({DURATION_SECONDS}, 0))')} AS log_length",
             "double((resolution_date > complaint_date) IS NOT TRUE) AS length_unknown",
             *_AGENT_FEATURES,
         )
@@ -95,7 +105,7 @@ def predict_resolution_time(
             *_AGENT_FEATURES,
         )
     )
-    history = examples.where("is_history").selectExpr("*", "log1p(actual_hours) AS label")
+    history = examples.where("is_history").selectExpr("*", f"{_in_steps('log1p(actual_hours)')} AS label")
     new = examples.where("is_new")
     reported = ("channel", "complaint_id", "actual_hours")
     if history.isEmpty():

@@ -18,19 +18,22 @@ from caselake.storage.warehouse import Warehouse
 SEGMENTS = 5
 COORDINATES = {**{f"log_{name}": f"log1p({name})" for name in CHANNEL_COUNTS}, "open_share": "open_share"}
 
-# Starting means are chosen among this many of the most common points; the iterations then use all points.
-SEED_POINTS = 4_096
+# Starting means are chosen on a summary of all points in a grid with cells of this width. Coordinates beyond
+# the edge share the last cell, so there are at most 21 * 21 * 21 * 5 cells, however many customers there are.
+_CELL_WIDTH = 0.25
+_GRID_EDGE = 5
+
 _RESTARTS = 20
 _MAX_ITERATIONS = 100
 
 
 def _nearest(means: np.ndarray) -> str:
-    """The number of the mean that is nearest to a profile's point."""
-    distances = []
+    """The squared ``distance`` from a profile's point to the nearest mean, and that mean's ``segment``."""
+    choices = []
     for number, mean in enumerate(means.tolist()):
         squares = [f"pow({coordinate} - {literal(value)}, 2)" for coordinate, value in zip(COORDINATES.values(), mean)]
-        distances.append(f"named_struct('distance', {' + '.join(squares)}, 'segment', {number})")
-    return f"array_min(array({', '.join(distances)})).segment" if distances else "int(NULL)"
+        choices.append(f"named_struct('distance', {' + '.join(squares)}, 'segment', {number})")
+    return f"array_min(array({', '.join(choices)}))"
 
 
 def _starting_means(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
@@ -59,23 +62,36 @@ def _starting_means(points: np.ndarray, weights: np.ndarray, count: int) -> np.n
     return min((run() for _ in range(_RESTARTS)), key=lambda means: weights @ distances(means).min(axis=1))
 
 
-def fit_means(profiles: DataFrame, count: int = SEGMENTS, seed_points: int = SEED_POINTS) -> np.ndarray:
+def _centres(points: DataFrame, group: str) -> tuple[np.ndarray, np.ndarray]:
+    """The mean point and the weight of each group of points, in the order of the groups."""
+    averages = {name: f"sum(weight * {value}) / sum(weight)" for name, value in COORDINATES.items()}
+    groups = sorted(points.groupBy(*named(grp=group)).agg(*named(**averages, weight="sum(weight)")).collect())
+    table = np.array([row[1:] for row in groups]).reshape(-1, len(COORDINATES) + 1)
+    return table[:, :-1], table[:, -1]
+
+
+def _filled_up(points: DataFrame, means: np.ndarray, count: int) -> np.ndarray:
+    """Add the point that is farthest from all means, until there are enough or every point is one of them."""
+    while len(means) < count:
+        farthest = f"max(struct({_nearest(means)}.distance, {', '.join(COORDINATES.values())}))"
+        distance, *point = points.selectExpr(farthest).collect()[0][0]
+        if distance < 1e-24:
+            break
+        means = np.vstack([means, point])
+    return means
+
+
+def fit_means(profiles: DataFrame, count: int = SEGMENTS) -> np.ndarray:
     """The segments' mean points, one per row. Each iteration is one aggregation over the distinct points."""
-    measures = [*CHANNEL_COUNTS, "open_share"]
-    points = materialize(profiles.groupBy(*measures).agg(*named(weight="count(*)")), "points")
-    common = points.orderBy("weight", *measures, ascending=False).limit(seed_points)
-    seeds = np.array(common.selectExpr(*COORDINATES.values(), "weight").collect()).reshape(-1, len(COORDINATES) + 1)
-    means = _starting_means(seeds[:, :-1], seeds[:, -1], count)
-    averages = named(**{name: f"sum(weight * {value}) / sum(weight)" for name, value in COORDINATES.items()})
-    last_full = means
-    for _ in range(_MAX_ITERATIONS):
-        segments = sorted(points.groupBy(*named(segment=_nearest(means))).agg(*averages).collect())
-        if len(segments) < max(len(means), 1):
-            return last_full
-        last_full, means = means, np.array(segments)[:, 1:]
-        if np.allclose(means, last_full, rtol=0, atol=1e-4):
+    points = materialize(profiles.groupBy(*CHANNEL_COUNTS, "open_share").agg(*named(weight="count(*)")), "points")
+    cell = ", ".join(f"floor(least({value}, {_GRID_EDGE}) / {_CELL_WIDTH})" for value in COORDINATES.values())
+    means = moved = _starting_means(*_centres(points, f"array({cell})"), count)
+    for _ in range(_MAX_ITERATIONS if len(means) else 0):
+        means = _filled_up(points, moved, count)
+        moved, _ = _centres(points, f"{_nearest(means)}.segment")
+        if moved.shape == means.shape and np.allclose(moved, means, rtol=0, atol=1e-4):
             break
-    return last_full
+    return means
 
 
 def customer_segments(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -90,4 +106,5 @@ def customer_segments(spark: SparkSession, tables_dir: str, warehouse_dir: str |
     schema = ", ".join(["segment int", *[f"{name} double" for name in COORDINATES]])
     stored = literal_rows(spark, [(number, *mean) for number, mean in enumerate(means.tolist())], schema)
     Warehouse(spark, warehouse_dir).mart("segment_means").replace(stored)
-    return profiles.selectExpr("*", f"{_nearest(means)} AS segment")
+    segment = f"{_nearest(means)}.segment" if len(means) else "int(NULL)"
+    return profiles.selectExpr("*", f"{segment} AS segment")

@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels = []
     edges = _distinct_edges(edges)
     while not levels or not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed=len(levels)), "leaders")
+        leaders = materialize(_choose_leaders(edges, len(levels)), "leaders")
         levels.append(leaders)
         for end, other in (("a", "b"), ("b", "a")):
             led = lookup(edges, leaders.withColumnRenamed("node", end), [end])
@@ -44,7 +44,9 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (f"named_struct('rank', xxhash64({seed}, {end}), 'node', {end})" for end in "ab")
+def _choose_leaders(edges: DataFrame, level: int) -> DataFrame:
+    """The first pass orders nodes by their own values, which at once collapses every star around its least node."""
+    ranks = {end: f"xxhash64({level}, {end})" if level else "0" for end in "ab"}
+    a, b = (f"named_struct('rank', {rank}, 'node', {end})" for end, rank in ranks.items())
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS offer")
     return offers.groupBy("node").agg(*named(leader="min(offer).node"))

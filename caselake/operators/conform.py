@@ -1,7 +1,7 @@
 """Bringing tables whose names, columns and types drift into a declared shape."""
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Literal
@@ -40,6 +40,18 @@ class HeaderRule:
         return f"CASE {name} {cases} ELSE {name} END" if cases else name
 
 
+def unique_names(header: Iterable[str | None], reserved: Iterable[str] = ()) -> list[str]:
+    """Column names that can be stored: the first of a name keeps it, later and blank ones get their position."""
+    names, taken = [], set(reserved)
+    for position, written in enumerate(header):
+        name = written or f"unnamed_{position}"
+        while name.lower() in taken:
+            name = f"{name}_{position}"
+        names.append(name)
+        taken.add(name.lower())
+    return names
+
+
 def normalize_headers(rows: DataFrame, remove: str = " ") -> DataFrame:
     """Normalize every column name. Names that become equal are an error."""
     names = [normalize_name(name, remove) for name in rows.columns]

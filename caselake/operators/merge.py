@@ -1,12 +1,16 @@
 """Merging new rows into stored tables."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from caselake.functions.expressions import column_list, literal, named, quoted
 from caselake.operators.latest import latest_per_key
-from caselake.operators.skew import lookup
+from caselake.operators.skew import fits_broadcast, lookup
+from caselake.storage.scratch import materialize
 from caselake.storage.table import Notes, Table
 
 
@@ -19,39 +23,25 @@ def above_high_water(rows: DataFrame, stored: DataFrame, time: str) -> DataFrame
     return rows if mark is None else rows.where(f"{quoted(time)} > {literal(mark)}")
 
 
-def merge_rows(stored: DataFrame, delta: DataFrame, keys: Sequence[str], latest_by: str | None = None) -> DataFrame:
-    """The result of a SQL ``MERGE`` that updates matched rows, inserts the others and deletes nothing.
-
-    A key that is stored three times is updated three times, and repeated rows of a new key are all inserted.
-    Several delta rows for a stored key are an error, unless ``latest_by`` names the time that picks one.
-    """
-    values = [name for name in stored.columns if name not in keys]
-    whole = f"struct({column_list(values)})"
-    if latest_by:
-        winners = latest_per_key(delta, keys, latest_by).selectExpr(*keys, f"{whole} AS _new")
-        chosen = f"coalesce(_new, {whole})"
-    else:
-        winners = delta.groupBy(*keys).agg(*named(_new=f"max({whole})", _rivals="count(*)"))
-        refusal = f"raise_error(concat('several delta rows match ', to_json(struct({column_list(keys)}))))"
-        chosen = f"if(_rivals > 1, {refusal}, coalesce(_new, {whole}))"
-    updated = lookup(stored, winners, keys).selectExpr(*keys, f"{chosen} AS _row").selectExpr(*keys, "_row.*")
-    inserted = lookup(delta, stored.select(*keys).distinct(), keys, "left_anti")
-    return updated.unionByName(inserted).select(*stored.columns)
-
-
 def merge_into(
     table: Table, delta: DataFrame, keys: Sequence[str], latest_by: str | None = None, notes: Notes | None = None
 ) -> int:
-    """Apply ``merge_rows`` to a table, creating it on the first run, and return the number of rows updated.
+    """A SQL ``MERGE`` that updates matched rows, inserts the others and deletes nothing.
 
-    Only the files that hold a matched key are rewritten.
+    A key that is stored three times is updated three times, and repeated rows of a new key are all inserted.
+    Several delta rows for a stored key are an error, unless ``latest_by`` names the time that picks one.
+    The first merge creates the table. Returns the number of rows updated.
     """
-    matches = _matches_per_file(table, delta, keys)
-    if matches:
-        table.rewrite(matches, merge_rows(table.read(matches), delta, keys, latest_by), notes)
-    elif notes or not table.exists() or not delta.isEmpty():
-        table.append(delta, notes)
-    return sum(matches.values())
+    overlap = _Overlap.find(table, delta, keys)
+    if overlap is None:
+        if notes or not table.exists() or not delta.isEmpty():
+            table.append(delta, notes)
+        return 0
+    rivals = overlap.inside(delta)
+    winners = latest_per_key(rivals, keys, latest_by) if latest_by else _only_row_per_key(rivals, keys)
+    updated = lookup(overlap.inside(overlap.file_rows.select(*keys)), winners, keys)
+    overlap.replace_by(updated.unionByName(overlap.outside(delta)), notes)
+    return sum(overlap.rows_per_file.values())
 
 
 def upsert_latest(table: Table, rows: DataFrame, keys: Sequence[str], time: str) -> None:
@@ -59,14 +49,58 @@ def upsert_latest(table: Table, rows: DataFrame, keys: Sequence[str], time: str)
 
     An older row never replaces a newer one, so the order of calls does not matter and a repeat is harmless.
     """
-    matches = _matches_per_file(table, rows, keys)
-    rivals = table.read(matches).unionByName(rows) if matches else rows
-    table.rewrite(matches, latest_per_key(rivals, keys, time))
+    overlap = _Overlap.find(table, rows, keys)
+    if overlap is None:
+        table.append(latest_per_key(rows, keys, time))
+    else:
+        overlap.replace_by(latest_per_key(rows.unionByName(overlap.inside(overlap.file_rows)), keys, time))
+
+
+def _only_row_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = column_list(name for name in rows.columns if name not in keys)
+    refusal = f"raise_error(concat('several delta rows match ', to_json(struct({column_list(keys)}))))"
+    only = named(_row=f"if(count(*) > 1, {refusal}, first(struct({values})))")
+    return rows.groupBy(*keys).agg(*only).selectExpr(*keys, "_row.*")
 
 
-def _matches_per_file(table: Table, delta: DataFrame, keys: Sequence[str]) -> dict[str, int]:
-    """For each file that holds any of the delta's keys, how many of its rows do. Reads key columns only."""
-    if not table.file_names():
-        return {}
-    stored = table.read().selectExpr(*keys, "_metadata.file_name AS _file")
-    return dict(lookup(stored, delta.select(*keys).distinct(), keys, "left_semi").groupBy("_file").count().collect())
+@dataclass(frozen=True)
+class _Overlap:
+    """The stored rows whose keys occur in a delta.
+
+    Finding them reads key columns only. All further work is on those rows and on the files that hold them.
+
+    Attributes:
+        matched: The keys of those rows, once for each file that holds them.
+        rows_per_file: How many of them each file holds, by its name.
+    """
+
+    table: Table
+    matched: DataFrame
+    rows_per_file: dict[str, int]
+
+    @classmethod
+    def find(cls, table: Table, delta: DataFrame, keys: Sequence[str]) -> Self | None:
+        if not table.file_names():
+            return None
+        stored = table.read().selectExpr(*keys, "_metadata.file_name AS _file")
+        matched = materialize(lookup(stored, delta, keys, "left_semi").groupBy(*keys, "_file").count(), "matched")
+        rows_per_file = dict(matched.groupBy("_file").sum("count").collect())
+        return cls(table, matched.select(*keys), rows_per_file) if rows_per_file else None
+
+    @cached_property
+    def file_rows(self) -> DataFrame:
+        return self.table.read(self.rows_per_file)
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows, self.matched, self.matched.columns, "left_semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows, self.matched, self.matched.columns, "left_anti")
+
+    def replace_by(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Rewrite the files with ``rows`` in the place of the matched rows."""
+        rewritten = self.outside(self.file_rows).unionByName(rows)
+        # Against a small overlap, the other rows are copied without a shuffle and stay together as they were.
+        if not fits_broadcast(self.matched):
+            rewritten = self.table.clustered(rewritten)
+        self.table.rewrite(self.rows_per_file, rewritten, notes)

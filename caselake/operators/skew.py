@@ -5,24 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caselake.functions.expressions import column_list, one_of
+from caselake.functions.expressions import column_list, one_of, quoted
 
 MIN_HOT_KEYS = 32
 MAX_HOT_KEYS = 10_000
 
 
-def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> str | None:
-    """A condition that holds for the keys that would crowd a shuffle partition, or None without any.
+def hot_key_filters(rows: DataFrame, *key_sets: Sequence[str]) -> list[str | None]:
+    """Per set of key columns, a condition for the keys that would crowd a shuffle partition; None without any.
 
-    One pass fills a frequent-items sketch of fixed size; no keys are shuffled. At most ``MAX_HOT_KEYS`` are
-    chosen. The choice only routes rows, so the sketch's error cannot change a result.
+    One pass fills frequent-items sketches of fixed size; no keys are shuffled. At most ``MAX_HOT_KEYS`` are
+    chosen. The choice only routes rows, so a sketch's error cannot change a result.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most = min(max(4 * partitions, MIN_HOT_KEYS), MAX_HOT_KEYS)
-    key_hash = f"xxhash64({column_list(keys)})"
-    frequent, total = rows.selectExpr(f"approx_top_k({key_hash}, {most}, {8 * most})", "count(*)").collect()[0]
-    hot = [item for item, count in frequent if count > max(total / most, 1)]
-    return one_of(key_hash, hot) if hot else None
+    hashes = [f"xxhash64({column_list(keys)})" for keys in key_sets]
+    sketches = [f"approx_top_k({key_hash}, {most}, {8 * most})" for key_hash in hashes]
+    total, *frequent = rows.selectExpr("count(*)", *sketches).collect()[0]
+    hot = [[item for item, count in top if count > max(total / most, 1)] for top in frequent]
+    return [one_of(key_hash, items) if items else None for key_hash, items in zip(hashes, hot)]
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -39,10 +40,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     enough to shuffle.
 
     Args:
-        how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+        how: ``left`` or ``inner``; or ``left_semi`` or ``left_anti``, for which the table may repeat keys.
     """
     keys = list(keys)
-    is_hot = None if fits_broadcast(table) else hot_key_filter(rows, keys)
+    only_filters = how in ("left_semi", "left_anti")
+    if fits_broadcast(table.selectExpr(*map(quoted, keys)) if only_filters else table):
+        return rows.join(table, keys, how)
+    if only_filters:
+        table = table.selectExpr(*map(quoted, keys)).distinct()
+    (is_hot,) = hot_key_filters(rows, keys)
     if is_hot is None:
         return rows.join(table, keys, how)
     in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)

@@ -5,14 +5,13 @@ the slices in parallel, and pass only one summary row per slice through the wind
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from caselake.functions.expressions import column_list, named
+from caselake.functions.expressions import column_list, named, quoted
 from caselake.functions.times import MICROS_PER_HOUR, to_micros
-from caselake.operators.skew import hot_key_filter, lookup
+from caselake.operators.skew import hot_key_filters, lookup
 
 
 @dataclass(frozen=True)
@@ -50,51 +49,57 @@ class Running:
         return f"OVER (PARTITION BY {column_list(partition)} ORDER BY {self.position} {frame})"
 
 
-def running_by_position(rows: DataFrame, running: Running) -> DataFrame:
-    """One row per key and position, with the running values there. Null keys are keys like any other."""
-    keys, functions = list(running.keys), running.functions
-    sliced = [*keys, "_slice"]
-    steps = (
-        rows.groupBy(*keys, running.position)
-        .agg(*named(**running.aggregates))
-        .selectExpr("*", f"{running.slice_by} AS _slice")
-    )
-    earlier_slices = (
-        f"OVER (PARTITION BY {column_list(keys)} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
-    carried = (
-        steps.groupBy(*sliced)
-        .agg(*named(**{name: f"{function}({name})" for name, function in functions.items()}))
-        .selectExpr(
-            *[f"{name} AS _of_{name}" for name in sliced],
-            *[f"{function}({name}) {earlier_slices} AS _carried_{name}" for name, function in functions.items()],
-        )
-    )
-    totals = []
-    for name, function in functions.items():
-        within, before = f"{function}({name}) {running.window(sliced)}", f"_carried_{name}"
-        if function == "sum":
-            totals.append(f"coalesce({within} + {before}, {within}, {before}) AS {name}")
-        else:
-            totals.append(f"greatest({within}, {before}) AS {name}")
-    same_slice = F.expr(" AND ".join(f"{name} <=> _of_{name}" for name in sliced))
-    return steps.join(carried, same_slice).selectExpr(*keys, running.position, *totals)
-
-
 def with_running(rows: DataFrame, running: Running) -> DataFrame:
     """Every row, with the running values at its position. Keys must not be null.
 
-    Ordinary keys take one plain window. Hot keys are reduced to one row per position, accumulated slice by
-    slice and joined back. ``rows`` is read several times, so materialize it if it is costly.
+    An ordinary key is one slice, and only hot keys are cut. Should a single slice still be hot, its rows are
+    reduced to one per position before they are sorted. ``rows`` is read several times, so materialize it if it
+    is costly.
     """
-    window = running.window(running.keys)
-    plain = [f"{aggregate} {window} AS {name}" for name, aggregate in running.aggregates.items()]
-    is_hot = hot_key_filter(rows, running.keys)
+    slice_keys = [*running.keys, "_slice"]
+    is_hot, is_crowded = hot_key_filters(
+        rows.selectExpr("*", f"{running.slice_by} AS _slice"), running.keys, slice_keys
+    )
     if is_hot is None:
-        return rows.selectExpr("*", *plain)
-    hot = rows.where(is_hot)
-    accumulated = lookup(hot, running_by_position(hot, running), [*running.keys, running.position])
-    return rows.where(f"NOT {is_hot}").selectExpr("*", *plain).unionByName(accumulated)
+        window = running.window(running.keys)
+        return rows.selectExpr("*", *[f"{total} {window} AS {name}" for name, total in running.aggregates.items()])
+
+    sliced = rows.selectExpr("*", f"if({is_hot}, {running.slice_by}, NULL) AS _slice")
+    carried = _carried_into_slices(sliced.where(is_hot), running)
+    if is_crowded is None:
+        return _accumulate(sliced, carried, running)
+
+    crowd = sliced.where(is_crowded)
+    steps = crowd.groupBy(*slice_keys, running.position).agg(
+        *named(**{f"_step_{name}": total for name, total in running.aggregates.items()})
+    )
+    sums, maxima = ({name: f"_step_{name}" for name in names} for names in (running.sums, running.maxima))
+    at_steps = _accumulate(steps, carried, replace(running, sums=sums, maxima=maxima))
+    others = _accumulate(sliced.where(f"NOT {is_crowded}"), carried, running)
+    return others.union(lookup(crowd, at_steps, [*running.keys, running.position]).select(*others.columns))
+
+
+def _carried_into_slices(sliced: DataFrame, running: Running) -> DataFrame:
+    """Per key and slice, the running values at the end of the slice before."""
+    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = f"OVER (PARTITION BY {column_list(running.keys)} ORDER BY _slice {frame})"
+    carried = [f"{function}({name}) {earlier} AS _carried_{name}" for name, function in running.functions.items()]
+    per_slice = sliced.groupBy(*running.keys, "_slice").agg(*named(**running.aggregates))
+    return per_slice.selectExpr(*running.keys, "_slice", *carried)
+
+
+def _accumulate(sliced: DataFrame, carried: DataFrame, running: Running) -> DataFrame:
+    """Run through every slice on its own, starting from what is carried into it."""
+    slice_keys = [*running.keys, "_slice"]
+    totals = []
+    for name, aggregate in running.aggregates.items():
+        within, before = f"{aggregate} {running.window(slice_keys)}", f"_carried_{name}"
+        if name in running.sums:
+            totals.append(f"coalesce({within} + coalesce({before}, 0), {before}) AS {name}")
+        else:
+            totals.append(f"greatest({within}, {before}) AS {name}")
+    own_columns = [quoted(name) for name in sliced.columns if name != "_slice"]
+    return sliced.join(carried, slice_keys, "left").selectExpr(*own_columns, *totals)
 
 
 def as_of_join(rows: DataFrame, history: DataFrame, key: str, time: str, since: str) -> DataFrame:

@@ -42,19 +42,20 @@ def as_raw(feed: Feed, rows: DataFrame) -> DataFrame:
     return conform_schema(rows, {**feed.raw_columns, **LINEAGE_COLUMNS})
 
 
-def read_parquet_files(spark: SparkSession, feed: Feed, urls: Sequence[str]) -> DataFrame:
+def read_parquet_files(spark: SparkSession, feed: Feed, urls: Sequence[str], by_position: bool = False) -> DataFrame:
     """Landed outputs under the raw table's names and types.
 
-    Landed files order their columns differently from the table, so they are bound by name. Only a feed
-    without declared names is bound by position, file by file.
+    Landed files order their columns differently from the table, so they are bound by name. On request, and
+    for a feed without declared names, they are bound by position, file by file.
     """
+    by_position = by_position or not feed.landed_columns
 
     def bound(rows: DataFrame) -> DataFrame:
         source = {name: kind for name, kind in rows.dtypes if name not in LINEAGE_COLUMNS}
-        bind = bind_by_name if feed.landed_columns else bind_by_position
+        bind = bind_by_position if by_position else bind_by_name
         return rows.selectExpr(*bind(source, feed.raw_columns), "source_stem", "source_file")
 
-    scans = [urls] if feed.landed_columns else [[url] for url in urls]
+    scans = [[url] for url in urls] if by_position else [urls]
     return stack(bound(read_outputs(spark, scanned)) for scanned in scans)
 
 
@@ -95,10 +96,10 @@ def load_manifest(manifest: Location, warehouse: Warehouse, feed: Feed, file_for
     return table if rows is None else table.append(rows)
 
 
-def load_prefix(lake: Lake, warehouse: Warehouse, feed: Feed) -> Table:
+def load_prefix(lake: Lake, warehouse: Warehouse, feed: Feed, by_position: bool = False) -> Table:
     """Append every Parquet file in the feed's landing folder to its raw table, all or nothing."""
     table = declare_raw(warehouse, feed)
-    rows = _read_files(feed, landed_files(lake.objects([feed.prefix]), lake.url).select("file_path"))
+    rows = _read_files(feed, landed_files(lake.objects([feed.prefix]), lake.url).select("file_path"), by_position)
     return table if rows is None else table.append(as_raw(feed, rows))
 
 
@@ -149,7 +150,10 @@ def replay_manifests(manifests: DataFrame, lake: Lake, warehouse: Warehouse, fee
     )
 
 
-def _read_files(feed: Feed, urls: DataFrame) -> DataFrame | None:
+def _read_files(feed: Feed, urls: DataFrame, by_position: bool = False) -> DataFrame | None:
     """The rows of the outputs whose URLs are the only column of ``urls``; None if there are none."""
-    scans = [read_parquet_files(urls.sparkSession, feed, [url for (url,) in batch]) for batch in in_batches(urls)]
+    scans = [
+        read_parquet_files(urls.sparkSession, feed, [url for (url,) in batch], by_position)
+        for batch in in_batches(urls)
+    ]
     return stack(scans) if scans else None

@@ -95,7 +95,7 @@ class Relationship(Check):
 
     def violations(self, models: Models) -> DataFrame:
         children = models[self.model].where(f"{self.column} IS NOT NULL")
-        return lookup(children, models[self.parent].select(self.column).distinct(), [self.column], "left_anti")
+        return lookup(children, models[self.parent], [self.column], "left_anti")
 
 
 def run_checks(models: Models, checks: Sequence[Check]) -> Outcome:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from caselake.functions.expressions import named, quoted
 from caselake.functions.text import null_if_in
-from caselake.operators.conform import normalize_name
+from caselake.operators.conform import normalize_name, unique_names
 from caselake.operators.stack import stack
 from caselake.session import in_parallel
 from caselake.sources.lines import join_lines, read_lines
@@ -49,17 +49,6 @@ def read_header(file: Location) -> Header:
     return Header(next(csv.reader(io.StringIO(text, newline="")), []), record[1] if record else "\n")
 
 
-def column_names(fields: Sequence[str], rename: Callable[[str], str]) -> list[str]:
-    """Unique names for a header's fields: the first of a name keeps it, later ones get their position added."""
-    names: list[str] = []
-    for position, field in enumerate(fields):
-        name = rename(field) or f"unnamed_{position}"
-        while name in names:
-            name = f"{name}_{position}"
-        names.append(name)
-    return names
-
-
 def read_csv(
     spark: SparkSession,
     files: Sequence[StoredFile],
@@ -78,7 +67,7 @@ def read_csv(
         null_tokens: Values that become null. All other text stays as written, leading zeros too.
     """
     headers = dict(zip(files, in_parallel(spark, lambda file: read_header(Location(spark, file.url)), files)))
-    names = {file.file_key: column_names(header.fields, rename) for file, header in headers.items()}
+    names = {file.file_key: unique_names(map(rename, header.fields)) for file, header in headers.items()}
     extra = [name for found in names.values() for name in found if keep_extra]
     wanted = list(dict.fromkeys([*columns, *extra]))
     positions = {key: [found.index(name) if name in found else -1 for name in wanted] for key, found in names.items()}

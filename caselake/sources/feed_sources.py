@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from caselake.feeds import AGENTS, CALL_LOGS, CUSTOMERS, SOCIAL_MEDIA, WEBFORMS, Feed
 from caselake.functions.expressions import literal, quoted
 from caselake.functions.paths import file_stem, has_suffix
-from caselake.operators.conform import HeaderRule, conform_schema, drop_required, parse_time_columns
+from caselake.operators.conform import LOAD_TIME, HeaderRule, conform_schema, drop_required, parse_time_columns
 from caselake.sources.csv_files import read_csv
 from caselake.sources.database import Shards
 from caselake.sources.json_files import read_json
@@ -128,7 +128,9 @@ class AgentSheet(FeedSource):
         return literal_rows(self.grid.sparkSession, [(self.feed.name,) * 2], "input_name string, stem string")
 
     def read_text(self, inputs: Sequence[Row]) -> DataFrame:
-        return grid_to_table(self.grid).selectExpr("*", f"{literal(self.feed.name)} AS {quoted(INPUT)}")
+        width = len(self.feed.raw_columns.keys() - {LOAD_TIME})
+        rows = grid_to_table(self.grid, width, reserved=(LOAD_TIME, INPUT))
+        return rows.selectExpr("*", f"{literal(self.feed.name)} AS {quoted(INPUT)}")
 
 
 def file_sources(spark: SparkSession, source_dir: object) -> list[FeedSource]:

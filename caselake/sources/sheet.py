@@ -1,18 +1,25 @@
 """Worksheets, given as a grid: one row per sheet row, with its position ``row_no`` and its ``cells``."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
+from caselake.operators.conform import unique_names
 from caselake.sources.csv_files import read_header
 from caselake.storage.location import Location
 
 
-def grid_to_table(grid: DataFrame) -> DataFrame:
-    """The grid as a table of text, named by its first row. Blank and absent cells are empty, never null."""
-    first = grid.selectExpr("min(struct(row_no, cells))").collect()[0][0]
-    if first is None:
-        return grid.select()
-    cells = [f"coalesce(get(cells, {position}), '')" for position in range(len(first.cells))]
-    return grid.where(f"row_no > {first.row_no}").selectExpr(*cells).toDF(*_storable(first.cells))
+def grid_to_table(grid: DataFrame, min_width: int = 0, reserved: Collection[str] = ()) -> DataFrame:
+    """The grid as a table of text, named by its first row. Blank and absent cells are empty, never null.
+
+    Names stay as written, except that blank, repeated and ``reserved`` ones get their position added.
+    """
+    first, widest = grid.selectExpr("min(struct(row_no, cells))", "max(array_size(cells))").collect()[0]
+    header = first.cells if first else []
+    header += [""] * (max(widest or 0, min_width) - len(header))
+    records = grid.where(f"row_no > {first.row_no}") if first else grid
+    cells = [f"coalesce(get(cells, {position}), '')" for position in range(len(header))]
+    return records.selectExpr(*cells).toDF(*unique_names(header, reserved))
 
 
 def read_sheet_export(spark: SparkSession, path: str) -> DataFrame:
@@ -22,14 +29,3 @@ def read_sheet_export(spark: SparkSession, path: str) -> DataFrame:
     schema = ", ".join(f"_c{position} string" for position in range(max(len(header.fields), 1)))
     rows = spark.read.csv(file.exact, schema, escape='"', multiLine=True, lineSep=header.line_end)
     return rows.selectExpr("monotonically_increasing_id() AS row_no", "array(*) AS cells")
-
-
-def _storable(header: list[str | None]) -> list[str]:
-    """The header as written, except that blank and repeated names, which Parquet refuses, get their position."""
-    names: list[str] = []
-    for position, cell in enumerate(header):
-        name = cell or f"unnamed_{position}"
-        while name.lower() in map(str.lower, names):
-            name = f"{name}_{position}"
-        names.append(name)
-    return names

@@ -4,10 +4,14 @@ An output has the key ``raw_datas/<folder>/<stem>.parquet``. Those landed here a
 that many tasks can write one large input; single files that other tools put there are outputs as well.
 """
 
+import io
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from caselake.feeds import Feed
 from caselake.functions.expressions import ddl, named, quoted
@@ -85,7 +89,7 @@ class Lake:
                     return Landing(0, landing.fault)
                 staged = staging / f"input no={numbers[name]}/input fault=none"
                 if not landing.rows:
-                    literal_rows(self.spark, [], rows.drop(INPUT, FAULT).schema).write.parquet(staged.url)
+                    (staged / f"part-empty{_SUFFIX}").create(_empty_parquet(rows.drop(INPUT, FAULT).schema))
                 output = self.output(feed, stems[name])
                 if refresh:
                     output.set_aside(self.root)
@@ -103,6 +107,12 @@ class Lake:
         return read_outputs(self.spark, [folder.url], columns if feed.landed_columns else None).drop("source_file")
 
 
+def _empty_parquet(schema: StructType) -> bytes:
+    file = io.BytesIO()
+    pq.write_table(to_arrow_schema(schema).empty_table(), file)
+    return file.getvalue()
+
+
 def read_outputs(spark: SparkSession, urls: Sequence[str], columns: Mapping[str, str] | None = None) -> DataFrame:
     """The rows of the given outputs, or of those in the given folders, in one scan.
 

@@ -7,6 +7,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,11 @@ def exact_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+@lru_cache(maxsize=4)
+def _hadoop(spark: SparkSession) -> tuple:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsparkSession.sessionState().newHadoopConf()
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop settings and credentials.
 
@@ -24,9 +30,9 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: object):
         self.spark = spark
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class, settings = _hadoop(spark)
         given = self._path_class(str(path))
-        self._system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._system = given.getFileSystem(settings)
         self.url: str = self._system.makeQualified(given).toString().rstrip("/")
 
     def __truediv__(self, name: str) -> Location:
@@ -59,12 +65,12 @@ class Location:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readNBytes(at_most))
 
-    def create(self, text: str) -> None:
+    def create(self, content: str | bytes) -> None:
         """Write a new file that readers see either complete or not at all."""
         draft = copy.copy(self)
         draft.url = f"{self.url.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
         with closing(self._system.create(draft._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         draft.move_to(self)
 
     def move_to(self, target: Location) -> None:

@@ -8,7 +8,6 @@ from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caselake.functions.expressions import ddl
@@ -38,8 +37,8 @@ class Table:
 
     Args:
         location: The table's folder.
-        cluster_by: An expression whose equal values are kept in the same files when files are rewritten,
-            so that changes to recent rows keep touching only a few files.
+        cluster_by: An expression whose equal values belong in the same files, so that changes to recent rows
+            keep touching only a few files.
     """
 
     def __init__(self, location: Location, cluster_by: str | None = None):
@@ -89,12 +88,15 @@ class Table:
     def rewrite(self, files: Collection[str], rows: DataFrame, notes: Notes | None = None) -> Table:
         """Put ``rows`` in the place of the named files and keep all others."""
         version = self._current()
-        if self._cluster_by:
-            clustered = rows.withColumn("_cluster", F.expr(self._cluster_by))
-            rows = clustered.hint("rebalance", "_cluster").drop("_cluster")
         kept = [file for file in version.files if _name(file) not in files]
         return self._write(version, kept, _aligned(rows, version), notes)
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` arranged for writing by ``cluster_by``. Spark divides large clusters and joins small ones."""
+        if self._cluster_by is None:
+            return rows
+        return rows.selectExpr("*", f"{self._cluster_by} AS _cluster").hint("rebalance", "_cluster").drop("_cluster")
+
     def unused_files(self) -> list[str]:
         """URLs of data files that the current version does not need, for the store's retention rules."""
         used = set(self._current().files)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from caselake.functions.expressions import literal
-from caselake.functions.times import day_of
 from caselake.operators.merge import upsert_latest
 from caselake.operators.skew import lookup
 from caselake.operators.timeline import as_of_join
@@ -43,14 +42,12 @@ def escalations(timeline: DataFrame) -> DataFrame:
 
 
 def _near(timeline: DataFrame, batch: DataFrame) -> DataFrame:
-    """The contacts of the batch's customers on the days of its contacts and the days next to those."""
+    """The contacts of the batch's customers, from a day before its first contact to a day after its last."""
     first, last = batch.selectExpr("min(time)", "max(time)").collect()[0]
     if first is None:
         return batch
-    day = day_of("time")
-    days = batch.selectExpr("customer_id", f"explode(array({day} - 1, {day}, {day} + 1)) AS day").distinct()
     period = timeline.where(f"time BETWEEN {literal(first)} - {_ONE_DAY} AND {literal(last)} + {_ONE_DAY}")
-    return lookup(period.selectExpr("*", f"{day} AS day"), days, ["customer_id", "day"], "left_semi")
+    return lookup(period, batch, ["customer_id"], "left_semi")
 
 
 def match_escalations(

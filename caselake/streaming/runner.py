@@ -45,14 +45,18 @@ class Runner:
         checkpoint_dir: A shared folder for the job's progress. A job that is started with it again resumes.
         interval: Without it, a job processes what is available and then returns. With one, such as
             ``"1 minute"``, it returns at once and keeps running.
+        partitions: Among how many tasks state is divided, if not as the session divides shuffles. It is fixed
+            when the job first starts.
     """
 
     checkpoint_dir: object
     interval: str | None = None
+    partitions: int | None = None
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with session_settings(spark, STATE_SETTINGS):
+        division = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
+        with session_settings(spark, {**STATE_SETTINGS, **division}):
             query = writer.option("checkpointLocation", str(self.checkpoint_dir)).trigger(**trigger).start()
         if not self.interval:
             query.awaitTermination()

@@ -127,8 +127,8 @@ def test_segments_are_settled_and_as_tight_as_spark_ml_finds(spark, request, tab
     assert distances.min(axis=1).sum() <= 1.02 * KMeans(k=5, seed=1).fit(features).summary.trainingCost
 
 
-def test_means_are_fitted_to_all_points_not_only_the_seeds(spark):
+def test_points_that_share_a_grid_cell_can_still_get_segments_of_their_own(spark):
     schema = "calls long, webforms long, social_posts long, open_share double"
     profiles = literal_rows(spark, [(0, 0, 0, share) for share in (0.0, 0.0, 0.0, 0.1, 0.1, 0.9, 1.0)], schema)
-    assert sorted(fit_means(profiles, count=2, seed_points=2)[:, -1]) == pytest.approx([0.04, 0.95])
-    assert len(fit_means(profiles, count=5)) == 4
+    assert sorted(fit_means(profiles, count=2)[:, -1]) == pytest.approx([0.04, 0.95])
+    assert sorted(fit_means(profiles, count=5)[:, -1]) == pytest.approx([0.0, 0.1, 0.9, 1.0])

@@ -118,6 +118,12 @@ def test_a_prefix_load_remembers_nothing_and_compaction_undoes_the_repeat(land,
     assert loaded_ids() == ["a", "b"]
 
 
+def test_a_prefix_load_can_bind_by_position(land, lake, warehouse):
+    land("f.parquet", "a", feed=WEBFORMS)
+    load_prefix(lake, warehouse, WEBFORMS)
+    assert_rows(load_prefix(lake, warehouse, WEBFORMS, by_position=True).read().select("request_id"), [(None,), ("a",)])
+
+
 def test_a_manifest_load_needs_its_mandatory_files(land, folder, warehouse, loaded_ids):
     listed, absent = str(land("listed.parquet", "a")), f"{folder}/absent.parquet"
     land("unlisted.parquet", "b")

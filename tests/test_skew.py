@@ -1,6 +1,6 @@
 import pytest
 
-from caselake.operators.skew import hot_key_filter, lookup
+from caselake.operators.skew import hot_key_filters, lookup
 from caselake.session import session_settings
 from tests.compare import assert_rows
 
@@ -19,9 +19,10 @@ def table(spark):
 
 
 def test_only_dominant_keys_are_hot(rows):
-    assert_rows(rows.where(hot_key_filter(rows, ["key"])).select("key").distinct(), [(0,), (None,)])
-    assert hot_key_filter(rows, ["id"]) is None
-    assert hot_key_filter(rows.where("false"), ["key"]) is None
+    is_hot, is_hot_id = hot_key_filters(rows, ["key"], ["id"])
+    assert_rows(rows.where(is_hot).select("key").distinct(), [(0,), (None,)])
+    assert is_hot_id is None
+    assert hot_key_filters(rows.where("false"), ["key"]) == [None]
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])

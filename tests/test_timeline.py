@@ -16,11 +16,12 @@ from tests.compare import assert_rows
 KEYS = ["hot"] * 40 + [f"k{number}" for number in range(60)]
 
 
+@pytest.mark.parametrize("slice_by", ["at", "at DIV 7", "0"], ids=["thin slices", "some crowded", "one slice"])
 @pytest.mark.parametrize("inclusive", [True, False])
-def test_running_values(spark, inclusive):
+def test_running_values(spark, inclusive, slice_by):
     pick = random.Random(1)
     events = [(pick.choice(KEYS), pick.randrange(-40, 40), pick.choice([None, -3, 1, 8])) for _ in range(400)]
-    running = Running(["key"], "at", "at DIV 7", sums={"total": "n"}, maxima={"most": "n * at"}, inclusive=inclusive)
+    running = Running(["key"], "at", slice_by, sums={"total": "n"}, maxima={"most": "n * at"}, inclusive=inclusive)
 
     def expected(key, at, n):
         seen = [event for event in events if event[0] == key and event[1] < at + inclusive and event[2] is not None]
