@@ -32,7 +32,7 @@ def url_bucket(url: str) -> str:
 
 def unescaped(uri: str) -> str:
     """A path as it is spelled in the store, from its percent-encoded form."""
-    return f"url_decode(replace({uri}, '+', '%2B'))"
+    return f"if(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"
 
 
 def unquoted_tag(tag: str) -> str:

@@ -10,6 +10,7 @@ _YEAR_FIRST = r"^(?!0000)\d{4}-\d{2}-\d{2}" + _TIME_OF_DAY
 _MONTH_FIRST = r"^\d{2}/\d{2}/(?!0000)\d{4}" + _TIME_OF_DAY
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+MICROSECOND = "INTERVAL '0.000001' SECOND"
 MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -29,12 +30,16 @@ def parse_date(text: str) -> str:
 
 def cut_to_millis(timestamp: str) -> str:
     """The timestamp without its microseconds."""
-    return f"({timestamp} - make_dt_interval(0, 0, 0, mod(extract(SECOND FROM {timestamp}), 0.001)))"
+    return _cut(timestamp, 1_000)
 
 
 def cut_to_seconds(timestamp: str) -> str:
     """The timestamp without its fraction of a second."""
-    return f"({timestamp} - make_dt_interval(0, 0, 0, mod(extract(SECOND FROM {timestamp}), 1)))"
+    return _cut(timestamp, 1_000_000)
+
+
+def _cut(timestamp: str, micros: int) -> str:
+    return f"({timestamp} - {MICROSECOND} * pmod({to_micros(timestamp)}, {micros}))"
 
 
 def day_of(timestamp: str) -> str:
@@ -44,7 +49,7 @@ def day_of(timestamp: str) -> str:
 
 def hour_of(timestamp: str) -> str:
     """The beginning of the clock hour."""
-    return f"(CAST({day_of(timestamp)} AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({timestamp})))"
+    return _cut(timestamp, MICROS_PER_HOUR)
 
 
 def week_of(timestamp: str) -> str:
@@ -54,12 +59,12 @@ def week_of(timestamp: str) -> str:
 
 def micros_between(start: str, end: str) -> str:
     """The exact time from ``start`` to ``end`` in microseconds."""
-    return f"CAST(CAST({end} - {start} AS DECIMAL(18, 6)) * 1000000 AS BIGINT)"
+    return f"(({end} - {start}) DIV {MICROSECOND})"
 
 
 def seconds_between(start: str, end: str) -> str:
     """The time from ``start`` to ``end`` in seconds, fractions kept."""
-    return f"CAST(CAST({end} - {start} AS DECIMAL(18, 6)) AS DOUBLE)"
+    return f"({micros_between(start, end)} / 1e6)"
 
 
 def whole_days_between(start: str, end: str) -> str:
@@ -74,7 +79,7 @@ def to_micros(timestamp: str) -> str:
 
 def from_micros(micros: str) -> str:
     """The inverse of ``to_micros``."""
-    return f"({_EPOCH} + INTERVAL '0.000001' SECOND * ({micros}))"
+    return f"({_EPOCH} + {MICROSECOND} * ({micros}))"
 
 
 def as_utc(instant: str) -> str:

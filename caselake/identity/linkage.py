@@ -1,7 +1,7 @@
 """Probabilistic record linkage after Fellegi and Sunter (1969), with weights learned without labels.
 
 The model needs to know how many pairs of customers agree in each combination of fields. Those counts follow
-exactly from group sizes, so it is fitted on all pairs without forming a single one. Likewise, the customers
+from group sizes, so it is fitted on all pairs without forming a single one. Likewise, the customers
 that agree in a convincing combination are found by grouping, not by comparing.
 """
 
@@ -12,7 +12,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from caselake.functions.expressions import named
+from caselake.functions.expressions import column_list, named
 from caselake.functions.text import folded
 from caselake.identity.duplicates import COMPARED_NAME, MAX_NAME_EDITS, assign_persons
 from caselake.models.dimensions import CUSTOMER_DETAILS, read_customers
@@ -91,16 +91,24 @@ def _marks(fields: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
 
 
 def count_patterns(fields: DataFrame) -> dict[Pattern, int]:
-    """How many of all pairs of customers agree in exactly the fields of each pattern."""
+    """How many of all pairs of customers agree in exactly the fields of each pattern.
+
+    Values are grouped by 64-bit hashes. A rare collision can move a count by one, but never links anybody.
+    """
     customers = fields.count()
+    digests = []
+    for number, pattern in enumerate(PATTERNS[1:], 1):
+        filled = " AND ".join(f"{field} IS NOT NULL" for field in sorted(pattern))
+        digests.append(f"{number}, if({filled}, xxhash64({column_list(sorted(pattern))}), NULL)")
     pairs = (
-        _marks(fields, PATTERNS[1:])
-        .groupBy("pattern_no", *named(digest="unhex(md5(mark))"))
+        fields.selectExpr(f"stack({len(digests)}, {', '.join(digests)}) AS (pattern_no, digest)")
+        .where("digest IS NOT NULL")
+        .groupBy("pattern_no", "digest")
         .count()
         .groupBy("pattern_no")
-        .agg(*named(doubled="sum(CAST(count AS DECIMAL(19)) * (count - 1))"))
+        .agg(*named(doubled="sum(CAST(count AS DECIMAL(19)) * (count - 1)) FILTER (WHERE count > 1)"))
     )
-    at_least = {PATTERNS[1 + number]: int(doubled) // 2 for number, doubled in pairs.collect()}
+    at_least = {PATTERNS[number]: int(doubled or 0) // 2 for number, doubled in pairs.collect()}
     at_least[frozenset()] = customers * (customers - 1) // 2
     return {
         pattern: sum((-1) ** len(wider - pattern) * count for wider, count in at_least.items() if wider >= pattern)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from caselake.functions.expressions import column_list, literal, named, quoted
-from caselake.functions.times import from_micros
+from caselake.functions.times import MICROSECOND, from_micros
 from caselake.operators.skew import lookup
 from caselake.storage.scratch import materialize
 
@@ -35,7 +35,7 @@ _ISO = r"^[1-9]\d{3}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?)?\z"
 
 
 def _take_apart(text: str) -> str:
-    """The array of a value's ``_PARTS``, empty where it has none; null if the text is not spelled like a time."""
+    """The array of a value's ``_PARTS``, empty where it has none; all are if it is not spelled like a time."""
     text = f"trim({text})"
     unix_time = from_micros(f"bigint(rpad({text}, 16, '0'))")
     spelled = rf"""CASE
@@ -43,25 +43,23 @@ def _take_apart(text: str) -> str:
         WHEN {text} RLIKE r'^(\d{{10}}|\d{{13}})\z' THEN string({unix_time})
         ELSE regexp_replace(regexp_replace({text}, r'^(\d{{8}})[ T_]?(\d\d)(\d\d)(\d\d)', '$1 $2:$3:$4'),
                             r'^(\d{{4}})(\d\d)(\d\d)', '$1-$2-$3') END"""
-    groups = "|".join(f"${number}" for number in range(1, len(_PARTS) + 1))
-    nothing = "|" * (len(_PARTS) - 1)
-    return f"split(nullif(regexp_replace({spelled}, r'{_SPELLING}|^(?s).*', '{groups}'), '{nothing}'), '[|]')"
+    groups = ";".join(f"${number}" for number in range(1, len(_PARTS) + 1))
+    return f"split(regexp_replace({spelled}, r'{_SPELLING}|^(?s).*', '{groups}'), ';')"
 
 
 class _Value:
-    """Expressions over a column that holds the result of ``_take_apart``."""
+    """Expressions over a column that holds the result of ``_take_apart``, or at least its date fields."""
 
     def __init__(self, parts: str):
         self.part = {name: f"{parts}[{index}]" for index, name in enumerate(_PARTS)}
+        self.date_fields = f"slice({parts}, 1, {_PARTS.index('hour')})"
 
     @property
     def shape(self) -> str:
         """What values that are spelled alike share: the kinds of their date fields, and their separator."""
-        fields = [self.part[f"field{index}"] for index in range(3)]
-        kinds = [
-            f"CASE WHEN {field} >= 'A' THEN 'a' WHEN length({field}) > 2 THEN '4' ELSE '2' END" for field in fields
-        ]
-        return f"concat({', '.join(kinds)}, {self.part['separator']})"
+        kind = "CASE WHEN {0} >= 'A' THEN 'a' WHEN length({0}) > 2 THEN '4' ELSE '2' END".format
+        kinds = ", ".join(kind(self.part[f"field{index}"]) for index in range(3))
+        return f"concat({kinds}, {self.part['separator']})"
 
     def date(self, order: str) -> str:
         """The date if the fields are read in this order; null if there is no such date."""
@@ -76,55 +74,66 @@ class _Value:
         return f"if({plausible}, try_cast(concat({century}, {year}, '-', {month_no}, '-', {day}) AS DATE), NULL)"
 
     @property
-    def votes(self) -> dict[str, str]:
-        return {order: f"count({self.date(order)})" for order in _ORDERS}
-
-    def timestamp(self, order: str) -> str:
-        """The time in UTC, given an expression for the order of the date fields."""
-        number = {name: f"int(concat('0', {part}))" for name, part in self.part.items()}
+    def time_of_day(self) -> str:
+        """The interval from the date's midnight to the time in UTC; null if no clock shows that time."""
+        number = {name: f"if({part} = '', 0, int({part}))" for name, part in self.part.items()}
         half, hour, minute = self.part["half"], number["hour"], number["minute"]
-        hour_of_day = f"if({half} = '', {hour}, mod({hour}, 12) + if({half} IN ('p', 'P'), 12, 0))"
+        hours = f"if({half} = '', {hour}, mod({hour}, 12) + if({half} IN ('p', 'P'), 12, 0))"
         offset = f"if({self.part['sign']} = '-', -1, 1) * (60 * {number['zone_hours']} + {number['zone_minutes']})"
-        seconds = f"CAST(concat('0', {self.part['second']}, '.', {self.part['fraction']}, '0') AS DECIMAL(8, 6))"
-        dates = " ".join(f"WHEN '{name}' THEN {self.date(name)}" for name in _ORDERS)
-        time = f"make_dt_interval(0, {hour_of_day}, {minute} - {offset}, {seconds})"
-        on_the_clock = f"{hour} <= if({half} = '', 23, 12) AND {minute} < 60"
-        return f"if({on_the_clock}, CAST(CASE {order} {dates} END AS TIMESTAMP_NTZ) + {time}, NULL)"
+        seconds = f"3600 * {hours} + 60 * ({minute} - {offset}) + {number['second']}"
+        micros = f"1000000L * ({seconds}) + int(rpad({self.part['fraction']}, 6, '0'))"
+        return f"if({hour} <= if({half} = '', 23, 12) AND {minute} < 60, {MICROSECOND} * ({micros}), NULL)"
+
 
+def _elect(spelled: DataFrame, column: Sequence[str], source: Sequence[str]) -> DataFrame:
+    """Each distinct set of ``date_fields`` with its ``shape``, its date in every order, and the ``elected`` order.
 
-def _winner(tally: str) -> str:
-    """The order with the greatest ``tally``, a template over ``{order}``. Custom settles what votes do not."""
+    The votes within the source count first, then those within the column; custom settles the rest.
+    """
+    value = _Value("date_fields")
     custom = {"ymd": "0", "mdy": "2", "dmy": "if(endswith(shape, '.') OR startswith(shape, '2a'), 3, 1)"}
+    dated = materialize(
+        spelled.groupBy(*column, *source, "date_fields")
+        .count()
+        .selectExpr("*", f"{value.shape} AS shape", *[f"{value.date(order)} AS {order}" for order in _ORDERS])
+    )
+    in_column = f"OVER (PARTITION BY {column_list(column)}, shape)"
     ballots = [
-        f"named_struct('votes', array({tally.format(order=order)}, {custom[order]}), 'name', '{order}')"
+        f"named_struct('votes', array({order}, sum({order}) {in_column}, {custom[order]}), 'name', '{order}')"
         for order in _ORDERS
     ]
-    return f"greatest({', '.join(ballots)}).name"
+    scope = [*column, *source, "shape"]
+    votes = dated.groupBy(*scope).agg(*named(**{order: f"sum(if({order} IS NULL, 0, count))" for order in _ORDERS}))
+    return dated.join(votes.selectExpr(*scope, f"greatest({', '.join(ballots)}).name AS elected"), scope, "left")
+
+
+def _with_parts(rows: DataFrame, text: str) -> DataFrame:
+    with_parts = rows.selectExpr("*", f"{_take_apart(text)} AS parts")
+    return with_parts.selectExpr("*", f"{_Value('parts').date_fields} AS date_fields")
 
 
 def detect_and_parse(values: DataFrame, text: str, column: Sequence[str], source: Sequence[str]) -> DataFrame:
     """Add the ``date_format`` and the ``parsed`` time of each value; both are null if it is no time.
 
-    ``values`` is read twice, so materialize it if it is costly.
-
     Args:
         text: The column that holds the values.
         column: The columns that say which field a value belongs to.
         source: The columns that say which file it came from. Each file decides for itself; where its own
             values are ambiguous, those of the same field in all files do.
     """
-    value = _Value("parts")
-    scope = [*column, *source, "shape"]
-    shaped = values.selectExpr("*", f"{_take_apart(text)} AS parts").selectExpr("*", f"{value.shape} AS shape")
-    tally = f"{{order}}, sum({{order}}) OVER (PARTITION BY {column_list(column)}, shape)"
-    orders = shaped.groupBy(*scope).agg(*named(**value.votes)).selectExpr(*scope, f"{_winner(tally)} AS field_order")
+    spelled = materialize(_with_parts(values, text), "times")
     patterns = " ".join(f"WHEN '{order}' THEN '{pattern}'" for order, pattern in _ORDERS.items())
-    pattern = f"replace(CASE field_order {patterns} END, ' ', {value.part['separator']})"
-    date_format = f"if(parsed IS NULL, NULL, replace({pattern}, 'MM', if(contains(shape, 'a'), 'MMM', 'MM')))"
+    pattern = f"replace(CASE elected {patterns} END, ' ', right(shape, 1))"
+    keys = [*column, *source, "date_fields"]
+    dates = _elect(spelled, column, source).selectExpr(
+        *keys,
+        "CASE elected WHEN 'ymd' THEN ymd WHEN 'mdy' THEN mdy ELSE dmy END AS day",
+        f"replace({pattern}, 'MM', if(contains(shape, 'a'), 'MMM', 'MM')) AS date_format",
+    )
     return (
-        lookup(shaped, materialize(orders, "time-formats"), scope)
-        .selectExpr("*", f"{value.timestamp('field_order')} AS parsed")
-        .selectExpr(*map(quoted, values.columns), f"{date_format} AS date_format", "parsed")
+        lookup(spelled, materialize(dates, "dates"), keys)
+        .selectExpr("*", f"CAST(day AS TIMESTAMP_NTZ) + {_Value('parts').time_of_day} AS parsed")
+        .selectExpr(*map(quoted, values.columns), "if(parsed IS NULL, NULL, date_format) AS date_format", "parsed")
     )
 
 
@@ -133,25 +142,18 @@ def with_recognised_times(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     One pass over ``rows`` holds the vote; ISO 8601 needs none and skips the general parser.
     """
-    value = _Value("parts")
     cells = ", ".join(f"{literal(name)}, {quoted(name)}" for name in columns)
+    texts = rows.selectExpr(f"stack({len(columns)}, {cells}) AS (name, text)").where(f"NOT text RLIKE r'{_ISO}'")
+    votes = _elect(_with_parts(texts, "text"), ["name"], [])
     # One row per column and shape, of which there are about a hundred at most.
-    elected = (
-        rows.selectExpr(f"stack({len(columns)}, {cells}) AS (name, text)")
-        .where(f"NOT text RLIKE r'{_ISO}'")
-        .selectExpr("name", f"{_take_apart('text')} AS parts")
-        .groupBy("name", *named(shape=value.shape))
-        .agg(*named(**value.votes))
-        .selectExpr("name", "shape", f"{_winner('{order}')} AS field_order")
-        .collect()
-    )
+    elected = votes.select("name", "shape", "elected").distinct().collect()
     parts, parsed = [], {name: quoted(name) for name in rows.columns}
     for name in columns:
         text, value = quoted(name), _Value(quoted(f"parts of {name}"))
-        readings = [f"if({text} RLIKE r'{_ISO}', CAST({text} AS TIMESTAMP_NTZ), NULL)"]
-        if orders := [f"WHEN '{shape}' THEN '{order}'" for column, shape, order in elected if column == name and shape]:
+        readings = [f"if({text} RLIKE r'{_ISO}', try_cast({text} AS TIMESTAMP_NTZ), NULL)"]
+        if dates := [f"WHEN '{shape}' THEN {value.date(order)}" for column, shape, order in elected if column == name]:
             parts.append(f"if({text} RLIKE r'{_ISO}', NULL, {_take_apart(text)}) AS {quoted(f'parts of {name}')}")
-            readings.append(value.timestamp(f"CASE {value.shape} {' '.join(orders)} END"))
+            readings.append(f"CAST(CASE {value.shape} {' '.join(dates)} END AS TIMESTAMP_NTZ) + {value.time_of_day}")
         refusal = f"raise_error(concat({literal(f'unreadable {name}: ')}, {text}))"
         parsed[name] = f"if(trim({text}) != '', coalesce({', '.join(readings)}, {refusal}), NULL) AS {text}"
     return rows.selectExpr("*", *parts).selectExpr(*parsed.values())

@@ -6,14 +6,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from caselake.defaults import PERIOD_START
-from caselake.feeds import AGENTS, CUSTOMERS
+from caselake.feeds import AGENTS, CUSTOMERS, FEEDS, Feed
 from caselake.functions.expressions import column_list, named
 from caselake.functions.text import folded
 from caselake.models.dimensions import known_keys
 from caselake.models.fact import COMPLAINT_KEY, fact_complaints_incremental, newest_complaints, read_complaints
 from caselake.models.staging import stage, view_name
+from caselake.operators.skew import lookup
 from caselake.operators.stack import stack
-from caselake.sources.tables import read_raw, read_raw_tables
+from caselake.session import in_parallel
+from caselake.sources.tables import read_raw
+from caselake.storage.scratch import materialize
 
 
 def merge_drift(fact: DataFrame, complaints: DataFrame) -> DataFrame:
@@ -42,14 +45,19 @@ def merge_drift(fact: DataFrame, complaints: DataFrame) -> DataFrame:
 
 
 def rival_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys whose rows differ, with their ``n_records`` and the ``differing_columns``."""
+    """The keys whose rows differ, with their ``n_records`` and the ``differing_columns``.
+
+    Only the rows of repeated keys are compared. The first key column must not be null.
+    """
     differs = [
         f"if(min({name}) != max({name}) OR count({name}) BETWEEN 1 AND count(*) - 1, '{name}', NULL)"
         for name in rows.columns
         if name not in keys
     ]
     findings = named(n_records="count(*)", differing_columns=f"concat_ws(',', {', '.join(differs)})")
-    return rows.groupBy(*keys).agg(*findings).where("differing_columns != ''")
+    repeated = materialize(rows.groupBy(*keys).count().where("count > 1").select(keys[0]), "repeated")
+    suspects = lookup(rows, repeated, keys[:1], "left_semi")
+    return suspects.groupBy(*keys).agg(*findings).where("differing_columns != ''")
 
 
 def key_repairs(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
@@ -79,12 +87,13 @@ def fact_merge_drift(
 
 def conflicting_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find ids that one load delivered with different values, so that only a tie-break chooses between them."""
-    conflicts = []
-    for feed, raw in read_raw_tables(spark, tables_dir).items():
-        staged = stage(feed, raw)
+
+    def conflicts(feed: Feed) -> DataFrame:
+        staged = stage(feed, read_raw(spark, tables_dir, feed))
         rivals = rival_rows(staged.withColumnRenamed(staged.columns[0], "id"), ["id", "load_timestamp"])
-        conflicts.append(rivals.selectExpr(f"'{view_name(feed)}' AS model", "*"))
-    return stack(conflicts)
+        return rivals.selectExpr(f"'{view_name(feed)}' AS model", "*")
+
+    return stack(in_parallel(spark, conflicts, FEEDS))
 
 
 def damaged_key_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from caselake.session import in_parallel
 from caselake.sources.feed_sources import FeedSource
 from caselake.sources.listing import INPUT, in_batches
 from caselake.sources.literals import literal_rows
-from caselake.storage.scratch import materialize
 
 _PLACE = ("feed", "input_name", "column_name", "raw_text")
 
@@ -35,4 +34,4 @@ def source_times(spark: SparkSession, sources: Sequence[FeedSource]) -> DataFram
     nothing = literal_rows(spark, [], ", ".join(f"{name} string" for name in _PLACE))
     texts = stack([nothing, *(rows for found in in_parallel(spark, _time_texts, sources) for rows in found)])
     distinct = texts.where("raw_text != ''").groupBy(*_PLACE).agg(*named(occurrences="count(*)"))
-    return detect_and_parse(materialize(distinct, "times"), "raw_text", ["feed", "column_name"], ["input_name"])
+    return detect_and_parse(distinct, "raw_text", ["feed", "column_name"], ["input_name"])

@@ -8,6 +8,7 @@ from caselake.functions.expressions import named
 from caselake.functions.text import folded
 from caselake.functions.times import day_of, week_of
 from caselake.models.fact import IS_RESOLVED, read_complaints, read_current
+from caselake.operators.cube import cube_with_distinct
 from caselake.sources.tables import read_raw
 from caselake.storage.scratch import materialize
 from caselake.storage.warehouse import Warehouse
@@ -40,11 +41,8 @@ def complaint_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``rolled_up`` tells a column that is left out from a stored null: it adds 4, 2 and 1 for the three.
     """
     dimensions = ("channel", "complaint_category", "resolution_status")
-    return (
-        read_current(spark, tables_dir)
-        .cube(*dimensions)
-        .agg(*named(rolled_up="int(grouping_id())", complaints="count(*)", customers=_CUSTOMERS))
-        .select("rolled_up", *dimensions, "complaints", "customers")
+    return cube_with_distinct(read_current(spark, tables_dir), dimensions, "customer_id").selectExpr(
+        "int(grouping_id) AS rolled_up", *dimensions, "n_rows AS complaints", "n_distinct AS customers"
     )
 
 

@@ -108,15 +108,17 @@ def _splittable(spark: SparkSession, files: Sequence[StoredFile]) -> tuple[list[
     """
     if not files:
         return [], []
-    quote_inside_a_field = r"""contains(value, '"') AND value RLIKE r'[^,"]"[^,"\r]'"""
+    quote_inside_a_field = r"""value RLIKE r'[^,"]"[^,"\r]'"""
+    has_inner_return = r"contains(trim(TRAILING '\r' FROM value), '\r')"
     findings = named(
-        spans_lines=rf"bool_or(mod({_QUOTES}, 2) = 1 OR locate('\r', value) BETWEEN 1 AND length(value) - 1)",
+        spans_lines=f"bool_or(mod({_QUOTES}, 2) = 1 OR {has_inner_return})",
         stray_quotes=f"mod(sum({_QUOTES}), 2) = 1 OR bool_or({quote_inside_a_field})",
     )
-    found = {row[INPUT]: row for row in read_lines(spark, files).groupBy(INPUT).agg(*findings).collect()}
+    suspects = read_lines(spark, files).where(f"""contains(value, '"') OR {has_inner_return}""")
+    has_strays = dict(suspects.groupBy(INPUT).agg(*findings).where("spans_lines").drop("spans_lines").collect())
     return (
-        [file for file in files if not found[file.file_key].spans_lines],
-        [file for file in files if found[file.file_key].spans_lines and not found[file.file_key].stray_quotes],
+        [file for file in files if file.file_key not in has_strays],
+        [file for file in files if has_strays.get(file.file_key) is False],
     )
 
 
@@ -136,7 +138,7 @@ def _read_joined_lines(spark: SparkSession, files: Sequence[StoredFile], schema:
 
 def split_record(text: str) -> str:
     """SQL for the fields of one CSV record, however many there are, as an array without the quoting."""
-    record = rf"concat(',', regexp_replace({text}, r'\r\z', ''))"
-    fields = rf"""regexp_extract_all({record}, r',((?:"[^"]*+")++|[^,]*+)')"""
+    record = rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
+    fields = rf"""regexp_extract_all(concat(',', {record}), r',((?:"[^"]*+")++|[^,]*+)')"""
     unquoted = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    return f"transform({fields}, field -> {unquoted})"
+    return f"""if(contains({text}, '"'), transform({fields}, field -> {unquoted}), split({record}, ','))"""

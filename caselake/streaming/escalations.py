@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from caselake.functions.expressions import literal
+from caselake.functions.times import day_of
 from caselake.operators.merge import upsert_latest
 from caselake.operators.skew import lookup
+from caselake.operators.stack import stack
 from caselake.operators.timeline import as_of_join
 from caselake.storage.scratch import materialize
 from caselake.storage.table import Table
@@ -41,13 +43,17 @@ def escalations(timeline: DataFrame) -> DataFrame:
     return matched.where(f"request_date - call_start_time <= {_ONE_DAY}").select(*_MATCH_COLUMNS)
 
 
-def _near(timeline: DataFrame, batch: DataFrame) -> DataFrame:
-    """The contacts of the batch's customers, from a day before its first contact to a day after its last."""
+def _counterparts(timeline: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored calls that a post of the batch could follow, and the stored posts that could follow a call of it."""
     first, last = batch.selectExpr("min(time)", "max(time)").collect()[0]
     if first is None:
         return batch
+    cell = "xxhash64(customer_id, {}, {})".format
+    day = day_of("time")
+    wanted = ", ".join(cell("NOT is_call", near) for near in (day, f"{day} + if(is_call, 1, -1)"))
     period = timeline.where(f"time BETWEEN {literal(first)} - {_ONE_DAY} AND {literal(last)} + {_ONE_DAY}")
-    return lookup(period, batch, ["customer_id"], "left_semi")
+    stored = period.selectExpr("*", f"{cell('is_call', day)} AS cell")
+    return lookup(stored, batch.selectExpr(f"explode(array({wanted})) AS cell"), ["cell"], "left_semi").drop("cell")
 
 
 def match_escalations(
@@ -55,15 +61,17 @@ def match_escalations(
 ) -> StreamingQuery:
     """Keep in ``matches`` every post that follows a call, whichever of the two arrives first.
 
-    A post and its last call are both near the batch that brings the later of them, and a stored match is
-    replaced only by one with a later call. So the result does not depend on how the rows are batched.
+    A post meets its last call in the batch that brings the later of them, and a stored match is replaced only
+    by one with a later call. So the result does not depend on how the rows are batched.
     """
     matches.create(_MATCH_COLUMNS)
 
     def match(batch: DataFrame, batch_no: int) -> None:
-        if not runner.was_applied(timeline, batch_no):
-            timeline.append(batch, runner.receipt(batch_no))
-        nearby = materialize(_near(timeline.read(), batch), "contacts")
-        upsert_latest(matches, materialize(escalations(nearby), "matches"), _POST, "call_start_time")
+        if runner.was_applied(timeline, batch_no):
+            return
+        earlier = [materialize(_counterparts(timeline.read(), batch), "contacts")] if timeline.exists() else []
+        found = materialize(escalations(stack([batch, *earlier])), "matches")
+        upsert_latest(matches, found, _POST, "call_start_time")
+        timeline.append(batch, runner.receipt(batch_no))
 
     return runner.for_each_batch(contacts(calls, posts), match)
