@@ -14,7 +14,7 @@ from caselake.functions.expressions import literal
 from caselake.functions.paths import after_prefix, url_bucket
 from caselake.functions.times import whole_days_between
 from caselake.operators.skew import lookup
-from caselake.sources.literals import literal_rows
+from caselake.sources.literals import with_mapped
 from caselake.sources.tables import read_table
 from caselake.storage.lake import Lake
 from caselake.storage.location import Location
@@ -83,8 +83,7 @@ def write_manifests(pending: DataFrame, root: Location) -> DataFrame:
             (document,) = folder.names()
             (root / key).set_aside(root)
             (folder / document).move_to(root / key)
-    key_rows = literal_rows(root.spark, keys.items(), "table_name string, manifest_key string")
-    return entries.drop("is_last").join(key_rows, "table_name")
+    return with_mapped(entries.drop("is_last"), "table_name", keys, "manifest_key", "string")
 
 
 def _fingerprints(ordered: DataFrame) -> DataFrame:

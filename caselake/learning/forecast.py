@@ -37,15 +37,20 @@ def forecast_series(daily: DataFrame, start: date, horizon: int = HORIZON_DAYS)
         .groupBy(*_SERIES, *named(weekday="weekday(day)"))
         .agg(*named(typical=f"coalesce(avg(count) FILTER (WHERE {is_ordinary}), median(count))"))
     )
-    level = "avg(typical) OVER (PARTITION BY channel, complaint_category)"
-    factor = "try_divide(avg(typical) OVER (PARTITION BY channel, weekday), avg(typical) OVER (PARTITION BY channel))"
-    expected = by_weekday.selectExpr(*_SERIES, "weekday", f"coalesce({level} * {factor}, 0) AS expected")
+    levels = by_weekday.groupBy(*_SERIES).agg(*named(level="avg(typical)"))
+    factors = (
+        by_weekday.groupBy("channel", "weekday")
+        .agg(*named(total="sum(typical)"))
+        .selectExpr("channel", "weekday", "try_divide(total, avg(total) OVER (PARTITION BY channel)) AS factor")
+    )
     # The median of a Poisson count, which is the value with the least expected absolute error.
     forecast = "double(if(expected < ln(2), 0, floor(expected + 1 / 3)))"
     return (
         _every_day(series, daily, start, horizon)
         .selectExpr("*", "weekday(day) AS weekday")
-        .join(expected, [*_SERIES, "weekday"])
+        .join(levels, _SERIES)
+        .join(factors, ["channel", "weekday"])
+        .selectExpr("*", "coalesce(level * factor, 0) AS expected")
         .selectExpr(*_SERIES, "day AS forecast_day", "count AS actual", f"{forecast} AS forecast")
     )
 

@@ -1,16 +1,16 @@
 """Merging new rows into stored tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Self
 
 from pyspark.sql import DataFrame
 
 from caselake.functions.expressions import column_list, literal, named, quoted
 from caselake.operators.latest import latest_per_key
 from caselake.operators.skew import fits_broadcast, lookup
-from caselake.storage.scratch import materialize
+from caselake.storage.scratch import materialized
 from caselake.storage.table import Notes, Table
 
 
@@ -32,16 +32,16 @@ def merge_into(
     Several delta rows for a stored key are an error, unless ``latest_by`` names the time that picks one.
     The first merge creates the table. Returns the number of rows updated.
     """
-    overlap = _Overlap.find(table, delta, keys)
-    if overlap is None:
-        if notes or not table.exists() or not delta.isEmpty():
-            table.append(delta, notes)
-        return 0
-    rivals = overlap.inside(delta)
-    winners = latest_per_key(rivals, keys, latest_by) if latest_by else _only_row_per_key(rivals, keys)
-    updated = lookup(overlap.inside(overlap.file_rows.select(*keys)), winners, keys)
-    overlap.replace_by(updated.unionByName(overlap.outside(delta)), notes)
-    return sum(overlap.rows_per_file.values())
+    with _find_overlap(table, delta, keys) as overlap:
+        if overlap is None:
+            if notes or not table.exists() or not delta.isEmpty():
+                table.append(delta, notes)
+            return 0
+        rivals = overlap.inside(delta)
+        winners = latest_per_key(rivals, keys, latest_by) if latest_by else _only_row_per_key(rivals, keys)
+        updated = lookup(overlap.inside(overlap.file_rows.select(*keys)), winners, keys)
+        overlap.replace_by(updated.unionByName(overlap.outside(delta)), notes)
+        return sum(overlap.rows_per_file.values())
 
 
 def upsert_latest(table: Table, rows: DataFrame, keys: Sequence[str], time: str) -> None:
@@ -49,11 +49,11 @@ def upsert_latest(table: Table, rows: DataFrame, keys: Sequence[str], time: str)
 
     An older row never replaces a newer one, so the order of calls does not matter and a repeat is harmless.
     """
-    overlap = _Overlap.find(table, rows, keys)
-    if overlap is None:
-        table.append(latest_per_key(rows, keys, time))
-    else:
-        overlap.replace_by(latest_per_key(rows.unionByName(overlap.inside(overlap.file_rows)), keys, time))
+    with _find_overlap(table, rows, keys) as overlap:
+        if overlap is None:
+            table.append(latest_per_key(rows, keys, time))
+        else:
+            overlap.replace_by(latest_per_key(rows.unionByName(overlap.inside(overlap.file_rows)), keys, time))
 
 
 def _only_row_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,15 +78,6 @@ class _Overlap:
     matched: DataFrame
     rows_per_file: dict[str, int]
 
-    @classmethod
-    def find(cls, table: Table, delta: DataFrame, keys: Sequence[str]) -> Self | None:
-        if not table.file_names():
-            return None
-        stored = table.read().selectExpr(*keys, "_metadata.file_name AS _file")
-        matched = materialize(lookup(stored, delta, keys, "left_semi").groupBy(*keys, "_file").count(), "matched")
-        rows_per_file = dict(matched.groupBy("_file").sum("count").collect())
-        return cls(table, matched.select(*keys), rows_per_file) if rows_per_file else None
-
     @cached_property
     def file_rows(self) -> DataFrame:
         return self.table.read(self.rows_per_file)
@@ -104,3 +95,14 @@ class _Overlap:
         if not fits_broadcast(self.matched):
             rewritten = self.table.clustered(rewritten)
         self.table.rewrite(self.rows_per_file, rewritten, notes)
+
+
+@contextmanager
+def _find_overlap(table: Table, delta: DataFrame, keys: Sequence[str]) -> Iterator[_Overlap | None]:
+    if not table.file_names():
+        yield None
+        return
+    stored = table.read().selectExpr(*keys, "_metadata.file_name AS _file")
+    with materialized(lookup(stored, delta, keys, "left_semi").groupBy(*keys, "_file").count()) as matched:
+        rows_per_file = dict(matched.groupBy("_file").sum("count").collect())
+        yield _Overlap(table, matched.select(*keys), rows_per_file) if rows_per_file else None

@@ -71,8 +71,8 @@ def read_json_lines(spark: SparkSession, feed: Feed, urls: Sequence[str]) -> Dat
     return with_recognised_times(rows, [name for name, kind in feed.raw_columns.items() if kind in TIME_TYPES])
 
 
-def read_listed(manifest: Location, feed: Feed, file_format: FileFormat = "parquet") -> DataFrame | None:
-    """The rows of exactly the files that a manifest lists, each file once; None if there is no such file.
+def read_listed(manifest: Location, feed: Feed, file_format: FileFormat = "parquet") -> DataFrame:
+    """The rows of exactly the files that a manifest lists, each file once.
 
     A missing file is an error if its entry is mandatory, and is passed over otherwise.
     """
@@ -84,23 +84,20 @@ def read_listed(manifest: Location, feed: Feed, file_format: FileFormat = "parqu
         if entry.get("mandatory") and entry.get("url") not in found:
             raise FileNotFoundError(f"{manifest} lists the mandatory file {entry.get('url')}, which does not exist")
     if not found:
-        return None
+        return as_raw(feed, spark.range(0))
     read = {"parquet": read_parquet_files, "json": read_json_lines}[file_format]
     return as_raw(feed, read(spark, feed, sorted(found)).selectExpr("*", f"{literal(manifest.url)} AS manifest"))
 
 
 def load_manifest(manifest: Location, warehouse: Warehouse, feed: Feed, file_format: FileFormat = "parquet") -> Table:
     """Append the files that one manifest lists to the feed's raw table, all or nothing."""
-    table = declare_raw(warehouse, feed)
-    rows = read_listed(manifest, feed, file_format)
-    return table if rows is None else table.append(rows)
+    return declare_raw(warehouse, feed).append(read_listed(manifest, feed, file_format))
 
 
 def load_prefix(lake: Lake, warehouse: Warehouse, feed: Feed, by_position: bool = False) -> Table:
     """Append every Parquet file in the feed's landing folder to its raw table, all or nothing."""
-    table = declare_raw(warehouse, feed)
-    rows = _read_files(feed, landed_files(lake.objects([feed.prefix]), lake.url).select("file_path"), by_position)
-    return table if rows is None else table.append(as_raw(feed, rows))
+    urls = landed_files(lake.objects([feed.prefix]), lake.url).select("file_path")
+    return declare_raw(warehouse, feed).append(_read_files(feed, urls, by_position))
 
 
 def replay_manifests(manifests: DataFrame, lake: Lake, warehouse: Warehouse, feed: Feed, lake_url: str) -> DataFrame:
@@ -128,12 +125,9 @@ def replay_manifests(manifests: DataFrame, lake: Lake, warehouse: Warehouse, fee
         ).selectExpr("source_file", "manifest_key AS manifest")
     )
 
-    table = declare_raw(warehouse, feed)
-    earlier_files = table.file_names()
-    rows = _read_files(feed, loads.select("source_file").distinct())
-    if rows is not None:
-        table.append(as_raw(feed, rows.join(loads, "source_file")))
-    appended = table.read(table.file_names() - earlier_files).groupBy(*named(manifest_key="manifest")).count()
+    rows = _read_files(feed, loads.select("source_file").distinct()).drop("manifest").join(loads, "source_file")
+    table = declare_raw(warehouse, feed).append(as_raw(feed, rows))
+    appended = table.last_written().groupBy(*named(manifest_key="manifest")).count()
     summary = named(missing_entries="sum(if(source_file IS NULL, entries, 0))", files="count(source_file)")
     return (
         judged.groupBy("manifest_key", "status")
@@ -150,10 +144,8 @@ def replay_manifests(manifests: DataFrame, lake: Lake, warehouse: Warehouse, fee
     )
 
 
-def _read_files(feed: Feed, urls: DataFrame, by_position: bool = False) -> DataFrame | None:
-    """The rows of the outputs whose URLs are the only column of ``urls``; None if there are none."""
-    scans = [
-        read_parquet_files(urls.sparkSession, feed, [url for (url,) in batch], by_position)
-        for batch in in_batches(urls)
-    ]
-    return stack(scans) if scans else None
+def _read_files(feed: Feed, urls: DataFrame, by_position: bool = False) -> DataFrame:
+    """The outputs whose URLs are the only column of ``urls``, in the raw table's stored shape."""
+    spark = urls.sparkSession
+    scans = (read_parquet_files(spark, feed, [url for (url,) in batch], by_position) for batch in in_batches(urls))
+    return stack(as_raw(feed, rows) for rows in (spark.range(0), *scans))

@@ -18,7 +18,6 @@ from caselake.control.manifests import MANIFEST_PREFIX, past_retention, read_man
 from caselake.control.readiness import check_readiness
 from caselake.control.runs import Outcome
 from caselake.feeds import FEEDS, Feed
-from caselake.functions.expressions import literal
 from caselake.operators.stack import stack
 from caselake.plans.bulk_load import declare_raw, read_listed
 from caselake.session import in_parallel
@@ -114,10 +113,7 @@ class Loader:
         manifests = {name: url for name, url in appended.items() if url != self.ledger.notes.get(name)}
         if not manifests:
             return []
-        sources = stack(
-            self.tables[name].read().where(f"manifest = {literal(url)}").select("source_file")
-            for name, url in manifests.items()
-        )
+        sources = stack(self.tables[name].last_written().select("source_file") for name in manifests)
         counts = dict(sources.groupBy("source_file").count().collect())
         loaded = []
         for name, url in manifests.items():

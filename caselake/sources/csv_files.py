@@ -19,9 +19,9 @@ from caselake.functions.text import null_if_in
 from caselake.operators.conform import normalize_name, unique_names
 from caselake.operators.stack import stack
 from caselake.session import in_parallel
-from caselake.sources.lines import join_lines, read_lines
+from caselake.sources.lines import join_lines, numbered_lines, read_lines
 from caselake.sources.listing import INPUT, StoredFile, scan
-from caselake.sources.literals import literal_rows
+from caselake.sources.literals import literal_rows, with_mapped
 from caselake.storage.location import Location
 
 # The spellings of a missing value in the exports.
@@ -77,8 +77,8 @@ def read_csv(
         used = sorted({of_file[index] for of_file in positions.values()} - {-1})
         cases = " ".join(f"WHEN {at} THEN {null_if_in(f'_c{at}', null_tokens)}" for at in used)
         bound.append(f"{f'CASE positions[{index}] {cases} END' if used else 'string(NULL)'} AS {quoted(name)}")
-    layouts = literal_rows(spark, positions.items(), f"{quoted(INPUT)} string, positions array<int>")
-    return _read_fields(spark, headers, split_above).join(layouts, INPUT, "left").selectExpr(quoted(INPUT), *bound)
+    fields = with_mapped(_read_fields(spark, headers, split_above), INPUT, positions, "positions", "array<int>")
+    return fields.selectExpr(quoted(INPUT), *bound)
 
 
 def _read_fields(spark: SparkSession, headers: Mapping[StoredFile, Header], split_above: int) -> DataFrame:
@@ -123,7 +123,7 @@ def _splittable(spark: SparkSession, files: Sequence[StoredFile]) -> tuple[list[
 
 
 def _read_joined_lines(spark: SparkSession, files: Sequence[StoredFile], schema: str) -> DataFrame:
-    lines = read_lines(spark, files)
+    lines = numbered_lines(spark, files)
     is_filled = r"value NOT IN ('', '\r')"
     header_lines = lines.where(f"split = 0 AND {is_filled}").groupBy(INPUT).agg(*named(header_line="min(line)"))
     fields = F.from_csv(F.expr(r"regexp_replace(value, r'\r\z', '')"), schema, {"escape": '"'})

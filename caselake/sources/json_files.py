@@ -8,7 +8,7 @@ from caselake.functions.expressions import literal, named, quoted
 from caselake.operators.conform import FAULT
 from caselake.operators.stack import stack
 from caselake.session import in_parallel
-from caselake.sources.lines import join_lines, read_lines
+from caselake.sources.lines import join_lines, numbered_lines, read_lines
 from caselake.sources.listing import INPUT, StoredFile, scan
 from caselake.sources.literals import literal_rows
 from caselake.storage.location import Location
@@ -90,7 +90,7 @@ def _members(spark: SparkSession, files: Sequence[StoredFile], brackets: str) ->
     """Runs of whole top-level members, without the document's own brackets and without a closing comma."""
     body = f"btrim(substr(value, 1 + int(opens), length(value) - int(opens) - int(closes)), {_SPACE})"
     return (
-        join_lines(read_lines(spark, files), _level_change(), "{level} <= 1")
+        join_lines(numbered_lines(spark, files), _level_change(), "{level} <= 1")
         .selectExpr(_FILE, "position", f"btrim(value, {_SPACE}) AS value", f"{_level_change()} AS change")
         .selectExpr(
             "*",

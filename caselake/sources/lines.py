@@ -11,22 +11,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caselake.functions.expressions import named, quoted
 from caselake.sources.listing import INPUT, StoredFile, scan
+from caselake.storage.scratch import materialize
 
 _FILE = quoted(INPUT)
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def read_lines(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
-    """Each line as ``value``, with the ``split`` that read it and a ``line`` that orders it within the split."""
-    reader = spark.read.format("text").option("lineSep", "\n")
-    return scan(spark, reader, files, "_metadata.file_block_start AS split", "monotonically_increasing_id() AS line")
+def read_lines(spark: SparkSession, files: Sequence[StoredFile], *extra: str) -> DataFrame:
+    """Each line as ``value``, with its file's key in ``INPUT``. A carriage return stays part of its line."""
+    return scan(spark, spark.read.format("text").option("lineSep", "\n"), files, *extra)
+
+
+def numbered_lines(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
+    """The lines with the ``split`` that read each, and a ``line`` that orders it within the split.
+
+    They are stored, because a second scan may split the files differently once executors have come or gone.
+    """
+    places = ("_metadata.file_block_start AS split", "monotonically_increasing_id() AS line")
+    return materialize(read_lines(spark, files, *places), "lines")
 
 
 def join_lines(lines: DataFrame, change: str, is_closed: str) -> DataFrame:
     """Join lines into records, each with its file, its ``value`` and a ``position`` that orders it there.
 
     Args:
-        lines: The result of ``read_lines``.
+        lines: The result of ``numbered_lines``.
         change: By how much a line's ``value`` moves the nesting level, which starts at 0.
         is_closed: The condition on a level, written ``{level}``, under which a line break ends a record.
     """

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from caselake.functions.paths import after_prefix
 from caselake.functions.times import as_utc
-from caselake.sources.literals import literal_rows
+from caselake.sources.literals import literal_rows, with_mapped
 from caselake.storage.location import Location, exact_path
 
 # Jobs take their files this many at a time. That bounds every list of paths that is collected or broadcast,
@@ -91,9 +91,9 @@ def inventory(root: Location, prefixes: Iterable[str] = ("",), in_memory: int =
 
 def scan(spark: SparkSession, reader: DataFrameReader, files: Sequence[StoredFile], *extra: str) -> DataFrame:
     """Read one batch of files in a single scan, with each row's file key in the column ``INPUT``."""
-    keys = literal_rows(spark, [(file.file_uri, file.file_key) for file in files], f"_uri string, `{INPUT}` string")
-    rows = reader.load([exact_path(file.url) for file in files]).selectExpr("*", "_metadata.file_path AS _uri", *extra)
-    return rows.join(keys, "_uri", "left").drop("_uri")
+    rows = with_uri(reader.load([exact_path(file.url) for file in files])).selectExpr("*", *extra)
+    keys = {file.file_uri: file.file_key for file in files}
+    return with_mapped(rows, "file_uri", keys, INPUT, "string").drop("file_uri")
 
 
 def _binary_files(root: Location, prefixes: Iterable[str]) -> DataFrame:

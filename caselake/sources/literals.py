@@ -1,15 +1,24 @@
 """Small tables that the program itself holds, such as the files of a batch or a list of checks."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from caselake.functions.expressions import ddl
+
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Rows as a part of the query plan, so that Spark knows their size and needs no Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def with_mapped(rows: DataFrame, key: str, values: Mapping[str, object], column: str, kind: str) -> DataFrame:
+    """Add a column with each row's entry in ``values``, a mapping of bounded size such as one batch's files."""
+    table = literal_rows(rows.sparkSession, values.items(), ddl({key: "string", column: kind}))
+    return rows.join(F.broadcast(table), key, "left")

@@ -19,7 +19,7 @@ from caselake.functions.paths import unescaped
 from caselake.operators.conform import FAULT, LOAD_TIME
 from caselake.session import in_parallel
 from caselake.sources.listing import INPUT, inventory, list_files
-from caselake.sources.literals import literal_rows
+from caselake.sources.literals import literal_rows, with_mapped
 from caselake.storage.location import Location, exact_path
 from caselake.storage.scratch import scratch_folder
 
@@ -71,9 +71,8 @@ class Lake:
         if FAULT not in rows.columns:
             rows = rows.selectExpr("*", f"string(NULL) AS {quoted(FAULT)}")
         numbers = {name: number for number, name in enumerate(stems)}
-        numbering = literal_rows(self.spark, numbers.items(), f"{quoted(INPUT)} string, `input no` int")
         routed = (
-            rows.join(numbering, INPUT, "left")
+            with_mapped(rows, INPUT, numbers, "input no", "int")
             .selectExpr("*", f"coalesce({quoted(FAULT)}, 'none') AS `input fault`")
             .drop(INPUT, FAULT)
         )

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +17,18 @@ def _single_machine_root() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="caselake-", ignore_cleanup_errors=True)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Location:
-    """A path that nobody has used yet, below the shared folder that ``spark.checkpoint.dir`` names."""
+def _shared_root(spark: SparkSession) -> Location:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = f"file:{_single_machine_root().name}"
-    return Location(spark, root) / f"{label}-{uuid.uuid4().hex}"
+    return Location(spark, root)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> Location:
+    """A path that nobody has used yet, below the shared folder that ``spark.checkpoint.dir`` names."""
+    return _shared_root(spark) / f"{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
@@ -30,7 +36,16 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
 
     This cuts the lineage, survives the loss of executors and tells the optimizer how large the rows are.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for the length of a block, so that a job that never ends leaves nothing."""
+    with _shared_root(rows.sparkSession).staging() as folder:
+        yield _written(rows, folder / "rows")
+
+
+def _written(rows: DataFrame, folder: Location) -> DataFrame:
     rows.write.parquet(folder.url)
-    return spark.read.schema(rows.schema).parquet(folder.exact)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.exact)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -23,6 +25,8 @@ class _Version:
     schema: dict = field(default_factory=dict)
     files: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    # How many files were written into each folder that is still in use, oldest first.
+    folders: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
@@ -61,14 +65,23 @@ class Table:
         if not version.number:
             raise FileNotFoundError(f"no table at {self.location}")
         schema = StructType.fromJson(version.schema)
-        chosen = [file for file in version.files if files is None or _name(file) in files]
+        chosen = [file for file in version.files if files is None or basename(file) in files]
         if not chosen:
             return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*[(self.location / file).exact for file in chosen])
+        # Listing a folder is far cheaper than looking up each of its files.
+        whole = {folder for folder, count in Counter(map(dirname, chosen)).items() if count == version.folders[folder]}
+        paths = [*sorted(whole), *(file for file in chosen if dirname(file) not in whole)]
+        return self.spark.read.schema(schema).parquet(*[(self.location / path).exact for path in paths])
+
+    def last_written(self) -> DataFrame:
+        """The rows that the newest change wrote."""
+        version = self._current()
+        newest = next(reversed(version.folders), None)
+        return self.read({basename(file) for file in version.files if dirname(file) == newest})
 
     def file_names(self) -> set[str]:
         """The names of the files that hold the current rows."""
-        return {_name(file) for file in self._current().files}
+        return {basename(file) for file in self._current().files}
 
     def create(self, columns: Mapping[str, str]) -> Table:
         """Declare an empty table, unless there is one already."""
@@ -88,7 +101,7 @@ class Table:
     def rewrite(self, files: Collection[str], rows: DataFrame, notes: Notes | None = None) -> Table:
         """Put ``rows`` in the place of the named files and keep all others."""
         version = self._current()
-        kept = [file for file in version.files if _name(file) not in files]
+        kept = [file for file in version.files if basename(file) not in files]
         return self._write(version, kept, _aligned(rows, version), notes)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
@@ -107,8 +120,10 @@ class Table:
     def _write(self, base: _Version, kept: list[str], rows: DataFrame, notes: Notes | None) -> Table:
         folder = f"data/{uuid.uuid4().hex}"
         rows.write.parquet((self.location / folder).url)
-        files = kept + self._data_files(folder)
-        self._publish(_Version(base.number + 1, rows.schema.jsonValue(), files, {**base.notes, **(notes or {})}))
+        written, in_use = self._data_files(folder), set(map(dirname, kept))
+        folders = {name: count for name, count in base.folders.items() if name in in_use} | {folder: len(written)}
+        all_notes = {**base.notes, **(notes or {})}
+        self._publish(_Version(base.number + 1, rows.schema.jsonValue(), kept + written, all_notes, folders))
         return self
 
     def _data_files(self, folder: str) -> list[str]:
@@ -130,10 +145,6 @@ class Table:
         return self._seen
 
 
-def _name(file: str) -> str:
-    return file.rpartition("/")[2]
-
-
 def _aligned(rows: DataFrame, version: _Version) -> DataFrame:
     """``rows`` in the table's column order. Other names or types would make the table unreadable."""
     if not version.number:

@@ -12,9 +12,8 @@ from caselake.functions.expressions import literal
 from caselake.functions.times import day_of
 from caselake.operators.merge import upsert_latest
 from caselake.operators.skew import lookup
-from caselake.operators.stack import stack
 from caselake.operators.timeline import as_of_join
-from caselake.storage.scratch import materialize
+from caselake.storage.scratch import materialized
 from caselake.storage.table import Table
 from caselake.streaming.runner import Runner
 
@@ -64,14 +63,16 @@ def match_escalations(
     A post meets its last call in the batch that brings the later of them, and a stored match is replaced only
     by one with a later call. So the result does not depend on how the rows are batched.
     """
+    arriving = contacts(calls, posts)
+    timeline.create(dict(arriving.dtypes))
     matches.create(_MATCH_COLUMNS)
 
     def match(batch: DataFrame, batch_no: int) -> None:
         if runner.was_applied(timeline, batch_no):
             return
-        earlier = [materialize(_counterparts(timeline.read(), batch), "contacts")] if timeline.exists() else []
-        found = materialize(escalations(stack([batch, *earlier])), "matches")
-        upsert_latest(matches, found, _POST, "call_start_time")
+        with materialized(batch.union(_counterparts(timeline.read(), batch))) as nearby:
+            with materialized(escalations(nearby)) as found:
+                upsert_latest(matches, found, _POST, "call_start_time")
         timeline.append(batch, runner.receipt(batch_no))
 
-    return runner.for_each_batch(contacts(calls, posts), match)
+    return runner.for_each_batch(arriving, match)

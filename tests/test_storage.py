@@ -3,7 +3,8 @@ from types import SimpleNamespace
 import pytest
 
 from caselake.feeds import AGENTS
-from caselake.storage.scratch import materialize, scratch_folder
+from caselake.storage.location import Location
+from caselake.storage.scratch import materialize, materialized, scratch_folder
 from caselake.storage.table import Table
 from tests.compare import assert_rows
 
@@ -22,6 +23,7 @@ def test_a_write_that_stops_changes_neither_rows_nor_notes(spark, folder):
         table.append(spark.range(100).selectExpr("if(id = 99, raise_error('stopped'), id) AS id"), {"step": 2})
     assert Table(folder).notes == {"step": 1}
     assert_rows(Table(folder).append(spark.range(5, 6)).read(), [(0,), (5,)])
+    assert_rows(table.last_written(), [(5,)])
 
 
 def test_declaring_a_table_again_keeps_its_rows(spark, folder):
@@ -65,6 +67,13 @@ def test_scratch_space_is_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_rows_that_are_materialized_for_a_block_are_removed_after_it(spark):
+    with materialized(spark.range(0, 3, 1, 1)) as rows:
+        (file,) = rows.inputFiles()
+        assert rows.count() == 3
+    assert not Location(spark, file).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
