@@ -59,6 +59,10 @@ class Table:
         """The newest value of every note that was published so far."""
         return self._current().notes
 
+    def has(self, notes: Notes) -> bool:
+        """Whether these notes are published, with these values."""
+        return notes.items() <= self.notes.items()
+
     def read(self, files: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those in the files with the given names (``_metadata.file_name``)."""
         version = self._current()

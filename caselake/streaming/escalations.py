@@ -14,7 +14,7 @@ from caselake.operators.merge import upsert_latest
 from caselake.operators.skew import lookup
 from caselake.operators.timeline import as_of_join
 from caselake.storage.scratch import materialized
-from caselake.storage.table import Table
+from caselake.storage.table import Notes, Table
 from caselake.streaming.runner import Runner
 
 _POST = ["complaint_id", "customer_id", "request_date"]
@@ -67,12 +67,12 @@ def match_escalations(
     timeline.create(dict(arriving.dtypes))
     matches.create(_MATCH_COLUMNS)
 
-    def match(batch: DataFrame, batch_no: int) -> None:
-        if runner.was_applied(timeline, batch_no):
+    def match(batch: DataFrame, receipt: Notes) -> None:
+        if timeline.has(receipt):
             return
         with materialized(batch.union(_counterparts(timeline.read(), batch))) as nearby:
             with materialized(escalations(nearby)) as found:
                 upsert_latest(matches, found, _POST, "call_start_time")
-        timeline.append(batch, runner.receipt(batch_no))
+        timeline.append(batch, receipt)
 
     return runner.for_each_batch(arriving, match)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from caselake.operators.conform import LOAD_TIME, stamp_load_time
 from caselake.sources.feed_sources import CallLogFiles
 from caselake.sources.listing import BINARY_FILE, FILES_PER_BATCH, INPUT, describe, with_uri
-from caselake.storage.table import Table
+from caselake.storage.table import Notes, Table
 from caselake.streaming.runner import Runner, arriving_files
 
 # What makes two rows the same call record, whichever file or load they came in.
@@ -35,11 +35,11 @@ def ingest_call_logs(
     arrivals = arriving_files(source.root / source.prefix, "binaryFile", BINARY_FILE, files_per_batch)
     files = with_uri(arrivals).selectExpr(*describe(source.root))
 
-    def land(batch: DataFrame, batch_no: int) -> None:
+    def land(batch: DataFrame, receipt: Notes) -> None:
         arrived = batch.collect()
-        if arrived and not runner.was_applied(landing, batch_no):
+        if arrived and not landing.has(receipt):
             rows = stamp_load_time(source.read(arrived), datetime.now(UTC).replace(tzinfo=None))
-            landing.append(rows.withColumnRenamed(INPUT, "file_key"), runner.receipt(batch_no))
+            landing.append(rows.withColumnRenamed(INPUT, "file_key"), receipt)
 
     return runner.for_each_batch(files.where(source.is_input("file_key")), land)
 

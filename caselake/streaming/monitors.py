@@ -13,7 +13,7 @@ from caselake.models.staging import complaint_shape, stage_complaints
 from caselake.operators.merge import upsert_latest
 from caselake.operators.stack import stack
 from caselake.quality.violations import HAS_BAD_STATUS, HAS_UNKNOWN_CUSTOMER, mark_known_customers
-from caselake.storage.table import Table
+from caselake.storage.table import Notes, Table
 from caselake.streaming.runner import Runner
 
 ROW_CHECKS = {
@@ -42,7 +42,7 @@ def count_hourly_volume(feeds: Mapping[Feed, DataFrame], counts: Table, runner:
     )
     counts.create(dict(changed_counts.dtypes))
 
-    def store(batch: DataFrame, _: int) -> None:
+    def store(batch: DataFrame, _: Notes) -> None:
         # Counts only ever grow, so the greater of the stored and the new one is right, also in a replay.
         counts.replace(counts.read().union(batch).groupBy(*group).agg(*named(complaints="max(complaints)")))
 
@@ -57,12 +57,12 @@ def monitor_quality(
     counts.create({**group, **dict.fromkeys(ROW_CHECKS, "bigint")})
     failures = [f"if({condition}, 1L, 0L) AS {name}" for name, condition in ROW_CHECKS.items()]
 
-    def add(batch: DataFrame, batch_no: int) -> None:
-        if runner.was_applied(counts, batch_no):
+    def add(batch: DataFrame, receipt: Notes) -> None:
+        if counts.has(receipt):
             return
         found = mark_known_customers(batch, customers).selectExpr("channel", day_of("load_timestamp"), *failures)
         totals = counts.read().union(found).groupBy(*group).agg(*named(**{name: f"sum({name})" for name in ROW_CHECKS}))
-        counts.replace(totals, runner.receipt(batch_no))
+        counts.replace(totals, receipt)
 
     return runner.for_each_batch(stack(complaint_shape(feed, rows) for feed, rows in feeds.items()), add)
 
@@ -79,7 +79,7 @@ def track_open_cases(feeds: Mapping[Feed, DataFrame], states: Table, counts: Tab
         oldest_complaint="min(complaint_date)",
     )
 
-    def update(batch: DataFrame, _: int) -> None:
+    def update(batch: DataFrame, _: Notes) -> None:
         upsert_latest(states, batch, COMPLAINT_KEY, "load_timestamp")
         counts.replace(states.read().where(IS_OPEN).groupBy("agent_id").agg(*summary))
 

@@ -11,7 +11,7 @@ from caselake.functions.expressions import ddl
 from caselake.session import session_settings
 from caselake.sources.listing import FILES_PER_BATCH
 from caselake.storage.location import Location
-from caselake.storage.table import Notes, Table
+from caselake.storage.table import Notes
 
 # Rows count however late they come, so state never expires. It is kept on disk rather than on the heap, and
 # each batch saves only its changes.
@@ -63,15 +63,17 @@ class Runner:
         return query
 
     def for_each_batch(
-        self, stream: DataFrame, apply: Callable[[DataFrame, int], None], output_mode: str = "append"
+        self, stream: DataFrame, apply: Callable[[DataFrame, Notes], None], output_mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``apply`` with each batch and its number. After a stop, the last batch may come again."""
-        return self.start(stream.sparkSession, stream.writeStream.outputMode(output_mode).foreachBatch(apply))
+        """Call ``apply`` with each batch and its receipt. After a stop, the last batch may come again.
 
-    def receipt(self, batch_no: int) -> Notes:
-        """A note to publish with a change that must not be made twice."""
-        return {f"last batch of {self.checkpoint_dir}": batch_no}
+        A change that must not be made twice publishes the receipt as its note, and first asks ``Table.has``.
+        """
+        spark = stream.sparkSession
 
-    def was_applied(self, table: Table, batch_no: int) -> bool:
-        """Whether the table holds the ``receipt`` for this batch."""
-        return self.receipt(batch_no).items() <= table.notes.items()
+        def with_receipt(batch: DataFrame, batch_no: int) -> None:
+            # The id is kept with the progress, so it is the same after a restart.
+            job = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            apply(batch, {f"last batch of {job}": batch_no})
+
+        return self.start(spark, stream.writeStream.outputMode(output_mode).foreachBatch(with_receipt))

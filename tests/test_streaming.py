@@ -21,8 +21,8 @@ class StoppingRunner(Runner):
     """Stops after a batch has been applied, but before that has been saved as progress."""
 
     def for_each_batch(self, stream, apply, output_mode="append"):
-        def apply_and_stop(batch, batch_no):
-            apply(batch, batch_no)
+        def apply_and_stop(batch, receipt):
+            apply(batch, receipt)
             raise OSError("stopped")
 
         with pytest.raises(Exception, match="stopped"):
@@ -34,8 +34,6 @@ class Arrivals:
         self.spark, self.root = spark, root
         self.runner = Runner(root / "progress")
         self.with_replay = (StoppingRunner(root / "progress"), self.runner)
-        for feed in FEEDS:
-            (root / feed.name).mkdir()
         self.streams = {feed: raw_stream(spark, feed, root / feed.name) for feed in FEEDS}
         self.complaints = {feed: self.streams[feed] for feed in COMPLAINT_FEEDS}
 
@@ -124,6 +122,13 @@ def test_a_replayed_batch_is_not_counted_twice(spark, arrivals, table):
     assert_rows(table.read(), [("call", None, 3, 1, 0, 1, 1, 1), ("call", day(1).date(), 1, 0, 1, 0, 0, 0)])
 
 
+def test_batches_of_another_job_are_not_mistaken_for_replays(spark, arrivals, tmp_path, table):
+    arrivals.deliver(CALL_LOGS, call(None))
+    for job in ("first", "second"):
+        monitor_quality(arrivals.complaints, raw_rows(spark, CUSTOMERS), table, Runner(tmp_path / job))
+    assert_rows(table.read().select("n_records"), [(2,)])
+
+
 def test_closed_and_reassigned_complaints_stop_counting(arrivals, warehouse, table):
     def state(key, loaded, agent, status, made):
         return call(key, day(loaded), agent_id=agent, resolution_status=status, call_start_time=day(made))
