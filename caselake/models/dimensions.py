@@ -39,12 +39,12 @@ def newest_agents(raw: DataFrame) -> DataFrame:
 
 
 def read_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The customer dimension of a folder of exported tables, without storing it."""
+    """The customer dimension, without storing it."""
     return newest_customers(read_raw(spark, tables_dir, CUSTOMERS))
 
 
 def read_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The agent dimension of a folder of exported tables, without storing it."""
+    """The agent dimension, without storing it."""
     return newest_agents(read_raw(spark, tables_dir, AGENTS))
 
 

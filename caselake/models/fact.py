@@ -1,6 +1,6 @@
 """The complaint fact: built in full, merged incrementally, or reduced to each complaint's newest state."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from caselake.defaults import PERIOD_START
 from caselake.feeds import CHANNELS, COMPLAINT_FEEDS, OPEN_STATUSES, Feed
 from caselake.functions.expressions import literal, named, one_of
 from caselake.functions.times import seconds_between
-from caselake.models.staging import stage_complaints
+from caselake.models.staging import CHANNEL_OF, stage_complaints
 from caselake.operators.latest import latest_per_key
 from caselake.operators.merge import above_high_water, merge_into
 from caselake.sources.tables import read_raw_tables
@@ -28,8 +28,8 @@ DURATION_SECONDS = seconds_between("complaint_date", "resolution_date")
 CHANNEL_BIT = f"shiftleft(1, find_in_set(channel, {literal(','.join(CHANNELS))}))"
 
 
-def read_complaints(spark: SparkSession, tables_dir: str, feeds: Iterable[Feed] = COMPLAINT_FEEDS) -> DataFrame:
-    """The rows of the full fact for a folder of exported tables, without storing them."""
+def read_complaints(spark: SparkSession, tables_dir: str, feeds: Sequence[Feed] = COMPLAINT_FEEDS) -> DataFrame:
+    """The rows of the full fact, without storing them."""
     return stage_complaints(read_raw_tables(spark, tables_dir, feeds))
 
 
@@ -38,8 +38,15 @@ def newest_complaints(complaints: DataFrame) -> DataFrame:
     return latest_per_key(complaints, COMPLAINT_KEY, "load_timestamp")
 
 
-def read_current(spark: SparkSession, tables_dir: str, feeds: Iterable[Feed] = COMPLAINT_FEEDS) -> DataFrame:
-    """The newest row of each complaint in a folder of exported tables, without storing it."""
+def read_current(spark: SparkSession, tables_dir: str, feeds: Sequence[Feed] = COMPLAINT_FEEDS) -> DataFrame:
+    """The newest row of each complaint.
+
+    A warehouse's stored ``fact_complaints_current`` is used for as long as its raw tables have not changed, so
+    that any number of reports share one deduplication.
+    """
+    warehouse = Warehouse(spark, tables_dir)
+    if warehouse.current_fact.exists() and warehouse.current_fact.has(warehouse.raw_versions(feeds)):
+        return warehouse.current_fact.read().where(one_of("channel", [CHANNEL_OF[feed].name for feed in feeds]))
     return newest_complaints(read_complaints(spark, tables_dir, feeds))
 
 
@@ -101,7 +108,9 @@ def fact_complaints_incremental(
 
 def fact_complaints_current(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the stored table of each complaint's newest state, the base for reports."""
-    return Warehouse(spark, warehouse_dir).current_fact.replace(read_current(spark, tables_dir)).read()
+    versions = Warehouse(spark, tables_dir).raw_versions(COMPLAINT_FEEDS)
+    current = newest_complaints(read_complaints(spark, tables_dir))
+    return Warehouse(spark, warehouse_dir).current_fact.replace(current, versions).read()
 
 
 def merge_change_feed(spark: SparkSession, tables_dir: str, since: datetime = PERIOD_START) -> DataFrame:

@@ -119,11 +119,8 @@ def replay_manifests(manifests: DataFrame, lake: Lake, warehouse: Warehouse, fee
     )
     blocked = listed.where("source_file IS NULL AND mandatory").selectExpr("manifest_key", "'failed' AS status")
     judged = lookup(listed, blocked, ["manifest_key"]).fillna("success", ["status"])
-    loads = materialize(
-        judged.where(
-            "status = 'success' AND source_file IS NOT NULL"
-        ).selectExpr("source_file", "manifest_key AS manifest")
-    )
+    accepted = judged.where("status = 'success' AND source_file IS NOT NULL")
+    loads = materialize(accepted.selectExpr("source_file", "manifest_key AS manifest"))
 
     rows = _read_files(feed, loads.select("source_file").distinct()).drop("manifest").join(loads, "source_file")
     table = declare_raw(warehouse, feed).append(as_raw(feed, rows))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caselake.functions.expressions import named, quoted
+from caselake.functions.expressions import quoted
 from caselake.operators.conform import TIME_TYPES
 from caselake.operators.stack import stack
 from caselake.operators.time_formats import detect_and_parse
@@ -13,25 +13,24 @@ from caselake.sources.feed_sources import FeedSource
 from caselake.sources.listing import INPUT, in_batches
 from caselake.sources.literals import literal_rows
 
-_PLACE = ("feed", "input_name", "column_name", "raw_text")
+_COLUMNS = ("feed", "input_name", "record_id", "column_name", "raw_text")
 
 
 def _time_texts(source: FeedSource) -> list[DataFrame]:
-    times = [f"'{name}', {name}" for name, kind in source.feed.landed_columns.items() if kind in TIME_TYPES]
-    cells = f"stack({len(times)}, {', '.join(times)})"
-    return [
-        source.read_text(batch).selectExpr(f"'{source.feed.name}'", quoted(INPUT), cells).toDF(*_PLACE)
-        for batch in in_batches(source.inputs())
-        if times
-    ]
+    """The values of the source's time columns, one table per batch of inputs."""
+    columns = source.feed.landed_columns
+    times = [f"'{name}', {name}" for name, kind in columns.items() if kind in TIME_TYPES]
+    if not times:
+        return []
+    cells = (f"'{source.feed.name}'", quoted(INPUT), next(iter(columns)), f"stack({len(times)}, {', '.join(times)})")
+    return [source.read_text(batch).selectExpr(*cells).toDF(*_COLUMNS) for batch in in_batches(source.inputs())]
 
 
 def source_times(spark: SparkSession, sources: Sequence[FeedSource]) -> DataFrame:
-    """Every distinct text in each input's time columns, with its ``occurrences``, ``date_format`` and ``parsed`` time.
+    """Every value in the sources' time columns, with its record's id, its ``date_format`` and its ``parsed`` time.
 
     The last two are null for text that is no time in any spelling.
     """
-    nothing = literal_rows(spark, [], ", ".join(f"{name} string" for name in _PLACE))
+    nothing = literal_rows(spark, [], ", ".join(f"{name} string" for name in _COLUMNS))
     texts = stack([nothing, *(rows for found in in_parallel(spark, _time_texts, sources) for rows in found)])
-    distinct = texts.where("raw_text != ''").groupBy(*_PLACE).agg(*named(occurrences="count(*)"))
-    return detect_and_parse(distinct, "raw_text", ["feed", "column_name"], ["input_name"])
+    return detect_and_parse(texts.where("raw_text != ''"), "raw_text", ["feed", "column_name"], ["input_name"])

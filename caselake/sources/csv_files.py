@@ -36,17 +36,34 @@ _QUOTES = "(octet_length(value) - octet_length(replace(value, '\"', '')))"
 
 
 class Header(NamedTuple):
+    """A file's first record, and the separator with which to read the file."""
+
     fields: list[str]
     line_end: str
 
 
 def read_header(file: Location) -> Header:
-    """A file's first record, from its first bytes alone."""
+    """A file's header, from its first bytes alone."""
     for size in _HEADER_BYTES:
-        text = file.read_bytes(size).decode("utf-8-sig", errors="replace").lstrip("\r\n")
+        head = file.read_bytes(size).decode("utf-8-sig", errors="replace")
+        text = head.lstrip("\r\n")
         if record := _FIRST_RECORD.match(text):
             break
-    return Header(next(csv.reader(io.StringIO(text, newline="")), []), record[1] if record else "\n")
+    # Splitting at line feeds also suits Windows files and those that mix both endings; see ``without_returns``.
+    line_end = "\r" if record and record[1] == "\r" else "\r\n" if head.startswith("\r\n") else "\n"
+    return Header(next(csv.reader(io.StringIO(text, newline="")), []), line_end)
+
+
+def positional_schema(width: int) -> str:
+    """Text columns ``_c0``, ``_c1`` and so on."""
+    return ", ".join(f"_c{position} string" for position in range(max(width, 1)))
+
+
+def without_returns(records: DataFrame) -> DataFrame:
+    """Drop what Windows line ends leave in records that were split at line feeds: blank records and a last return."""
+    fields = [name for name in records.columns if name.startswith("_c")]
+    trimmed = {name: F.expr(rf"trim(TRAILING '\r' FROM {name})") for name in fields}
+    return records.where(r"NOT _c0 <=> '\r'").withColumns(trimmed)
 
 
 def read_csv(
@@ -71,21 +88,21 @@ def read_csv(
     extra = [name for found in names.values() for name in found if keep_extra]
     wanted = list(dict.fromkeys([*columns, *extra]))
     positions = {key: [found.index(name) if name in found else -1 for name in wanted] for key, found in names.items()}
+    fields = with_mapped(_read_fields(spark, headers, split_above), INPUT, positions, "positions", "array<int>")
 
-    bound = []
-    for index, name in enumerate(wanted):
+    def field(index: int) -> str:
         used = sorted({of_file[index] for of_file in positions.values()} - {-1})
-        cases = " ".join(f"WHEN {at} THEN {null_if_in(f'_c{at}', null_tokens)}" for at in used)
-        bound.append(f"{f'CASE positions[{index}] {cases} END' if used else 'string(NULL)'} AS {quoted(name)}")
-    fields = with_mapped(_read_fields(spark, headers, split_above), INPUT, positions, "positions", "array<int>")
-    return fields.selectExpr(quoted(INPUT), *bound)
+        cases = " ".join(f"WHEN {position} THEN {null_if_in(f'_c{position}', null_tokens)}" for position in used)
+        return f"CASE positions[{index}] {cases} END" if used else "string(NULL)"
+
+    return fields.selectExpr(quoted(INPUT), *[f"{field(index)} AS {quoted(name)}" for index, name in enumerate(wanted)])
 
 
 def _read_fields(spark: SparkSession, headers: Mapping[StoredFile, Header], split_above: int) -> DataFrame:
     """The files' records by position, as ``_c0``, ``_c1`` and so on."""
-    width = max([1, *(len(header.fields) for header in headers.values())])
-    schema = ", ".join(f"_c{position} string" for position in range(width))
-    by_line, by_joined_lines = _splittable(spark, [file for file in headers if file.file_size > split_above])
+    schema = positional_schema(max((len(header.fields) for header in headers.values()), default=0))
+    large = [file for file, header in headers.items() if file.file_size > split_above and header.line_end != "\r"]
+    by_line, by_joined_lines = _splittable(spark, large)
     in_one_piece = defaultdict(list)
     for file in sorted(headers.keys() - {*by_line, *by_joined_lines}):
         in_one_piece[headers[file].line_end].append(file)
@@ -93,7 +110,7 @@ def _read_fields(spark: SparkSession, headers: Mapping[StoredFile, Header], spli
     def read(files: Sequence[StoredFile], **options: object) -> DataFrame:
         return scan(spark, spark.read.format("csv").schema(schema).options(header=True, escape='"', **options), files)
 
-    scans = [read(files, multiLine=True, lineSep=line_end) for line_end, files in in_one_piece.items()]
+    scans = [without_returns(read(files, multiLine=True, lineSep=end)) for end, files in in_one_piece.items()]
     if by_line:
         scans.append(read(by_line))
     if by_joined_lines:

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from caselake.operators.conform import unique_names
-from caselake.sources.csv_files import read_header
+from caselake.sources.csv_files import positional_schema, read_header, without_returns
 from caselake.storage.location import Location
 
 
@@ -26,6 +26,6 @@ def read_sheet_export(spark: SparkSession, path: str) -> DataFrame:
     """The grid of a worksheet that was saved as one CSV file."""
     file = Location(spark, path)
     header = read_header(file)
-    schema = ", ".join(f"_c{position} string" for position in range(max(len(header.fields), 1)))
+    schema = positional_schema(len(header.fields))
     rows = spark.read.csv(file.exact, schema, escape='"', multiLine=True, lineSep=header.line_end)
-    return rows.selectExpr("monotonically_increasing_id() AS row_no", "array(*) AS cells")
+    return without_returns(rows).selectExpr("monotonically_increasing_id() AS row_no", "array(*) AS cells")

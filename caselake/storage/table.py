@@ -52,7 +52,12 @@ class Table:
         self._seen = _Version()
 
     def exists(self) -> bool:
-        return self._current().number > 0
+        return self.version > 0
+
+    @property
+    def version(self) -> int:
+        """A number that grows with every change; 0 if there is no table."""
+        return self._current().number
 
     @property
     def notes(self) -> Notes:

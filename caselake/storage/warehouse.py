@@ -1,12 +1,14 @@
 """The layout of a warehouse folder."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 from caselake.feeds import Feed
 from caselake.functions.times import day_of
 from caselake.storage.location import Location
 from caselake.storage.scratch import scratch_folder
-from caselake.storage.table import Table
+from caselake.storage.table import Notes, Table
 
 SCHEMAS = ("raw", "mart", "audit")
 
@@ -27,6 +29,10 @@ class Warehouse:
     def raw(self, feed: Feed) -> Table:
         return Table(self.root / f"raw/{feed.name}")
 
+    def raw_versions(self, feeds: Iterable[Feed]) -> Notes:
+        """Notes that say from which state of these raw tables something was derived."""
+        return {table.location.url: table.version for table in map(self.raw, feeds)}
+
     def mart(self, name: str) -> Table:
         return Table(self.root / f"mart/{name}")
 

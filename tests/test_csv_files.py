@@ -24,7 +24,7 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
         tmp_path,
         {
             "in [a]/1+1.csv": "Call ID,Agent\n007,NA\nshort\n",
-            "2%20.csv": "﻿extra,AGENT,call id,Call ID,\r\nx,a,1,second,y,surplus\r\n",
+            "2%20.csv": "\ufeffextra,AGENT,call id,Call ID,\r\nx,a,1,second,y,surplus\r\n",
             "header only.csv": "Call ID\n",
         },
     )
@@ -64,6 +64,19 @@ def test_written_records_are_read_back_exactly(spark, tmp_path, tiny_splits, spl
     assert_rows(read_csv(spark, listed_files(spark, tmp_path, texts), split_above=split_above), expected)
 
 
+@pytest.mark.parametrize("split_above", [0, 2**30], ids=["split", "whole"])
+def test_line_endings_may_differ_even_within_a_file(spark, tmp_path, split_above):
+    texts = {
+        "windows first": 'a,b\r\n1,x\n2,"y"\r\n\r\n3,NA\r\n4\r\n5,""\r\n',
+        "unix first": 'a,b\n1,x\r\n2,"y"\n\n3,NA\r\n4\n5,',
+        "blank start": '\r\na,b\r\n1,x\r\n2,y\r\n3\r\n4\r\n5\r\n',
+        "returns only": "a,b\r1,x\r2,y\r3\r4\r5\r",
+    }
+    records = [("1", "x"), ("2", "y"), ("3", None), ("4", None), ("5", None)]
+    result = read_csv(spark, listed_files(spark, tmp_path, texts), split_above=split_above)
+    assert_rows(result, [(key, *record) for key in texts for record in records])
+
+
 def test_stray_quotes_do_not_join_the_lines_of_a_large_file(spark, tmp_path, tiny_splits):
     files = listed_files(spark, tmp_path, {"f": 'a,b\n1,5" disk\n2,plain\n3,8" disk\n'})
     assert_rows(read_csv(spark, files, split_above=0).select("b"), [('5" disk',), ("plain",), ('8" disk',)])

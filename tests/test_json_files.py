@@ -19,7 +19,7 @@ LINES = [json.dumps(record) for record in RECORDS]
 VALID = {
     "one line": json.dumps(RECORDS),
     "record per line": "[" + ",\n".join(LINES) + "]\n",
-    "indented": "﻿\n" + json.dumps(RECORDS, indent=2).replace("\n", "\r\n") + "\n\n",
+    "indented": "\ufeff\n" + json.dumps(RECORDS, indent=2).replace("\n", "\r\n") + "\n\n",
     "leading commas": "[\n" + "\n,".join(LINES) + "\n]",
     "by field": json.dumps(BY_FIELD),
     "by field, indented": json.dumps(BY_FIELD, indent=1),

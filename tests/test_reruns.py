@@ -3,11 +3,20 @@
 import pytest
 
 from caselake.control.ledger import landed_files, ledger_upsert, pending_files
+from caselake.feeds import CALL_LOGS, COMPLAINT_FEEDS
 from caselake.models.dimensions import dim_customers, dim_customers_incremental
-from caselake.models.fact import fact_complaints, fact_complaints_incremental, read_complaints
+from caselake.models.fact import (
+    fact_complaints,
+    fact_complaints_current,
+    fact_complaints_incremental,
+    read_complaints,
+    read_current,
+)
+from caselake.plans.bulk_load import as_raw
 from caselake.plans.transform import transform_warehouse
 from caselake.plans.upkeep import fact_backfill_by_week, raw_compaction, replay_weeks
 from caselake.sources.tables import read_table
+from tests.builders import raw_rows
 from tests.compare import assert_rows
 
 
@@ -35,3 +44,15 @@ def test_a_stopped_backfill_continues_from_the_facts_mark(spark, odd_tables, war
     assert_rows(fact_backfill_by_week(spark, odd_tables), [first_week, *remaining])
     stored = warehouse.fact.read().selectExpr("count(*)", "max(load_timestamp)")
     assert_rows(stored, [(remaining[-1].fact_rows, remaining[-1].mark)])
+
+
+def test_reports_use_the_stored_newest_states_only_while_those_are_fresh(spark, warehouse):
+    root = warehouse.root.url
+    for feed in COMPLAINT_FEEDS:
+        warehouse.raw(feed).replace(as_raw(feed, raw_rows(spark, feed, {"call_id": "1", "request_id": "2"})))
+    stored_files = fact_complaints_current(spark, root, root).inputFiles()
+    calls = read_current(spark, root, [CALL_LOGS])
+    assert calls.inputFiles() == stored_files
+    assert_rows(calls.select("complaint_id"), [("1",)])
+    warehouse.raw(CALL_LOGS).append(as_raw(CALL_LOGS, raw_rows(spark, CALL_LOGS, {"call_id": "3"})))
+    assert_rows(read_current(spark, root, [CALL_LOGS]).select("complaint_id"), [("1",), ("3",)])

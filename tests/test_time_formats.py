@@ -77,9 +77,11 @@ def test_columns_are_converted_each_by_its_own_format(spark):
 
 
 def test_the_audit_reads_times_that_the_extract_would_refuse(spark, tmp_path):
-    write_files(tmp_path, {"customers/c.csv": "name,Signup_Date\na,20.01.2026\nb,20.01.2026\nc,NA\nd,soon\n"})
-    place = ("customers", "customers/c.csv", "signup_date")
+    write_files(tmp_path, {"customers/c.csv": "Customer ID,Signup_Date\na,20.01.2026\nb,NA\nc,soon\n"})
     assert_rows(
         source_times(spark, file_sources(spark, tmp_path)),
-        [(*place, "20.01.2026", 2, "dd.MM.yyyy", day(20)), (*place, "soon", 1, None, None)],
+        [
+            ("customers", "customers/c.csv", "a", "signup_date", "20.01.2026", "dd.MM.yyyy", day(20)),
+            ("customers", "customers/c.csv", "c", "signup_date", "soon", None, None),
+        ],
     )
