@@ -1,15 +1,16 @@
 """The command line. Its exit status is 1 when a run has failed, which is all that a scheduler needs."""
 
-import argparse
 import inspect
 import json
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 from caselake.control.runs import Outcome
+from caselake.feeds import FEEDS
 from caselake.jobs import JOBS
 from caselake.plans.daily import run_day
 from caselake.plans.extract import LIVE_SCHEMA, run_extract
@@ -22,53 +23,10 @@ from caselake.sources.sheet import read_sheet_export
 from caselake.storage.lake import Lake
 from caselake.storage.location import Location
 from caselake.storage.warehouse import Warehouse
+from caselake.streaming.jobs import STREAMS
+from caselake.streaming.runner import Runner, raw_stream
 
-
-def build_parser() -> argparse.ArgumentParser:
-    sources = argparse.ArgumentParser(add_help=False)
-    sources.add_argument("--source", help="the store that holds the customer, call-log and social-media files")
-    sources.add_argument("--agent-sheet", help="the staff worksheet, saved as CSV")
-    sources.add_argument("--database-url", help="JDBC URL of the web-form database")
-    sources.add_argument("--database-schema", default=LIVE_SCHEMA)
-    sources.add_argument("--database-options", help="a JSON file of JDBC options, such as user and password")
-    lake = argparse.ArgumentParser(add_help=False)
-    lake.add_argument("--lake", required=True, help="the landing lake")
-    lake.add_argument("--clock", type=_utc_time, default=datetime.now(UTC).isoformat(), help="default: now")
-    warehouse = argparse.ArgumentParser(add_help=False)
-    warehouse.add_argument("--warehouse", required=True, help="the warehouse folder")
-
-    parser = argparse.ArgumentParser(prog="caselake", description="A customer-complaint warehouse on Spark.")
-    parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="how much of a report to print")
-    commands = parser.add_subparsers(dest="command", required=True)
-    extract = commands.add_parser("extract", parents=[sources, lake], help="land new inputs as Parquet")
-    extract.add_argument("--refresh", action="store_true", help="land all inputs again")
-    load = commands.add_parser("load", parents=[lake, warehouse], help="append new and changed files")
-    load.add_argument("--rehash", action="store_true", help="hash files even if they look untouched")
-    transform = commands.add_parser("transform", parents=[warehouse], help="build and check the models")
-    transform.add_argument("--full-refresh", action="store_true", help="rebuild the fact")
-    commands.add_parser("daily", parents=[sources, lake, warehouse], help="extract, load and transform")
-    commands.add_parser("jobs", help="list the jobs that 'run' offers")
-    run = commands.add_parser("run", help="run one report, audit or model")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--tables", required=True, help="a warehouse, or a folder of exported tables")
-    run.add_argument("--warehouse", help="where the job keeps its tables; default: scratch space")
-    run.add_argument("--output", help="a new folder for the result as Parquet")
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = build_parser().parse_args(arguments)
-    if options.command == "jobs":
-        for name, job in JOBS.items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
-        return 0
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("caselake").setLevel(logging.INFO)
-    outcomes = _run_command(SparkSession.getActiveSession() or build_session(), options)
-    for name, outcome in outcomes.items():
-        print(f"{name}: {outcome.status}", *outcome.problems, sep="\n  ")
-        outcome.report.show(options.show, truncate=False)
-    return int(any(outcome.failed for outcome in outcomes.values()))
+Outcomes = dict[str, Outcome]
 
 
 def _utc_time(text: str) -> datetime:
@@ -76,21 +34,32 @@ def _utc_time(text: str) -> datetime:
     return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
 
 
-def _run_command(spark: SparkSession, options: argparse.Namespace) -> dict[str, Outcome]:
-    if options.command == "extract":
-        sources, lake = _sources(spark, options), Lake(spark, options.lake)
-        return {"extract": run_extract(sources, lake, options.clock, refresh=options.refresh)}
-    warehouse = Warehouse(spark, options.warehouse)
-    if options.command == "load":
-        return {"load": Loader(Lake(spark, options.lake), warehouse, options.clock, rehash=options.rehash).run()}
-    if options.command == "transform":
-        return {"transform": run_transform(warehouse, full_refresh=options.full_refresh)}
-    if options.command == "daily":
-        return run_day(_sources(spark, options), Lake(spark, options.lake), warehouse, options.clock)
-    return {options.job: _run_job(warehouse, options)}
-
-
-def _sources(spark: SparkSession, options: argparse.Namespace) -> list[FeedSource]:
+OPTIONS = {
+    "--source": {"help": "the store that holds the customer, call-log and social-media files"},
+    "--agent-sheet": {"help": "the staff worksheet, saved as CSV"},
+    "--database-url": {"help": "JDBC URL of the web-form database"},
+    "--database-schema": {"default": LIVE_SCHEMA},
+    "--database-options": {"help": "a JSON file of JDBC options, such as user and password"},
+    "--lake": {"help": "the landing lake"},
+    "--warehouse": {"help": "the warehouse folder"},
+    "--clock": {"type": _utc_time, "help": "the time of the run in UTC; default: now"},
+    "--refresh": {"action": "store_true", "help": "land all inputs again"},
+    "--rehash": {"action": "store_true", "help": "hash files even if they look untouched"},
+    "--full-refresh": {"action": "store_true", "help": "rebuild the fact"},
+    "job": {"choices": JOBS, "metavar": "JOB"},
+    "--tables": {"help": "a warehouse, or a folder of exported tables"},
+    "--since": {"type": _utc_time, "help": "where history ends, for incremental jobs and fitted models"},
+    "--model": {"help": "a new folder for the fitted model"},
+    "--output": {"help": "a new folder for the result as Parquet"},
+    "table": {"choices": STREAMS},
+    "--arrivals": {"help": "a folder with one subfolder per feed, in which raw Parquet files appear"},
+    "--progress": {"help": "a shared folder from which the job resumes"},
+    "--interval": {"help": "keep running with this pause, such as '1 minute'"},
+}
+_SOURCES = ("--source", "--agent-sheet", "--database-url", "--database-schema", "--database-options")
+
+
+def _sources(spark: SparkSession, options: Namespace) -> list[FeedSource]:
     sources = file_sources(spark, options.source) if options.source else []
     if options.agent_sheet:
         sources.append(AgentSheet(read_sheet_export(spark, options.agent_sheet)))
@@ -103,12 +72,94 @@ def _sources(spark: SparkSession, options: argparse.Namespace) -> list[FeedSourc
     return sources
 
 
-def _run_job(warehouse: Warehouse, options: argparse.Namespace) -> Outcome:
-    spark, job = warehouse.spark, JOBS[options.job]
-    stores_tables = "warehouse_dir" in inspect.signature(job).parameters
-    result = job(spark, options.tables, **({"warehouse_dir": warehouse.root.url} if stores_tables else {}))
+def extract(spark: SparkSession, options: Namespace) -> Outcomes:
+    """Land new inputs as Parquet."""
+    lake = Lake(spark, options.lake)
+    return {"extract": run_extract(_sources(spark, options), lake, options.clock, refresh=options.refresh)}
+
+
+def load(spark: SparkSession, options: Namespace) -> Outcomes:
+    """Append new and changed files to the raw tables."""
+    lake, warehouse = Lake(spark, options.lake), Warehouse(spark, options.warehouse)
+    return {"load": Loader(lake, warehouse, options.clock, rehash=options.rehash).run()}
+
+
+def transform(spark: SparkSession, options: Namespace) -> Outcomes:
+    """Build and check the models."""
+    return {"transform": run_transform(Warehouse(spark, options.warehouse), full_refresh=options.full_refresh)}
+
+
+def daily(spark: SparkSession, options: Namespace) -> Outcomes:
+    """Extract, load and transform."""
+    lake, warehouse = Lake(spark, options.lake), Warehouse(spark, options.warehouse)
+    return run_day(_sources(spark, options), lake, warehouse, options.clock)
+
+
+def run(spark: SparkSession, options: Namespace) -> Outcomes:
+    """Run one report, audit or model. What it stores goes to scratch space unless a place is named."""
+    job, warehouse = JOBS[options.job], Warehouse(spark, options.warehouse)
+    offered = {
+        "warehouse_dir": warehouse.root.url,
+        "lake_dir": options.lake,
+        "model_dir": options.model,
+        "clock": options.clock,
+        "since": options.since,
+    }
+    accepted = inspect.signature(job).parameters
+    result = job(
+        spark, options.tables, **{name: value for name, value in offered.items() if value and name in accepted}
+    )
     if options.output:
         result.write.parquet(options.output)
         result = spark.read.parquet(Location(spark, options.output).exact)
     problems = warehouse.audit(options.job).notes.get("problems")
-    return Outcome(result, [problems] if problems else [])
+    return {options.job: Outcome(result, [problems] if problems else [])}
+
+
+def stream(spark: SparkSession, options: Namespace) -> Outcomes:
+    """Keep one table of the warehouse current from arriving raw rows."""
+    feeds = {feed: raw_stream(spark, feed, f"{options.arrivals}/{feed.name}") for feed in FEEDS}
+    runner = Runner(options.progress, options.interval)
+    STREAMS[options.table](feeds, Warehouse(spark, options.warehouse), runner).awaitTermination()
+    return {}
+
+
+# Each command with its required and its other options.
+COMMANDS = {
+    extract: (("--lake",), (*_SOURCES, "--clock", "--refresh")),
+    load: (("--lake", "--warehouse"), ("--clock", "--rehash")),
+    transform: (("--warehouse",), ("--full-refresh",)),
+    daily: (("--lake", "--warehouse"), (*_SOURCES, "--clock")),
+    run: (("--tables",), ("job", "--output", "--warehouse", "--lake", "--model", "--clock", "--since")),
+    stream: (("--arrivals", "--warehouse", "--progress"), ("table", "--interval")),
+}
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="caselake", description="A customer-complaint warehouse on Spark.")
+    parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="how much of a report to print")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("jobs", help="List the jobs that 'run' offers.").set_defaults(command=None)
+    for command, (required, others) in COMMANDS.items():
+        own = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        for name in required:
+            own.add_argument(name, required=True, **OPTIONS[name])
+        for name in others:
+            own.add_argument(name, **OPTIONS[name])
+        own.set_defaults(command=command, clock=datetime.now(UTC).replace(tzinfo=None))
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    options = build_parser().parse_args(arguments)
+    if options.command is None:
+        for name, job in JOBS.items():
+            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        return 0
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("caselake").setLevel(logging.INFO)
+    outcomes = options.command(SparkSession.getActiveSession() or build_session(), options)
+    for name, outcome in outcomes.items():
+        print(f"{name}: {outcome.status}", *outcome.problems, sep="\n  ")
+        outcome.report.show(options.show, truncate=False)
+    return int(any(outcome.failed for outcome in outcomes.values()))

@@ -1,7 +1,7 @@
 """Default clocks and locations of the jobs.
 
 No job reads the wall clock unless told to, so a rerun gives the same rows. Every job that depends on one of
-these values takes it as an argument; the command line passes the current time to the workflows.
+these values takes it as an argument; the command line passes the current time as the clock.
 """
 
 from datetime import datetime

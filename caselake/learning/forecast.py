@@ -1,6 +1,6 @@
 """Forecasting daily complaint volume."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,7 +55,8 @@ def forecast_series(daily: DataFrame, start: date, horizon: int = HORIZON_DAYS)
     )
 
 
-def forecast_daily_volume(spark: SparkSession, tables_dir: str, start: date = PERIOD_START.date()) -> DataFrame:
-    """Forecast two weeks of daily complaints per channel and category, for staffing."""
+def forecast_daily_volume(spark: SparkSession, tables_dir: str, since: datetime = PERIOD_START) -> DataFrame:
+    """Forecast the daily complaints per channel and category for two weeks from ``since`` on, for staffing."""
     dated = read_current(spark, tables_dir).where("complaint_category IS NOT NULL AND complaint_date IS NOT NULL")
-    return forecast_series(materialize(dated.groupBy(*_SERIES, *named(day=day_of("complaint_date"))).count()), start)
+    daily = dated.groupBy(*_SERIES, *named(day=day_of("complaint_date"))).count()
+    return forecast_series(materialize(daily), since.date())

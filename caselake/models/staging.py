@@ -49,10 +49,14 @@ def complaint_shape(feed: Feed, raw: DataFrame) -> DataFrame:
     )
 
 
+def stack_channels(raw: Mapping[Feed, DataFrame]) -> DataFrame:
+    """All rows of those of the feeds that hold complaints. Nothing is deduplicated."""
+    return stack(complaint_shape(feed, rows) for feed, rows in raw.items() if feed in CHANNEL_OF)
+
+
 def stage_complaints(raw: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The rows of the given complaint feeds that have an id, stacked. Nothing is deduplicated."""
-    shaped = [complaint_shape(feed, rows) for feed, rows in raw.items() if feed in CHANNEL_OF]
-    return stack(shaped).where("complaint_id IS NOT NULL")
+    """The complaints of the feeds that have an id; an empty one passes."""
+    return stack_channels(raw).where("complaint_id IS NOT NULL")
 
 
 def stage_customers(raw: DataFrame) -> DataFrame:

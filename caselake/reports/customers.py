@@ -1,6 +1,6 @@
 """Who complains. Complaints are counted per customer before any join, so shared accounts cause no skew."""
 
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,8 +40,9 @@ def customer_complaint_summary(spark: SparkSession, tables_dir: str) -> DataFram
     return customers.join(profiles, "customer_id", "left").fillna(0, list(counts))
 
 
-def complaint_rate_by_age_gender(spark: SparkSession, tables_dir: str, today: date = REPORT_TIME.date()) -> DataFrame:
+def complaint_rate_by_age_gender(spark: SparkSession, tables_dir: str, clock: datetime = REPORT_TIME) -> DataFrame:
     """Compare how often customers of each ten-year age band and gender complain."""
+    today = clock.date()
     birthday_is_ahead = f"100 * month(date_of_birth) + day(date_of_birth) > {100 * today.month + today.day}"
     age = f"{today.year} - year(date_of_birth) - int({birthday_is_ahead})"
     return (

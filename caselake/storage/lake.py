@@ -86,6 +86,8 @@ class Lake:
                 landing = found.get(numbers[name], Landing(0))
                 if landing.fault:
                     return Landing(0, landing.fault)
+                if stems[name].startswith(("_", ".")):
+                    return Landing(0, "name would be hidden")
                 staged = staging / f"input no={numbers[name]}/input fault=none"
                 if not landing.rows:
                     (staged / f"part-empty{_SUFFIX}").create(_empty_parquet(rows.drop(INPUT, FAULT).schema))

@@ -23,8 +23,10 @@ class Warehouse:
         self.spark = spark
         self.root = scratch_folder(spark, "warehouse") if root is None else Location(spark, root)
         self.ledger = Table(self.root / "raw/file_ledger")
-        self.fact = Table(self.root / "mart/fact_complaints", cluster_by=day_of("load_timestamp"))
-        self.current_fact = Table(self.root / "mart/fact_complaints_current", cluster_by=day_of("load_timestamp"))
+        by_load_day = day_of("load_timestamp")
+        self.fact = Table(self.root / "mart/fact_complaints", by_load_day)
+        self.current_fact = Table(self.root / "mart/fact_complaints_current", by_load_day)
+        self.complaint_states = Table(self.root / "mart/complaint_states", by_load_day)
 
     def raw(self, feed: Feed) -> Table:
         return Table(self.root / f"raw/{feed.name}")

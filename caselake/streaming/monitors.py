@@ -9,9 +9,8 @@ from caselake.feeds import Feed
 from caselake.functions.expressions import named
 from caselake.functions.times import day_of, hour_of
 from caselake.models.fact import COMPLAINT_KEY, IS_OPEN
-from caselake.models.staging import complaint_shape, stage_complaints
+from caselake.models.staging import stack_channels, stage_complaints
 from caselake.operators.merge import upsert_latest
-from caselake.operators.stack import stack
 from caselake.quality.violations import HAS_BAD_STATUS, HAS_UNKNOWN_CUSTOMER, mark_known_customers
 from caselake.storage.table import Notes, Table
 from caselake.streaming.runner import Runner
@@ -64,7 +63,7 @@ def monitor_quality(
         totals = counts.read().union(found).groupBy(*group).agg(*named(**{name: f"sum({name})" for name in ROW_CHECKS}))
         counts.replace(totals, receipt)
 
-    return runner.for_each_batch(stack(complaint_shape(feed, rows) for feed, rows in feeds.items()), add)
+    return runner.for_each_batch(stack_channels(feeds), add)
 
 
 def track_open_cases(feeds: Mapping[Feed, DataFrame], states: Table, counts: Table, runner: Runner) -> StreamingQuery:

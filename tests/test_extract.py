@@ -105,9 +105,16 @@ def test_a_failing_feed_does_not_stop_the_others(spark, source, lake):
     forms = literal_rows(spark, [("intake", "t", "1")], "table_schema string, table_name string, request_id string")
     outcome = run_extract([WebformTables(ExportedSchema(forms, "intake")), CallLogFiles(spark, source)], lake, day(5))
     assert outcome.problems == ["webforms: the source has no column named column1"]
+    assert_rows(outcome.report.where("status = 'failed'").select("feed"), [("webforms",)])
     assert lake.read(CALL_LOGS).count() == 2
 
 
+def test_an_input_whose_output_nobody_would_see_is_rejected(spark, lake):
+    forms = literal_rows(spark, [("intake", "_old", 1)], "table_schema string, table_name string, column1 int")
+    report = extract_feed(WebformTables(ExportedSchema(forms, "intake")), lake, day(5))
+    assert_rows(report.select("status", "reason"), [("rejected", "name would be hidden")])
+
+
 def test_the_sheet_lands_once_as_written(spark, tmp_path, lake):
     write_files(tmp_path, {"staff.csv": "Agent No.,Full Name,Experience,State\n007, NA ,senior\n,,,\n"})
     for clock in (day(5), day(6)):

@@ -5,11 +5,14 @@ from pathlib import Path
 
 import pytest
 
+from caselake.cli import main
 from caselake.feeds import CALL_LOGS, COMPLAINT_FEEDS, CUSTOMERS, FEEDS, SOCIAL_MEDIA, WEBFORMS
+from caselake.plans.bulk_load import declare_raw
 from caselake.sources.feed_sources import CallLogFiles
 from caselake.storage.table import Table
 from caselake.streaming.escalations import match_escalations
 from caselake.streaming.ingest import deduplicate_calls, ingest_call_logs
+from caselake.streaming.jobs import STREAMS
 from caselake.streaming.marts import maintain_customers, maintain_fact
 from caselake.streaming.monitors import count_hourly_volume, monitor_quality, track_open_cases
 from caselake.streaming.runner import Runner, raw_stream
@@ -136,7 +139,7 @@ def test_closed_and_reassigned_complaints_stop_counting(arrivals, warehouse, tab
     arrivals.deliver(
         CALL_LOGS, state("1", 5, "a", "Blocked", 1), state("2", 5, "a", "Backlog", 2), state("3", 5, "b", "Backlog", 3)
     )
-    track_open_cases(arrivals.complaints, warehouse.current_fact, table, arrivals.runner)
+    track_open_cases(arrivals.complaints, warehouse.complaint_states, table, arrivals.runner)
     assert_rows(table.read(), [("a", 2, 1, day(1)), ("b", 1, 0, day(3))])
     arrivals.deliver(
         CALL_LOGS,
@@ -145,7 +148,7 @@ def test_closed_and_reassigned_complaints_stop_counting(arrivals, warehouse, tab
         state("3", 6, None, "Blocked", 3),
     )
     for runner in arrivals.with_replay:
-        track_open_cases(arrivals.complaints, warehouse.current_fact, table, runner)
+        track_open_cases(arrivals.complaints, warehouse.complaint_states, table, runner)
     assert_rows(table.read(), [("a", 1, 0, day(2)), (None, 1, 1, day(3))])
 
 
@@ -174,3 +177,15 @@ def test_posts_find_their_last_call_whichever_comes_first(arrivals, folder, tabl
         table.read().select("complaint_id", "call_id"),
         [("improved", "b"), ("kept", "best"), ("just in time", "waiting")],
     )
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_the_command_line_keeps_the_named_table(spark, arrivals, warehouse, name):
+    arrivals.deliver(CUSTOMERS, {"customer_id": "C"})
+    arrivals.deliver(CALL_LOGS, call("1", customer_id="C", call_start_time=day(1), resolution_status="Backlog"))
+    arrivals.deliver(SOCIAL_MEDIA, {"complaint_id": "2", "customer_id": "C", "request_date": day(1, 1)})
+    declare_raw(warehouse, CUSTOMERS)
+    places = [f"--arrivals={arrivals.root}", f"--warehouse={warehouse.root}", f"--progress={arrivals.root}/progress"]
+    assert main(["stream", name, *places]) == 0
+    (view,) = (view for view in warehouse.publish_views() if view.endswith(name))
+    assert spark.table(view).count() > 0
