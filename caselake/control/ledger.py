@@ -113,7 +113,7 @@ def ledger_upsert(
     if not ledger.exists():
         ledger.replace(read_table(spark, tables_dir, "file_ledger"))
     pending = changed_files(spark, tables_dir).selectExpr("*", f"{file_stem('file_path')} AS source_stem")
-    counts = rows_per_stem(read_raw_tables(spark, tables_dir))
+    counts = materialize(rows_per_stem(read_raw_tables(spark, tables_dir)))
     record_files(ledger, materialize(lookup(pending, counts, ["table_name", "source_stem"])), clock)
     return ledger.read()
 

@@ -130,11 +130,10 @@ def verify_urls(rows: DataFrame, objects: DataFrame, lake_url: str = LAKE_URL) -
 
 def past_retention(objects: DataFrame, clock: datetime, retention: timedelta = RETENTION) -> DataFrame:
     """The manifests in a listing that were last modified more than ``retention`` before the clock."""
-    return objects.where(
-        f"startswith(object_key, {literal(MANIFEST_PREFIX)}) AND last_modified < {literal(clock - retention)}"
-    ).selectExpr(
-        "object_key", "file_size", "last_modified", f"{whole_days_between('last_modified', literal(clock))} AS age_days"
-    )
+    manifests = objects.where(f"startswith(object_key, {literal(MANIFEST_PREFIX)})")
+    expired = manifests.where(f"last_modified < {literal(clock - retention)}")
+    age = whole_days_between("last_modified", literal(clock))
+    return expired.selectExpr("object_key", "file_size", "last_modified", f"{age} AS age_days")
 
 
 def manifest_build(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:

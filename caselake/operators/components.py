@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from caselake.functions.expressions import named
-from caselake.operators.skew import lookup
+from caselake.operators.skew import fits_broadcast, lookup
 from caselake.storage.scratch import materialize
 
 
@@ -32,10 +32,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = led.selectExpr(f"leader AS {end}", other)
         edges = _distinct_edges(edges)
 
-    labels = levels.pop()
-    for leaders in reversed(levels):
-        followed = lookup(leaders, labels.selectExpr("node AS leader", "leader AS last_leader"), ["leader"])
-        labels = materialize(followed.selectExpr("node", "coalesce(last_leader, leader) AS leader"))
+    labels, *later = levels
+    for leaders in later:
+        followed = lookup(labels, leaders.selectExpr("node AS leader", "leader AS next_leader"), ["leader"])
+        labels = followed.selectExpr("node", "coalesce(next_leader, leader) AS leader")
+        # Levels that are small enough to broadcast are all followed in one pass.
+        if leaders is later[-1] or not fits_broadcast(leaders):
+            labels = materialize(labels, "labels")
     components = labels.groupBy("leader").agg(*named(component="min(node)", size="count(*)"))
     return lookup(labels, components, ["leader"]).drop("leader")
 

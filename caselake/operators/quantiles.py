@@ -18,9 +18,8 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
     few buckets hold the wanted ranks, and only the distinct values inside those buckets are sorted.
     """
     bucket = f"int(sign(value) * log2(1 + abs(value)) * {BUCKETS_PER_DOUBLING})"
-    values = materialize(
-        rows.selectExpr(f"struct({column_list(keys)}) AS grp", f"{value} AS value").where("value IS NOT NULL")
-    ).selectExpr("*", f"{bucket} AS bucket")
+    grouped = rows.selectExpr(f"struct({column_list(keys)}) AS grp", f"{value} AS value")
+    values = materialize(grouped.where("value IS NOT NULL")).selectExpr("*", f"{bucket} AS bucket")
     ranks = {name: f"({share}D * (size - 1))" for name, share in quantiles.items()}
     wanted_buckets = (
         values.groupBy("grp", "bucket")

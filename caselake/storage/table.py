@@ -111,6 +111,8 @@ class Table:
         """Put ``rows`` in the place of the named files and keep all others."""
         version = self._current()
         kept = [file for file in version.files if basename(file) not in files]
+        if len(kept) + len(files) != len(version.files):
+            raise RuntimeError(f"another job has rewritten files of {self.location}")
         return self._write(version, kept, _aligned(rows, version), notes)
 
     def clustered(self, rows: DataFrame) -> DataFrame:

@@ -14,12 +14,13 @@ from caselake.storage.location import Location
 from caselake.storage.table import Notes
 
 # Rows count however late they come, so state never expires. It is kept on disk rather than on the heap, and
-# each batch saves only its changes.
+# each batch saves only its changes. Counting its rows would cost a read for every write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

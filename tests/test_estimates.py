@@ -23,9 +23,8 @@ def tables(request):
 
 def test_distinct_complainers_are_within_three_percent(spark, tables):
     seen = defaultdict(set)
-    for customer, made, channel in read_complaints(spark, tables).select(
-        "customer_id", "complaint_date", "channel"
-    ).dropna().collect():
+    complaints = read_complaints(spark, tables).select("customer_id", "complaint_date", "channel")
+    for customer, made, channel in complaints.dropna().collect():
         seen[made.date(), channel].add(customer)
         seen[made.date(), "all"].add(customer)
     estimates = approx_distinct_complainers(spark, tables).collect()
@@ -78,9 +77,8 @@ def test_heavy_hitters_when_the_sketches_overflow(spark):
 
 def test_the_call_sample_is_complete_even_and_repeatable(spark, tables):
     calls = defaultdict(list)
-    for row in read_current(spark, tables).where(
-        "channel = 'call' AND agent_id IS NOT NULL"
-    ).orderBy("complaint_id").collect():
+    assigned = read_current(spark, tables).where("channel = 'call' AND agent_id IS NOT NULL")
+    for row in assigned.orderBy("complaint_id").collect():
         calls[row.agent_id].append(row.complaint_id)
     sample = call_review_sample(spark, tables).collect()
     assert len({row.complaint_id for row in sample}) == len(sample)

@@ -40,6 +40,14 @@ def test_rows_of_another_shape_are_refused(spark, folder):
         Table(folder / "absent").read()
 
 
+def test_files_that_another_job_has_replaced_are_not_rewritten(spark, folder):
+    table = Table(folder).replace(spark.range(1))
+    files = table.file_names()
+    Table(folder).replace(spark.range(5, 6))
+    with pytest.raises(RuntimeError, match="another job"):
+        table.rewrite(files, spark.range(1))
+
+
 def test_replaced_files_are_listed_but_not_deleted(spark, folder):
     table = Table(folder).replace(spark.range(0, 2, 1, 1))
     assert table.unused_files() == []
