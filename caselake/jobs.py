@@ -14,6 +14,7 @@ JOBS = {
         # Sources and extracts
         extract.extract_webforms,
         extract.extract_agents,
+        extract.extract_dry_run,
         # Loads and their bookkeeping
         readiness.freshness_check,
         ledger.changed_files,

@@ -55,9 +55,14 @@ class SourceFiles(FeedSource):
         """The condition under which a file key belongs to this source."""
         return f"(startswith({key}, {literal(cls.prefix)}) AND {has_suffix(key, cls.suffix, cls.suffix_in_any_case)})"
 
+    @classmethod
+    def inputs_among(cls, files: DataFrame) -> DataFrame:
+        """The ``inputs`` in any table of files that has their ``file_key``."""
+        own = files.where(cls.is_input("file_key"))
+        return own.selectExpr("file_key AS input_name", f"{file_stem('file_key')} AS stem", "*")
+
     def inputs(self) -> DataFrame:
-        files = list_files(self.root, [self.prefix]).where(self.is_input("file_key"))
-        return files.selectExpr("file_key AS input_name", f"{file_stem('file_key')} AS stem", "*")
+        return self.inputs_among(list_files(self.root, [self.prefix]))
 
 
 class CustomerFiles(SourceFiles):
@@ -133,6 +138,9 @@ class AgentSheet(FeedSource):
         return rows.selectExpr("*", f"{literal(self.feed.name)} AS {quoted(INPUT)}")
 
 
+FILE_SOURCES = (CustomerFiles, CallLogFiles, SocialMediaFiles)
+
+
 def file_sources(spark: SparkSession, source_dir: object) -> list[FeedSource]:
     """The three feeds that arrive as files in one source store."""
-    return [kind(spark, source_dir) for kind in (CustomerFiles, CallLogFiles, SocialMediaFiles)]
+    return [kind(spark, source_dir) for kind in FILE_SOURCES]

@@ -5,6 +5,7 @@ that many tasks can write one large input; single files that other tools put the
 """
 
 import io
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -24,6 +25,7 @@ from caselake.storage.location import Location, exact_path
 from caselake.storage.scratch import scratch_folder
 
 _SUFFIX = ".parquet"
+_STEMS = "_stems.json"
 _ANY_CASE_GLOB = "*.[pP][aA][rR][qQ][uU][eE][tT]"
 _OBJECT_KEY = r"regexp_replace(file_key, r'(?is)(?<=\.parquet)/.*', '') AS object_key"
 
@@ -68,37 +70,48 @@ class Lake:
             stems: The output stem of every input, including those without records.
             refresh: Move an existing output to ``superseded/`` instead of failing.
         """
-        if FAULT not in rows.columns:
-            rows = rows.selectExpr("*", f"string(NULL) AS {quoted(FAULT)}")
         numbers = {name: number for number, name in enumerate(stems)}
-        routed = (
-            with_mapped(rows, INPUT, numbers, "input no", "int")
-            .selectExpr("*", f"coalesce({quoted(FAULT)}, 'none') AS `input fault`")
-            .drop(INPUT, FAULT)
-        )
-        with self.root.staging() as staging:
-            routed.write.partitionBy("input no", "input fault").parquet(staging.url)
-            written = self.spark.read.schema(routed.schema).parquet(staging.exact)
-            summary = named(rows="count(*)", fault="min(nullif(`input fault`, 'none'))")
-            found = {row[0]: Landing(*row[1:]) for row in written.groupBy("input no").agg(*summary).collect()}
+        with (self.root / feed.prefix).staging() as staging:
+            written = _write_inputs(with_mapped(rows, INPUT, numbers, "input no", "int").drop(INPUT), staging)
+            (staging / _STEMS).create(json.dumps(list(stems.values())))
 
             def publish(name: str) -> Landing:
-                landing = found.get(numbers[name], Landing(0))
+                landing = written.get(numbers[name], Landing(0))
                 if landing.fault:
                     return Landing(0, landing.fault)
                 if stems[name].startswith(("_", ".")):
                     return Landing(0, "name would be hidden")
-                staged = staging / f"input no={numbers[name]}/input fault=none"
+                staged, output = _staged(staging, numbers[name]), self.output(feed, stems[name])
                 if not landing.rows:
                     (staged / f"part-empty{_SUFFIX}").create(_empty_parquet(rows.drop(INPUT, FAULT).schema))
-                output = self.output(feed, stems[name])
                 if refresh:
                     output.set_aside(self.root)
-                staged.move_to(output)
+                self._move(staged, output)
                 return landing
 
             return dict(zip(stems, in_parallel(self.spark, publish, stems)))
 
+    def _move(self, staged: Location, output: Location) -> None:
+        try:
+            staged.move_to(output)
+        except FileExistsError:
+            raise
+        except Exception:
+            output.set_aside(self.root)
+            raise
+
+    def recover(self, feed: Feed) -> None:
+        """Set aside the outputs that a killed run had only half moved, so that they are landed again.
+
+        That can happen on object stores, which move a folder file by file.
+        """
+        for staging in (self.root / feed.prefix).abandoned_staging():
+            if (staging / _STEMS).exists():
+                for number, stem in enumerate(json.loads((staging / _STEMS).read_bytes())):
+                    if _staged(staging, number).exists():
+                        self.output(feed, stem).set_aside(self.root)
+                (staging / _STEMS).move_to(staging / "_recovered")
+
     def read(self, feed: Feed) -> DataFrame:
         """Everything landed for a feed, in its declared columns, with each row's ``source_stem``."""
         columns = {**feed.landed_columns, LOAD_TIME: "timestamp_ntz"}
@@ -108,6 +121,21 @@ class Lake:
         return read_outputs(self.spark, [folder.url], columns if feed.landed_columns else None).drop("source_file")
 
 
+def _write_inputs(rows: DataFrame, staging: Location) -> dict[int, Landing]:
+    """Write rows into folders by their ``input no`` and fault, and count them from the files' footers."""
+    fault = f"coalesce({quoted(FAULT)}, 'none')" if FAULT in rows.columns else "'none'"
+    routed = rows.selectExpr("*", f"{fault} AS `input fault`").drop(FAULT)
+    routed.write.partitionBy("input no", "input fault").parquet(staging.url)
+    written = rows.sparkSession.read.schema(routed.schema).parquet(staging.exact)
+    summary = named(rows="count(*)", fault="min(nullif(`input fault`, 'none'))")
+    return {row[0]: Landing(*row[1:]) for row in written.groupBy("input no").agg(*summary).collect()}
+
+
+def _staged(staging: Location, input_no: int) -> Location:
+    """Where ``_write_inputs`` puts the sound rows of an input."""
+    return staging / f"input no={input_no}/input fault=none"
+
+
 def _empty_parquet(schema: StructType) -> bytes:
     file = io.BytesIO()
     pq.write_table(to_arrow_schema(schema).empty_table(), file)

@@ -11,6 +11,8 @@ from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
+_STAGING = "_staging-"
+
 
 def exact_path(path: str) -> str:
     """Escape a path for Spark's readers, which would otherwise expand brackets and stars in it."""
@@ -92,8 +94,13 @@ class Location:
     @contextmanager
     def staging(self) -> Iterator[Location]:
         """A new hidden folder inside this one. What has not been moved out of it is removed afterwards."""
-        folder = self / f"_staging-{uuid.uuid4().hex}"
+        folder = self / f"{_STAGING}{uuid.uuid4().hex}"
         try:
             yield folder
         finally:
             self._system.delete(folder._path, True)
+
+    def abandoned_staging(self) -> list[Location]:
+        """The staging folders that killed runs have left in this folder, provided that no run is using it now."""
+        found = self._system.globStatus(self._path_class(f"{self.exact}/{_STAGING}*"))
+        return [self / entry.getPath().getName() for entry in found]

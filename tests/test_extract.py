@@ -1,3 +1,4 @@
+from contextlib import nullcontext
 from datetime import date
 
 import pytest
@@ -76,7 +77,7 @@ def test_a_restart_lands_only_what_is_missing(spark, source, lake, monkeypatch):
     move = Location.move_to
 
     def stop_before_second_output(staged, target):
-        if (lake.root / CALL_LOGS.prefix).names():
+        if any(name.endswith(".parquet") for name in (lake.root / CALL_LOGS.prefix).names()):
             raise OSError("stopped")
         move(staged, target)
 
@@ -88,6 +89,26 @@ def test_a_restart_lands_only_what_is_missing(spark, source, lake, monkeypatch):
     assert lake.read(CALL_LOGS).count() == 2
 
 
+@pytest.mark.parametrize("killed", [False, True], ids=["failed", "killed"])
+def test_an_output_that_was_only_half_moved_is_landed_again(spark, source, lake, monkeypatch, killed):
+    move = Location.move_to
+
+    def move_half(staged, target):
+        if target.url != lake.output(CUSTOMERS, "good [1]").url:
+            return move(staged, target)
+        literal_rows(spark, [("half",)], "customer_id string").write.parquet(target.url)
+        raise KeyboardInterrupt if killed else OSError
+
+    with monkeypatch.context() as patched, pytest.raises((OSError, KeyboardInterrupt)):
+        patched.setattr(Location, "move_to", move_half)
+        if killed:
+            patched.setattr(Location, "staging", lambda folder: nullcontext(folder / "_staging-never-removed"))
+        extract_feed(CustomerFiles(spark, source), lake, day(5))
+    for clock in (day(6), day(7)):
+        extract_feed(CustomerFiles(spark, source), lake, clock)
+    assert_rows(lake.read(CUSTOMERS).select("customer_id", "load_timestamp"), [("007", day(6))])
+
+
 def test_a_listing_of_earlier_files_counts_as_landed(spark, source, lake):
     listing = literal_rows(
         spark, [(f"{CALL_LOGS.prefix}a.parquet",), (f"{CUSTOMERS.prefix}none.parquet",)], "object_key string"
