@@ -11,7 +11,7 @@ from caselake.functions.expressions import column_list, literal, named, quoted
 from caselake.operators.latest import latest_per_key
 from caselake.operators.skew import fits_broadcast, lookup
 from caselake.storage.scratch import materialized
-from caselake.storage.table import Notes, Table
+from caselake.storage.table import FILE_OF_ROW, Notes, Table
 
 
 def above_high_water(rows: DataFrame, stored: DataFrame, time: str) -> DataFrame:
@@ -99,10 +99,10 @@ class _Overlap:
 
 @contextmanager
 def _find_overlap(table: Table, delta: DataFrame, keys: Sequence[str]) -> Iterator[_Overlap | None]:
-    if not table.file_names():
+    if not table.was_written():
         yield None
         return
-    stored = table.read().selectExpr(*keys, "_metadata.file_name AS _file")
+    stored = table.read().selectExpr(*keys, f"{FILE_OF_ROW} AS _file")
     with materialized(lookup(stored, delta, keys, "left_semi").groupBy(*keys, "_file").count()) as matched:
         rows_per_file = dict(matched.groupBy("_file").sum("count").collect())
         yield _Overlap(table, matched.select(*keys), rows_per_file) if rows_per_file else None

@@ -121,7 +121,7 @@ class Loader:
                 path, meta = entry["url"], entry["meta"]
                 modified = datetime.fromisoformat(meta["last_modified"])
                 loaded.append((name, path, meta["etag"], meta["content_length"], modified, counts.get(path, 0)))
-        record_files(self.ledger, literal_rows(self.spark, loaded, _LOADED), self.clock, notes=manifests)
+        record_files(self.ledger, literal_rows(self.spark, loaded, _LOADED).coalesce(1), self.clock, notes=manifests)
         return [(name, count) for name, *_, count in loaded]
 
     def expire_manifests(self) -> None:

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
-from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -18,15 +16,17 @@ from caselake.storage.location import Location
 
 Notes = Mapping[str, str | int]
 
+# For a row that is read from a table: the name by which ``read`` and ``rewrite`` know its file.
+FILE_OF_ROW = "substring_index(_metadata.file_path, '/', -2)"
+
 
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     schema: dict = field(default_factory=dict)
-    files: list[str] = field(default_factory=list)
+    # The folders that hold rows, oldest first. Where only some of a folder's files still count, they are named.
+    folders: dict[str, list[str] | None] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
-    # How many files were written into each folder that is still in use, oldest first.
-    folders: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
@@ -48,6 +48,7 @@ class Table:
     def __init__(self, location: Location, cluster_by: str | None = None):
         self.spark = location.spark
         self.location = location
+        self._data = location / "data"
         self._cluster_by = cluster_by
         self._seen = _Version()
 
@@ -69,28 +70,28 @@ class Table:
         return notes.items() <= self.notes.items()
 
     def read(self, files: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or only those in the files with the given names (``_metadata.file_name``)."""
+        """The current rows, or only those in the named files."""
         version = self._current()
         if not version.number:
             raise FileNotFoundError(f"no table at {self.location}")
         schema = StructType.fromJson(version.schema)
-        chosen = [file for file in version.files if files is None or basename(file) in files]
-        if not chosen:
+        if files is None:
+            files = [path for folder, named in version.folders.items() for path in named or [folder]]
+        if not files:
             return literal_rows(self.spark, [], schema)
-        # Listing a folder is far cheaper than looking up each of its files.
-        whole = {folder for folder, count in Counter(map(dirname, chosen)).items() if count == version.folders[folder]}
-        paths = [*sorted(whole), *(file for file in chosen if dirname(file) not in whole)]
-        return self.spark.read.schema(schema).parquet(*[(self.location / path).exact for path in paths])
+        return self.spark.read.schema(schema).parquet(*[(self._data / path).exact for path in files])
 
     def last_written(self) -> DataFrame:
         """The rows that the newest change wrote."""
-        version = self._current()
-        newest = next(reversed(version.folders), None)
-        return self.read({basename(file) for file in version.files if dirname(file) == newest})
+        return self.read(list(self._current().folders)[-1:])
+
+    def was_written(self) -> bool:
+        """Whether the table has been more than declared."""
+        return bool(self._current().folders)
 
-    def file_names(self) -> set[str]:
+    def files(self) -> set[str]:
         """The names of the files that hold the current rows."""
-        return {basename(file) for file in self._current().files}
+        return {file for folder, named in self._current().folders.items() for file in named or self._files_in(folder)}
 
     def create(self, columns: Mapping[str, str]) -> Table:
         """Declare an empty table, unless there is one already."""
@@ -100,18 +101,25 @@ class Table:
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> Table:
         """Make ``rows`` the whole table."""
-        return self._write(self._current(), [], rows, notes)
+        return self._write(self._current(), {}, rows, notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> Table:
         """Add ``rows``, creating the table if need be."""
-        version = self._current()
-        return self._write(version, version.files, _aligned(rows, version), notes)
+        return self.rewrite([], rows, notes)
 
     def rewrite(self, files: Collection[str], rows: DataFrame, notes: Notes | None = None) -> Table:
         """Put ``rows`` in the place of the named files and keep all others."""
-        version = self._current()
-        kept = [file for file in version.files if basename(file) not in files]
-        if len(kept) + len(files) != len(version.files):
+        version, replaced = self._current(), set(files)
+        thinned = {file.partition("/")[0] for file in replaced}
+        kept, found = {}, set()
+        for folder, named in version.folders.items():
+            if folder in thinned:
+                current = set(named or self._files_in(folder))
+                found |= current & replaced
+                named = sorted(current - replaced)
+            if named != []:
+                kept[folder] = named
+        if found != replaced:
             raise RuntimeError(f"another job has rewritten files of {self.location}")
         return self._write(version, kept, _aligned(rows, version), notes)
 
@@ -123,22 +131,18 @@ class Table:
 
     def unused_files(self) -> list[str]:
         """URLs of data files that the current version does not need, for the store's retention rules."""
-        used = set(self._current().files)
-        folders = (self.location / "data").names()
-        written = (file for folder in folders for file in self._data_files(f"data/{folder}"))
-        return [(self.location / file).url for file in written if file not in used]
-
-    def _write(self, base: _Version, kept: list[str], rows: DataFrame, notes: Notes | None) -> Table:
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet((self.location / folder).url)
-        written, in_use = self._data_files(folder), set(map(dirname, kept))
-        folders = {name: count for name, count in base.folders.items() if name in in_use} | {folder: len(written)}
+        written = {file for folder in self._data.names() for file in self._files_in(folder)}
+        return [(self._data / file).url for file in sorted(written - self.files())]
+
+    def _write(self, base: _Version, kept: dict, rows: DataFrame, notes: Notes | None) -> Table:
+        folder = uuid.uuid4().hex
+        rows.write.parquet((self._data / folder).url)
         all_notes = {**base.notes, **(notes or {})}
-        self._publish(_Version(base.number + 1, rows.schema.jsonValue(), kept + written, all_notes, folders))
+        self._publish(_Version(base.number + 1, rows.schema.jsonValue(), {**kept, folder: None}, all_notes))
         return self
 
-    def _data_files(self, folder: str) -> list[str]:
-        return [f"{folder}/{name}" for name in (self.location / folder).names() if name.endswith(".parquet")]
+    def _files_in(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in (self._data / folder).names() if name.endswith(".parquet")]
 
     def _document(self, number: int) -> Location:
         return self.location / f"versions/{number:010d}.json"

@@ -63,15 +63,15 @@ def test_null_keys_match_nothing(rows, folder):
 
 def test_files_without_a_matched_key_are_not_rewritten(rows, folder):
     table = Table(folder).replace(rows(("old", "quiet", day(1))))
-    quiet_files = table.file_names()
+    quiet_files = table.files()
     table.append(rows(("old", "busy", day(2))))
     merge_into(table, rows(("new", "busy", day(3))), ["key"])
     upsert_latest(table, rows(("newer", "busy", day(4))), ["key"], "at")
-    assert quiet_files < table.file_names()
+    assert quiet_files < table.files()
     assert_rows(table.read(), [("old", "quiet", day(1)), ("newer", "busy", day(4))])
-    files = table.file_names()
+    files = table.files()
     merge_into(table, rows(), ["key"])
-    assert table.file_names() == files
+    assert table.files() == files
 
 
 def test_an_older_row_never_replaces_a_newer_one(rows, folder):

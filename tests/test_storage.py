@@ -40,9 +40,17 @@ def test_rows_of_another_shape_are_refused(spark, folder):
         Table(folder / "absent").read()
 
 
+def test_a_folder_can_lose_its_files_one_by_one(spark, folder):
+    table = Table(folder).replace(spark.range(1, 4, 1, 3))
+    for rewritten, file in enumerate(sorted(table.files()), 1):
+        table.rewrite([file], table.read([file]).selectExpr("-id AS id"))
+        assert_rows(Table(folder).read(), [(-key if key <= rewritten else key,) for key in (1, 2, 3)])
+    assert len(table.unused_files()) == 3
+
+
 def test_files_that_another_job_has_replaced_are_not_rewritten(spark, folder):
     table = Table(folder).replace(spark.range(1))
-    files = table.file_names()
+    files = table.files()
     Table(folder).replace(spark.range(5, 6))
     with pytest.raises(RuntimeError, match="another job"):
         table.rewrite(files, spark.range(1))
