@@ -14,6 +14,7 @@ from caselake.models.staging import CHANNEL_OF
 from caselake.operators.skew import lookup
 from caselake.operators.stack import stack
 from caselake.sources.tables import read_raw, read_raw_tables, read_table
+from caselake.storage.scratch import materialize
 
 
 def delivery_gaps(raw: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -78,7 +79,7 @@ def missed_files(raw: Mapping[Feed, DataFrame], ledger: DataFrame, lake_url: str
         )
         for feed, rows in raw.items()
     )
-    files = (
+    files = materialize(
         stamps.groupBy("table_name", "file_path", "source_stem")
         .agg(*named(newest="max(struct(load_timestamp AS file_stamp, count AS missed_rows))"))
         .join(ledger.where("processed_at IS NOT NULL"), ["table_name", "file_path"])

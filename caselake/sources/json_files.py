@@ -121,14 +121,14 @@ def _cleanly_divided(members: DataFrame) -> set[str]:
 def _parse(documents: DataFrame, shape: str) -> DataFrame:
     """Each text as ``content`` of the given type, or with a fault.
 
-    The parser ignores whatever follows a complete value, so the text is embedded in an object whose last
-    field is reached only if nothing does.
+    The parser ignores whatever follows a complete value, so the text is embedded as the only element of an
+    array, in an object whose last field is reached only if nothing follows.
     """
-    embedded = r"""concat('{"content":', trim(LEADING '\ufeff' FROM value), ',"complete":true}')"""
-    parsed = f"from_json({embedded}, 'content {shape}, complete boolean, broken string', {_STRICT})"
-    is_valid = "complete AND broken IS NULL"
+    embedded = r"""concat('{"content":[', trim(LEADING '\ufeff' FROM value), '],"complete":true}')"""
+    parsed = f"from_json({embedded}, 'content array<{shape}>, complete boolean, broken string', {_STRICT})"
+    is_valid = "complete AND broken IS NULL AND size(content) = 1"
     return documents.selectExpr(_FILE, f"inline_outer(array({parsed}))").selectExpr(
-        _FILE, f"if({is_valid}, content, NULL) AS content", f"if({is_valid}, NULL, '{INVALID}') AS {quoted(FAULT)}"
+        _FILE, f"if({is_valid}, content[0], NULL) AS content", f"if({is_valid}, NULL, '{INVALID}') AS {quoted(FAULT)}"
     )
 
 

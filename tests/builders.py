@@ -12,6 +12,9 @@ from caselake.sources.listing import StoredFile, list_files, stored_files
 from caselake.sources.literals import literal_rows
 from caselake.storage.location import Location
 
+# Plans joins as for tables that are too large to broadcast.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def day(number: int, hour: int = 0) -> datetime:
     """A time in January 2026."""

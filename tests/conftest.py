@@ -8,6 +8,7 @@ from caselake.session import build_session, session_settings
 from caselake.storage.lake import Lake
 from caselake.storage.location import Location
 from caselake.storage.warehouse import Warehouse
+from tests.builders import NO_BROADCAST
 from tests.odd_tables import write_odd_tables
 
 
@@ -46,8 +47,7 @@ def empty_tables(tmp_path_factory) -> str:
 
 @pytest.fixture
 def no_broadcast(spark) -> Iterator[None]:
-    """Plan joins as for tables that are too large to broadcast."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, NO_BROADCAST):
         yield
 
 

@@ -35,6 +35,8 @@ INVALID = {
     "trailing comma": "[" + ",\n".join(LINES) + ",\n]",
     "two documents": json.dumps(RECORDS) + "\n" + json.dumps(RECORDS),
     "trailing text": "[" + ",\n".join(LINES) + "]\njunk",
+    "trailing field": json.dumps(RECORDS) + ', "more": 1',
+    "trailing value": json.dumps(RECORDS) + ", []",
     "bad record": "[" + ",\n".join([*LINES, '{"Agent": oops}', *LINES]) + "]",
     "single quotes": "[{'Agent': 1}]",
     "not a table": "[1,\n2]",
