@@ -101,6 +101,7 @@ def run(spark: SparkSession, options: Namespace) -> Outcomes:
     offered = {
         "warehouse_dir": warehouse.root.url,
         "lake_dir": options.lake,
+        "lake_url": options.lake and Lake(spark, options.lake).url,
         "model_dir": options.model,
         "clock": options.clock,
         "since": options.since,

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caselake.control.runs import Outcome
+from caselake.control.runs import Outcome, record_run
 from caselake.feeds import AGENTS, CUSTOMERS, FEEDS, Feed
 from caselake.functions.expressions import named
 from caselake.models.dimensions import newest_agents, newest_customers
@@ -58,5 +58,7 @@ def run_transform(
 
 
 def transform_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Run the transform workflow over the exported raw tables, and report on each model."""
-    return run_transform(Warehouse(spark, warehouse_dir), read_raw_tables(spark, tables_dir)).report
+    """Build and check the eight models, report on each, and record the run as failed if any check fails."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    outcome = run_transform(warehouse, read_raw_tables(spark, tables_dir))
+    return record_run(warehouse, "transform_warehouse", outcome).report

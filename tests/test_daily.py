@@ -39,7 +39,7 @@ def run_daily(spark, tmp_path, lake, warehouse):
     return lambda clock: main(["daily", *places, f"--clock={clock}"])
 
 
-def test_two_days_with_a_stop_in_the_second(run_daily, tmp_path, warehouse, monkeypatch, spark):
+def test_two_days_with_a_stop_in_the_second(spark, run_daily, tmp_path, lake, warehouse, monkeypatch):
     assert run_daily(day(1)) == 0
     assert_rows(warehouse.mart("dim_agents").read(), [("7", "Al", None, "North", day(1))])
     assert_rows(warehouse.mart("dim_customers").read().select("customer_id", "email"), [("C1", "a@x.test")])
@@ -63,7 +63,9 @@ def test_two_days_with_a_stop_in_the_second(run_daily, tmp_path, warehouse, monk
 
     assert main(["run", "status_transitions", f"--tables={warehouse.root}", f"--output={tmp_path}/moves"]) == 0
     assert_rows(spark.read.parquet(f"{tmp_path}/moves"), [("call", "Backlog", "Resolved", 1, 24.0)])
-    assert main(["run", "quality_suite", f"--tables={warehouse.root}"]) == 1
+    main(["run", "load_row_counts", f"--tables={warehouse.root}", f"--lake={lake.root}", f"--output={tmp_path}/files"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/files").select("agrees"), [(True,)] * 6)
+    assert main(["run", "transform_warehouse", f"--tables={warehouse.root}"]) == 1
 
 
 def test_a_failed_stage_ends_the_day(spark, tmp_path, lake, warehouse):
