@@ -11,40 +11,44 @@ from pyspark.sql import DataFrame
 
 from caselake.functions.expressions import named
 from caselake.operators.skew import fits_broadcast, lookup
-from caselake.storage.scratch import materialize
+from caselake.storage.scratch import Store, materialize, workspace
 
 
-def link_by_shared_value(rows: DataFrame, node: str, value: Sequence[str]) -> DataFrame:
+def link_by_shared_value(rows: DataFrame, node: str, value: Sequence[str], store: Store = materialize) -> DataFrame:
     """Edges ``a``, ``b`` that connect the nodes with equal, non-null ``value``: a star each, not all pairs."""
     hubs = rows.groupBy(*value).agg(*named(b=f"min({node})", members="count(*)")).where("members > 1")
-    return lookup(rows, materialize(hubs, "hubs"), value, "inner").selectExpr(f"{node} AS a", "b")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` with an edge to another: the least node of its ``component``, and that one's ``size``."""
-    levels = []
-    edges = _distinct_edges(edges)
-    while not levels or not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, len(levels)), "leaders")
-        levels.append(leaders)
-        for end, other in (("a", "b"), ("b", "a")):
-            led = lookup(edges, leaders.withColumnRenamed("node", end), [end])
-            edges = led.selectExpr(f"leader AS {end}", other)
-        edges = _distinct_edges(edges)
-
-    labels, *later = levels
-    for leaders in later:
-        followed = lookup(labels, leaders.selectExpr("node AS leader", "leader AS next_leader"), ["leader"])
-        labels = followed.selectExpr("node", "coalesce(next_leader, leader) AS leader")
-        # Levels that are small enough to broadcast are all followed in one pass.
-        if leaders is later[-1] or not fits_broadcast(leaders):
-            labels = materialize(labels, "labels")
-    components = labels.groupBy("leader").agg(*named(component="min(node)", size="count(*)"))
-    return lookup(labels, components, ["leader"]).drop("leader")
+    return lookup(rows, store(hubs), value, "inner").selectExpr(f"{node} AS a", "b")
+
+
+def connected_components(edges: DataFrame, keep: Store = materialize) -> DataFrame:
+    """For each ``node`` with an edge to another: the least node of its ``component``, and that one's ``size``.
+
+    The result is stored by ``keep``; the tables of the passes are released.
+    """
+    with workspace(edges.sparkSession) as store:
+        levels = []
+        edges = store(_distinct_edges(edges))
+        while not levels or not edges.isEmpty():
+            leaders = store(_choose_leaders(edges, len(levels)))
+            levels.append(leaders)
+            for end, other in (("a", "b"), ("b", "a")):
+                led = lookup(edges, leaders.withColumnRenamed("node", end), [end])
+                edges = led.selectExpr(f"leader AS {end}", other)
+            edges = store(_distinct_edges(edges))
+
+        labels, *later = levels
+        for leaders in later:
+            followed = lookup(labels, leaders.selectExpr("node AS leader", "leader AS next_leader"), ["leader"])
+            labels = followed.selectExpr("node", "coalesce(next_leader, leader) AS leader")
+            # Levels that are small enough to broadcast are all followed in one pass.
+            if leaders is later[-1] or not fits_broadcast(leaders):
+                labels = store(labels)
+        components = labels.groupBy("leader").agg(*named(component="min(node)", size="count(*)"))
+        return keep(lookup(labels, components, ["leader"]).drop("leader"))
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _choose_leaders(edges: DataFrame, level: int) -> DataFrame:

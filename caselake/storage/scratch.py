@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caselake.storage.location import Location
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 @cache
 def _single_machine_root() -> tempfile.TemporaryDirectory:
@@ -39,11 +41,18 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``materialize`` for the steps of one computation. Its tables go when the block ends."""
+    with _shared_root(spark).staging() as folder:
+        yield lambda rows: _written(rows, folder / uuid.uuid4().hex)
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but only for the length of a block, so that a job that never ends leaves nothing."""
-    with _shared_root(rows.sparkSession).staging() as folder:
-        yield _written(rows, folder / "rows")
+    with workspace(rows.sparkSession) as store:
+        yield store(rows)
 
 
 def _written(rows: DataFrame, folder: Location) -> DataFrame:
