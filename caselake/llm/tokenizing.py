@@ -58,6 +58,10 @@ class Encoder:
         self._lengths = np.empty(0, np.int32)
         self._uses = np.empty(0, np.int32)
 
+    @property
+    def cached_chunks(self) -> int:
+        return len(self._chunks)
+
     def encode(self, texts: Sequence[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and how many each text has with it."""
         joined, bounds = b"".join(texts), offsets_of([len(text) for text in texts])
