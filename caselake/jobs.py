@@ -5,7 +5,7 @@ from caselake.identity import duplicates, linkage
 from caselake.learning import agent_effects, forecast, predictions, segments
 from caselake.models import dimensions, enriched, fact, staging
 from caselake.plans import extract, transform, upkeep
-from caselake.quality import consistency, deliveries, profiles, source_audit, suites, violations
+from caselake.quality import consistency, deliveries, profiles, source_audit, suites, time_audit, violations
 from caselake.reports import agents, customers, journeys, resolution, staffing, volume
 
 JOBS = {
@@ -48,6 +48,7 @@ JOBS = {
         # Data quality
         suites.quality_suite,
         suites.quality_suite_strict,
+        time_audit.parse_partner_times,
         source_audit.header_drift_report,
         source_audit.call_log_time_rejects,
         deliveries.high_water_missed_files,

@@ -1,58 +1,72 @@
 """Reading times whose format nobody has declared.
 
-A value is taken apart into three date fields and an optional time of day, zone and half of the day. Month
-names, weekdays, two-digit years, compact digits and Unix times are understood. What one value cannot tell is
-the order of its date fields: ``03/04/2026`` is a date in two ways. So the values that are spelled alike vote,
-and the order under which most of them are real dates is used for all of them.
+A value is taken apart, by the layout of its shape, into three date fields and an optional time of day, zone and half
+of the day. Month names, weekdays, two-digit years, compact digits and Unix times are understood. What one value cannot
+tell is the order of its date fields: ``03/04/2026`` is a date in two ways. So the values that are spelled alike vote,
+and the order under which most of them are real dates is used for all of them. Only a value that is no date in that
+order is read with day and month swapped.
 """
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from caselake.executors import Batches, map_batches
 from caselake.functions.expressions import column_list, literal, named, quoted
 from caselake.functions.times import MICROSECOND, from_micros
 from caselake.operators.skew import lookup
+from caselake.operators.time_layouts import LAYOUT, MONTHS, PARTS, layout_of
 from caselake.storage.scratch import materialize
 
-MONTHS = "january february march april may june july august september october november december".split()
-
 # Two-digit years below this one belong to the 21st century.
 CENTURY_PIVOT = 69
 
 # The orders of year, month and day that are in use, as patterns without their separator.
 _ORDERS = {"ymd": "yyyy MM dd", "mdy": "MM dd yyyy", "dmy": "dd MM yyyy"}
+_SWAPPED = {"ymd": "ymd", "mdy": "dmy", "dmy": "mdy"}
 
-_DATE_FIELD = rf"(\d{{1,4}}|{'|'.join(f'{month}|{month[:3]}' for month in MONTHS)}|sept)(?:st|nd|rd|th)?"
-_SPELLING = (
-    r"(?i)^(?:(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*,? +)?"
-    rf"{_DATE_FIELD}([-/. ])[, ]*{_DATE_FIELD}[-/., ]+{_DATE_FIELD}"
-    r"(?:(?:T|_|,? +(?:at )?)(\d{1,2}):(\d{2})(?::([0-5]\d)(?:[.,](\d{1,6})\d*)?)? ?(?:(a|p)\.?m\.?)?"
-    r" ?(?:Z|UTC|GMT)?(?:([+-])(\d{2}):?(\d{2})?)?)?\z"
-)
-_PARTS = "field0 separator field1 field2 hour minute second fraction half sign zone_hours zone_minutes".split()
 _ISO = r"^[1-9]\d{3}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?)?\z"
 
 
-def _take_apart(text: str) -> str:
-    """The array of a value's ``_PARTS``, empty where it has none; all are if it is not spelled like a time."""
+def _spelled(text: str) -> str:
+    """The text in lower case without outer spaces, and a Unix time in seconds or milliseconds as ISO 8601."""
     text = f"trim({text})"
-    unix_time = from_micros(f"bigint(rpad({text}, 16, '0'))")
-    spelled = rf"""CASE
-        WHEN NOT {text} RLIKE r'^\d{{8}}' THEN {text}
-        WHEN {text} RLIKE r'^(\d{{10}}|\d{{13}})\z' THEN string({unix_time})
-        ELSE regexp_replace(regexp_replace({text}, r'^(\d{{8}})[ T_]?(\d\d)(\d\d)(\d\d)', '$1 $2:$3:$4'),
-                            r'^(\d{{4}})(\d\d)(\d\d)', '$1-$2-$3') END"""
-    groups = ";".join(f"${number}" for number in range(1, len(_PARTS) + 1))
-    return f"split(regexp_replace({spelled}, r'{_SPELLING}|^(?s).*', '{groups}'), ';')"
+    unix_time = from_micros(f"bigint(rpad(replace({text}, '.', ''), 16, '0'))")
+    return rf"if({text} RLIKE r'^(\d{{10}}|\d{{13}})(\.\d+)?\z', string({unix_time}), lower({text}))"
+
+
+def _shape_of(spelled: str) -> str:
+    return f"translate({spelled}, '012345678', '999999999')"
+
+
+def _layouts(rows: DataFrame, text: str) -> DataFrame:
+    """The ``layout`` of every ``text_shape`` among the values that is one of a time."""
+
+    def derive(batches: Batches) -> Batches:
+        kind = pa.list_(pa.struct({"start": pa.int32(), "length": pa.int32(), "fixed": pa.string()}))
+        for batch in batches:
+            yield batch.append_column("layout", pa.array(map(layout_of, batch[0].to_pylist()), kind))
+
+    shapes = rows.selectExpr(f"{_shape_of(_spelled(text))} AS text_shape").dropna().distinct()
+    return materialize(map_batches(shapes, derive, f"text_shape string, layout {LAYOUT}").dropna(), "layouts")
+
+
+def _take_apart(rows: DataFrame, text: str, layouts: DataFrame, parts: str) -> DataFrame:
+    """Add the array ``parts`` of each value's ``PARTS``, empty where it has none; all are if it is no time."""
+    shaped = rows.selectExpr("*", f"{_spelled(text)} AS spelled", f"{_shape_of('spelled')} AS text_shape")
+    cut = "transform(layout, part -> concat(substr(spelled, part.start, part.length), part.fixed))"
+    return lookup(shaped, layouts, ["text_shape"]).selectExpr(
+        *map(quoted, rows.columns), f"coalesce({cut}, array_repeat('', {len(PARTS)})) AS {parts}"
+    )
 
 
 class _Value:
     """Expressions over a column that holds the result of ``_take_apart``, or at least its date fields."""
 
     def __init__(self, parts: str):
-        self.part = {name: f"{parts}[{index}]" for index, name in enumerate(_PARTS)}
-        self.date_fields = f"slice({parts}, 1, {_PARTS.index('hour')})"
+        self.part = {name: f"{parts}[{index}]" for index, name in enumerate(PARTS)}
+        self.date_fields = f"slice({parts}, 1, {PARTS.index('hour')})"
 
     @property
     def shape(self) -> str:
@@ -73,6 +87,9 @@ class _Value:
         )
         return f"if({plausible}, try_cast(concat({century}, {year}, '-', {month_no}, '-', {day}) AS DATE), NULL)"
 
+    def date_or_swapped(self, order: str) -> str:
+        return f"coalesce({', '.join(map(self.date, dict.fromkeys([order, _SWAPPED[order]])))})"
+
     @property
     def time_of_day(self) -> str:
         """The interval from the date's midnight to the time in UTC; null if no clock shows that time."""
@@ -82,13 +99,15 @@ class _Value:
         offset = f"if({self.part['sign']} = '-', -1, 1) * (60 * {number['zone_hours']} + {number['zone_minutes']})"
         seconds = f"3600 * {hours} + 60 * ({minute} - {offset}) + {number['second']}"
         micros = f"1000000L * ({seconds}) + int(rpad({self.part['fraction']}, 6, '0'))"
-        return f"if({hour} <= if({half} = '', 23, 12) AND {minute} < 60, {MICROSECOND} * ({micros}), NULL)"
+        is_real = f"{hour} <= if({half} = '', 23, 12) AND {minute} < 60 AND {number['second']} < 60"
+        return f"if({is_real}, {MICROSECOND} * ({micros}), NULL)"
 
 
 def _elect(spelled: DataFrame, column: Sequence[str], source: Sequence[str]) -> DataFrame:
     """Each distinct set of ``date_fields`` with its ``shape``, its date in every order, and the ``elected`` order.
 
-    The votes within the source count first, then those within the column; custom settles the rest.
+    The votes of the column within the source count first, then those of the whole source, then those of the column in
+    all sources; custom settles the rest.
     """
     value = _Value("date_fields")
     custom = {"ymd": "0", "mdy": "2", "dmy": "if(endswith(shape, '.') OR startswith(shape, '2a'), 3, 1)"}
@@ -97,18 +116,16 @@ def _elect(spelled: DataFrame, column: Sequence[str], source: Sequence[str]) ->
         .count()
         .selectExpr("*", f"{value.shape} AS shape", *[f"{value.date(order)} AS {order}" for order in _ORDERS])
     )
-    in_column = f"OVER (PARTITION BY {column_list(column)}, shape)"
-    ballots = [
-        f"named_struct('votes', array({order}, sum({order}) {in_column}, {custom[order]}), 'name', '{order}')"
-        for order in _ORDERS
-    ]
+    wider = [f"OVER (PARTITION BY {column_list(group)}, shape)" for group in (source, column) if group]
+    tallies = {order: [order, *(f"sum({order}) {group}" for group in wider), custom[order]] for order in _ORDERS}
+    ballots = [f"named_struct('votes', array({', '.join(tallies[order])}), 'name', '{order}')" for order in _ORDERS]
     scope = [*column, *source, "shape"]
     votes = dated.groupBy(*scope).agg(*named(**{order: f"sum(if({order} IS NULL, 0, count))" for order in _ORDERS}))
     return dated.join(votes.selectExpr(*scope, f"greatest({', '.join(ballots)}).name AS elected"), scope, "left")
 
 
-def _with_parts(rows: DataFrame, text: str) -> DataFrame:
-    with_parts = rows.selectExpr("*", f"{_take_apart(text)} AS parts")
+def _with_parts(rows: DataFrame, text: str, layouts: DataFrame) -> DataFrame:
+    with_parts = _take_apart(rows, text, layouts, "parts")
     return with_parts.selectExpr("*", f"{_Value('parts').date_fields} AS date_fields")
 
 
@@ -119,15 +136,17 @@ def detect_and_parse(values: DataFrame, text: str, column: Sequence[str], source
         text: The column that holds the values.
         column: The columns that say which field a value belongs to.
         source: The columns that say which file it came from. Each file decides for itself; where its own
-            values are ambiguous, those of the same field in all files do.
+            values are ambiguous, its other fields do, and then the same field in all files.
     """
-    spelled = materialize(_with_parts(values, text), "times")
+    spelled = materialize(_with_parts(values, text, _layouts(values, text)), "times")
     patterns = " ".join(f"WHEN '{order}' THEN '{pattern}'" for order, pattern in _ORDERS.items())
-    pattern = f"replace(CASE elected {patterns} END, ' ', right(shape, 1))"
+    pattern = f"replace(CASE used {patterns} END, ' ', right(shape, 1))"
     keys = [*column, *source, "date_fields"]
-    dates = _elect(spelled, column, source).selectExpr(
+    used = "CASE WHEN elected = 'mdy' AND mdy IS NULL THEN 'dmy' WHEN elected = 'dmy' AND dmy IS NULL THEN 'mdy' END"
+    dates = _elect(spelled, column, source).selectExpr("*", f"coalesce({used}, elected) AS used")
+    dates = dates.selectExpr(
         *keys,
-        "CASE elected WHEN 'ymd' THEN ymd WHEN 'mdy' THEN mdy ELSE dmy END AS day",
+        "CASE used WHEN 'ymd' THEN ymd WHEN 'mdy' THEN mdy ELSE dmy END AS day",
         f"replace({pattern}, 'MM', if(contains(shape, 'a'), 'MMM', 'MM')) AS date_format",
     )
     return (
@@ -140,20 +159,22 @@ def detect_and_parse(values: DataFrame, text: str, column: Sequence[str], source
 def with_recognised_times(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn text columns into timestamps, detecting the formats of each. Text that is no time is an error.
 
-    One pass over ``rows`` holds the vote; ISO 8601 needs none and skips the general parser.
+    One pass over ``rows`` finds the shapes and one holds the vote. Columns in ISO 8601 skip the general parser.
     """
     cells = ", ".join(f"{literal(name)}, {quoted(name)}" for name in columns)
     texts = rows.selectExpr(f"stack({len(columns)}, {cells}) AS (name, text)").where(f"NOT text RLIKE r'{_ISO}'")
-    votes = _elect(_with_parts(texts, "text"), ["name"], [])
+    layouts = _layouts(texts, "text")
+    votes = _elect(_with_parts(texts, "text", layouts), ["name"], [])
     # One row per column and shape, of which there are about a hundred at most.
     elected = votes.select("name", "shape", "elected").distinct().collect()
-    parts, parsed = [], {name: quoted(name) for name in rows.columns}
+    parsed = {name: quoted(name) for name in rows.columns}
     for name in columns:
         text, value = quoted(name), _Value(quoted(f"parts of {name}"))
         readings = [f"if({text} RLIKE r'{_ISO}', try_cast({text} AS TIMESTAMP_NTZ), NULL)"]
-        if dates := [f"WHEN '{shape}' THEN {value.date(order)}" for column, shape, order in elected if column == name]:
-            parts.append(f"if({text} RLIKE r'{_ISO}', NULL, {_take_apart(text)}) AS {quoted(f'parts of {name}')}")
+        if orders := {shape: order for column, shape, order in elected if column == name}:
+            rows = _take_apart(rows, text, layouts, quoted(f"parts of {name}"))
+            dates = [f"WHEN '{shape}' THEN {value.date_or_swapped(order)}" for shape, order in orders.items()]
             readings.append(f"CAST(CASE {value.shape} {' '.join(dates)} END AS TIMESTAMP_NTZ) + {value.time_of_day}")
         refusal = f"raise_error(concat({literal(f'unreadable {name}: ')}, {text}))"
         parsed[name] = f"if(trim({text}) != '', coalesce({', '.join(readings)}, {refusal}), NULL) AS {text}"
-    return rows.selectExpr("*", *parts).selectExpr(*parsed.values())
+    return rows.selectExpr(*parsed.values())

@@ -12,6 +12,8 @@ from caselake.session import in_parallel
 from caselake.sources.feed_sources import FeedSource
 from caselake.sources.listing import INPUT, in_batches
 from caselake.sources.literals import literal_rows
+from caselake.sources.tables import read_table
+from caselake.storage.scratch import materialize
 
 _COLUMNS = ("feed", "input_name", "record_id", "column_name", "raw_text")
 
@@ -33,4 +35,10 @@ def source_times(spark: SparkSession, sources: Sequence[FeedSource]) -> DataFram
     """
     nothing = literal_rows(spark, [], ", ".join(f"{name} string" for name in _COLUMNS))
     texts = stack([nothing, *(rows for found in in_parallel(spark, _time_texts, sources) for rows in found)])
-    return detect_and_parse(texts.where("raw_text != ''"), "raw_text", ["feed", "column_name"], ["input_name"])
+    filled = materialize(texts.where("raw_text != ''"), "time-texts")
+    return detect_and_parse(filled, "raw_text", ["feed", "column_name"], ["input_name"])
+
+
+def parse_partner_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the time cells of partners' exports, each file in its own undeclared spelling, as UTC; null if junk."""
+    return detect_and_parse(read_table(spark, tables_dir, "source_times"), "raw_text", ["column_name"], ["input_name"])

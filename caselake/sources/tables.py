@@ -18,6 +18,7 @@ MANIFEST_ENTRIES = "array<struct<url: string, mandatory: boolean, meta: struct<c
 TABLE_COLUMNS = {
     **{f"raw_{feed.name}": {**feed.raw_columns, "source_stem": "string"} for feed in FEEDS},
     "source_lines": {"file_key": "string", "line_no": "bigint", "content": "string"},
+    "source_times": {"input_name": "string", "column_name": "string", "row_no": "bigint", "raw_text": "string"},
     "agent_sheet": {"row_no": "bigint", "cells": "array<string>"},
     "lake_objects": {
         "object_key": "string",

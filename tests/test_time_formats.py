@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from caselake.operators.time_formats import detect_and_parse, with_recognised_times
-from caselake.quality.time_audit import source_times
+from caselake.quality.time_audit import parse_partner_times, source_times
 from caselake.sources.feed_sources import file_sources
 from caselake.sources.literals import literal_rows
 from tests.builders import day, write_files
@@ -68,6 +68,37 @@ def test_zones_unix_times_and_junk(parse):
     assert_rows(parse(*[("at", "f", text) for text in expected]).select("text", "parsed"), expected.items())
 
 
+def test_the_parts_of_a_time_may_stand_anywhere(parse):
+    expected = {
+        "Mon Jan  5 10:00:00 2026": day(5, 10),
+        "Mon Jan  5 10:00:00 PST 2026": day(5, 18),
+        "2026-01-05 10:00:00 EST": day(5, 15),
+        "05/Jan/2026:10:00:00 +0000": day(5, 10),
+        "Jan 5, 2026 3 PM": day(5, 15),
+        "MONDAY, JANUARY 5TH, 2026 12:00 AM CET": day(4, 23),
+        "10:30 2026-01-05": day(5, 10) + timedelta(minutes=30),
+        "20260105T100000Z": day(5, 10),
+        "1767607200.5": day(5, 10) + timedelta(milliseconds=500),
+        **dict.fromkeys(["2026-01-05 10:00:61", "2026-01-05 10:00 XYZ", "10:30", "00/00/0000", None]),
+    }
+    assert_rows(parse(*[("at", "f", text) for text in expected]).select("text", "parsed"), expected.items())
+
+
+def test_a_files_other_fields_settle_a_doubt_and_a_stray_order_is_still_read(parse):
+    starts = ["25/04/2026", "26/04/2026", "04/27/2026"]
+    result = parse(("end", "f", "03/05/2026"), *[("start", "f", text) for text in starts], ("end", "g", "05/20/2026"))
+    days = [(5, 3), (4, 25), (4, 26), (4, 27), (5, 20)]
+    assert_rows(result.select("parsed"), [(datetime(2026, *month_and_day),) for month_and_day in days])
+
+
+def test_partners_times_are_read_in_their_true_order(spark, medium_tables):
+    cells = parse_partner_times(spark, medium_tables).where("trim(raw_text) != ''")
+    assert cells.selectExpr("avg(int(parsed IS NOT NULL))").first()[0] > 0.98
+    records = cells.groupBy("input_name", "row_no").pivot("column_name", ["request_date", "resolution_date"])
+    durations = records.agg({"parsed": "max"}).dropna().selectExpr("date_diff(resolution_date, request_date) AS days")
+    assert durations.selectExpr("avg(int(days BETWEEN 0 AND 20))").first()[0] > 0.99
+
+
 def test_columns_are_converted_each_by_its_own_format(spark):
     records = [("01/02/2026", "01/02/2026 10:00:00"), ("13/02/2026", "2026-01-05T03:00:00"), (None, "")]
     result = with_recognised_times(literal_rows(spark, records, "a string, b string"), ["a", "b"])
