@@ -6,32 +6,35 @@ from caselake.functions.text import folded
 from caselake.models.dimensions import read_customers
 from caselake.operators.components import connected_components, link_by_shared_value
 from caselake.operators.similarity import similar_texts
-from caselake.storage.scratch import materialize
+from caselake.operators.skew import ROWS_PER_SHARE, join_in_shares
+from caselake.storage.scratch import materialize, self_contained
 
 MAX_NAME_EDITS = 2
 COMPARED_NAME = f"nullif({folded('customer_name')}, '')"
 
-# The pairs of a name that very many customers hold are produced by this many tasks.
-_SHARES = 32
 
-
-def near_duplicates(customers: DataFrame, max_edits: int = MAX_NAME_EDITS) -> DataFrame:
+def near_duplicates(
+    customers: DataFrame, max_edits: int = MAX_NAME_EDITS, rows_per_share: int = ROWS_PER_SHARE
+) -> DataFrame:
     """Every pair of customers with the same birth date whose names are at most ``max_edits`` edits apart.
 
-    Distinct spellings are matched first, and only the matches are expanded into pairs of ids.
+    Distinct spellings are matched first, and only the matches are expanded into pairs of ids. Where more than
+    ``rows_per_share`` customers hold one spelling, its pairs are spread over tasks in proportion to their number.
     """
     people = materialize(customers.selectExpr("customer_id", "date_of_birth", f"{COMPARED_NAME} AS name").dropna())
     spellings = people.groupBy("date_of_birth", "name").count()
     same = spellings.where("count > 1").selectExpr("date_of_birth", "name AS text_a", "name AS text_b", "0 AS distance")
     matches = similar_texts(spellings, "date_of_birth", "name", max_edits).unionByName(same)
     first = people.selectExpr("date_of_birth", "name AS text_a", "customer_id AS first_id")
-    second = people.selectExpr(
-        "date_of_birth", "name AS text_b", "customer_id AS second_id", f"pmod(hash(customer_id), {_SHARES}) AS share"
-    )
+    second = people.selectExpr("date_of_birth", "name AS text_b", "customer_id AS second_id")
+    is_crowded = not spellings.where(f"count > {rows_per_share}").isEmpty()
+
+    def expanded(rows: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+        keys = ["date_of_birth", name]
+        return join_in_shares(materialize(rows), ids, keys, rows_per_share) if is_crowded else rows.join(ids, keys)
+
     return (
-        matches.join(first, ["date_of_birth", "text_a"])
-        .selectExpr("*", f"explode(sequence(0, {_SHARES - 1})) AS share")
-        .join(second, ["date_of_birth", "text_b", "share"])
+        expanded(expanded(matches, first, "text_a"), second, "text_b")
         .where("distance > 0 OR first_id < second_id")
         .selectExpr(
             "least(first_id, second_id) AS customer_id_a",
@@ -50,6 +53,7 @@ def assign_persons(customers: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+@self_contained
 def identity_clusters(customers: DataFrame) -> DataFrame:
     """Group customers into persons through shared emails, or shared names and birth dates."""
     marks = materialize(

@@ -3,6 +3,8 @@
 The model needs to know how many pairs of customers agree in each combination of fields. Those counts follow
 from group sizes, so it is fitted on all pairs without forming a single one. Likewise, the customers
 that agree in a convincing combination are found by grouping, not by comparing.
+
+Agreement counts for less the more strangers hold the value, so placeholders such as a common dummy email link nobody.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -11,8 +13,9 @@ from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caselake.functions.expressions import column_list, named
+from caselake.functions.expressions import column_list, literal, named
 from caselake.functions.text import folded
 from caselake.identity.duplicates import COMPARED_NAME, MAX_NAME_EDITS, assign_persons
 from caselake.models.dimensions import CUSTOMER_DETAILS, read_customers
@@ -20,7 +23,7 @@ from caselake.operators.components import link_by_shared_value
 from caselake.operators.similarity import similar_texts
 from caselake.operators.skew import lookup
 from caselake.sources.literals import literal_rows
-from caselake.storage.scratch import materialize
+from caselake.storage.scratch import materialize, temporary_results
 from caselake.storage.warehouse import Warehouse
 
 FIELDS = ("name", "email", "date_of_birth", "address")
@@ -31,6 +34,9 @@ PATTERNS = [frozenset(fields) for size in range(len(FIELDS) + 1) for fields in c
 
 _ITERATIONS = 500
 
+# One person's records differ in at most this many names or birth dates. A value with more holders than that is common.
+MAX_VARIANTS = 4
+
 
 @dataclass(frozen=True)
 class MatchModel:
@@ -42,10 +48,14 @@ class MatchModel:
 
     def probabilities(self, patterns: Sequence[Pattern]) -> np.ndarray:
         """For each pattern, the chance that a pair which shows it is one person."""
+        odds = self.odds(patterns)
+        return odds / (1 + odds)
+
+    def odds(self, patterns: Sequence[Pattern]) -> np.ndarray:
+        """The same as odds. Every field outside a pattern disagrees, and counts against it."""
         agrees = _indicators(patterns)
         same = self.match_share * np.where(agrees, self.m, 1 - self.m).prod(axis=1)
-        different = (1 - self.match_share) * np.where(agrees, self.u, 1 - self.u).prod(axis=1)
-        return same / (same + different)
+        return same / ((1 - self.match_share) * np.where(agrees, self.u, 1 - self.u).prod(axis=1))
 
     def weights(self, spark: SparkSession) -> DataFrame:
         """Per field, the evidence in bits that agreement and disagreement give."""
@@ -80,14 +90,33 @@ def comparable_fields(customers: DataFrame) -> DataFrame:
     return corrected.selectExpr("customer_id", "coalesce(respelled, name) AS name", *FIELDS[1:])
 
 
-def _marks(fields: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
-    """Per customer and pattern whose fields are all filled: those fields, the others blanked, as one ``mark``."""
+def with_holders(fields: DataFrame) -> DataFrame:
+    """Add ``holders_of_<field>``: how many different people have a common value, and 0 for any other value.
+
+    Holders are told apart by disagreeing in the other fields, so one person's many ids do not make a value common.
+    Nor does one differing detail: the count is that of the other field with the second most values.
+    """
+    counted = fields
+    for field in FIELDS:
+        frequent = materialize(fields.groupBy(field).count().where(f"count > {MAX_VARIANTS}").dropna().drop("count"))
+        variants = ", ".join(f"count(DISTINCT {other})" for other in FIELDS if other != field)
+        holders = lookup(fields, frequent, [field], "left_semi").groupBy(field)
+        holders = holders.agg(*named(**{f"holders_of_{field}": f"sort_array(array({variants}), false)[1]"}))
+        counted = lookup(counted, materialize(holders.where(f"holders_of_{field} > {MAX_VARIANTS}")), [field])
+    return counted.fillna(0, [f"holders_of_{field}" for field in FIELDS])
+
+
+def _marks(fields: DataFrame, rules: Mapping[Pattern, str]) -> DataFrame:
+    """Per customer, the values of each smallest pattern whose rule it meets, as one ``mark``."""
+    flags = {pattern: f"meets_{number}" for number, pattern in enumerate(rules)}
     marks = []
-    for number, pattern in enumerate(patterns):
+    for number, (pattern, flag) in enumerate(flags.items()):
+        is_smallest = " AND ".join([flag, *(f"NOT {flags[other]}" for other in flags if other < pattern)])
         values = [f"length(string({field})), ':', {field}" for field in FIELDS if field in pattern]
-        marks.append(f"{number}, concat({', '.join(values)})")
+        marks.append(f"{number}, if({is_smallest}, concat({', '.join(values)}), NULL)")
+    flagged = fields.selectExpr("*", *[f"{rules[pattern]} AS {flag}" for pattern, flag in flags.items()])
     stacked = f"stack({len(marks)}, {', '.join(marks)}) AS (pattern_no, mark)"
-    return fields.selectExpr("customer_id", stacked).where("mark IS NOT NULL")
+    return flagged.selectExpr("customer_id", stacked).where("mark IS NOT NULL")
 
 
 def count_patterns(fields: DataFrame) -> dict[Pattern, int]:
@@ -132,12 +161,22 @@ def fit_model(counts: Mapping[Pattern, int]) -> MatchModel:
     return model
 
 
-def match_rules(model: MatchModel, threshold: float, conclusive: Collection[str]) -> list[Pattern]:
-    """The smallest combinations of fields whose agreement makes two customers one person."""
+def match_rules(model: MatchModel, customers: int, threshold: float, conclusive: Collection[str]) -> dict[Pattern, str]:
+    """Per pattern, the condition on a customer under which all who agree with it in these fields are one person.
+
+    The model's odds hold for a value of typical frequency. They fall by as much as a common value is more frequent.
+    """
+    discounts = {
+        field: f"greatest(holders_of_{field} / {literal(float(customers * chance + 1))}, 1)"
+        for field, chance in zip(FIELDS, model.u)
+    }
     several = [pattern for pattern in PATTERNS if len(pattern) > 1]
-    convincing = [pattern for pattern, chance in zip(several, model.probabilities(several)) if chance >= threshold]
-    convincing += [frozenset([field]) for field in conclusive] + [frozenset(FIELDS)]
-    return [rule for rule in dict.fromkeys(convincing) if not any(other < rule for other in convincing)]
+    margins = model.odds(several) * (1 - threshold) / threshold
+    rules = {
+        pattern: f"{' * '.join(discounts[field] for field in sorted(pattern))} <= {literal(float(margin))}"
+        for pattern, margin in zip(several, margins)
+    }
+    return rules | dict.fromkeys([frozenset(FIELDS), *(frozenset([field]) for field in conclusive)], "true")
 
 
 def master_records(members: DataFrame) -> DataFrame:
@@ -156,17 +195,20 @@ def link_customers(
     Args:
         threshold: The probability from which a pair that agrees in several fields is merged.
         conclusive: Fields that suffice alone. Without labels, a model sees evidence only in fields that agree
-            together, so that a mailbox has one owner has to be told to it.
+            together, so that a mailbox has one owner has to be told to it. A value whose holders disagree too much
+            for that is a placeholder, and counts as missing.
     """
-    customers = materialize(customers, "customers")
-    fields = materialize(comparable_fields(customers), "fields")
-    model = fit_model(count_patterns(fields))
-    warehouse.mart("match_weights").replace(model.weights(warehouse.spark))
-    marks = _marks(fields, match_rules(model, threshold, conclusive))
-    links = link_by_shared_value(marks, "customer_id", ["pattern_no", "mark"])
-    persons = warehouse.mart("customer_persons").replace(assign_persons(customers.select("customer_id"), links))
-    masters = master_records(customers.join(persons.read(), "customer_id"))
-    return warehouse.mart("master_customers").replace(masters).read()
+    with temporary_results(warehouse.spark):
+        customers = materialize(customers, "customers")
+        personal = {field: F.expr(f"if(holders_of_{field} = 0, {field}, NULL)") for field in conclusive}
+        fields = materialize(with_holders(materialize(comparable_fields(customers))).withColumns(personal), "fields")
+        model = fit_model(count_patterns(fields))
+        warehouse.mart("match_weights").replace(model.weights(warehouse.spark))
+        marks = _marks(fields, match_rules(model, fields.count(), threshold, conclusive))
+        links = link_by_shared_value(marks, "customer_id", ["pattern_no", "mark"])
+        persons = warehouse.mart("customer_persons").replace(assign_persons(customers.select("customer_id"), links))
+        masters = master_records(customers.join(persons.read(), "customer_id"))
+        return warehouse.mart("master_customers").replace(masters).read()
 
 
 def customer_record_linkage(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:

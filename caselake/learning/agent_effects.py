@@ -16,7 +16,7 @@ from caselake.feeds import CALL_LOGS
 from caselake.functions.expressions import literal, named
 from caselake.models.fact import DURATION_SECONDS, read_current
 from caselake.sources.literals import literal_rows
-from caselake.storage.scratch import materialize
+from caselake.storage.scratch import materialize, self_contained
 
 # Every agent is treated as if they also had this many perfectly average calls.
 AGENT_PENALTY = 10
@@ -28,6 +28,7 @@ _TOLERANCE = 1e-24
 _MAX_ITERATIONS = 1_000
 
 
+@self_contained
 def agent_effects(calls: DataFrame, direct_up_to: int = DIRECT_SOLVE_CATEGORIES) -> DataFrame:
     """Each ``agent_id`` with its ``calls`` and its ``effect`` on ``y``, allowing for each call's ``category``."""
     cells = materialize(calls.groupBy("agent_id", "category").agg(*named(n="count(*)", total="sum(y)")), "cells")

@@ -12,7 +12,7 @@ from caselake.functions.expressions import literal, named
 from caselake.models.fact import IS_OPEN, read_current
 from caselake.reports.customers import CHANNEL_COUNTS
 from caselake.sources.literals import literal_rows
-from caselake.storage.scratch import materialize
+from caselake.storage.scratch import materialize, materialized
 from caselake.storage.warehouse import Warehouse
 
 SEGMENTS = 5
@@ -24,7 +24,7 @@ _CELL_WIDTH = 0.25
 _GRID_EDGE = 5
 
 _RESTARTS = 20
-_MAX_ITERATIONS = 100
+_MAX_ITERATIONS = 1_000
 
 
 def _nearest(means: np.ndarray) -> str:
@@ -81,17 +81,19 @@ def _filled_up(points: DataFrame, means: np.ndarray, count: int) -> np.ndarray:
     return means
 
 
-def fit_means(profiles: DataFrame, count: int = SEGMENTS) -> np.ndarray:
+def fit_means(profiles: DataFrame, count: int = SEGMENTS, max_iterations: int = _MAX_ITERATIONS) -> np.ndarray:
     """The segments' mean points, one per row. Each iteration is one aggregation over the distinct points."""
-    points = materialize(profiles.groupBy(*CHANNEL_COUNTS, "open_share").agg(*named(weight="count(*)")), "points")
     cell = ", ".join(f"floor(least({value}, {_GRID_EDGE}) / {_CELL_WIDTH})" for value in COORDINATES.values())
-    means = moved = _starting_means(*_centres(points, f"array({cell})"), count)
-    for _ in range(_MAX_ITERATIONS if len(means) else 0):
-        means = _filled_up(points, moved, count)
-        moved, _ = _centres(points, f"{_nearest(means)}.segment")
-        if moved.shape == means.shape and np.allclose(moved, means, rtol=0, atol=1e-4):
-            break
-    return means
+    with materialized(profiles.groupBy(*CHANNEL_COUNTS, "open_share").agg(*named(weight="count(*)"))) as points:
+        moved = _starting_means(*_centres(points, f"array({cell})"), count)
+        if not len(moved):
+            return moved
+        for _ in range(max_iterations):
+            means = _filled_up(points, moved, count)
+            moved, _ = _centres(points, f"{_nearest(means)}.segment")
+            if moved.shape == means.shape and np.allclose(moved, means, rtol=0, atol=1e-4):
+                return means
+    raise ArithmeticError(f"the segments did not settle within {max_iterations} iterations")
 
 
 def customer_segments(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:

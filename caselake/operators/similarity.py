@@ -10,7 +10,7 @@ from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 
-from caselake.operators.skew import lookup
+from caselake.operators.skew import join_in_shares, lookup
 from caselake.operators.stack import stack
 from caselake.storage.scratch import materialize
 
@@ -38,7 +38,9 @@ def similar_texts(
         shorter = _signatures(rows.selectExpr(block, f"{text} AS text_a"), unshifted, intact, max_edits)
         longer = _signatures(rows.selectExpr(block, f"{text} AS text_b"), alignments, intact, max_edits)
         # Spark's size estimate ignores that signatures multiply the rows, and might choose to broadcast them.
-        candidates.append(longer.join(shorter.hint("merge"), ["signature", block]))
+        sides = longer, shorter.hint("merge")
+        keys = ["signature", block]
+        candidates.append(sides[0].join(sides[1], keys) if intact == 1 else join_in_shares(*sides, keys))
     return (
         stack(candidates)
         .where("length(text_a) < length(text_b) OR length(text_a) = length(text_b) AND text_a < text_b")

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caselake.functions.expressions import column_list, one_of, quoted
+from caselake.functions.expressions import column_list, named, one_of, quoted
+from caselake.storage.scratch import materialize
 
 MIN_HOT_KEYS = 32
 MAX_HOT_KEYS = 10_000
+ROWS_PER_SHARE = 2_000
 
 
 def hot_key_filters(rows: DataFrame, *key_sets: Sequence[str]) -> list[str | None]:
@@ -53,3 +55,33 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
         return rows.join(table, keys, how)
     in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
     return rows.where(f"NOT {is_hot}").join(table, keys, how).union(in_place)
+
+
+def join_in_shares(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_share: int = ROWS_PER_SHARE
+) -> DataFrame:
+    """An inner join in which both sides may repeat a key very often.
+
+    Each side of a crowded key is dealt into as many shares as its size calls for, and every share meets every share
+    of the other side in a cell of its own. So the key's pairs are made by many tasks, and other rows are not copied.
+    Both sides are read more than once.
+    """
+    keys = list(keys)
+    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
+    shares = named(
+        _rows=f"ceil(count_if(is_left) / {rows_per_share})", _columns=f"ceil(count_if(NOT is_left) / {rows_per_share})"
+    )
+    crowded = materialize(sides.groupBy(*keys).agg(*shares).where("_rows * _columns > 1"), "crowded")
+    if crowded.isEmpty():
+        return left.join(right, keys)
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        share = f"pmod(xxhash64({column_list(rows.columns)}), coalesce({own}, 1)) AS {own}"
+        every_other = f"explode(sequence(0L, coalesce({other}, 1) - 1)) AS {other}"
+        dealt = lookup(rows, crowded, keys).selectExpr(*map(quoted, rows.columns), share, every_other)
+        # A fixed number, because Spark would join tasks by the size of their input and not of their pairs.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return dealt.repartition(tasks, *keys, "_rows", "_columns")
+
+    cells = in_cells(left, "_rows", "_columns"), in_cells(right, "_columns", "_rows").hint("merge")
+    return cells[0].join(cells[1], [*keys, "_rows", "_columns"]).drop("_rows", "_columns")

@@ -2,16 +2,24 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from functools import cache
+from contextvars import ContextVar
+from functools import cache, wraps
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from caselake.sources.literals import literal_rows
 from caselake.storage.location import Location
 
 Store = Callable[[DataFrame], DataFrame]
 
+ROWS_PER_PAGE = 20_000
+
+_temporary_folder: ContextVar[Location | None] = ContextVar("temporary_folder", default=None)
+
 
 @cache
 def _single_machine_root() -> tempfile.TemporaryDirectory:
@@ -38,7 +46,42 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
 
     This cuts the lineage, survives the loss of executors and tells the optimizer how large the rows are.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, label))
+    return _written(rows, _result_folder(rows.sparkSession, label))
+
+
+def spooled_rows(spark: SparkSession, rows: Iterable[Iterable], schema: str | StructType) -> DataFrame:
+    """Rows that the program produces, such as a listing. More than a page go to scratch space, a page at a time."""
+    pages = batched(rows, ROWS_PER_PAGE)
+    first = next(pages, ())
+    if len(first) < ROWS_PER_PAGE:
+        return literal_rows(spark, first, schema)
+    folder = _result_folder(spark, "pages")
+    for page in chain([first], pages):
+        literal_rows(spark, page, schema).coalesce(1).write.mode("append").parquet(folder.url)
+    return spark.read.schema(schema).parquet(folder.exact)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Release whatever is materialized within a block, also by the functions that it calls, when the block ends."""
+    with _shared_root(spark).staging() as folder:
+        outer = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
+
+
+def self_contained(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame store its result, and release all the tables that it needed on the way."""
+
+    @wraps(function)
+    def stored(rows: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        folder = _result_folder(rows.sparkSession, function.__name__.strip("_"))
+        with temporary_results(rows.sparkSession):
+            return _written(function(rows, *arguments, **options), folder)
+
+    return stored
 
 
 @contextmanager
@@ -55,6 +98,10 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield store(rows)
 
 
+def _result_folder(spark: SparkSession, label: str) -> Location:
+    return (_temporary_folder.get() or _shared_root(spark)) / f"{label}-{uuid.uuid4().hex}"
+
+
 def _written(rows: DataFrame, folder: Location) -> DataFrame:
     rows.write.parquet(folder.url)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.exact)

@@ -7,11 +7,14 @@ from string import ascii_lowercase
 import pytest
 
 from caselake.feeds import CUSTOMERS
+from caselake.identity.duplicates import customer_identity_clusters, near_duplicates
 from caselake.identity.linkage import FIELDS, count_patterns, link_customers
 from caselake.models.dimensions import newest_customers
 from caselake.operators.components import connected_components
 from caselake.operators.similarity import similar_texts
 from caselake.sources.literals import literal_rows
+from caselake.storage import scratch
+from caselake.storage.location import Location
 from tests.builders import day, raw_rows
 from tests.compare import assert_rows
 
@@ -50,6 +53,21 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     )
 
 
+def test_the_pairs_of_a_hot_name_are_spread_evenly(spark):
+    # Customers that are made up for this test.
+    people = [(f"{number:03}", "Ann Lee" if number < 200 else "Anne Lee", date(1900, 1, 1)) for number in range(240)]
+    customers = literal_rows(spark, people, "customer_id string, customer_name string, date_of_birth date")
+    pairs = near_duplicates(customers, rows_per_share=10).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(pair[:2] for pair in pairs) == list(combinations([person[0] for person in people], 2))
+    assert max(Counter(pair.task for pair in pairs).values()) < 1.5 * len(pairs) / 8
+
+
+def test_clustering_leaves_only_its_result_in_scratch_space(spark, odd_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_root", lambda session: Location(session, tmp_path))
+    assert customer_identity_clusters(spark, odd_tables).count() > 0
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_pattern_counts_equal_those_over_all_pairs(spark):
     pick = random.Random(2)
     records = [pick.choices([None, "", "1", "1:1", "11"], k=len(FIELDS)) for _ in range(60)]
@@ -78,7 +96,10 @@ def test_linkage_finds_planted_duplicates_and_spares_lookalikes(spark, warehouse
         copies[person["customer_id"]] = stranger(f"B{person['customer_id']}", load_timestamp=day(2), **details)
     copies["A040"] = stranger("B same mailbox", email=people[40]["email"].upper())
     lookalikes = [
-        stranger("namesake", name=people[50]["name"]), stranger("twin", date_of_birth=people[51]["date_of_birth"])
+        stranger("namesake", name=people[50]["name"]),
+        stranger("twin", date_of_birth=people[51]["date_of_birth"]),
+        *(stranger(f"no mail {number}", email="none@example.com") for number in range(40)),
+        *(stranger(f"unknown {n}", email="x@x", date_of_birth=date(1900, 1, 1), address="none") for n in range(8)),
     ]
 
     masters = link_customers(
