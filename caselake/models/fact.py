@@ -1,6 +1,6 @@
 """The complaint fact: built in full, merged incrementally, or reduced to each complaint's newest state."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +11,9 @@ from caselake.functions.expressions import literal, named, one_of
 from caselake.functions.times import seconds_between
 from caselake.models.staging import CHANNEL_OF, stage_complaints
 from caselake.operators.latest import latest_per_key
-from caselake.operators.merge import above_high_water, merge_into
+from caselake.operators.merge import Merged, above_high_water, merge_into
 from caselake.sources.tables import read_raw_tables
-from caselake.storage.table import Table
+from caselake.storage.table import Notes, Table
 from caselake.storage.warehouse import Warehouse
 
 # Channels hand out ids independently, so only the pair identifies a complaint.
@@ -50,9 +50,9 @@ def read_current(spark: SparkSession, tables_dir: str, feeds: Sequence[Feed] = C
     return newest_complaints(read_complaints(spark, tables_dir, feeds))
 
 
-def merge_complaints(fact: Table, delta: DataFrame) -> int:
+def merge_complaints(fact: Table, delta: DataFrame, notes: Callable[[Merged], Notes] | None = None) -> int:
     """Merge on the id alone, so one channel can overwrite another. Returns the number of rows updated."""
-    return merge_into(fact, delta, ["complaint_id"], latest_by="load_timestamp")
+    return merge_into(fact, delta, ["complaint_id"], latest_by="load_timestamp", notes=notes)
 
 
 def update_fact(fact: Table, complaints: DataFrame, full_refresh: bool = False) -> Table:

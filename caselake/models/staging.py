@@ -33,10 +33,15 @@ CHANNEL_OF = {
 }
 
 
-def complaint_shape(feed: Feed, raw: DataFrame) -> DataFrame:
-    """All rows of a complaint feed in the shape that the channels share."""
+def staged_columns(feed: Feed) -> list[str]:
+    """What a feed's staging view selects from its raw table. Complaint feeds get the shape that all channels share."""
+    if feed == CUSTOMERS:
+        details = ("gender", "date_of_birth", "signup_date", "lower(email) AS email", "address")
+        return ["customer_id", "name AS customer_name", *details, "load_timestamp"]
+    if feed == AGENTS:
+        return ["agent_id", "name AS agent_name", "experience AS experience_type", "state", "load_timestamp"]
     channel = CHANNEL_OF[feed]
-    return raw.selectExpr(
+    return [
         f"{channel.complaint_id} AS complaint_id",
         "customer_id",
         "agent_id",
@@ -46,7 +51,17 @@ def complaint_shape(feed: Feed, raw: DataFrame) -> DataFrame:
         f"{channel.resolution_date} AS resolution_date",
         f"{literal(channel.name)} AS channel",
         "load_timestamp",
-    )
+    ]
+
+
+def has_key(feed: Feed) -> str:
+    """The condition for the raw rows that are staged. A raw table's first column is its key; an empty one passes."""
+    return f"{next(iter(feed.raw_columns))} IS NOT NULL"
+
+
+def complaint_shape(feed: Feed, raw: DataFrame) -> DataFrame:
+    """All rows of a complaint feed in the shape that the channels share."""
+    return raw.selectExpr(*staged_columns(feed))
 
 
 def stack_channels(raw: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -61,32 +76,17 @@ def stage_complaints(raw: Mapping[Feed, DataFrame]) -> DataFrame:
 
 def stage_customers(raw: DataFrame) -> DataFrame:
     """Every version of every customer that has an id, with the email in lower case."""
-    return raw.where("customer_id IS NOT NULL").selectExpr(
-        "customer_id",
-        "name AS customer_name",
-        "gender",
-        "date_of_birth",
-        "signup_date",
-        "lower(email) AS email",
-        "address",
-        "load_timestamp",
-    )
+    return stage(CUSTOMERS, raw)
 
 
 def stage_agents(raw: DataFrame) -> DataFrame:
     """Every version of every agent that has an id."""
-    return raw.where("agent_id IS NOT NULL").selectExpr(
-        "agent_id", "name AS agent_name", "experience AS experience_type", "state", "load_timestamp"
-    )
+    return stage(AGENTS, raw)
 
 
 def stage(feed: Feed, raw: DataFrame) -> DataFrame:
     """The staged form of any feed's raw rows."""
-    if feed is CUSTOMERS:
-        return stage_customers(raw)
-    if feed is AGENTS:
-        return stage_agents(raw)
-    return stage_complaints({feed: raw})
+    return raw.where(has_key(feed)).selectExpr(*staged_columns(feed))
 
 
 def view_name(feed: Feed) -> str:

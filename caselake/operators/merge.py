@@ -1,19 +1,28 @@
 """Merging new rows into stored tables."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from caselake.functions.expressions import column_list, literal, named, quoted
+from caselake.operators.key_filter import count_matching
 from caselake.operators.latest import latest_per_key
-from caselake.operators.skew import fits_broadcast, lookup
+from caselake.operators.skew import lookup
 from caselake.storage.scratch import materialized
 from caselake.storage.table import FILE_OF_ROW, Notes, Table
 
 
+class Merged(NamedTuple):
+    """How many stored rows a merge updates, and how many rows it inserts."""
+
+    updated: int
+    inserted: int
+
+
 def above_high_water(rows: DataFrame, stored: DataFrame, time: str) -> DataFrame:
     """The rows strictly newer than everything in ``stored``; all rows if it has no time at all.
 
@@ -24,24 +33,36 @@ def above_high_water(rows: DataFrame, stored: DataFrame, time: str) -> DataFrame
 
 
 def merge_into(
-    table: Table, delta: DataFrame, keys: Sequence[str], latest_by: str | None = None, notes: Notes | None = None
+    table: Table,
+    delta: DataFrame,
+    keys: Sequence[str],
+    latest_by: str | None = None,
+    notes: Notes | Callable[[Merged], Notes] | None = None,
 ) -> int:
     """A SQL ``MERGE`` that updates matched rows, inserts the others and deletes nothing.
 
     A key that is stored three times is updated three times, and repeated rows of a new key are all inserted.
     Several delta rows for a stored key are an error, unless ``latest_by`` names the time that picks one.
     The first merge creates the table. Returns the number of rows updated.
+
+    Args:
+        notes: What to publish together with the rows, or a function that makes that of the merge's counts.
     """
+
+    def noted(updated: int, inserted: DataFrame) -> Notes | None:
+        return notes(Merged(updated, inserted.count())) if callable(notes) else notes
+
     with _find_overlap(table, delta, keys) as overlap:
         if overlap is None:
             if notes or not table.exists() or not delta.isEmpty():
-                table.append(delta, notes)
+                table.append(delta, noted(0, delta))
             return 0
         rivals = overlap.inside(delta)
         winners = latest_per_key(rivals, keys, latest_by) if latest_by else _only_row_per_key(rivals, keys)
         updated = lookup(overlap.inside(overlap.file_rows.select(*keys)), winners, keys)
-        overlap.replace_by(updated.unionByName(overlap.outside(delta)), notes)
-        return sum(overlap.rows_per_file.values())
+        count, inserted = sum(overlap.rows_per_file.values()), overlap.outside(delta)
+        overlap.replace_by(updated.unionByName(inserted), noted(count, inserted))
+        return count
 
 
 def upsert_latest(table: Table, rows: DataFrame, keys: Sequence[str], time: str) -> None:
@@ -67,7 +88,7 @@ def _only_row_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 class _Overlap:
     """The stored rows whose keys occur in a delta.
 
-    Finding them reads key columns only. All further work is on those rows and on the files that hold them.
+    Finding them is one filtered scan of the key columns. All further work is on the files that hold them.
 
     Attributes:
         matched: The keys of those rows, once for each file that holds them.
@@ -90,11 +111,7 @@ class _Overlap:
 
     def replace_by(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Rewrite the files with ``rows`` in the place of the matched rows."""
-        rewritten = self.outside(self.file_rows).unionByName(rows)
-        # Against a small overlap, the other rows are copied without a shuffle and stay together as they were.
-        if not fits_broadcast(self.matched):
-            rewritten = self.table.clustered(rewritten)
-        self.table.rewrite(self.rows_per_file, rewritten, notes)
+        self.table.rewrite(self.rows_per_file, self.outside(self.file_rows).unionByName(rows), notes)
 
 
 @contextmanager
@@ -103,6 +120,6 @@ def _find_overlap(table: Table, delta: DataFrame, keys: Sequence[str]) -> Iterat
         yield None
         return
     stored = table.read().selectExpr(*keys, f"{FILE_OF_ROW} AS _file")
-    with materialized(lookup(stored, delta, keys, "left_semi").groupBy(*keys, "_file").count()) as matched:
+    with materialized(count_matching(stored, delta, keys)) as matched:
         rows_per_file = dict(matched.groupBy("_file").sum("count").collect())
         yield _Overlap(table, matched.select(*keys), rows_per_file) if rows_per_file else None

@@ -1,7 +1,10 @@
 """Occasional work on stored tables: replaying the fact's history and compacting raw tables."""
 
+import json
+import logging
 from collections.abc import Iterator
 from datetime import date, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +14,17 @@ from caselake.functions.expressions import literal, named
 from caselake.functions.times import week_of
 from caselake.models.fact import merge_complaints, read_complaints
 from caselake.operators.latest import collapse_by_max
-from caselake.operators.merge import above_high_water
+from caselake.operators.merge import Merged, above_high_water
 from caselake.operators.skew import lookup
 from caselake.sources.literals import literal_rows
 from caselake.sources.tables import read_raw
 from caselake.storage.scratch import materialize
-from caselake.storage.table import Table
+from caselake.storage.table import Notes, Table
 from caselake.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+_WEEK_NOTE = "replayed week "
 _WEEKS = (
     "week_start date, delta_rows bigint, rows_updated bigint, rows_inserted bigint, fact_rows bigint,"
     " mark timestamp_ntz"
@@ -38,6 +44,7 @@ def replay_weeks(fact: Table, complaints: DataFrame) -> Iterator[MergedWeek]:
     """Merge the complaints into the fact one week of load times after the other, yielding after each.
 
     The fact's own high-water mark says where to begin, so a replay that was stopped is simply started again.
+    Each week's figures are published together with its rows; see ``replayed_weeks``.
     """
     remaining = complaints.where("load_timestamp IS NOT NULL")
     size = 0
@@ -49,9 +56,24 @@ def replay_weeks(fact: Table, complaints: DataFrame) -> Iterator[MergedWeek]:
     )
     for week_start, first_load, last_load, delta_rows in sorted(weeks.collect()):
         delta = complaints.where(f"load_timestamp BETWEEN {literal(first_load)} AND {literal(last_load)}")
-        updated = merge_complaints(fact, delta)
-        earlier_size, size = size, fact.read().count()
-        yield MergedWeek(week_start, delta_rows, updated, size - earlier_size, size, last_load)
+        merge_complaints(fact, delta, partial(_week_note, week_start, delta_rows, size, last_load))
+        merged = replayed_weeks(fact)[-1]
+        size = merged.fact_rows
+        yield merged
+
+
+def _week_note(week_start: date, delta_rows: int, earlier_size: int, mark: datetime, merged: Merged) -> Notes:
+    figures = [delta_rows, *merged, earlier_size + merged.inserted, mark.isoformat()]
+    return {f"{_WEEK_NOTE}{week_start}": json.dumps(figures)}
+
+
+def replayed_weeks(fact: Table) -> list[MergedWeek]:
+    """All weeks that any run has replayed into the fact, in order."""
+    noted = ((name, json.loads(note)) for name, note in fact.notes.items() if name.startswith(_WEEK_NOTE))
+    return sorted(
+        MergedWeek(date.fromisoformat(name.removeprefix(_WEEK_NOTE)), *counts, datetime.fromisoformat(mark))
+        for name, (*counts, mark) in noted
+    )
 
 
 def newest_file_versions(raw: DataFrame) -> DataFrame:
@@ -73,9 +95,11 @@ def compact(table: Table) -> Table:
 
 
 def fact_backfill_by_week(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the fact by replaying its load history as weekly merges, and report on the weeks merged."""
-    weeks = replay_weeks(Warehouse(spark, warehouse_dir).fact, read_complaints(spark, tables_dir))
-    return literal_rows(spark, weeks, _WEEKS)
+    """Rebuild the fact by replaying its load history as weekly merges; report on every week, also when resumed."""
+    fact = Warehouse(spark, warehouse_dir).fact
+    for week in replay_weeks(fact, read_complaints(spark, tables_dir)):
+        log.info("merged the week of %s", week.week_start)
+    return literal_rows(spark, replayed_weeks(fact), _WEEKS)
 
 
 def raw_compaction(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:

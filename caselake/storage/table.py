@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
-from caselake.functions.expressions import ddl
+from caselake.functions.expressions import column_list, ddl, quoted
+from caselake.operators.conform import conform_schema
 from caselake.sources.literals import literal_rows
 from caselake.storage.location import Location
 
 Notes = Mapping[str, str | int]
 
 # For a row that is read from a table: the name by which ``read`` and ``rewrite`` know its file.
-FILE_OF_ROW = "substring_index(_metadata.file_path, '/', -2)"
+FILE_OF_ROW = "substring_index(_metadata.file_path, '/data/', -1)"
+
+_CLUSTER = "cluster"
 
 
 @dataclass(frozen=True)
@@ -41,15 +45,17 @@ class Table:
 
     Args:
         location: The table's folder.
-        cluster_by: An expression whose equal values belong in the same files, so that changes to recent rows
-            keep touching only a few files.
+        cluster_by: A date or number. Every write puts its values into separate files, so that changes to recent rows
+            keep touching only a few.
+        sort_by: The order of the rows within a cluster's files, which lets a search for keys skip most pages.
     """
 
-    def __init__(self, location: Location, cluster_by: str | None = None):
+    def __init__(self, location: Location, cluster_by: str | None = None, sort_by: Sequence[str] = ()):
         self.spark = location.spark
         self.location = location
         self._data = location / "data"
         self._cluster_by = cluster_by
+        self._sort_by = sort_by
         self._seen = _Version()
 
     def exists(self) -> bool:
@@ -79,7 +85,21 @@ class Table:
             files = [path for folder, named in version.folders.items() for path in named or [folder]]
         if not files:
             return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*[(self._data / path).exact for path in files])
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*[(self._data / path).exact for path in files])
+
+    def as_sql(self) -> str:
+        """A query for the current rows that any session can run, with no knowledge of this class."""
+        version = self._current()
+        schema = StructType.fromJson(version.schema)
+        if not any(named or self._files_in(folder) for folder, named in version.folders.items()):
+            nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}" for column in schema)
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        patterns = (
+            named or [f"{folder}/*.parquet", f"{folder}/*/*.parquet"] for folder, named in version.folders.items()
+        )
+        files = f"{self._data.exact}/{{{','.join(map(','.join, patterns))}}}"
+        return f"SELECT {column_list(schema.names)} FROM parquet.{quoted(files)}"
 
     def last_written(self) -> DataFrame:
         """The rows that the newest change wrote."""
@@ -103,9 +123,14 @@ class Table:
         """Make ``rows`` the whole table."""
         return self._write(self._current(), {}, rows, notes)
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> Table:
-        """Add ``rows``, creating the table if need be."""
-        return self.rewrite([], rows, notes)
+    def append(self, rows: DataFrame, notes: Notes | None = None, widen: bool = False) -> Table:
+        """Add ``rows``, creating the table if need be.
+
+        Args:
+            widen: Add the columns that the table lacks. Earlier rows are null there, as are ``rows`` in any they lack.
+        """
+        version = self._current()
+        return self._write(version, version.folders, _aligned(rows, version, widen), notes)
 
     def rewrite(self, files: Collection[str], rows: DataFrame, notes: Notes | None = None) -> Table:
         """Put ``rows`` in the place of the named files and keep all others."""
@@ -123,12 +148,6 @@ class Table:
             raise RuntimeError(f"another job has rewritten files of {self.location}")
         return self._write(version, kept, _aligned(rows, version), notes)
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """``rows`` arranged for writing by ``cluster_by``. Spark divides large clusters and joins small ones."""
-        if self._cluster_by is None:
-            return rows
-        return rows.selectExpr("*", f"{self._cluster_by} AS _cluster").hint("rebalance", "_cluster").drop("_cluster")
-
     def unused_files(self) -> list[str]:
         """URLs of data files that the current version does not need, for the store's retention rules."""
         written = {file for folder in self._data.names() for file in self._files_in(folder)}
@@ -136,13 +155,22 @@ class Table:
 
     def _write(self, base: _Version, kept: dict, rows: DataFrame, notes: Notes | None) -> Table:
         folder = uuid.uuid4().hex
-        rows.write.parquet((self._data / folder).url)
+        self._writer(rows).parquet((self._data / folder).url)
         all_notes = {**base.notes, **(notes or {})}
         self._publish(_Version(base.number + 1, rows.schema.jsonValue(), {**kept, folder: None}, all_notes))
         return self
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Spark divides large clusters among tasks and gives small ones a task to share."""
+        if self._cluster_by is None:
+            return rows.write
+        clustered = rows.selectExpr("*", f"{self._cluster_by} AS {_CLUSTER}").hint("rebalance", _CLUSTER)
+        return clustered.sortWithinPartitions(_CLUSTER, *self._sort_by).write.partitionBy(_CLUSTER)
+
     def _files_in(self, folder: str) -> list[str]:
-        return [f"{folder}/{name}" for name in (self._data / folder).names() if name.endswith(".parquet")]
+        names = (self._data / folder).names()
+        nested = (self._files_in(f"{folder}/{name}") for name in names if name.startswith(f"{_CLUSTER}="))
+        return [*(f"{folder}/{name}" for name in names if name.endswith(".parquet")), *chain.from_iterable(nested)]
 
     def _document(self, number: int) -> Location:
         return self.location / f"versions/{number:010d}.json"
@@ -160,11 +188,14 @@ class Table:
         return self._seen
 
 
-def _aligned(rows: DataFrame, version: _Version) -> DataFrame:
+def _aligned(rows: DataFrame, version: _Version, widen: bool = False) -> DataFrame:
     """``rows`` in the table's column order. Other names or types would make the table unreadable."""
     if not version.number:
         return rows
     declared = {column.name: column.dataType.simpleString() for column in StructType.fromJson(version.schema)}
+    if widen:
+        rows = conform_schema(rows, declared | dict(rows.dtypes))
+        declared = dict(rows.dtypes) | declared
     if dict(rows.dtypes) != declared:
         raise ValueError(f"rows with columns {dict(rows.dtypes)} do not fit a table with {declared}")
     return rows if rows.columns == list(declared) else rows.select(*declared)

@@ -12,6 +12,9 @@ from caselake.storage.table import Notes, Table
 
 SCHEMAS = ("raw", "mart", "audit")
 
+# The marts with a row per complaint. Complaints change while they are young, so these are laid out by load day.
+_COMPLAINT_MARTS = ("fact_complaints", "fact_complaints_current", "complaint_states")
+
 
 class Warehouse:
     """Tables in three schemas: ``raw`` for loaded history, ``mart`` for models and ``audit`` for findings.
@@ -22,11 +25,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: object | None = None):
         self.spark = spark
         self.root = scratch_folder(spark, "warehouse") if root is None else Location(spark, root)
+        self.arrivals = self.root / "arrivals"
         self.ledger = Table(self.root / "raw/file_ledger")
-        by_load_day = day_of("load_timestamp")
-        self.fact = Table(self.root / "mart/fact_complaints", by_load_day)
-        self.current_fact = Table(self.root / "mart/fact_complaints_current", by_load_day)
-        self.complaint_states = Table(self.root / "mart/complaint_states", by_load_day)
+        self.fact, self.current_fact, self.complaint_states = map(self.mart, _COMPLAINT_MARTS)
 
     def raw(self, feed: Feed) -> Table:
         return Table(self.root / f"raw/{feed.name}")
@@ -36,7 +37,8 @@ class Warehouse:
         return {table.location.url: table.version for table in map(self.raw, feeds)}
 
     def mart(self, name: str) -> Table:
-        return Table(self.root / f"mart/{name}")
+        layout = (day_of("load_timestamp"), ["complaint_id"]) if name in _COMPLAINT_MARTS else ()
+        return Table(self.root / f"mart/{name}", *layout)
 
     def audit(self, name: str) -> Table:
         return Table(self.root / f"audit/{name}")

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from caselake.feeds import Feed
-from caselake.functions.expressions import named
+from caselake.functions.expressions import named, one_of
 from caselake.functions.times import day_of, hour_of
 from caselake.models.fact import COMPLAINT_KEY, IS_OPEN
 from caselake.models.staging import stack_channels, stage_complaints
 from caselake.operators.merge import upsert_latest
 from caselake.quality.violations import HAS_BAD_STATUS, HAS_UNKNOWN_CUSTOMER, mark_known_customers
-from caselake.storage.table import Notes, Table
+from caselake.storage.table import FILE_OF_ROW, Notes, Table
 from caselake.streaming.runner import Runner
 
 ROW_CHECKS = {
@@ -23,6 +23,13 @@ ROW_CHECKS = {
     "null_agents": "complaint_id IS NOT NULL AND agent_id IS NULL",
     "bad_statuses": f"complaint_id IS NOT NULL AND {HAS_BAD_STATUS}",
 }
+_OPEN_CASES_BY_FILE = {
+    "file": "string",
+    "agent_id": "string",
+    "open_complaints": "bigint",
+    "blocked": "bigint",
+    "oldest_complaint": "timestamp_ntz",
+}
 
 
 def count_hourly_volume(feeds: Mapping[Feed, DataFrame], counts: Table, runner: Runner) -> StreamingQuery:
@@ -69,17 +76,28 @@ def monitor_quality(
 def track_open_cases(feeds: Mapping[Feed, DataFrame], states: Table, counts: Table, runner: Runner) -> StreamingQuery:
     """Keep each agent's open complaints in ``counts``, from each complaint's newest row in ``states``.
 
-    The oldest open date cannot be taken back when a complaint closes or moves, so the counts are derived anew
-    after each batch. That is a scan of three columns and a shuffle of one row per agent and task.
+    The oldest open date cannot be taken back when a complaint closes or moves. So subtotals are kept for each file
+    of ``states``, and a batch summarizes only the files that its merge wrote. That also mends a stop at any point.
     """
-    summary = named(
-        open_complaints="count(*)",
+    subtotals = Table(counts.location / "by_file")
+    of_rows = named(
+        open_complaints=f"count_if({IS_OPEN})",
         blocked="count_if(resolution_status = 'Blocked')",
-        oldest_complaint="min(complaint_date)",
+        oldest_complaint=f"min(complaint_date) FILTER (WHERE {IS_OPEN})",
+    )
+    of_files = named(
+        open_complaints="sum(open_complaints)", blocked="sum(blocked)", oldest_complaint="min(oldest_complaint)"
     )
 
     def update(batch: DataFrame, _: Notes) -> None:
         upsert_latest(states, batch, COMPLAINT_KEY, "load_timestamp")
-        counts.replace(states.read().where(IS_OPEN).groupBy("agent_id").agg(*summary))
+        earlier, files = subtotals.create(_OPEN_CASES_BY_FILE).read(), states.files()
+        summarized = {file for (file,) in earlier.select("file").distinct().collect()}
+        current = earlier.where(f"NOT {one_of('file', summarized - files)}")
+        if new_files := files - summarized:
+            rows = states.read(new_files).selectExpr("*", f"{FILE_OF_ROW} AS file")
+            current = current.union(rows.groupBy("file", "agent_id").agg(*of_rows))
+        subtotals.replace(current)
+        counts.replace(subtotals.read().where("open_complaints > 0").groupBy("agent_id").agg(*of_files))
 
     return runner.for_each_batch(stage_complaints(feeds), update)

@@ -1,10 +1,13 @@
 """Shorthands for the made-up rows and files of the tests."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from caselake.feeds import Feed
 from caselake.functions.expressions import ddl
@@ -44,3 +47,17 @@ def snapshot(root: Path) -> dict[Path, int]:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recording_writes() -> Iterator[ContextVar]:
+    """Within the block, the plan of every Parquet write is added to the list that the variable was set to."""
+    plans, write = ContextVar("plans"), DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, *arguments) -> None:
+        plans.get([]).append(physical_plan(writer._df))
+        write(writer, *arguments)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield plans

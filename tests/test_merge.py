@@ -1,10 +1,13 @@
 import pytest
 
+from caselake.feeds import CALL_LOGS
+from caselake.models.fact import update_fact
+from caselake.models.staging import stage
 from caselake.operators.latest import collapse_by_max, latest_per_key
 from caselake.operators.merge import above_high_water, merge_into, upsert_latest
 from caselake.sources.literals import literal_rows
 from caselake.storage.table import Table
-from tests.builders import day, physical_plan
+from tests.builders import day, physical_plan, raw_rows, recording_writes
 from tests.compare import assert_rows
 
 
@@ -74,6 +77,24 @@ def test_files_without_a_matched_key_are_not_rewritten(rows, folder):
     assert table.files() == files
 
 
+def test_merging_a_day_scans_the_keys_once_and_spares_other_days(spark, warehouse, no_broadcast):
+    def calls(*records):
+        raw = raw_rows(spark, CALL_LOGS, *({"call_id": key, "load_timestamp": at} for key, at in records))
+        return stage(CALL_LOGS, raw)
+
+    fact = update_fact(warehouse.fact, calls(*((f"{n}-{d}", day(d)) for d in range(1, 9) for n in range(20))))
+    before = fact.files()
+    with recording_writes() as written:
+        written.set(plans := [])
+        update_fact(fact, calls(("3-7", day(9)), ("4-new", day(9))))
+    (replaced,) = before - fact.files()
+    assert len(before) == 8 and "2026-01-07" in replaced
+    assert_rows(fact.read().selectExpr("count(*)", "count_if(day(load_timestamp) = 9)"), [(161, 2)])
+    probe = plans[0]
+    assert probe.count("FileScan") == 1 and "GreaterThanOrEqual(complaint_id,3-7)" in probe
+    assert "BroadcastHashJoin" in probe.partition("FileScan")[0].rpartition("Exchange hashpartitioning")[2]
+
+
 def test_an_older_row_never_replaces_a_newer_one(rows, folder):
     table = Table(folder)
     for batch in (rows(("new", "k", day(2))), rows(("old", "k", day(1)), ("late", "n", day(1)))):

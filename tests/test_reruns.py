@@ -39,11 +39,11 @@ def test_no_file_is_pending_once_it_is_recorded(spark, odd_tables, warehouse):
 
 
 def test_a_stopped_backfill_continues_from_the_facts_mark(spark, odd_tables, warehouse):
-    first_week = next(replay_weeks(warehouse.fact, read_complaints(spark, odd_tables)))
-    remaining = fact_backfill_by_week(spark, odd_tables, warehouse.root.url).collect()
-    assert_rows(fact_backfill_by_week(spark, odd_tables), [first_week, *remaining])
+    next(replay_weeks(warehouse.fact, read_complaints(spark, odd_tables)))
+    weeks = fact_backfill_by_week(spark, odd_tables, warehouse.root.url).collect()
+    assert_rows(fact_backfill_by_week(spark, odd_tables), weeks)
     stored = warehouse.fact.read().selectExpr("count(*)", "max(load_timestamp)")
-    assert_rows(stored, [(remaining[-1].fact_rows, remaining[-1].mark)])
+    assert_rows(stored, [(weeks[-1].fact_rows, weeks[-1].mark)])
 
 
 def test_reports_use_the_stored_newest_states_only_while_those_are_fresh(spark, warehouse):
