@@ -2,26 +2,30 @@
 
 import hashlib
 import json
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterable
 from datetime import datetime, timedelta
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from caselake.control.ledger import changed_files
 from caselake.defaults import LAKE_URL, REPORT_TIME
-from caselake.functions.expressions import literal
+from caselake.executors import Batches, map_batches
+from caselake.functions.expressions import literal, named
 from caselake.functions.paths import after_prefix, url_bucket
 from caselake.functions.times import whole_days_between
 from caselake.operators.skew import lookup
-from caselake.sources.literals import with_mapped
+from caselake.sources.literals import literal_rows, with_mapped
 from caselake.sources.tables import read_table
 from caselake.storage.lake import Lake
 from caselake.storage.location import Location
-from caselake.storage.scratch import materialize
+from caselake.storage.scratch import Store, materialize, workspace
 
 MANIFEST_PREFIX = "temp_manifests_folder/"
 RETENTION = timedelta(days=7)
+ENTRIES_PER_CHUNK = 10_000
 
 
 def write_batch_manifest(root: Location, name: str, files: Iterable[Row]) -> Location:
@@ -54,29 +58,27 @@ def read_manifest(manifest: Location) -> list[dict]:
     return json.loads(manifest.read_bytes()).get("entries") or []
 
 
-def write_manifests(pending: DataFrame, root: Location) -> DataFrame:
+def write_manifests(pending: DataFrame, root: Location, entries_per_chunk: int = ENTRIES_PER_CHUNK) -> DataFrame:
     """Write one manifest per table for any number of pending files, and return the entries with their key.
 
-    A manifest is one document, named by one hash of its URLs in order, so a table's entries have to pass
-    through one task. They are streamed through it from a sort that can spill, never gathered in memory.
+    Entries are sorted, numbered and turned into text by many tasks. A manifest is one document, named by one hash of
+    its URLs in order, so only those finished chunks of text are streamed through one task per table.
     """
-    in_order = "OVER (PARTITION BY table_name ORDER BY file_path)"
-    entries = materialize(
-        pending.selectExpr(
-            "table_name",
-            f"bigint(row_number() {in_order}) AS entry_no",
-            "file_path AS url",
-            "true AS mandatory",
-            "file_size AS content_length",
-            f"lead(false, 1, true) {in_order} AS is_last",
-        )
-    )
-    ordered = entries.repartition("table_name").sortWithinPartitions("table_name", "entry_no")
-    keys = {table: f"{MANIFEST_PREFIX}manifest_{digest[:8]}.json" for table, digest in _fingerprints(ordered).collect()}
     entry = "to_json(struct(url, mandatory, struct(content_length) AS meta))"
-    line = f"""concat(if(entry_no = 1, '{{"entries": [', ''), {entry}, if(is_last, ']}}', ','))"""
-    with root.staging() as staging:
-        documents = ordered.selectExpr("table_name", line).write.options(maxRecordsPerFile=0, compression="none")
+    in_order = f"sort_array(collect_list(struct(entry_no, url, {entry} AS entry)))"
+    first, last = "min(entry_no) = 1", "bool_or(is_last)"
+    texts = named(
+        urls=rf"concat(if({first}, '[\'', ', \''), array_join({in_order}.url, '\', \''), if({last}, '\']', '\''))",
+        entries=f"""concat(
+            if({first}, '{{"entries": [', ''), array_join({in_order}.entry, ','), if({last}, ']}}', ','))""",
+    )
+    with workspace(pending.sparkSession) as store, root.staging() as staging:
+        entries = materialize(_numbered(pending, store), "entries")
+        chunks = store(entries.groupBy("table_name", *named(chunk=f"entry_no DIV {entries_per_chunk}")).agg(*texts))
+        ordered = chunks.repartition("table_name").sortWithinPartitions("table_name", "chunk")
+        digests = map_batches(ordered.select("table_name", "urls"), _fingerprints, "table_name string, digest string")
+        keys = {table: f"{MANIFEST_PREFIX}manifest_{digest[:8]}.json" for table, digest in digests.collect()}
+        documents = ordered.select("table_name", "entries").write.options(maxRecordsPerFile=0, compression="none")
         documents.partitionBy("table_name").text(staging.url)
         for table, key in keys.items():
             folder = staging / f"table_name={table}"
@@ -86,23 +88,31 @@ def write_manifests(pending: DataFrame, root: Location) -> DataFrame:
     return with_mapped(entries.drop("is_last"), "table_name", keys, "manifest_key", "string")
 
 
-def _fingerprints(ordered: DataFrame) -> DataFrame:
-    """Per table, the MD5 of the text ``['url1', 'url2']``, from entries that are partitioned and sorted."""
-
-    def hash_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digests = {}
-        for batch in batches:
-            for table, piece in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-                if table not in digests:
-                    digests[table] = hashlib.md5(usedforsecurity=False)
-                digests[table].update(piece.encode())
-        if digests:
-            yield pa.record_batch(
-                {"table_name": list(digests), "digest": [md5.hexdigest() for md5 in digests.values()]}
-            )
-
-    piece = r"concat(if(entry_no = 1, '[', ', '), '\'', url, '\'', if(is_last, ']', '')) AS piece"
-    return ordered.selectExpr("table_name", piece).mapInArrow(hash_lists, "table_name string, digest string")
+def _numbered(pending: DataFrame, store: Store) -> DataFrame:
+    """Each table's entries in URL order. Ranges of them are numbered apart, each from where the one before it ends."""
+    files = pending.select("table_name", "file_path", "file_size").repartitionByRange("table_name", "file_path")
+    ranges = store(files.selectExpr("*", "spark_partition_id() AS part"))
+    starts, totals = [], Counter()
+    for table, part, count in sorted(ranges.groupBy("table_name", "part").count().collect()):
+        starts.append((table, part, totals[table]))
+        totals[table] += count
+    schema = "table_name string, part int, start bigint, total bigint"
+    placed = literal_rows(pending.sparkSession, [(*start, totals[start[0]]) for start in starts], schema)
+    numbered = ranges.join(placed, ["table_name", "part"]).selectExpr(
+        "*", "start + row_number() OVER (PARTITION BY table_name, part ORDER BY file_path) AS entry_no"
+    )
+    fields = ("file_path AS url", "true AS mandatory", "file_size AS content_length")
+    return numbered.selectExpr("table_name", "entry_no", *fields, "entry_no = total AS is_last")
+
+
+def _fingerprints(batches: Batches) -> Batches:
+    """Per table, the MD5 of the text ``['url1', 'url2']``, from its chunks in order."""
+    chunks = (chunk for batch in batches for chunk in batch.to_pylist())
+    for table, own in groupby(chunks, lambda chunk: chunk["table_name"]):
+        digest = hashlib.md5(usedforsecurity=False)
+        for chunk in own:
+            digest.update(chunk["urls"].encode())
+        yield pa.record_batch({"table_name": [table], "digest": [digest.hexdigest()]})
 
 
 def manifest_entries(manifests: DataFrame) -> DataFrame:
