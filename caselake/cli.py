@@ -3,7 +3,7 @@
 import inspect
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -12,17 +12,22 @@ from pyspark.sql import SparkSession
 from caselake.control.runs import Outcome
 from caselake.feeds import FEEDS
 from caselake.jobs import JOBS
+from caselake.plans.catalog import describe_catalog, publish_catalog
 from caselake.plans.daily import run_day
 from caselake.plans.extract import LIVE_SCHEMA, run_extract
 from caselake.plans.load import Loader
+from caselake.plans.salvage import run_salvage
 from caselake.plans.transform import run_transform
 from caselake.session import build_session
 from caselake.sources.database import DatabaseSchema
-from caselake.sources.feed_sources import AgentSheet, FeedSource, WebformTables, file_sources
+from caselake.sources.feed_sources import AgentSheet, CallLogFiles, FeedSource, WebformTables, file_sources
 from caselake.sources.sheet import read_sheet_export
 from caselake.storage.lake import Lake
 from caselake.storage.location import Location
+from caselake.storage.table import Table
 from caselake.storage.warehouse import Warehouse
+from caselake.streaming.ingest import ingest_call_logs
+from caselake.streaming.intake import run_intake
 from caselake.streaming.jobs import STREAMS
 from caselake.streaming.runner import Runner, raw_stream
 
@@ -34,8 +39,20 @@ def _utc_time(text: str) -> datetime:
     return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
 
 
+def _feed_setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    names = [feed.name for feed in FEEDS]
+    if not equals or name not in names:
+        raise ArgumentTypeError(f"expected FEED=VALUE with one of the feeds {', '.join(names)}")
+    return name, value
+
+
+_PER_FEED = {"type": _feed_setting, "action": "append", "default": [], "metavar": "FEED=VALUE"}
+
 OPTIONS = {
     "--source": {"help": "the store that holds the customer, call-log and social-media files"},
+    "--prefix": {**_PER_FEED, "help": "what a feed's source keys start with, if not as usual"},
+    "--folder": {**_PER_FEED, "help": "a feed's landing folder, if not the usual one"},
     "--agent-sheet": {"help": "the staff worksheet, saved as CSV"},
     "--database-url": {"help": "JDBC URL of the web-form database"},
     "--database-schema": {"default": LIVE_SCHEMA},
@@ -44,7 +61,8 @@ OPTIONS = {
     "--warehouse": {"help": "the warehouse folder"},
     "--clock": {"type": _utc_time, "help": "the time of the run in UTC; default: now"},
     "--refresh": {"action": "store_true", "help": "land all inputs again"},
-    "--rehash": {"action": "store_true", "help": "hash files even if they look untouched"},
+    "--trust-times": {"action": "store_true", "help": "take files of the recorded size and time to be unchanged"},
+    "--new-columns": {"action": "store_true", "help": "widen raw tables by the undeclared columns of their files"},
     "--full-refresh": {"action": "store_true", "help": "rebuild the fact"},
     "job": {"choices": JOBS, "metavar": "JOB"},
     "--tables": {"help": "a warehouse, or a folder of exported tables"},
@@ -53,35 +71,51 @@ OPTIONS = {
     "--output": {"help": "a new folder for the result as Parquet"},
     "table": {"choices": STREAMS},
     "--arrivals": {"help": "a folder with one subfolder per feed, in which raw Parquet files appear"},
+    "--landing": {"help": "the folder of the table in which call logs land"},
     "--progress": {"help": "a shared folder from which the job resumes"},
     "--interval": {"help": "keep running with this pause, such as '1 minute'"},
 }
-_SOURCES = ("--source", "--agent-sheet", "--database-url", "--database-schema", "--database-options")
+_DATABASE = ("--database-url", "--database-schema", "--database-options")
+_SOURCES = ("--source", "--prefix", "--folder", "--agent-sheet", *_DATABASE)
+_LOADING = ("--trust-times", "--new-columns", "--arrivals")
 
 
 def _sources(spark: SparkSession, options: Namespace) -> list[FeedSource]:
-    sources = file_sources(spark, options.source) if options.source else []
+    folders = dict(options.folder)
+    sources = file_sources(spark, options.source, dict(options.prefix), folders) if options.source else []
     if options.agent_sheet:
-        sources.append(AgentSheet(read_sheet_export(spark, options.agent_sheet)))
+        sources.append(AgentSheet(read_sheet_export(spark, options.agent_sheet), folders.get("agents")))
     if options.database_url:
         file = options.database_options
         settings = json.loads(Location(spark, file).read_bytes()) if file else {}
-        sources.append(WebformTables(DatabaseSchema(spark, options.database_url, options.database_schema, settings)))
+        tables = DatabaseSchema(spark, options.database_url, options.database_schema, settings)
+        sources.append(WebformTables(tables, folders.get("webforms")))
     if not sources:
         raise SystemExit("name at least one of --source, --agent-sheet and --database-url")
     return sources
 
 
+def _load_options(spark: SparkSession, options: Namespace) -> dict[str, object]:
+    arrivals = options.arrivals and Location(spark, options.arrivals)
+    return {"trust_times": options.trust_times, "new_columns": options.new_columns, "arrivals": arrivals}
+
+
 def extract(spark: SparkSession, options: Namespace) -> Outcomes:
     """Land new inputs as Parquet."""
     lake = Lake(spark, options.lake)
     return {"extract": run_extract(_sources(spark, options), lake, options.clock, refresh=options.refresh)}
 
 
+def salvage(spark: SparkSession, options: Namespace) -> Outcomes:
+    """Land the sound records of rejected inputs and quarantine the others."""
+    return {"salvage": Outcome(run_salvage(_sources(spark, options), Lake(spark, options.lake), options.clock))}
+
+
 def load(spark: SparkSession, options: Namespace) -> Outcomes:
     """Append new and changed files to the raw tables."""
     lake, warehouse = Lake(spark, options.lake), Warehouse(spark, options.warehouse)
-    return {"load": Loader(lake, warehouse, options.clock, rehash=options.rehash).run()}
+    feeds = [feed.landing_in(dict(options.folder).get(feed.name)) for feed in FEEDS]
+    return {"load": Loader(lake, warehouse, options.clock, feeds, **_load_options(spark, options)).run()}
 
 
 def transform(spark: SparkSession, options: Namespace) -> Outcomes:
@@ -92,7 +126,19 @@ def transform(spark: SparkSession, options: Namespace) -> Outcomes:
 def daily(spark: SparkSession, options: Namespace) -> Outcomes:
     """Extract, load and transform."""
     lake, warehouse = Lake(spark, options.lake), Warehouse(spark, options.warehouse)
-    return run_day(_sources(spark, options), lake, warehouse, options.clock)
+    return run_day(_sources(spark, options), lake, warehouse, options.clock, **_load_options(spark, options))
+
+
+def intake(spark: SparkSession, options: Namespace) -> Outcomes:
+    """Extract and load what has arrived, and stream it into the fact."""
+    lake, warehouse = Lake(spark, options.lake), Warehouse(spark, options.warehouse)
+    return run_intake(_sources(spark, options), lake, warehouse, options.clock)
+
+
+def catalog(spark: SparkSession, options: Namespace) -> Outcomes:
+    """Publish the built models in the catalog and document their columns."""
+    publish_catalog(Warehouse(spark, options.warehouse))
+    return {"catalog": Outcome(describe_catalog(spark))}
 
 
 def run(spark: SparkSession, options: Namespace) -> Outcomes:
@@ -125,14 +171,26 @@ def stream(spark: SparkSession, options: Namespace) -> Outcomes:
     return {}
 
 
+def ingest(spark: SparkSession, options: Namespace) -> Outcomes:
+    """Append every arriving call-log file to one table, also files that share a name."""
+    source = CallLogFiles(spark, options.source, dict(options.prefix).get(CallLogFiles.feed.name))
+    runner = Runner(options.progress, options.interval)
+    ingest_call_logs(source, Table(Location(spark, options.landing)), runner).awaitTermination()
+    return {}
+
+
 # Each command with its required and its other options.
 COMMANDS = {
     extract: (("--lake",), (*_SOURCES, "--clock", "--refresh")),
-    load: (("--lake", "--warehouse"), ("--clock", "--rehash")),
+    salvage: (("--lake",), (*_SOURCES, "--clock")),
+    load: (("--lake", "--warehouse"), ("--folder", "--clock", *_LOADING)),
     transform: (("--warehouse",), ("--full-refresh",)),
-    daily: (("--lake", "--warehouse"), (*_SOURCES, "--clock")),
+    daily: (("--lake", "--warehouse"), (*_SOURCES, "--clock", *_LOADING)),
+    intake: (("--lake", "--warehouse"), (*_SOURCES, "--clock")),
+    catalog: (("--warehouse",), ()),
     run: (("--tables",), ("job", "--output", "--warehouse", "--lake", "--model", "--clock", "--since")),
     stream: (("--arrivals", "--warehouse", "--progress"), ("table", "--interval")),
+    ingest: (("--source", "--landing", "--progress"), ("--prefix", "--interval")),
 }
 
 

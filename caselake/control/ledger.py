@@ -1,6 +1,6 @@
 """The file ledger: which version of which landed file each raw table has loaded."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from caselake.operators.merge import merge_into
 from caselake.operators.skew import lookup
 from caselake.operators.stack import stack
 from caselake.sources.tables import TABLE_COLUMNS, read_raw_tables, read_table
-from caselake.storage.scratch import materialize
+from caselake.storage.scratch import materialize, temporary_results
 from caselake.storage.table import Notes, Table
 from caselake.storage.warehouse import Warehouse
 
@@ -24,9 +24,9 @@ LEDGER_KEY = ["table_name", "file_path"]
 _SAME_CONTENT = "coalesce(file_etag = entry.file_etag AND file_size = entry.file_size, false)"
 
 
-def landed_files(objects: DataFrame, lake_url: str = LAKE_URL) -> DataFrame:
+def landed_files(objects: DataFrame, lake_url: str = LAKE_URL, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
     """The Parquet objects in the feeds' folders, with the ``table_name`` they load into and their URL."""
-    owners = " ".join(f"WHEN startswith(object_key, {literal(feed.prefix)}) THEN '{feed.name}'" for feed in FEEDS)
+    owners = " ".join(f"WHEN startswith(object_key, {literal(feed.prefix)}) THEN '{feed.name}'" for feed in feeds)
     return objects.selectExpr(
         f"CASE {owners} END AS table_name",
         f"concat({literal(lake_url)}, object_key) AS file_path",
@@ -58,6 +58,14 @@ def touched_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return compared.where(f"entry.file_etag IS NULL OR ({untouched}) IS NOT TRUE").drop("entry")
 
 
+def record_new_times(ledger: Table, files: DataFrame) -> None:
+    """Bring the modified time up to date for the tagged files whose content is still the recorded one."""
+    same = [*LEDGER_KEY, "file_etag", "file_size"]
+    times = files.selectExpr(*same, f"{cut_to_seconds('last_modified')} AS new_time")
+    stale = ledger.read().join(times, same).where("NOT last_modified <=> new_time")
+    merge_into(ledger, stale.drop("last_modified").withColumnRenamed("new_time", "last_modified"), LEDGER_KEY)
+
+
 def reconcile(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per table, how many files and bytes are ``new``, ``changed``, ``current``, or loaded and since ``gone``."""
     state = (
@@ -113,8 +121,9 @@ def ledger_upsert(
     if not ledger.exists():
         ledger.replace(read_table(spark, tables_dir, "file_ledger"))
     pending = changed_files(spark, tables_dir).selectExpr("*", f"{file_stem('file_path')} AS source_stem")
-    counts = materialize(rows_per_stem(read_raw_tables(spark, tables_dir)))
-    record_files(ledger, materialize(lookup(pending, counts, ["table_name", "source_stem"])), clock)
+    with temporary_results(spark):
+        counts = materialize(rows_per_stem(read_raw_tables(spark, tables_dir)))
+        record_files(ledger, materialize(lookup(pending, counts, ["table_name", "source_stem"])), clock)
     return ledger.read()
 
 

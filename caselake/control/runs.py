@@ -26,6 +26,12 @@ class Outcome:
     def status(self) -> str:
         return "failed" if self.failed else "success"
 
+    def or_raise(self) -> DataFrame:
+        """The report of a job that succeeded."""
+        if self.failed:
+            raise RuntimeError("; ".join(self.problems))
+        return self.report
+
 
 def record_run(warehouse: Warehouse, job: str, outcome: Outcome) -> Outcome:
     """Store the report as the audit table ``job``, with the run's ``status`` and ``problems`` as its notes."""

@@ -1,7 +1,9 @@
 """The five feeds of the warehouse, with their columns in the lake and in the raw tables."""
 
+from __future__ import annotations
+
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 LANDING_FOLDER = "raw_datas"
 
@@ -11,7 +13,7 @@ STATUSES = ("Resolved", "Backlog", "Blocked", "In-Progress")
 OPEN_STATUSES = ("Backlog", "Blocked", "In-Progress")
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Feed:
     """One kind of delivery, from its landing folder to its raw table.
 
@@ -24,9 +26,13 @@ class Feed:
     """
 
     name: str
-    folder: str
-    landed_columns: Mapping[str, str]
-    raw_columns: Mapping[str, str]
+    folder: str = field(compare=False)
+    landed_columns: Mapping[str, str] = field(compare=False)
+    raw_columns: Mapping[str, str] = field(compare=False)
+
+    def landing_in(self, folder: str | None) -> Feed:
+        """The same feed with another landing folder, if one is given."""
+        return replace(self, folder=folder.strip("/")) if folder else self
 
     @property
     def prefix(self) -> str:

@@ -103,6 +103,14 @@ def parse_time_columns(
     return with_times.selectExpr(*[f"{value} AS {quoted(name)}" for name, value in values.items()])
 
 
+def refused_times(columns: Mapping[str, str]) -> str:
+    """SQL for the names of the declared time columns in which a row of text has a value that is no time."""
+    times = [name for name, kind in columns.items() if kind in TIME_TYPES]
+    refusals = (f"{quoted(name)} != '' AND {parse_timestamp(quoted(name))} IS NULL" for name in times)
+    names = [f"if({refused}, {literal(name)}, NULL)" for name, refused in zip(times, refusals)]
+    return f"array_compact(array({', '.join([*names, 'string(NULL)'])}))"
+
+
 def stamp_load_time(rows: DataFrame, clock: datetime) -> DataFrame:
     """Add the run's clock as the last column, in the place of any that the source has under that name."""
     return rows.drop(LOAD_TIME).selectExpr("*", f"{literal(clock)} AS {LOAD_TIME}")

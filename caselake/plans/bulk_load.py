@@ -3,8 +3,8 @@
 These loads remember nothing, so a second call appends the same rows again.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
-from itertools import compress
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from caselake.control.ledger import landed_files
 from caselake.control.manifests import manifest_entries, read_manifest
 from caselake.feeds import Feed
-from caselake.functions.expressions import ddl, literal, named
-from caselake.functions.paths import file_stem, unescaped
-from caselake.operators.conform import TIME_TYPES, bind_by_name, bind_by_position, conform_schema
+from caselake.functions.expressions import ddl, literal, named, quoted
+from caselake.functions.paths import file_stem
+from caselake.functions.times import parse_date, parse_timestamp
+from caselake.operators.conform import (
+    LOAD_TIME,
+    TIME_TYPES,
+    bind_by_name,
+    bind_by_position,
+    conform_schema,
+    normalize_name,
+    unique_names,
+)
 from caselake.operators.skew import lookup
 from caselake.operators.stack import stack
 from caselake.operators.time_formats import with_recognised_times
 from caselake.session import in_parallel
-from caselake.sources.listing import in_batches
-from caselake.storage.lake import Lake, read_outputs
-from caselake.storage.location import Location, exact_path
-from caselake.storage.scratch import materialize
+from caselake.sources.listing import FILE_URL, in_batches, load_files
+from caselake.storage.lake import Lake, read_outputs, source_header
+from caselake.storage.location import Location
+from caselake.storage.scratch import materialize, self_contained, temporary_results
 from caselake.storage.table import Table
 from caselake.storage.warehouse import Warehouse
 
@@ -37,9 +46,9 @@ def declare_raw(warehouse: Warehouse, feed: Feed) -> Table:
     return warehouse.raw(feed).create({**feed.raw_columns, **LINEAGE_COLUMNS})
 
 
-def as_raw(feed: Feed, rows: DataFrame) -> DataFrame:
-    """Rows with the raw table's names in exactly its stored shape; lineage that they lack is null."""
-    return conform_schema(rows, {**feed.raw_columns, **LINEAGE_COLUMNS})
+def as_raw(feed: Feed, rows: DataFrame, keep_extra: bool = False) -> DataFrame:
+    """Rows with the raw table's names in its declared shape; lineage that they lack is null."""
+    return conform_schema(rows, {**feed.raw_columns, **LINEAGE_COLUMNS}, keep_extra)
 
 
 def read_parquet_files(spark: SparkSession, feed: Feed, urls: Sequence[str], by_position: bool = False) -> DataFrame:
@@ -59,47 +68,77 @@ def read_parquet_files(spark: SparkSession, feed: Feed, urls: Sequence[str], by_
     return stack(bound(read_outputs(spark, scanned)) for scanned in scans)
 
 
+def read_with_new_columns(spark: SparkSession, feed: Feed, urls: Sequence[str]) -> DataFrame:
+    """Landed outputs, each bound by its own input's header, with every undeclared column kept as text.
+
+    Names bind to the raw table's ignoring underscores, and of those that meet in one column the first counts.
+    Unnamed columns are left out, and one that is named like the lineage gets ``_in_source`` added.
+    """
+    declared = {normalize_name(name, "_"): name for name in feed.raw_columns if name != LOAD_TIME}
+    parsers = {("string", "date"): parse_date, ("string", "timestamp_ntz"): parse_timestamp}
+
+    def bound(header: Sequence[str], rows: DataFrame) -> DataFrame:
+        kinds = dict(rows.dtypes)
+        values = {name: name for name in (LOAD_TIME, "source_stem", "source_file") if name in kinds}
+        for written, landed in zip(header, unique_names(header)):
+            if written and landed not in (LOAD_TIME, "source_stem", "source_file"):
+                name = declared.get(normalize_name(written, "_"), written + "_in_source" * (written in LINEAGE_COLUMNS))
+                kind = feed.raw_columns.get(name, "string")
+                values.setdefault(name, f"CAST({parsers.get((kinds[landed], kind), str)(quoted(landed))} AS {kind})")
+        return rows.selectExpr(*[f"{value} AS {quoted(name)}" for name, value in values.items()])
+
+    alike = defaultdict(list)
+    for url, header in zip(urls, in_parallel(spark, lambda url: source_header(Location(spark, url)), urls)):
+        alike[header].append(url)
+    return stack((bound(header, read_outputs(spark, own)) for header, own in alike.items()), fill_missing=True)
+
+
 def read_json_lines(spark: SparkSession, feed: Feed, urls: Sequence[str]) -> DataFrame:
     """Files with one JSON object per line. Fields match by name, and times are recognised by their spelling."""
     reader = spark.read.schema(ddl(dict.fromkeys(feed.raw_columns, "string")))
-    text = reader.options(mode="FAILFAST", ignoreMissingFiles=False).json([exact_path(url) for url in urls])
-    rows = text.selectExpr(
-        "*",
-        f"{file_stem(unescaped('_metadata.file_name'))} AS source_stem",
-        f"{unescaped('_metadata.file_path')} AS source_file",
-    )
+    text = load_files(spark, reader.format("json").options(mode="FAILFAST", ignoreMissingFiles=False), urls)
+    rows = text.selectExpr("*", f"{FILE_URL} AS source_file", f"{file_stem('source_file')} AS source_stem")
     return with_recognised_times(rows, [name for name, kind in feed.raw_columns.items() if kind in TIME_TYPES])
 
 
-def read_listed(manifest: Location, feed: Feed, file_format: FileFormat = "parquet") -> DataFrame:
+def read_listed(
+    manifest: Location, feed: Feed, file_format: FileFormat = "parquet", new_columns: bool = False
+) -> DataFrame:
     """The rows of exactly the files that a manifest lists, each file once.
 
-    A missing file is an error if its entry is mandatory, and is passed over otherwise.
+    A missing file is an error if its entry is mandatory, and is passed over otherwise. An empty one has no rows.
+
+    Args:
+        new_columns: Keep the undeclared columns of Parquet files that bind by name.
     """
     spark = manifest.spark
     entries = [entry for entry in read_manifest(manifest) if entry]
     listed = sorted({entry["url"] for entry in entries if entry.get("url")})
-    found = set(compress(listed, in_parallel(spark, lambda url: Location(spark, url).exists(), listed)))
+    found = dict(zip(listed, in_parallel(spark, lambda url: Location(spark, url).entry(), listed)))
     for entry in entries:
-        if entry.get("mandatory") and entry.get("url") not in found:
+        if entry.get("mandatory") and not found.get(entry.get("url")):
             raise FileNotFoundError(f"{manifest} lists the mandatory file {entry.get('url')}, which does not exist")
-    if not found:
+    filled = [url for url, file in found.items() if file and (file.is_folder or file.size)]
+    if not filled:
         return as_raw(feed, spark.range(0))
-    read = {"parquet": read_parquet_files, "json": read_json_lines}[file_format]
-    return as_raw(feed, read(spark, feed, sorted(found)).selectExpr("*", f"{literal(manifest.url)} AS manifest"))
+    read_parquet = read_with_new_columns if new_columns and feed.landed_columns else read_parquet_files
+    rows = {"parquet": read_parquet, "json": read_json_lines}[file_format](spark, feed, filled)
+    return as_raw(feed, rows.selectExpr("*", f"{literal(manifest.url)} AS manifest"), keep_extra=True)
 
 
 def load_manifest(manifest: Location, warehouse: Warehouse, feed: Feed, file_format: FileFormat = "parquet") -> Table:
     """Append the files that one manifest lists to the feed's raw table, all or nothing."""
-    return declare_raw(warehouse, feed).append(read_listed(manifest, feed, file_format))
+    with temporary_results(manifest.spark):
+        return declare_raw(warehouse, feed).append(read_listed(manifest, feed, file_format), widen=True)
 
 
 def load_prefix(lake: Lake, warehouse: Warehouse, feed: Feed, by_position: bool = False) -> Table:
     """Append every Parquet file in the feed's landing folder to its raw table, all or nothing."""
-    urls = landed_files(lake.objects([feed.prefix]), lake.url).select("file_path")
-    return declare_raw(warehouse, feed).append(_read_files(feed, urls, by_position))
+    urls = landed_files(lake.objects([feed.prefix]), lake.url, [feed]).where("file_size > 0").select("file_path")
+    return declare_raw(warehouse, feed).append(_read_files(feed, urls, by_position), widen=True)
 
 
+@self_contained
 def replay_manifests(manifests: DataFrame, lake: Lake, warehouse: Warehouse, feed: Feed, lake_url: str) -> DataFrame:
     """Load every manifest of a table that lists any of the feed's files, and report on each.
 
@@ -109,21 +148,22 @@ def replay_manifests(manifests: DataFrame, lake: Lake, warehouse: Warehouse, fee
     Args:
         lake_url: The address under which the manifests know the lake.
     """
-    files = landed_files(lake.objects([feed.prefix]), lake_url).selectExpr(
-        "file_path AS url", f"concat({literal(lake.url)}, object_key) AS source_file"
+    files = landed_files(lake.objects([feed.prefix]), lake_url, [feed]).selectExpr(
+        "file_path AS url", "file_size", f"concat({literal(lake.url)}, object_key) AS source_file"
     )
     listed = materialize(
         lookup(manifest_entries(manifests), files, ["url"])
-        .groupBy("manifest_key", "source_file")
+        .groupBy("manifest_key", "source_file", "file_size")
         .agg(*named(entries="count(*)", mandatory="bool_or(mandatory)"))
     )
     blocked = listed.where("source_file IS NULL AND mandatory").selectExpr("manifest_key", "'failed' AS status")
     judged = lookup(listed, blocked, ["manifest_key"]).fillna("success", ["status"])
-    accepted = judged.where("status = 'success' AND source_file IS NOT NULL")
-    loads = materialize(accepted.selectExpr("source_file", "manifest_key AS manifest"))
+    accepted = judged.where("status = 'success' AND file_size > 0")
+    loads = materialize(accepted.groupBy("source_file").agg(*named(manifests="collect_list(manifest_key)")))
 
-    rows = _read_files(feed, loads.select("source_file").distinct()).drop("manifest").join(loads, "source_file")
-    table = declare_raw(warehouse, feed).append(as_raw(feed, rows))
+    rows = lookup(_read_files(feed, loads.select("source_file")).drop("manifest"), loads, ["source_file"], "inner")
+    rows = as_raw(feed, rows.selectExpr("*", "explode(manifests) AS manifest"))
+    table = declare_raw(warehouse, feed).append(rows, widen=True)
     appended = table.last_written().groupBy(*named(manifest_key="manifest")).count()
     summary = named(missing_entries="sum(if(source_file IS NULL, entries, 0))", files="count(source_file)")
     return (

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from caselake.control.runs import Outcome, record_run
+from caselake.feeds import FEEDS
 from caselake.plans.extract import run_extract
 from caselake.plans.load import Loader
 from caselake.plans.transform import run_transform
@@ -20,19 +21,24 @@ def run_day(
     warehouse: Warehouse,
     clock: datetime,
     already_landed: DataFrame | None = None,
+    **load_options: object,
 ) -> dict[str, Outcome]:
     """Extract, load and transform, and return the outcome of each stage that ran.
 
     Every stage works out from the stored state what is left to do, so after a stop the day is simply run
     again. A failed stage ends the run: merging some feeds without the others would raise the fact's
     high-water mark past rows that are still to come. Each stage's report is stored as an audit table.
+    A feed may deliver nothing today, but the load waits for the first files of a feed that has no raw rows yet.
 
     Args:
         already_landed: A listing of files that were landed and loaded earlier and are not in ``lake``.
+        load_options: Further arguments of ``Loader``.
     """
+    feeds = list({feed.name: feed for feed in (*FEEDS, *(source.feed for source in sources))}.values())
+    awaited = [feed for feed in feeds if not warehouse.raw(feed).was_written()]
     stages = {
         "extract": lambda: run_extract(sources, lake, clock, already_landed),
-        "load": lambda: Loader(lake, warehouse, clock).run(already_landed),
+        "load": lambda: Loader(lake, warehouse, clock, feeds, **load_options).run(already_landed, awaited),
         "transform": lambda: run_transform(warehouse),
     }
     outcomes = {}

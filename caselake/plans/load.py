@@ -7,13 +7,21 @@ that manifest before it looks for work.
 """
 
 import logging
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 
-from caselake.control.ledger import LEDGER_COLUMNS, landed_files, pending_files, record_files, touched_files
+from caselake.control.ledger import (
+    LEDGER_COLUMNS,
+    landed_files,
+    pending_files,
+    record_files,
+    record_new_times,
+    touched_files,
+)
 from caselake.control.manifests import MANIFEST_PREFIX, past_retention, read_manifest, write_batch_manifest
 from caselake.control.readiness import check_readiness
 from caselake.control.runs import Outcome
@@ -21,10 +29,11 @@ from caselake.feeds import FEEDS, Feed
 from caselake.operators.stack import stack
 from caselake.plans.bulk_load import declare_raw, read_listed
 from caselake.session import in_parallel
-from caselake.sources.listing import FILES_PER_BATCH, in_batches
+from caselake.sources.listing import FILES_PER_BATCH, each_row, in_batches
 from caselake.sources.literals import literal_rows
-from caselake.storage.lake import Lake
+from caselake.storage.lake import Lake, objects_of, tagged_objects_of
 from caselake.storage.location import Location
+from caselake.storage.table import Notes
 from caselake.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,8 +50,11 @@ class Loader:
 
     Args:
         clock: Recorded as the time of loading.
-        rehash: Hash every landed file. By default, one whose size and modified time are as recorded is taken
-            to be unchanged, so that a run reads only what is new.
+        trust_times: Take a file whose size and modified time are as recorded to be unchanged. By default every file's
+            content tag is compared: the store's own if it keeps one, and otherwise a hash of the file.
+        new_columns: Widen the raw tables by the undeclared columns that files bring, instead of leaving those out.
+        arrivals: A folder in which the rows of every batch also appear, once and whole, below ``<feed>/``.
+            The streaming jobs read it.
     """
 
     def __init__(
@@ -51,7 +63,9 @@ class Loader:
         warehouse: Warehouse,
         clock: datetime,
         feeds: Sequence[Feed] = FEEDS,
-        rehash: bool = False,
+        trust_times: bool = False,
+        new_columns: bool = False,
+        arrivals: Location | None = None,
         batch_size: int = FILES_PER_BATCH,
     ):
         self.spark = lake.spark
@@ -59,22 +73,27 @@ class Loader:
         self.warehouse = warehouse
         self.clock = clock
         self.feeds = {feed.name: feed for feed in feeds}
-        self.rehash = rehash
+        self.trust_times = trust_times
+        self.new_columns = new_columns
+        self.arrivals = arrivals
         self.batch_size = batch_size
         self.ledger = warehouse.ledger.create(LEDGER_COLUMNS)
         self.tables = {feed.name: declare_raw(warehouse, feed) for feed in feeds}
-        self.objects = lake.objects(feed.prefix for feed in feeds)
+        self.files = lake.files((feed.prefix for feed in feeds), store_tags=True)
 
-    def run(self, also_landed: DataFrame | None = None) -> Outcome:
-        """Load what is pending and summarize it per table. Nothing is loaded while any feed has no files.
+    def run(self, also_landed: DataFrame | None = None, required: Sequence[Feed] | None = None) -> Outcome:
+        """Load what is pending and summarize it per table. A run with nothing to do writes nothing.
 
         Args:
             also_landed: A listing of files that are no longer in the lake, but show that their feed is ready.
+            required: Nothing is loaded while any of these feeds has no files. By default, all are required.
         """
-        listings = [self.objects, *([] if also_landed is None else [also_landed])]
-        gate = check_readiness(stack(rows.select("object_key") for rows in listings), list(self.feeds.values()))
+        required = list(self.feeds.values()) if required is None else required
+        listings = [self.files, *([] if also_landed is None else [also_landed])]
+        keys = stack(rows.select("object_key") for rows in listings)
+        problems = check_readiness(keys, required).problems if required else []
         files, rows = Counter(), Counter()
-        if not gate.failed:
+        if not problems:
             if recovered := self.record_appended():
                 log.warning("recorded %d files that a stopped run had appended", len(recovered))
             for batch in self.pending_batches():
@@ -83,16 +102,20 @@ class Loader:
                     files[table] += 1
                     rows[table] += count
             self.expire_manifests()
-        return Outcome(self._summary(files, rows, gate.failed), gate.problems)
+        return Outcome(self._summary(files, rows, bool(problems)), problems)
 
     def pending_batches(self) -> Iterator[dict[str, list[Row]]]:
         """The files to load, by table. Files that have vanished since the listing are left out."""
-        files = landed_files(self.objects, self.lake.url)
-        suspects = files if self.rehash else touched_files(files, self.ledger.read())
-        for batch in in_batches(suspects.select("object_key"), self.batch_size):
-            tagged = landed_files(self.lake.tagged_objects(key for (key,) in batch), self.lake.url)
+        files = self._landed(self.files)
+        if self.trust_times:
+            suspects = touched_files(self._landed(objects_of(self.files)), self.ledger.read())
+            files = files.join(suspects, "object_key", "left_semi")
+        tagged = self._landed(tagged_objects_of(files))
+        if self.trust_times:
+            record_new_times(self.ledger, tagged)
+        for batch in in_batches(pending_files(tagged, self.ledger.read()), self.batch_size):
             by_table = defaultdict(list)
-            for file in pending_files(tagged, self.ledger.read()).collect():
+            for file in batch:
                 by_table[file.table_name].append(file)
             yield by_table
 
@@ -103,7 +126,8 @@ class Loader:
             table = self.tables[name]
             number = table.notes.get("batches", 0) + 1
             manifest = write_batch_manifest(self.lake.root, f"{name}_{number}", batch[name])
-            table.append(read_listed(manifest, self.feeds[name]), {"batches": number, "manifest": manifest.url})
+            rows = read_listed(manifest, self.feeds[name], new_columns=self.new_columns)
+            table.append(rows, {"batches": number, "manifest": manifest.url}, widen=True)
 
         in_parallel(self.spark, append_to, batch)
 
@@ -121,18 +145,52 @@ class Loader:
                 path, meta = entry["url"], entry["meta"]
                 modified = datetime.fromisoformat(meta["last_modified"])
                 loaded.append((name, path, meta["etag"], meta["content_length"], modified, counts.get(path, 0)))
-        record_files(self.ledger, literal_rows(self.spark, loaded, _LOADED).coalesce(1), self.clock, notes=manifests)
+        notes = dict(manifests)
+        for name in manifests:
+            self._hand_over(name)
+            notes |= self._size_notes(name, added=sum(count for table, *_, count in loaded if table == name))
+        record_files(self.ledger, literal_rows(self.spark, loaded, _LOADED).coalesce(1), self.clock, notes)
         return [(name, count) for name, *_, count in loaded]
 
     def expire_manifests(self) -> None:
         """List the manifests past their retention in ``audit/expired_manifests``, for the store to remove."""
-        expired = past_retention(self.lake.objects([MANIFEST_PREFIX]), self.clock)
-        self.warehouse.audit("expired_manifests").replace(expired)
+        expired = past_retention(self.lake.files([MANIFEST_PREFIX]), self.clock)
+        keys = (zlib.crc32(key.encode()) for (key,) in each_row(expired.select("object_key")))
+        table, listed = self.warehouse.audit("expired_manifests").create(dict(expired.dtypes)), sum(keys)
+        if listed != table.notes.get("checksum of keys", 0):
+            table.replace(expired, {"checksum of keys": listed})
+
+    def _landed(self, objects: DataFrame) -> DataFrame:
+        return landed_files(objects, self.lake.url, self.feeds.values())
+
+    def _hand_over(self, name: str) -> None:
+        """Put a table's newest batch among the arrivals, unless a stopped run has done so."""
+        table = self.tables[name]
+        target = self.arrivals and self.arrivals / f"{name}/batch-{table.notes['batches']:08}"
+        if target and not target.exists():
+            with self.arrivals.staging() as staging:
+                table.last_written().select(*self.feeds[name].raw_columns).write.parquet((staging / name).url)
+                (staging / name).move_to(target)
+
+    def _noted_size(self, name: str, version: int) -> int | None:
+        """How many rows that version of a raw table has, if the ledger knows."""
+        return self.ledger.notes[f"rows of {name}"] if self.ledger.has({f"version of {name}": version}) else None
+
+    def _size(self, name: str) -> int:
+        """A raw table is counted only if another job has changed it since the last load."""
+        table = self.tables[name]
+        noted = self._noted_size(name, table.version) if table.was_written() else 0
+        return table.read().count() if noted is None else noted
+
+    def _size_notes(self, name: str, added: int) -> Notes:
+        version = self.tables[name].version
+        before = self._noted_size(name, version - 1)
+        size = self._size(name) if before is None else before + added
+        return {f"version of {name}": version, f"rows of {name}": size}
 
     def _summary(self, files: Counter, rows: Counter, failed: bool) -> DataFrame:
-        stored = stack(table.read().selectExpr(f"'{name}' AS table_name") for name, table in self.tables.items())
-        sizes = dict(stored.groupBy("table_name").count().collect())
-        lines = [(name, files[name], rows[name], sizes.get(name, 0)) for name in self.tables]
+        sizes = {name: self._size(name) for name in self.tables}
+        lines = [(name, files[name], rows[name], sizes[name]) for name in self.tables]
         lines.append(("total", files.total(), rows.total(), sum(sizes.values())))
         summary = [
             (name, "failed" if failed else "success" if loaded else "skipped", loaded, *counts)

@@ -11,6 +11,7 @@ from caselake.models.dimensions import newest_agents, newest_customers
 from caselake.models.fact import update_fact
 from caselake.models.staging import publish_view, stage_complaints, view_name
 from caselake.operators.stack import stack
+from caselake.plans.catalog import publish_catalog
 from caselake.quality.suites import run_suite
 from caselake.session import in_parallel
 from caselake.sources.tables import read_raw_tables
@@ -22,15 +23,17 @@ _MATERIALIZATION = (
 )
 
 
-def run_transform(
+def build_models(
     warehouse: Warehouse, raw: Mapping[Feed, DataFrame] | None = None, full_refresh: bool = False
-) -> Outcome:
-    """Build the eight models and report their sizes and checks. A failed check rolls nothing back.
+) -> dict[str, DataFrame]:
+    """Build the five staging views, both dimensions and the fact, and return them by name.
 
     Args:
-        raw: The raw tables, if they are not the warehouse's own.
+        raw: The raw tables, if they are not the warehouse's own. Models that are built from its own are also
+            published in the catalog, for other sessions.
         full_refresh: Rebuild the fact instead of merging into it.
     """
+    from_own_tables = raw is None
     raw = raw or {feed: warehouse.raw(feed).read() for feed in FEEDS}
     models = {view_name(feed): publish_view(feed, rows) for feed, rows in raw.items()}
     marts = {
@@ -39,7 +42,16 @@ def run_transform(
         "fact_complaints": lambda: update_fact(warehouse.fact, stage_complaints(raw), full_refresh),
     }
     models.update(zip(marts, in_parallel(warehouse.spark, lambda build: build().read(), marts.values())))
+    if from_own_tables:
+        publish_catalog(warehouse)
+    return models
+
 
+def run_transform(
+    warehouse: Warehouse, raw: Mapping[Feed, DataFrame] | None = None, full_refresh: bool = False
+) -> Outcome:
+    """Build the models as ``build_models`` does, and report their sizes and checks. A failure rolls nothing back."""
+    models = build_models(warehouse, raw, full_refresh)
     checks = run_suite(warehouse, models)
     sizes = stack(rows.selectExpr(f"'{name}' AS model") for name, rows in models.items()).groupBy("model").count()
     report = (

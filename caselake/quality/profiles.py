@@ -1,14 +1,45 @@
 """What the raw tables look like: gaps, cardinality and the keys that dominate them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caselake.functions.expressions import named, quoted
+from caselake.control.ledger import loaded_files
+from caselake.feeds import Feed
+from caselake.functions.expressions import literal, named, quoted
+from caselake.functions.paths import file_stem
 from caselake.models.fact import read_complaints
+from caselake.operators.conform import LOAD_TIME
 from caselake.operators.stack import stack
+from caselake.plans.bulk_load import LINEAGE_COLUMNS
 from caselake.sources.literals import literal_rows
 from caselake.sources.tables import read_raw_tables
+from caselake.storage.warehouse import Warehouse
+
+
+def text_cells(columns: Sequence[str]) -> str:
+    """SQL that turns a row into one row of ``column_name`` and ``value`` for each of the columns."""
+    cells = ", ".join(f"{literal(name)}, string({quoted(name)})" for name in columns)
+    return f"stack({len(columns)}, {cells}) AS (column_name, value)"
+
+
+def count_cells(columns: DataFrame, cells: DataFrame, owner: Sequence[str]) -> DataFrame:
+    """Add the exact ``n_rows``, ``n_null`` and ``n_distinct`` of its cells to each ``owner``'s ``column_name``."""
+    keys = [*owner, "column_name"]
+    counts = {"n_rows": "sum(count)", "n_null": "sum(count) FILTER (WHERE value IS NULL)", "n_distinct": "count(value)"}
+    counted = cells.groupBy(*keys, "value").count().groupBy(*keys).agg(*named(**counts))
+    figures = [f"coalesce({name}, 0) AS {name}" for name in counts]
+    return columns.join(counted, keys, "left").selectExpr(*columns.columns, *figures)
+
+
+def profile_loaded_files(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """Which file has filled which column of a raw table, and whether the column was ``added`` to the declared ones."""
+    rows = warehouse.raw(feed).read()
+    names = [name for name in rows.columns if name not in (LOAD_TIME, *LINEAGE_COLUMNS)]
+    kinds = ", ".join(f"{literal(name)}, {name not in feed.raw_columns}" for name in names)
+    stems = loaded_files(warehouse.ledger.read(), feed).selectExpr(f"{file_stem('file_path')} AS source_stem")
+    columns = stems.distinct().selectExpr("*", f"stack({len(names)}, {kinds}) AS (column_name, added)")
+    return count_cells(columns, rows.selectExpr("source_stem", text_cells(names)), ["source_stem"])
 
 
 def profile_text_columns(tables: Mapping[str, DataFrame]) -> DataFrame:

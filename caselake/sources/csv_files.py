@@ -1,26 +1,28 @@
 """CSV files whose headers differ from file to file.
 
-Spark binds a multi-file CSV read by position and would silently swap reordered columns. Here all files are
-read by position in one scan, and each file's own header then decides which position fills which column.
+Spark binds a multi-file CSV read by position and would silently swap reordered columns. Here all files are read in
+one scan, and each file's own header then decides which position fills which column.
+
+Files of every size go through one parser; their size decides only into how many pieces they are cut first. Outside
+quotes, any of LF, CR LF and CR ends a record, and empty lines are passed over. A quote opens a quoted field only at
+the field's start, and is text anywhere else.
 """
 
-import csv
-import io
+import codecs
 import re
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from caselake.functions.expressions import named, quoted
+from caselake.functions.expressions import literal, quoted
 from caselake.functions.text import null_if_in
 from caselake.operators.conform import normalize_name, unique_names
 from caselake.operators.stack import stack
 from caselake.session import in_parallel
-from caselake.sources.lines import join_lines, numbered_lines, read_lines
-from caselake.sources.listing import INPUT, StoredFile, scan
+from caselake.sources.blocks import BLOCK_BYTES, Cut, State, read_blocks, read_lines, read_pieces, read_whole
+from caselake.sources.listing import INPUT, StoredFile
 from caselake.sources.literals import literal_rows, with_mapped
 from caselake.storage.location import Location
 
@@ -28,42 +30,59 @@ from caselake.storage.location import Location
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 
 # Larger files are divided among several tasks.
-SPLIT_ABOVE_BYTES = 64 * 2**20
+SPLIT_ABOVE_BYTES = 16 * 2**20
+
+# These patterns mean the same to Python and to Spark.
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_UNQUOTED = r'[^"\r\n]++|(?<=[^,\r\n])"'
+_CLOSED_RECORD = f'(?:{_UNQUOTED}|"{_IN_QUOTES}")*+'
+_RECORD = f'(?:{_UNQUOTED}|"{_IN_QUOTES}"?)*+'
+_FIELD = f',(?:"({_IN_QUOTES})"?)?([^,]*+)'
+_ENDED_RECORD = rf"(?:{_CLOSED_RECORD}[\r\n])"
 
-_HEADER_BYTES = (2**10, 2**17)
-_FIRST_RECORD = re.compile(r'(?:"[^"]*"|[^"\r\n])*(\r\n|\n|\r(?=.))')
-_QUOTES = "(octet_length(value) - octet_length(replace(value, '\"', '')))"
+_FILE = quoted(INPUT)
 
 
 class Header(NamedTuple):
-    """A file's first record, and the separator with which to read the file."""
+    """A file's first record, the byte at which it starts, and the character at which to split the file."""
 
     fields: list[str]
-    line_end: str
+    start: int
+    separator: str
 
 
-def read_header(file: Location) -> Header:
-    """A file's header, from its first bytes alone."""
-    for size in _HEADER_BYTES:
-        head = file.read_bytes(size).decode("utf-8-sig", errors="replace")
-        text = head.lstrip("\r\n")
-        if record := _FIRST_RECORD.match(text):
-            break
-    # Splitting at line feeds also suits Windows files and those that mix both endings; see ``without_returns``.
-    line_end = "\r" if record and record[1] == "\r" else "\r\n" if head.startswith("\r\n") else "\n"
-    return Header(next(csv.reader(io.StringIO(text, newline="")), []), line_end)
+class _Grammar(NamedTuple):
+    separator: str
 
+    def effect(self, block: bytes, in_quotes: bool) -> State:
+        cuts = self.outer_cuts(block, State(in_quotes))
+        return State(not cuts or cuts[-1].offset < len(block))
 
-def positional_schema(width: int) -> str:
-    """Text columns ``_c0``, ``_c1`` and so on."""
-    return ", ".join(f"_c{position} string" for position in range(max(width, 1)))
+    def outer_cuts(self, block: bytes, state: State) -> Sequence[Cut]:
+        text = b'"' * state.in_quotes + block
+        found = (re.match((_ENDED_RECORD + repeats).encode(), text) for repeats in ("", "++"))
+        return [Cut(records.end() - state.in_quotes, 0) for records in found if records]
 
+    def may_end_in(self, state: State) -> bool:
+        return True
 
-def without_returns(records: DataFrame) -> DataFrame:
-    """Drop what Windows line ends leave in records that were split at line feeds: blank records and a last return."""
-    fields = [name for name in records.columns if name.startswith("_c")]
-    trimmed = {name: F.expr(rf"trim(TRAILING '\r' FROM {name})") for name in fields}
-    return records.where(r"NOT _c0 <=> '\r'").withColumns(trimmed)
+
+def read_header(file: Location) -> Header:
+    """A file's header, however long, without reading much more of it."""
+    size = 2**10
+    while True:
+        head = file.read_bytes(size)
+        first = re.match(rf"[\r\n]*+({_RECORD})(.?.?)".encode(), head.removeprefix(codecs.BOM_UTF8), re.DOTALL)
+        if len(first[2]) == 2 or len(head) < size:
+            break
+        size *= 8
+    parts = re.findall(_FIELD, "," + first[1].decode(errors="replace")) if first[1] else []
+    separator = "\r" if first[2].startswith(b"\r") and first[2] != b"\r\n" else "\n"
+    return Header([inside.replace('""', '"') + outside for inside, outside in parts], first.start(1), separator)
+
+
+def read_headers(spark: SparkSession, files: Sequence[StoredFile]) -> dict[StoredFile, Header]:
+    return dict(zip(files, in_parallel(spark, lambda file: read_header(Location(spark, file.file_url)), files)))
 
 
 def read_csv(
@@ -74,6 +93,7 @@ def read_csv(
     rename: Callable[[str], str] = normalize_name,
     null_tokens: Sequence[str] = NULL_TOKENS,
     split_above: int = SPLIT_ABOVE_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The records of one batch of files as text, with each record's file key in ``INPUT``.
 
@@ -83,79 +103,60 @@ def read_csv(
         rename: Turns a header field into a column name.
         null_tokens: Values that become null. All other text stays as written, leading zeros too.
     """
-    headers = dict(zip(files, in_parallel(spark, lambda file: read_header(Location(spark, file.url)), files)))
-    names = {file.file_key: unique_names(map(rename, header.fields)) for file, header in headers.items()}
-    extra = [name for found in names.values() for name in found if keep_extra]
-    wanted = list(dict.fromkeys([*columns, *extra]))
-    positions = {key: [found.index(name) if name in found else -1 for name in wanted] for key, found in names.items()}
-    fields = with_mapped(_read_fields(spark, headers, split_above), INPUT, positions, "positions", "array<int>")
-
-    def field(index: int) -> str:
-        used = sorted({of_file[index] for of_file in positions.values()} - {-1})
-        cases = " ".join(f"WHEN {position} THEN {null_if_in(f'_c{position}', null_tokens)}" for position in used)
-        return f"CASE positions[{index}] {cases} END" if used else "string(NULL)"
-
-    return fields.selectExpr(quoted(INPUT), *[f"{field(index)} AS {quoted(name)}" for index, name in enumerate(wanted)])
-
-
-def _read_fields(spark: SparkSession, headers: Mapping[StoredFile, Header], split_above: int) -> DataFrame:
-    """The files' records by position, as ``_c0``, ``_c1`` and so on."""
-    schema = positional_schema(max((len(header.fields) for header in headers.values()), default=0))
-    large = [file for file, header in headers.items() if file.file_size > split_above and header.line_end != "\r"]
-    by_line, by_joined_lines = _splittable(spark, large)
-    in_one_piece = defaultdict(list)
-    for file in sorted(headers.keys() - {*by_line, *by_joined_lines}):
-        in_one_piece[headers[file].line_end].append(file)
-
-    def read(files: Sequence[StoredFile], **options: object) -> DataFrame:
-        return scan(spark, spark.read.format("csv").schema(schema).options(header=True, escape='"', **options), files)
-
-    scans = [without_returns(read(files, multiLine=True, lineSep=end)) for end, files in in_one_piece.items()]
-    if by_line:
-        scans.append(read(by_line))
-    if by_joined_lines:
-        scans.append(_read_joined_lines(spark, by_joined_lines, schema))
-    return stack(scans or [literal_rows(spark, [], f"{schema}, {quoted(INPUT)} string")])
-
-
-def _splittable(spark: SparkSession, files: Sequence[StoredFile]) -> tuple[list[StoredFile], list[StoredFile]]:
-    """The files with one record per line, and those whose records can be found by counting quotes.
-
-    A file with stray quotes is in neither list: only a reader that starts at its beginning can make sense of it.
-    """
-    if not files:
-        return [], []
-    quote_inside_a_field = r"""value RLIKE r'[^,"]"[^,"\r]'"""
-    has_inner_return = r"contains(trim(TRAILING '\r' FROM value), '\r')"
-    findings = named(
-        spans_lines=f"bool_or(mod({_QUOTES}, 2) = 1 OR {has_inner_return})",
-        stray_quotes=f"mod(sum({_QUOTES}), 2) = 1 OR bool_or({quote_inside_a_field})",
-    )
-    suspects = read_lines(spark, files).where(f"""contains(value, '"') OR {has_inner_return}""")
-    has_strays = dict(suspects.groupBy(INPUT).agg(*findings).where("spans_lines").drop("spans_lines").collect())
+    headers = read_headers(spark, files)
+    names = {file: unique_names(map(rename, header.fields)) for file, header in headers.items()}
+    wanted = list(dict.fromkeys([*columns, *(name for found in names.values() for name in found if keep_extra)]))
+    layouts = {
+        file.file_key: (headers[file].start, [found.index(name) if name in found else -1 for name in wanted])
+        for file, found in names.items()
+    }
+    pieces = _pieces(spark, headers, split_above, block_bytes)
+    has_header = "layout.start >= position AND layout.start < position + octet_length(value)"
+    values = [null_if_in(f"get(cells, positions[{index}])", null_tokens) for index in range(len(wanted))]
     return (
-        [file for file in files if file.file_key not in has_strays],
-        [file for file in files if has_strays.get(file.file_key) is False],
+        with_mapped(pieces, INPUT, layouts, "layout", "struct<start: bigint, positions: array<int>>")
+        .selectExpr(_FILE, "layout.positions", f"{has_header} AS has_header", "value")
+        .selectExpr("* EXCEPT (value)", f"posexplode({split_records('value')}) AS (record_no, record)")
+        .where("record_no > 0 OR NOT has_header")
+        .selectExpr(_FILE, "positions", f"{split_record('record')} AS cells")
+        .selectExpr(_FILE, *[f"{value} AS {quoted(name)}" for value, name in zip(values, wanted)])
     )
 
 
-def _read_joined_lines(spark: SparkSession, files: Sequence[StoredFile], schema: str) -> DataFrame:
-    lines = numbered_lines(spark, files)
-    is_filled = r"value NOT IN ('', '\r')"
-    header_lines = lines.where(f"split = 0 AND {is_filled}").groupBy(INPUT).agg(*named(header_line="min(line)"))
-    fields = F.from_csv(F.expr(r"regexp_replace(value, r'\r\z', '')"), schema, {"escape": '"'})
-    return (
-        join_lines(lines, _QUOTES, "mod({level}, 2) = 0")
-        .join(header_lines, INPUT)
-        .where(f"{is_filled} AND NOT (position.split = 0 AND position.line = header_line)")
-        .select(fields.alias("fields"), INPUT)
-        .select("fields.*", INPUT)
-    )
+def split_records(text: str, keep_empty: bool = False) -> str:
+    """SQL for the records of a text that starts with one, as an array without their line ends."""
+    pattern = rf"(?!\z)({_RECORD})(?:\r\n?|\n)?" if keep_empty else rf"(?=[^\r\n])({_RECORD})"
+    return f"regexp_extract_all({text}, {literal(pattern)}, 1)"
 
 
 def split_record(text: str) -> str:
-    """SQL for the fields of one CSV record, however many there are, as an array without the quoting."""
+    """SQL for the fields of one record, however many there are, as an array without the quoting."""
     record = rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
-    fields = rf"""regexp_extract_all(concat(',', {record}), r',((?:"[^"]*+")++|[^,]*+)')"""
-    unquoted = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    return f"""if(contains({text}, '"'), transform({fields}, field -> {unquoted}), split({record}, ','))"""
+    inside, outside = (f"regexp_extract_all(concat(',', {record}), {literal(_FIELD)}, {part})" for part in (1, 2))
+    unquoted = f"""zip_with({inside}, {outside}, (inside, outside) -> concat(replace(inside, '""', '"'), outside))"""
+    return f"""if(contains({text}, '"'), {unquoted}, split({record}, ','))"""
+
+
+def _pieces(spark: SparkSession, headers: Mapping[StoredFile, Header], split_above: int, block_bytes: int) -> DataFrame:
+    """Runs of whole records as ``value``, each with its file and a ``position`` that is exact around the header."""
+    small, large = [], defaultdict(list)
+    for file, header in headers.items():
+        if header.fields:
+            (small if file.file_size <= split_above else large[header.separator]).append(file)
+    pieces = [read_whole(spark, small)] if small else []
+    for separator, files in large.items():
+        intricate = _with_open_lines(spark, files, separator) | {file.file_key for file in files if headers[file].start}
+        if by_state := [file for file in files if file.file_key in intricate]:
+            pieces.append(read_pieces(spark, by_state, _Grammar(separator), block_bytes))
+        if by_line := [file for file in files if file.file_key not in intricate]:
+            blocks = read_blocks(spark, by_line, separator, block_bytes)
+            pieces.append(blocks.selectExpr(_FILE, "split + block AS position", "string(content) AS value"))
+    nothing = literal_rows(spark, [], f"{_FILE} string, position bigint, value string")
+    return stack(rows.select(INPUT, "position", "value") for rows in pieces or [nothing])
+
+
+def _with_open_lines(spark: SparkSession, files: Sequence[StoredFile], separator: str) -> set[str]:
+    """The keys of the files in which a line ends inside quotes. All others can be cut at any line, with no copy."""
+    is_closed = f"string(line) RLIKE {literal(rf'^{_ENDED_RECORD}*+\z')}"
+    open_lines = read_lines(spark, files, separator).where(f"""contains(string(line), '"') AND NOT {is_closed}""")
+    return {key for (key,) in open_lines.select(INPUT).distinct().collect()}

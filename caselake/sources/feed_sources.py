@@ -1,15 +1,15 @@
 """Where each feed comes from, and how its inputs are conformed for landing."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from caselake.feeds import AGENTS, CALL_LOGS, CUSTOMERS, SOCIAL_MEDIA, WEBFORMS, Feed
 from caselake.functions.expressions import literal, quoted
 from caselake.functions.paths import file_stem, has_suffix
-from caselake.operators.conform import LOAD_TIME, HeaderRule, conform_schema, drop_required, parse_time_columns
-from caselake.sources.csv_files import read_csv
+from caselake.operators.conform import LOAD_TIME, HeaderRule, conform_schema, parse_time_columns
+from caselake.sources.csv_files import read_csv, read_headers
 from caselake.sources.database import Shards
 from caselake.sources.json_files import read_json
 from caselake.sources.listing import INPUT, list_files, stored_files
@@ -38,31 +38,43 @@ class FeedSource(ABC):
         """The same records with the landing types."""
         return parse_time_columns(self.read_text(inputs), self.feed.landed_columns, self.on_bad_time)
 
+    def headers(self, inputs: Sequence[Row]) -> dict[str, list[str]]:
+        """Each input's own column names, if the feed keeps undeclared columns and its inputs differ in them."""
+        return {}
+
 
 class SourceFiles(FeedSource):
-    """The files with one prefix and ending in the source store."""
+    """The files with one prefix and ending in the source store.
+
+    Args:
+        prefix: What their keys start with, if not the feed's usual folder. It need not end at a slash.
+        folder: The landing folder, if not the feed's usual one.
+    """
 
     prefix: str
     suffix: str
     suffix_in_any_case = True
 
-    def __init__(self, spark: SparkSession, source_dir: object):
+    def __init__(self, spark: SparkSession, source_dir: object, prefix: str | None = None, folder: str | None = None):
         self.spark = spark
         self.root = Location(spark, source_dir)
+        self.prefix = self.prefix if prefix is None else prefix
+        self.feed = self.feed.landing_in(folder)
 
     @classmethod
-    def is_input(cls, key: str) -> str:
+    def is_input(cls, key: str, prefix: str | None = None) -> str:
         """The condition under which a file key belongs to this source."""
-        return f"(startswith({key}, {literal(cls.prefix)}) AND {has_suffix(key, cls.suffix, cls.suffix_in_any_case)})"
+        start = literal(cls.prefix if prefix is None else prefix)
+        return f"(startswith({key}, {start}) AND {has_suffix(key, cls.suffix, cls.suffix_in_any_case)})"
 
     @classmethod
-    def inputs_among(cls, files: DataFrame) -> DataFrame:
+    def inputs_among(cls, files: DataFrame, prefix: str | None = None) -> DataFrame:
         """The ``inputs`` in any table of files that has their ``file_key``."""
-        own = files.where(cls.is_input("file_key"))
+        own = files.where(cls.is_input("file_key", prefix))
         return own.selectExpr("file_key AS input_name", f"{file_stem('file_key')} AS stem", "*")
 
     def inputs(self) -> DataFrame:
-        return self.inputs_among(list_files(self.root, [self.prefix]))
+        return self.inputs_among(list_files(self.root, [self.prefix]), self.prefix)
 
 
 class CustomerFiles(SourceFiles):
@@ -77,6 +89,10 @@ class CustomerFiles(SourceFiles):
         columns = list(self.feed.landed_columns)
         return read_csv(self.spark, stored_files(inputs), columns, keep_extra=True, rename=self.header_rule)
 
+    def headers(self, inputs: Sequence[Row]) -> dict[str, list[str]]:
+        found = read_headers(self.spark, stored_files(inputs))
+        return {file.file_key: list(map(self.header_rule, header.fields)) for file, header in found.items()}
+
 
 class CallLogFiles(SourceFiles):
     """Daily call logs in CSV. A call is worth keeping even if its times cannot be read."""
@@ -105,20 +121,24 @@ class SocialMediaFiles(SourceFiles):
 
 
 class WebformTables(FeedSource):
-    """The daily tables of the web-form database, without their leftover row counter."""
+    """The daily tables of the web-form database, without their leftover row counter.
+
+    A table that lacks the counter is not what the source promises, and is rejected.
+    """
 
     feed = WEBFORMS
 
-    def __init__(self, shards: Shards):
+    def __init__(self, shards: Shards, folder: str | None = None):
         self.shards = shards
+        self.feed = self.feed.landing_in(folder)
 
     def inputs(self) -> DataFrame:
         return self.shards.table_names().selectExpr("table_name AS input_name", "table_name AS stem")
 
     def read_text(self, inputs: Sequence[Row]) -> DataFrame:
-        rows = self.shards.read([table.input_name for table in inputs]).withColumnRenamed("table_name", INPUT)
+        rows = self.shards.read([table.input_name for table in inputs], without="column1")
         as_text = dict.fromkeys(self.feed.landed_columns, "string")
-        return conform_schema(drop_required(rows, "column1"), as_text, keep_extra=True)
+        return conform_schema(rows.withColumnRenamed("table_name", INPUT), as_text, keep_extra=True)
 
 
 class AgentSheet(FeedSource):
@@ -126,8 +146,9 @@ class AgentSheet(FeedSource):
 
     feed = AGENTS
 
-    def __init__(self, grid: DataFrame):
+    def __init__(self, grid: DataFrame, folder: str | None = None):
         self.grid = grid
+        self.feed = self.feed.landing_in(folder)
 
     def inputs(self) -> DataFrame:
         return literal_rows(self.grid.sparkSession, [(self.feed.name,) * 2], "input_name string, stem string")
@@ -141,6 +162,12 @@ class AgentSheet(FeedSource):
 FILE_SOURCES = (CustomerFiles, CallLogFiles, SocialMediaFiles)
 
 
-def file_sources(spark: SparkSession, source_dir: object) -> list[FeedSource]:
-    """The three feeds that arrive as files in one source store."""
-    return [kind(spark, source_dir) for kind in FILE_SOURCES]
+def file_sources(
+    spark: SparkSession,
+    source_dir: object,
+    prefixes: Mapping[str, str] | None = None,
+    folders: Mapping[str, str] | None = None,
+) -> list[FeedSource]:
+    """The three feeds that arrive as files in one store, with any other prefixes and landing folders by feed name."""
+    prefixes, folders = prefixes or {}, folders or {}
+    return [kind(spark, source_dir, prefixes.get(kind.feed.name), folders.get(kind.feed.name)) for kind in FILE_SOURCES]

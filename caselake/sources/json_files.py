@@ -1,46 +1,83 @@
 """JSON documents that hold a table, as an array of records or as ``{field: {record index: value}}``."""
 
+import re
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from caselake.functions.expressions import literal, named, quoted
 from caselake.operators.conform import FAULT
 from caselake.operators.stack import stack
 from caselake.session import in_parallel
-from caselake.sources.lines import join_lines, numbered_lines, read_lines
-from caselake.sources.listing import INPUT, StoredFile, scan
+from caselake.sources.blocks import BLOCK_BYTES, Cut, State, read_pieces, read_whole
+from caselake.sources.listing import INPUT, StoredFile
 from caselake.sources.literals import literal_rows
 from caselake.storage.location import Location
-from caselake.storage.scratch import materialize
 
-# Larger documents are cut at the line breaks between their top-level members and parsed in pieces.
-SPLIT_ABOVE_BYTES = 32 * 2**20
+# Larger documents are cut at the commas between their records or cells, however long their lines, and parsed in pieces.
+SPLIT_ABOVE_BYTES = 16 * 2**20
 
 INVALID = "invalid JSON"
 
 _FILE = quoted(INPUT)
 _SPACE = r"' \t\r\n'"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
+# Spark's parser respells all numbers but plain integers, so the others are put in quotes first.
+_RESPELLED = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
+_NEXT_RESPELLED = rf'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+(?:{_RESPELLED})))*+:\s*+)({_RESPELLED})'
+_MARKS = bytes(byte in b'",[]{}' for byte in range(256))
+
+
+class _Grammar:
+    """Documents may be cut at any comma that lies within one to ``deepest`` brackets."""
+
+    separator = ","
+
+    def __init__(self, deepest: int):
+        self._deepest = deepest
+
+    def effect(self, block: bytes, in_quotes: bool) -> State:
+        _, _, inside, depth = self._scan(block, State(in_quotes))
+        return State(bool(inside[-1]), int(depth[-1]))
+
+    def outer_cuts(self, block: bytes, state: State) -> Sequence[Cut]:
+        offsets, marks, inside, depth = self._scan(block, state)
+        cuts = np.flatnonzero((marks == ord(",")) & ~inside & (depth >= 1) & (depth <= self._deepest))
+        return [Cut(int(offsets[cut]) + 1, int(depth[cut])) for cut in (*cuts[:1], *cuts[-1:])]
+
+    def may_end_in(self, state: State) -> bool:
+        return state == State()
+
+    @staticmethod
+    def _scan(block: bytes, state: State) -> tuple[np.ndarray, ...]:
+        """Where the quotes, commas and brackets are, which they are, and the state after each."""
+        block = re.sub(rb"(?s)\\.", b"__", block)
+        offsets = np.flatnonzero(np.frombuffer(block.translate(_MARKS), bool))
+        marks = np.frombuffer(block, np.uint8)[offsets]
+        inside = np.logical_xor.accumulate(marks == ord('"')) ^ state.in_quotes
+        steps = np.isin(marks, list(b"[{")).astype(np.int64) - np.isin(marks, list(b"]}"))
+        return offsets, marks, inside, state.depth + np.cumsum(steps * ~inside)
 
 
 def read_json(
-    spark: SparkSession, files: Sequence[StoredFile], columns: Sequence[str], split_above: int = SPLIT_ABOVE_BYTES
+    spark: SparkSession,
+    files: Sequence[StoredFile],
+    columns: Sequence[str],
+    split_above: int = SPLIT_ABOVE_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The records of one batch of documents as text, with each record's file key in ``INPUT``.
 
-    Fields fill the columns by their names in lower case and without spaces; absent values are null. A
-    document that is not valid gives at least one row whose ``FAULT`` says so.
+    Fields fill the columns by their names in lower case and without spaces; absent values are null, and numbers
+    keep their spelling. A document that is not valid gives at least one row whose ``FAULT`` says so.
     """
-    openers = dict(zip(files, in_parallel(spark, lambda file: _opener(Location(spark, file.url)), files)))
+    openers = dict(zip(files, in_parallel(spark, lambda file: _opener(Location(spark, file.file_url)), files)))
     invalid = [file for file in files if openers[file] not in ("[", "{")]
     tables = []
-    for brackets, parse in (("[]", _from_records), ("{}", _from_fields)):
-        of_layout = [file for file in files if openers[file] == brackets[0]]
-        unbalanced = _unbalanced(spark, [file for file in of_layout if file.file_size > split_above])
-        invalid += unbalanced
-        if readable := [file for file in of_layout if file not in unbalanced]:
-            tables.append(parse(_documents(spark, readable, brackets, split_above), columns))
+    for opener, parse in (("[", _from_records), ("{", _from_fields)):
+        if of_layout := [file for file in files if openers[file] == opener]:
+            tables.append(parse(documents(spark, of_layout, opener, split_above, block_bytes), columns))
     schema = ", ".join(f"{quoted(name)} string" for name in (INPUT, *columns, FAULT))
     refusals = [(file.file_key, *[None] * len(columns), INVALID) for file in invalid]
     return stack([literal_rows(spark, refusals, schema), *tables])
@@ -57,78 +94,61 @@ def _opener(file: Location) -> str:
         size *= 16
 
 
-def _level_change() -> str:
-    """How many more brackets a line opens than it closes. Strings never span lines in valid JSON."""
-    bare = r"""regexp_replace(value, r'"(?:[^"\\]++|\\.)*+"|[^\[\]{}"]++', '')"""
-    return f"(2 * length(translate({bare}, ']}}', '')) - length({bare}))"
-
-
-def _unbalanced(spark: SparkSession, files: Sequence[StoredFile]) -> list[StoredFile]:
-    """The documents whose brackets do not add up, as when they break off. None is loaded whole to find out."""
-    if not files:
-        return []
-    level = dict(read_lines(spark, files).groupBy(INPUT).agg(*named(level=f"sum({_level_change()})")).collect())
-    return [file for file in files if level[file.file_key] != 0]
-
-
-def _documents(spark: SparkSession, files: Sequence[StoredFile], brackets: str, split_above: int) -> DataFrame:
-    """The files as JSON texts in ``value``: small ones whole, large ones as many documents of the same layout."""
-    large = [file for file in files if file.file_size > split_above]
-    documents, divided = [], set()
-    if large:
-        members = materialize(_members(spark, large, brackets), "json-members")
-        divided = _cleanly_divided(members)
-        names = literal_rows(spark, [(key,) for key in divided], f"{_FILE} string")
-        wrapped = f"concat('{brackets[0]}', members, '{brackets[1]}') AS value"
-        documents.append(members.join(names, INPUT, "left_semi").selectExpr(_FILE, wrapped))
-    if whole := [file for file in files if file.file_key not in divided]:
-        documents.append(scan(spark, spark.read.format("text").option("wholetext", True), whole))
-    return stack(documents)
-
+def documents(
+    spark: SparkSession, files: Sequence[StoredFile], opener: str, split_above: int, block_bytes: int
+) -> DataFrame:
+    """Files of one layout as JSON texts in ``value``: small ones whole, large ones as many documents of that layout.
 
-def _members(spark: SparkSession, files: Sequence[StoredFile], brackets: str) -> DataFrame:
-    """Runs of whole top-level members, without the document's own brackets and without a closing comma."""
-    body = f"btrim(substr(value, 1 + int(opens), length(value) - int(opens) - int(closes)), {_SPACE})"
-    return (
-        join_lines(numbered_lines(spark, files), _level_change(), "{level} <= 1")
-        .selectExpr(_FILE, "position", f"btrim(value, {_SPACE}) AS value", f"{_level_change()} AS change")
-        .selectExpr(
-            "*",
-            f"change = 1 AND startswith(value, '{brackets[0]}') AS opens",
-            f"change = -1 AND endswith(value, '{brackets[1]}') AS closes",
-        )
-        .where("value != ''")
-        .selectExpr("*", f"{body} AS body", "length(body) > 1 AND endswith(body, ',') AS continues")
-        .selectExpr(
-            _FILE, "position", "opens", "closes", "continues", "left(body, length(body) - int(continues)) AS members"
-        )
+    A file is valid if and only if all its texts are. Where one starts amid the cells of a field, its first field has
+    no name, and ``resumed`` says which it is.
+    """
+    texts = []
+    if small := [file for file in files if file.file_size <= split_above]:
+        texts.append(read_whole(spark, small).selectExpr("*", "string(NULL) AS resumed"))
+    if large := [file for file in files if file.file_size > split_above]:
+        if opener == "[":
+            pieces = _enclosed(read_pieces(spark, large, _Grammar(1), block_bytes), ["["], ["]"])
+            texts.append(pieces.selectExpr("*", "string(NULL) AS resumed"))
+        else:
+            pieces = _enclosed(read_pieces(spark, large, _Grammar(2), block_bytes), ["{", '{"":{'], ["}", "}}"])
+            texts.append(_with_resumed_field(pieces))
+    return stack(texts)
+
+
+def _enclosed(pieces: DataFrame, openings: Sequence[str], closings: Sequence[str]) -> DataFrame:
+    """Give each piece the brackets that its ends lack, by their depth. A cut next to no member spoils the piece."""
+    opening, closing = (f"array('', {', '.join(map(literal, brackets))})" for brackets in (openings, closings))
+    lacks_member = """members = '' OR start_depth > 0 AND (startswith(members, ']') OR startswith(members, '}'))
+        OR end_depth > 0 AND (endswith(members, '[') OR endswith(members, '{'))"""
+    members = f"btrim(string(substr(binary(value), 1, octet_length(value) - int(end_depth > 0))), {_SPACE})"
+    return pieces.selectExpr("* EXCEPT (value)", f"{members} AS members").selectExpr(
+        "* EXCEPT (members)",
+        f"if({lacks_member}, '', concat({opening}[start_depth], members, {closing}[end_depth])) AS value",
     )
 
 
-def _cleanly_divided(members: DataFrame) -> set[str]:
-    """The files that are exactly: a bracket, runs of members with one comma after all but the last, a bracket.
-
-    Such a document is valid if and only if each run is. Any other is left to be parsed whole.
-    """
-    last_run = "members != '' AND NOT continues"
-    is_clean = (
-        "count_if(opens) = 1 AND min_by(opens, position) AND count_if(closes) = 1 AND max_by(closes, position)"
-        f" AND count_if({last_run}) = 1 AND max_by({last_run}, position) FILTER (WHERE members != '')"
-    )
-    return {row[INPUT] for row in members.groupBy(INPUT).agg(*named(is_clean=is_clean)).where("is_clean").collect()}
+def _with_resumed_field(pieces: DataFrame) -> DataFrame:
+    begun = "if(size(names) > int(start_depth = 2), element_at(names, -1), NULL)"
+    earlier = f"PARTITION BY {_FILE} ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    latest = f"last({begun}, true) OVER ({earlier})"
+    names = pieces.selectExpr(_FILE, "position", "start_depth", "json_object_keys(value) AS names")
+    resumed = names.selectExpr(_FILE, "position", f"if(start_depth = 2, {latest}, NULL) AS resumed")
+    return pieces.join(resumed, [INPUT, "position"])
 
 
-def _parse(documents: DataFrame, shape: str) -> DataFrame:
+def _parse(texts: DataFrame, shape: str) -> DataFrame:
     """Each text as ``content`` of the given type, or with a fault.
 
     The parser ignores whatever follows a complete value, so the text is embedded as the only element of an
     array, in an object whose last field is reached only if nothing follows.
     """
-    embedded = r"""concat('{"content":[', trim(LEADING '\ufeff' FROM value), '],"complete":true}')"""
+    as_written = f"""regexp_replace(value, {literal(_NEXT_RESPELLED)}, '$1"$2"')"""
+    embedded = f"""concat('{{"content":[', {as_written}, '],"complete":true}}')"""
     parsed = f"from_json({embedded}, 'content array<{shape}>, complete boolean, broken string', {_STRICT})"
     is_valid = "complete AND broken IS NULL AND size(content) = 1"
-    return documents.selectExpr(_FILE, f"inline_outer(array({parsed}))").selectExpr(
-        _FILE, f"if({is_valid}, content[0], NULL) AS content", f"if({is_valid}, NULL, '{INVALID}') AS {quoted(FAULT)}"
+    kept = (_FILE, "position", "resumed")
+    return texts.selectExpr(*kept, f"inline_outer(array({parsed}))").selectExpr(
+        *kept, f"if({is_valid}, content[0], NULL) AS content", f"if({is_valid}, NULL, '{INVALID}') AS {quoted(FAULT)}"
     )
 
 
@@ -136,11 +156,11 @@ def _field_name(field: str) -> str:
     return f"replace(lower({field}), ' ', '')"
 
 
-def _from_records(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _from_records(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = [f"get(cells, int(array_position(names, {literal(name)})) - 1) AS {quoted(name)}" for name in columns]
     names = f"transform(map_keys(record), field -> {_field_name('field')}) AS names"
     return (
-        _parse(documents, "array<map<string, string>>")
+        _parse(texts, "array<map<string, string>>")
         .selectExpr(_FILE, quoted(FAULT), "posexplode_outer(content) AS (record_no, record)")
         .where(f"record_no IS NOT NULL OR {quoted(FAULT)} IS NOT NULL")
         .selectExpr(_FILE, quoted(FAULT), names, "map_values(record) AS cells")
@@ -148,13 +168,14 @@ def _from_records(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _from_fields(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = {name: f"min_by(cell, field_no) FILTER (WHERE field = {literal(name)})" for name in columns}
+def _from_fields(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    values = {name: f"min_by(cell, position + field_no) FILTER (WHERE field = {literal(name)})" for name in columns}
+    written = "if(field_no = 0, coalesce(resumed, written), written)"
     return (
-        _parse(documents, "map<string, map<string, string>>")
-        .selectExpr(_FILE, quoted(FAULT), "posexplode_outer(content) AS (field_no, field, cells)")
-        .selectExpr(_FILE, quoted(FAULT), "field_no", f"{_field_name('field')} AS field", "cells")
-        .selectExpr(_FILE, quoted(FAULT), "field_no", "field", "explode_outer(cells) AS (record_no, cell)")
+        _parse(texts, "map<string, map<string, string>>")
+        .selectExpr("* EXCEPT (content)", "posexplode_outer(content) AS (field_no, written, cells)")
+        .selectExpr("*", f"{_field_name(written)} AS field")
+        .selectExpr(_FILE, quoted(FAULT), "position", "field_no", "field", "explode_outer(cells) AS (record_no, cell)")
         .where(f"record_no IS NOT NULL OR {quoted(FAULT)} IS NOT NULL")
         .groupBy("record_no", INPUT, FAULT)
         .agg(*named(**values))

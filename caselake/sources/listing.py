@@ -1,36 +1,40 @@
-"""Folders as tables of files.
+"""Folders as tables of files, and scans of chosen files, whatever their names.
 
-Like every Spark file source, the listings leave out empty files and names that start with ``_`` or ``.``.
+Spark's own file sources pass over empty files and names that start with ``_`` or ``.``. A delivery must never be lost
+to its name, so folders are listed through the session's file system, and such files are read under an alias.
 """
 
-import hashlib
 import re
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 from typing import NamedTuple
-from urllib.parse import quote, unquote
 
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
-from caselake.functions.paths import after_prefix
-from caselake.functions.times import as_utc
-from caselake.sources.literals import literal_rows, with_mapped
+from caselake.functions.paths import unescaped
+from caselake.session import in_parallel
+from caselake.sources.literals import with_mapped
 from caselake.storage.location import Location, exact_path
+from caselake.storage.scratch import spooled_rows
 
 # Jobs take their files this many at a time. That bounds every list of paths that is collected or broadcast,
 # and the work that a stop can undo.
 FILES_PER_BATCH = 2_000
 
-# Larger files are hashed piece by piece instead of being loaded whole.
-HASH_IN_MEMORY_BYTES = 128 * 2**20
-
 # Says which file, table or sheet a row came from. Normalized source columns have no spaces, so none clashes.
 INPUT = "input name"
 
-# The fixed schema of Spark's binary file source.
-BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+LISTING = "file_key string, file_size bigint, last_modified timestamp_ntz, file_url string, file_etag string"
+
+_ALIASES = "viewfs://aliases-"
+_SCANNED = "_metadata.file_path"
+_ALIAS_PARTS = f"r'^{_ALIASES}[0-9a-f]+/([0-9a-f]+)[^/]*(.*)'"
+# For a row that ``load_files`` has read: the true URL of its file.
+FILE_URL = f"""if(startswith({_SCANNED}, '{_ALIASES}'),
+    concat(string(unhex(regexp_extract({_SCANNED}, {_ALIAS_PARTS}, 1))),
+           {unescaped(f"regexp_extract({_SCANNED}, {_ALIAS_PARTS}, 2)")}),
+    {unescaped(_SCANNED)})"""
 
 
 class StoredFile(NamedTuple):
@@ -38,79 +42,93 @@ class StoredFile(NamedTuple):
 
     file_key: str
     file_size: int
-    file_uri: str
-
-    @property
-    def url(self) -> str:
-        return unquote(self.file_uri)
+    file_url: str
 
 
 def stored_files(rows: Iterable[Row]) -> list[StoredFile]:
-    return [StoredFile(row.file_key, row.file_size, row.file_uri) for row in rows]
+    return [StoredFile(row.file_key, row.file_size, row.file_url) for row in rows]
 
 
-def in_batches(files: DataFrame, size: int = FILES_PER_BATCH) -> Iterator[list[Row]]:
-    """The rows of a listing in lists of at most ``size``, fetched as they are needed."""
-    rows = files.toLocalIterator()
-    while batch := list(islice(rows, size)):
-        yield batch
+def each_row(files: DataFrame) -> Iterator[Row]:
+    """The rows of a listing. A long one is fetched as it is needed."""
+    first = files.take(FILES_PER_BATCH + 1)
+    return iter(first) if len(first) <= FILES_PER_BATCH else files.toLocalIterator()
 
 
-def with_uri(files: DataFrame) -> DataFrame:
-    """Add each row's ``file_uri`` to a file scan."""
-    return files.selectExpr("*", "_metadata.file_path AS file_uri")
+def in_batches(files: DataFrame, size: int = FILES_PER_BATCH) -> Iterator[Sequence[Row]]:
+    """The rows of a listing, at most ``size`` at a time."""
+    return batched(each_row(files), size)
 
 
-def describe(root: Location) -> list[str]:
-    """The listing's columns, as expressions over Spark's binary file source after ``with_uri``."""
-    return [
-        f"{after_prefix('path', root.url + '/')} AS file_key",
-        "length AS file_size",
-        f"{as_utc('modificationTime')} AS last_modified",
-        "file_uri",
-    ]
+def list_files(
+    root: Location,
+    prefixes: Iterable[str] = ("",),
+    skip: Callable[[str], object] = lambda key: False,
+    store_tags: bool = False,
+) -> DataFrame:
+    """The files whose keys below ``root`` start with one of the prefixes, at any depth. No content is read.
 
+    Args:
+        skip: Says by their keys which files and whole folders to leave out.
+        store_tags: Fill ``file_etag`` with the store's own tag or checksum. It stays null where there is none.
+    """
 
-def list_files(root: Location, prefixes: Iterable[str] = ("",)) -> DataFrame:
-    """The files at any depth below the prefixes, by their keys below ``root``. No content is read.
+    def inside(prefix: str) -> list[tuple]:
+        folder, slash, start = prefix.rpartition("/")
+        entries = (entry for entry in (root / folder).entries(store_tags) if entry.name.startswith(start))
+        return [(key, entry) for entry in entries if not skip(key := folder + slash + entry.name)]
 
-    A prefix that does not exist has no files.
-    """
-    return _binary_files(root, prefixes).selectExpr(*describe(root))
+    def walk(waiting: list[str]) -> Iterator[tuple]:
+        while waiting:
+            found = in_parallel(root.spark, inside, waiting[-FILES_PER_BATCH:])
+            del waiting[-FILES_PER_BATCH:]
+            for key, entry in (pair for of_folder in found for pair in of_folder):
+                if entry.is_folder:
+                    waiting.append(key + "/")
+                else:
+                    yield key, entry.size, entry.modified, f"{root.url}/{key}", entry.tag
 
+    return spooled_rows(root.spark, walk(list(prefixes)), LISTING)
 
-def inventory(root: Location, prefixes: Iterable[str] = ("",), in_memory: int = HASH_IN_MEMORY_BYTES) -> DataFrame:
-    """Like ``list_files``, with the MD5 of each file's bytes as ``file_etag``. Executors do the hashing."""
-    files = _binary_files(root, prefixes)
-    tagged = files.where(f"length <= {in_memory}").selectExpr(*describe(root), "md5(content) AS file_etag")
-    large = files.where(f"length > {in_memory}").selectExpr(*describe(root))
-    if large.count():
-        tagged = tagged.union(large.withColumn("file_etag", _streamed_md5("file_uri")))
-    return tagged.select("file_key", "file_size", "file_etag", "last_modified")
 
+def load_files(spark: SparkSession, reader: DataFrameReader, urls: Sequence[str]) -> DataFrame:
+    """Read exactly these files or folders in one scan. ``FILE_URL`` tells where a row came from."""
+    return _load(spark, reader, urls, as_stored=False)[0]
 
-def scan(spark: SparkSession, reader: DataFrameReader, files: Sequence[StoredFile], *extra: str) -> DataFrame:
-    """Read one batch of files in a single scan, with each row's file key in the column ``INPUT``."""
-    rows = with_uri(reader.load([exact_path(file.url) for file in files])).selectExpr("*", *extra)
-    keys = {file.file_uri: file.file_key for file in files}
-    return with_mapped(rows, "file_uri", keys, INPUT, "string").drop("file_uri")
 
+def scan(
+    spark: SparkSession, reader: DataFrameReader, files: Sequence[StoredFile], *extra: str, as_stored: bool = False
+) -> DataFrame:
+    """Read one batch of files in a single scan, with each row's file key in the column ``INPUT``.
 
-def _binary_files(root: Location, prefixes: Iterable[str]) -> DataFrame:
-    present = [(root / prefix).exact for prefix in prefixes if (root / prefix).exists()]
-    if not present:
-        return literal_rows(root.spark, [], f"{BINARY_FILE}, file_uri string")
-    reader = root.spark.read.format("binaryFile").options(recursiveFileLookup=True, ignoreMissingFiles=True)
-    return with_uri(reader.load(present))
+    Args:
+        as_stored: Do not decompress the files, whatever their endings suggest.
+    """
+    rows, paths = _load(spark, reader, [file.file_url for file in files], as_stored)
+    keys = {Location.uri_of(spark, path): file.file_key for path, file in zip(paths, files)}
+    rows = rows.selectExpr("*", *extra, f"{_SCANNED} AS file_uri")
+    return with_mapped(rows, "file_uri", keys, INPUT, "string").drop("file_uri")
 
 
-def _streamed_md5(uri_column: str) -> Column:
-    def md5_of(uri: str) -> str:
-        system, path = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="%/:@"))
-        digest = hashlib.md5(usedforsecurity=False)
-        with system.open_input_stream(path, compression=None) as stream:
-            while piece := stream.read(8 * 2**20):
-                digest.update(piece)
-        return digest.hexdigest()
+def _load(
+    spark: SparkSession, reader: DataFrameReader, urls: Sequence[str], as_stored: bool
+) -> tuple[DataFrame, list[str]]:
+    """The scan, and the path under which it knows each URL.
 
-    return F.udf(md5_of, "string", useArrow=True)(uri_column)
+    An alias is a link in a Hadoop view file system that exists only in this scan's options. Nothing is copied: the
+    executors follow the link with the session's own file system and credentials.
+    """
+    view = f"{_ALIASES}{uuid.uuid4().hex}"
+    paths, links = [], {}
+    for url in urls:
+        name = url.rpartition("/")[2]
+        if as_stored or name.startswith(("_", ".")) or name.endswith("._COPYING_"):
+            ending = "" if as_stored else re.search(r"(\.[A-Za-z0-9]+)?\Z", name)[0]
+            alias = f"/{Location(spark, url).url.encode().hex()}{ending}"
+            target = Location.uri_of(spark, Location(spark, url).url)
+            links[f"fs.viewfs.mounttable.{view.removeprefix('viewfs://')}.link.{alias}"] = target
+            url = view + alias
+        paths.append(url)
+    if links:
+        links |= {"fs.viewfs.impl.disable.cache": "true", "fs.viewfs.enable.inner.cache": "false"}
+    return reader.options(**links).load([exact_path(path) for path in paths]), paths

@@ -5,7 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from caselake.operators.conform import unique_names
-from caselake.sources.csv_files import positional_schema, read_header, without_returns
+from caselake.sources.blocks import read_whole
+from caselake.sources.csv_files import split_record, split_records
+from caselake.sources.listing import StoredFile
 from caselake.storage.location import Location
 
 
@@ -23,9 +25,7 @@ def grid_to_table(grid: DataFrame, min_width: int = 0, reserved: Collection[str]
 
 
 def read_sheet_export(spark: SparkSession, path: str) -> DataFrame:
-    """The grid of a worksheet that was saved as one CSV file."""
-    file = Location(spark, path)
-    header = read_header(file)
-    schema = positional_schema(len(header.fields))
-    rows = spark.read.csv(file.exact, schema, escape='"', multiLine=True, lineSep=header.line_end)
-    return without_returns(rows).selectExpr("monotonically_increasing_id() AS row_no", "array(*) AS cells")
+    """The grid of a worksheet that was saved as one CSV file. Rows keep all their cells, and blank rows stay."""
+    text = read_whole(spark, [StoredFile("sheet", 0, Location(spark, path).url)])
+    rows = text.selectExpr(f"posexplode({split_records('value', keep_empty=True)}) AS (row_no, record)")
+    return rows.selectExpr("bigint(row_no) AS row_no", f"{split_record('record')} AS cells")

@@ -6,6 +6,7 @@ that many tasks can write one large input; single files that other tools put the
 
 import io
 import json
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -16,16 +17,21 @@ from pyspark.sql.types import StructType
 
 from caselake.feeds import Feed
 from caselake.functions.expressions import ddl, named, quoted
-from caselake.functions.paths import unescaped
+from caselake.functions.paths import has_suffix
 from caselake.operators.conform import FAULT, LOAD_TIME
+from caselake.operators.stack import stack
 from caselake.session import in_parallel
-from caselake.sources.listing import INPUT, inventory, list_files
+from caselake.sources.content_tags import with_content_tags
+from caselake.sources.listing import FILE_URL, INPUT, in_batches, list_files, load_files
 from caselake.sources.literals import literal_rows, with_mapped
-from caselake.storage.location import Location, exact_path
+from caselake.storage.location import UNFINISHED, Location
 from caselake.storage.scratch import scratch_folder
 
 _SUFFIX = ".parquet"
 _STEMS = "_stems.json"
+_HEADER = "_header.json"
+# What is no landed data: writes in progress, and the markers and notes inside an output.
+_BOOKKEEPING = re.compile(rf"(?:^|/)(?:{UNFINISHED})\Z|(?i:\.parquet)/[_.]")
 _ANY_CASE_GLOB = "*.[pP][aA][rR][qQ][uU][eE][tT]"
 _OBJECT_KEY = r"regexp_replace(file_key, r'(?is)(?<=\.parquet)/.*', '') AS object_key"
 
@@ -48,18 +54,22 @@ class Lake:
     def output(self, feed: Feed, stem: str) -> Location:
         return self.root / f"{feed.prefix}{stem}{_SUFFIX}"
 
+    def files(self, prefixes: Iterable[str], store_tags: bool = False) -> DataFrame:
+        """The listing of the prefixes, with the ``object_key`` of the output that each file is, or is part of."""
+        return list_files(self.root, prefixes, _BOOKKEEPING.search, store_tags).selectExpr("*", _OBJECT_KEY)
+
     def objects(self, prefixes: Iterable[str]) -> DataFrame:
         """What lies below the prefixes, with the parts of an output counted as one object."""
-        files = list_files(self.root, prefixes).selectExpr("*", _OBJECT_KEY)
-        return files.groupBy("object_key").agg(*named(file_size="sum(file_size)", last_modified="max(last_modified)"))
-
-    def tagged_objects(self, prefixes: Iterable[str]) -> DataFrame:
-        """Like ``objects``, with a content tag that does not depend on the names of an output's parts."""
-        tag = "if(count(*) = 1, min(file_etag), md5(array_join(sort_array(collect_list(file_etag)), '')))"
-        summary = named(file_size="sum(file_size)", last_modified="max(last_modified)", file_etag=tag)
-        return inventory(self.root, prefixes).selectExpr("*", _OBJECT_KEY).groupBy("object_key").agg(*summary)
-
-    def land(self, feed: Feed, rows: DataFrame, stems: Mapping[str, str], refresh: bool = False) -> dict[str, Landing]:
+        return objects_of(self.files(prefixes))
+
+    def land(
+        self,
+        feed: Feed,
+        rows: DataFrame,
+        stems: Mapping[str, str],
+        refresh: bool = False,
+        headers: Mapping[str, Sequence[str]] | None = None,
+    ) -> dict[str, Landing]:
         """Write one batch of inputs with a single job, and publish the sound ones.
 
         All rows go to a hidden folder first, from which each output is moved into place whole. So an input is
@@ -69,6 +79,7 @@ class Lake:
             rows: The records, with their input's name in ``INPUT``. A non-null ``FAULT`` rejects that input.
             stems: The output stem of every input, including those without records.
             refresh: Move an existing output to ``superseded/`` instead of failing.
+            headers: Inputs' own column names, which ``source_header`` gives back. The rows have those of the batch.
         """
         numbers = {name: number for number, name in enumerate(stems)}
         with (self.root / feed.prefix).staging() as staging:
@@ -79,11 +90,11 @@ class Lake:
                 landing = written.get(numbers[name], Landing(0))
                 if landing.fault:
                     return Landing(0, landing.fault)
-                if stems[name].startswith(("_", ".")):
-                    return Landing(0, "name would be hidden")
                 staged, output = _staged(staging, numbers[name]), self.output(feed, stems[name])
                 if not landing.rows:
                     (staged / f"part-empty{_SUFFIX}").create(_empty_parquet(rows.drop(INPUT, FAULT).schema))
+                if headers:
+                    (staged / _HEADER).create(json.dumps(headers[name]))
                 if refresh:
                     output.set_aside(self.root)
                 self._move(staged, output)
@@ -112,13 +123,35 @@ class Lake:
                         self.output(feed, stem).set_aside(self.root)
                 (staging / _STEMS).move_to(staging / "_recovered")
 
-    def read(self, feed: Feed) -> DataFrame:
-        """Everything landed for a feed, in its declared columns, with each row's ``source_stem``."""
-        columns = {**feed.landed_columns, LOAD_TIME: "timestamp_ntz"}
-        folder = self.root / feed.prefix
-        if not folder.exists():
+    def read(self, feed: Feed, declared: Mapping[str, str] | None = None) -> DataFrame:
+        """Everything landed for a feed, in its own or the ``declared`` columns, with each row's ``source_stem``."""
+        declared = declared or feed.landed_columns
+        columns = {**declared, LOAD_TIME: "timestamp_ntz"}
+        outputs = self.objects([feed.prefix]).where(f"file_size > 0 AND {has_suffix('object_key', _SUFFIX)}")
+        batches = ([self.url + output.object_key for output in batch] for batch in in_batches(outputs))
+        scans = [read_outputs(self.spark, urls, columns if declared else None) for urls in batches]
+        if not scans:
             return literal_rows(self.spark, [], ddl({**columns, "source_stem": "string"}))
-        return read_outputs(self.spark, [folder.url], columns if feed.landed_columns else None).drop("source_file")
+        return stack(scans, fill_missing=True).drop("source_file")
+
+
+def objects_of(files: DataFrame, **more: str) -> DataFrame:
+    """One row per ``object_key`` of a lake's files, with any more aggregates of its parts."""
+    summary = named(file_size="sum(file_size)", last_modified="max(last_modified)", **more)
+    return files.groupBy("object_key").agg(*summary)
+
+
+def tagged_objects_of(files: DataFrame) -> DataFrame:
+    """Like ``objects_of``, with a content tag that does not depend on the names of an output's parts."""
+    tag = "if(count(*) = 1, min(file_etag), md5(array_join(sort_array(collect_list(file_etag)), '')))"
+    return objects_of(with_content_tags(files), file_etag=tag)
+
+
+def source_header(output: Location) -> tuple[str, ...]:
+    """The column names of the input behind an output, in its order; failing that, those of the output itself."""
+    if (output / _HEADER).exists():
+        return tuple(json.loads((output / _HEADER).read_bytes()))
+    return tuple(read_outputs(output.spark, [output.url]).drop("source_stem", "source_file").columns)
 
 
 def _write_inputs(rows: DataFrame, staging: Location) -> dict[int, Landing]:
@@ -143,18 +176,19 @@ def _empty_parquet(schema: StructType) -> bytes:
 
 
 def read_outputs(spark: SparkSession, urls: Sequence[str], columns: Mapping[str, str] | None = None) -> DataFrame:
-    """The rows of the given outputs, or of those in the given folders, in one scan.
+    """The rows of the given outputs, in one scan.
 
     Each row carries its output's ``source_stem`` and URL, ``source_file``. Without ``columns``, the result has
     every column that any of the files has. A file that is gone fails the read.
     """
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=_ANY_CASE_GLOB, ignoreMissingFiles=False)
     reader = reader.schema(ddl(columns)) if columns else reader.option("mergeSchema", True)
-    rows = reader.parquet(*map(exact_path, urls))
-    folder = "left(_metadata.file_path, length(_metadata.file_path) - length(_metadata.file_name) - 1)"
-    output = rf"if(right({folder}, {len(_SUFFIX)}) RLIKE r'(?i)\.parquet', {folder}, _metadata.file_path)"
+    rows = load_files(spark, reader.format("parquet"), urls)
+    folder = "left(`file url`, length(`file url`) - length(substring_index(`file url`, '/', -1)) - 1)"
+    output = f"if(lower(right({folder}, {len(_SUFFIX)})) = '{_SUFFIX}', {folder}, `file url`)"
     name = "substring_index(`output url`, '/', -1)"
-    return rows.selectExpr("*", f"{unescaped(output)} AS `output url`").selectExpr(
+    located = rows.selectExpr("*", f"{FILE_URL} AS `file url`")
+    return located.selectExpr("*", f"{output} AS `output url`").selectExpr(
         *[quoted(column) for column in rows.columns if column not in ("source_stem", "source_file")],
         f"left({name}, length({name}) - {len(_SUFFIX)}) AS source_stem",
         "`output url` AS source_file",

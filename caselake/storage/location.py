@@ -5,13 +5,29 @@ from __future__ import annotations
 import copy
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from datetime import datetime, timedelta
 from functools import lru_cache
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 _STAGING = "_staging-"
+_DRAFT = "_draft-"
+
+# The names of the folders and files that are still being written, by this library or by Spark.
+UNFINISHED = rf"(?:{_STAGING}|{_DRAFT})[^/.]+|_temporary"
+
+
+class Entry(NamedTuple):
+    """Something inside a folder. A file has a size, a modified time in UTC and perhaps the store's content tag."""
+
+    name: str
+    is_folder: bool
+    size: int = 0
+    modified: datetime | None = None
+    tag: str | None = None
 
 
 def exact_path(path: str) -> str:
@@ -24,6 +40,14 @@ def _hadoop(spark: SparkSession) -> tuple:
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsparkSession.sessionState().newHadoopConf()
 
 
+def _entry(status, tag_of: Callable | None) -> Entry:
+    name = status.getPath().getName()
+    if status.isDirectory():
+        return Entry(name, True)
+    modified = datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
+    return Entry(name, False, status.getLen(), modified, tag_of and tag_of(status))
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop settings and credentials.
 
@@ -45,6 +69,11 @@ class Location:
     def __str__(self) -> str:
         return self.url
 
+    @staticmethod
+    def uri_of(spark: SparkSession, url: str) -> str:
+        """A full URL in the percent-encoded form in which Spark's scans report it."""
+        return _hadoop(spark)[0](url).toUri().toString()
+
     @property
     def exact(self) -> str:
         """This path as Spark's readers need it."""
@@ -63,6 +92,25 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def entries(self, with_tags: bool = False) -> list[Entry]:
+        """Everything directly inside this folder, whatever its name or size; nothing if it is no folder."""
+        if not self._system.isDirectory(self._path):
+            return []
+        tag_of = self._tag_reader() if with_tags else None
+        return [_entry(status, tag_of) for status in self._system.listStatus(self._path)]
+
+    def entry(self) -> Entry | None:
+        """What is at this path, if anything."""
+        return _entry(self._system.getFileStatus(self._path), None) if self.exists() else None
+
+    def _tag_reader(self) -> Callable | None:
+        """How to get a content tag from a file's status without reading it, if the store has a way."""
+        if self._system.hasPathCapability(self._path, "fs.capability.etags.available"):
+            return lambda status: status.getEtag()
+        if self._system.hasPathCapability(self._path, "fs.capability.paths.checksums"):
+            return lambda status: (checksum := self._system.getFileChecksum(status.getPath())) and checksum.toString()
+        return None
+
     def read_bytes(self, at_most: int = 2**31 - 1) -> bytes:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readNBytes(at_most))
@@ -70,7 +118,7 @@ class Location:
     def create(self, content: str | bytes) -> None:
         """Write a new file that readers see either complete or not at all."""
         draft = copy.copy(self)
-        draft.url = f"{self.url.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        draft.url = f"{self.url.rpartition('/')[0]}/{_DRAFT}{uuid.uuid4().hex}"
         with closing(self._system.create(draft._path, False)) as stream:
             stream.write(content.encode() if isinstance(content, str) else content)
         draft.move_to(self)

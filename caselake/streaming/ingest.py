@@ -1,5 +1,7 @@
 """Taking in calls as they arrive: landing their files, and passing each record on once."""
 
+import json
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -7,10 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caselake.operators.conform import LOAD_TIME, stamp_load_time
 from caselake.sources.feed_sources import CallLogFiles
-from caselake.sources.listing import BINARY_FILE, FILES_PER_BATCH, INPUT, describe, with_uri
+from caselake.sources.listing import FILES_PER_BATCH, INPUT, StoredFile, in_batches
+from caselake.storage.location import Location
+from caselake.storage.scratch import temporary_results
 from caselake.storage.table import Notes, Table
 from caselake.streaming.runner import Runner, arriving_files
 
+_NOTICE = "file_key string, file_size bigint, file_url string"
+
 # What makes two rows the same call record, whichever file or load they came in.
 CALL_RECORD = (
     "call_id",
@@ -28,20 +34,38 @@ def ingest_call_logs(
 ) -> StreamingQuery:
     """Conform each arriving call-log file and append it to ``landing`` exactly once.
 
-    The stream carries only the files' names, because a CSV stream needs one header for all files. Each batch
-    of files is then read like those of the daily extract.
+    The stream carries notices that name new files, because Spark's own file stream needs one header for all files
+    and passes over some names. Each notice's files are then read like those of the daily extract.
     """
     landing.create({**source.feed.landed_columns, LOAD_TIME: "timestamp_ntz", "file_key": "string"})
-    arrivals = arriving_files(source.root / source.prefix, "binaryFile", BINARY_FILE, files_per_batch)
-    files = with_uri(arrivals).selectExpr(*describe(source.root))
+    notices = landing.location / "notices"
+    _announce(source, notices, files_per_batch)
+    stream = arriving_files(notices, "json", _NOTICE, files_per_batch=1)
+    if runner.interval:
+        # A tick for every trigger, so that the source is looked at even while no notice is waiting.
+        ticks = source.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        stream = stream.unionByName(ticks.selectExpr("string(NULL) AS file_key"), allowMissingColumns=True)
 
     def land(batch: DataFrame, receipt: Notes) -> None:
-        arrived = batch.collect()
+        arrived = batch.dropna().collect()
         if arrived and not landing.has(receipt):
-            rows = stamp_load_time(source.read(arrived), datetime.now(UTC).replace(tzinfo=None))
-            landing.append(rows.withColumnRenamed(INPUT, "file_key"), receipt)
+            with temporary_results(source.spark):
+                rows = stamp_load_time(source.read(arrived), datetime.now(UTC).replace(tzinfo=None))
+                landing.append(rows.withColumnRenamed(INPUT, "file_key"), receipt)
+        if runner.interval:
+            _announce(source, notices, files_per_batch)
+
+    return runner.for_each_batch(stream, land)
+
 
-    return runner.for_each_batch(files.where(source.is_input("file_key")), land)
+def _announce(source: CallLogFiles, notices: Location, files_per_batch: int) -> None:
+    """Write notices for the source's files that none names yet. A notice appears whole or not at all."""
+    with temporary_results(source.spark):
+        files = source.inputs().select(*StoredFile._fields)
+        if notices.exists():
+            files = files.join(source.spark.read.json(notices.exact, _NOTICE), "file_key", "left_anti")
+        for batch in in_batches(files, files_per_batch):
+            (notices / f"{uuid.uuid4().hex}.json").create("\n".join(json.dumps(file.asDict()) for file in batch))
 
 
 def deduplicate_calls(calls: DataFrame, output_dir: object, runner: Runner) -> StreamingQuery:

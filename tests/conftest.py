@@ -25,14 +25,20 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+def sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of the sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -53,8 +59,8 @@ def no_broadcast(spark) -> Iterator[None]:
 
 @pytest.fixture
 def tiny_splits(spark) -> Iterator[None]:
-    """Read files in splits of a few lines, as if they were very large."""
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.openCostInBytes": "0"}):
+    """Read files in about thirty splits per scan, as if they were very large."""
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "30", "spark.sql.files.openCostInBytes": "0"}):
         yield
 
 

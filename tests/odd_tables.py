@@ -44,7 +44,7 @@ TIMES = [
 LOAD_TIMES = [
     *(PERIOD_START + timedelta(days) for days in (-12, -5, -1, 0, 6)), REPORT_TIME - timedelta(1)
 ] * 2 + [None]
-STEMS = ["day 1", "day+2", "it's", "día%20[3]", "a.parquet"]
+STEMS = ["day 1", "day+2", "it's", "día%20[3]", "a.parquet", "_b", ".c"]
 GOOD_TIME_TEXTS = ["2026-01-20", "01/21/2026", "2026-03-08 02:30:01.123999", "12/31/2025T23:59:59", ""]
 BAD_TIME_TEXTS = ["2026-02-30", "13/01/2026", "2026-01-20 24:00:00", "2026-1-2", " 2026-01-20", "soon"]
 
@@ -93,6 +93,10 @@ def _source_lines(pick: random.Random) -> list[tuple]:
             '"Call, Notes",callid,Call Logs Generation Date\r', "x,hot,soon\r", "y,K1,01/21/2026\r"
         ],
         "call logs/upper.CSV": ["callid", "1"],
+        "call logs/_b.csv": ["callid", "underscore"],
+        "call logs/_late/.c.csv": ["callid", "dot"],
+        "customers/.hidden.csv": ["customer_id", "C9"],
+        "social_medias/_s.json": ['[{"complaint_id": "underscore"}]'],
         "call logs/day 1.csv": [call_header],
         "customers/new.CSV": ["Customer ID,Name,Date Of Birth,Tier", *customers],
         "customers/bad.csv": ["customer_id,signup_date", "C1,2026-01-20", "C2,2026-02-30"],
@@ -145,6 +149,7 @@ def write_odd_tables(folder: Path, rows: int, seed: int = 7) -> str:
         tables[name] = drawn + drawn[::10]
     tables["raw_agents"] = [row for row in tables["raw_agents"] if row[0] != "1001.0"]
     tables["source_lines"] = _source_lines(pick)
+    tables["source_times"] = [("export", "at", *cell) for cell in enumerate([None, *GOOD_TIME_TEXTS, *BAD_TIME_TEXTS])]
     tables["agent_sheet"] = [(9, ["007", " Al ", "senior"]), (4, ["No.", "Name", "", "name"]), (5, [None] * 5), (7, [])]
     tables["webform_shards"] = [
         (
@@ -157,6 +162,7 @@ def write_odd_tables(folder: Path, rows: int, seed: int = 7) -> str:
         for schema, table, times in (
             ("intake", "forms 1", [*GOOD_TIME_TEXTS, None]),
             ("intake", "Forms2", GOOD_TIME_TEXTS + BAD_TIME_TEXTS[:1]),
+            ("intake", "_t2", GOOD_TIME_TEXTS),
             ("Intake", "forms 1", BAD_TIME_TEXTS),
         )
         for _ in range(20)

@@ -61,7 +61,8 @@ def test_written_records_are_read_back_exactly(spark, tmp_path, tiny_splits, spl
     }
     texts = {key: as_csv(["abc", *records, "abc"], line_end) for key, (records, line_end) in tables.items()}
     expected = [(key, *record) for key, (records, _) in tables.items() for record in [*records, "abc"]]
-    assert_rows(read_csv(spark, listed_files(spark, tmp_path, texts), split_above=split_above), expected)
+    files = listed_files(spark, tmp_path, texts)
+    assert_rows(read_csv(spark, files, split_above=split_above, block_bytes=40), expected)
 
 
 @pytest.mark.parametrize("split_above", [0, 2**30], ids=["split", "whole"])
@@ -77,6 +78,28 @@ def test_line_endings_may_differ_even_within_a_file(spark, tmp_path, split_above
     assert_rows(result, [(key, *record) for key in texts for record in records])
 
 
+@pytest.mark.parametrize("split_above", [0, 2**30], ids=["split", "whole"])
+def test_the_rows_do_not_depend_on_the_size_of_the_file(spark, tmp_path, split_above):
+    cases = {
+        "quoted return": ('a,b\n1,"x\r"\n', [("1", "x\r")]),
+        "return first": ('a,b\n"\r",y\n', [("\r", "y")]),
+        "spaces": ("a,b\n   \n1,x\n", [("   ", None), ("1", "x")]),
+        "mixed ends": ("\r\na,b\r\n1,x\n2,y\n3,z\r\n", [("1", "x"), ("2", "y"), ("3", "z")]),
+        "stray and spanning": ('\ufeffa,b\n5" disk,"x\ny"\n"q"r,s"', [('5" disk', "x\ny"), ("qr", 's"')]),
+        "spanning returns": ('a,b\r"x\ry",1\r2,z', [("x\ry", "1"), ("2", "z")]),
+        "never closed": ('a,b\n1,"x\n2,y\n', [("1", "x\n2,y\n")]),
+        "empty": ("", []),
+    }
+    files = listed_files(spark, tmp_path, {key: text for key, (text, _) in cases.items()})
+    expected = [(key, *record) for key, (_, records) in cases.items() for record in records]
+    assert_rows(read_csv(spark, files, split_above=split_above, block_bytes=1), expected)
+
+
+def test_a_header_of_any_length_binds(spark, tmp_path):
+    files = listed_files(spark, tmp_path, {"f": f"{'x' * 200 * 2**10},Call ID\n,7\n"})
+    assert_rows(read_csv(spark, files, ["callid"], keep_extra=False), [("f", "7")])
+
+
 def test_stray_quotes_do_not_join_the_lines_of_a_large_file(spark, tmp_path, tiny_splits):
     files = listed_files(spark, tmp_path, {"f": 'a,b\n1,5" disk\n2,plain\n3,8" disk\n'})
     assert_rows(read_csv(spark, files, split_above=0).select("b"), [('5" disk',), ("plain",), ('8" disk',)])

@@ -1,15 +1,20 @@
 """Whole days, through the command line and through ``run_day``."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from caselake.cli import main
-from caselake.plans import daily
+from caselake.feeds import CALL_LOGS, FEEDS
+from caselake.plans import daily, load
+from caselake.plans.bulk_load import as_raw
 from caselake.plans.extract import extract_feed
 from caselake.plans.load import Loader
 from caselake.sources.database import ExportedSchema
 from caselake.sources.feed_sources import WebformTables, file_sources
 from caselake.sources.literals import literal_rows
-from tests.builders import day, write_files
+from caselake.streaming import intake
+from tests.builders import day, raw_rows, write_files
 from tests.compare import assert_rows
 
 CALL_HEADER = "Call ID,Customer ID,Agent ID,Resolution Status\n"
@@ -43,6 +48,8 @@ def test_two_days_with_a_stop_in_the_second(spark, run_daily, tmp_path, lake, wa
     assert run_daily(day(1)) == 0
     assert_rows(warehouse.mart("dim_agents").read(), [("7", "Al", None, "North", day(1))])
     assert_rows(warehouse.mart("dim_customers").read().select("customer_id", "email"), [("C1", "a@x.test")])
+    other_session = spark.newSession()
+    assert other_session.table("analytics.fact_complaints").count() == 3
 
     write_files(tmp_path / "source", {"call logs/2.csv": CALL_HEADER + "K1,C1,7,Resolved\nK2,unknown,7,Blocked\n"})
     append = Loader.append
@@ -60,6 +67,8 @@ def test_two_days_with_a_stop_in_the_second(spark, run_daily, tmp_path, lake, wa
         warehouse.fact.read().select("complaint_id", "resolution_status", "load_timestamp"),
         [("K1", "Resolved", day(2)), ("K2", "Blocked", day(2)), ("S1", None, day(1)), ("W1", None, day(1))],
     )
+    assert_rows(other_session.table("analytics.fact_complaints"), warehouse.fact.read().collect())
+    assert [other_session.table(name).count() for name in ("analytics.dim_agents", "staging.stg_call_logs")] == [1, 3]
 
     assert main(["run", "status_transitions", f"--tables={warehouse.root}", f"--output={tmp_path}/moves"]) == 0
     assert_rows(spark.read.parquet(f"{tmp_path}/moves"), [("call", "Backlog", "Resolved", 1, 24.0)])
@@ -72,6 +81,32 @@ def test_a_failed_stage_ends_the_day(spark, tmp_path, lake, warehouse):
     outcomes = daily.run_day(file_sources(spark, tmp_path / "absent"), lake, warehouse, day(1))
     assert {stage: outcome.status for stage, outcome in outcomes.items()} == {"extract": "success", "load": "failed"}
     assert not warehouse.fact.exists()
+    with pytest.raises(RuntimeError, match="holds no files"):
+        outcomes["load"].or_raise()
+
+
+def test_feeds_with_history_need_not_deliver(spark, tmp_path, lake, warehouse):
+    for feed in FEEDS:
+        warehouse.raw(feed).replace(as_raw(feed, raw_rows(spark, feed)))
+    write_files(tmp_path / "source", {"call logs/1.csv": FIRST_DAY["call logs/1.csv"]})
+    daily.run_day(file_sources(spark, tmp_path / "source"), lake, warehouse, day(1))
+    assert_rows(warehouse.fact.read().select("complaint_id"), [("K1",)])
+
+
+@pytest.mark.parametrize("owner, step", [(load, "record_files"), (intake, "maintain_fact")])
+def test_deliveries_reach_the_fact_once_across_a_stop(spark, tmp_path, lake, warehouse, monkeypatch, owner, step):
+    places = [f"--source={tmp_path}/source", f"--lake={lake.root}", f"--warehouse={warehouse.root}"]
+    command = ["intake", *places, "--prefix=call_logs=calls/", "--folder=call_logs=phone"]
+    write_files(tmp_path / "source", {"calls/1.csv": CALL_HEADER + "K1,C1,7,Backlog\nK2,C1,7,Backlog\n"})
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(owner, step, Mock(side_effect=OSError("stopped")))
+        main([*command, f"--clock={day(1)}"])
+    write_files(tmp_path / "source", {"calls/2.csv": CALL_HEADER + "K1,C1,7,Resolved\n"})
+    assert main([*command, f"--clock={day(2)}"]) == 0
+    states = warehouse.fact.read().select("complaint_id", "resolution_status")
+    assert_rows(states, [("K1", "Resolved"), ("K2", "Backlog")])
+    arrived = spark.read.option("recursiveFileLookup", True).parquet(warehouse.arrivals.exact)
+    assert warehouse.raw(CALL_LOGS).read().count() == arrived.count() == 3
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):

@@ -3,12 +3,23 @@ from datetime import date
 
 import pytest
 
-from caselake.feeds import AGENTS, CALL_LOGS, CUSTOMERS
+from caselake.feeds import AGENTS, CALL_LOGS, CUSTOMERS, WEBFORMS
 from caselake.plans.extract import extract_feed, run_extract
+from caselake.plans.load import Loader
+from caselake.plans.salvage import quarantine_of, run_salvage
+from caselake.quality.profiles import profile_loaded_files
 from caselake.sources.database import ExportedSchema
-from caselake.sources.feed_sources import AgentSheet, CallLogFiles, CustomerFiles, WebformTables, file_sources
+from caselake.sources.feed_sources import (
+    AgentSheet,
+    CallLogFiles,
+    CustomerFiles,
+    SocialMediaFiles,
+    WebformTables,
+    file_sources,
+)
 from caselake.sources.literals import literal_rows
-from caselake.sources.sheet import read_sheet_export
+from caselake.sources.sheet import grid_to_table, read_sheet_export
+from caselake.storage.lake import Lake
 from caselake.storage.location import Location
 from tests.builders import day, snapshot, write_files
 from tests.compare import assert_rows
@@ -130,10 +141,75 @@ def test_a_failing_feed_does_not_stop_the_others(spark, source, lake):
     assert lake.read(CALL_LOGS).count() == 2
 
 
-def test_an_input_whose_output_nobody_would_see_is_rejected(spark, lake):
-    forms = literal_rows(spark, [("intake", "_old", 1)], "table_schema string, table_name string, column1 int")
-    report = extract_feed(WebformTables(ExportedSchema(forms, "intake")), lake, day(5))
-    assert_rows(report.select("status", "reason"), [("rejected", "name would be hidden")])
+def test_no_input_is_lost_to_its_name(spark, tmp_path, lake, warehouse):
+    names = {"_b": "call logs/_b.csv", ".c 5%": "call logs/.c 5%.csv", "d": "call logs/_late/d.csv"}
+    write_files(tmp_path, {"call logs/empty.csv": "", **{key: f"Call ID\n{stem}\n" for stem, key in names.items()}})
+    schema = "table_schema string, table_name string, column1 int, request_id string"
+    forms = WebformTables(ExportedSchema(literal_rows(spark, [("intake", "_t2", 1, "w")], schema), "intake"))
+    sources = [CallLogFiles(spark, tmp_path), forms]
+    inputs = [*names.values(), "call logs/empty.csv", "_t2"]
+    for status in ("landed", "skipped"):
+        report = run_extract(sources, lake, day(5)).report
+        assert_rows(report.select("input_name", "status"), [(name, status) for name in inputs])
+    assert_rows(lake.read(CALL_LOGS).select("callid", "source_stem"), zip(names, names))
+    Loader(lake, warehouse, day(5), [CALL_LOGS, WEBFORMS]).run()
+    assert_rows(warehouse.raw(CALL_LOGS).read().select("call_id", "source_stem"), zip(names, names))
+    entries = warehouse.ledger.read().where("table_name = 'webforms'").select("file_path", "rows_loaded")
+    assert_rows(entries, [(lake.output(WEBFORMS, "_t2").url, 1)])
+
+
+def test_rejected_inputs_are_salvaged_once_even_after_a_stop(spark, source, lake, tmp_path, monkeypatch):
+    land = Lake.land
+
+    def stop_after_the_quarantine(target, feed, rows, stems, *arguments, **options):
+        if target is lake and list(stems) == ["customers/bad.csv"]:
+            raise OSError("stopped")
+        return land(target, feed, rows, stems, *arguments, **options)
+
+    sources = [CustomerFiles(spark, source), SocialMediaFiles(spark, source)]
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(Lake, "land", stop_after_the_quarantine)
+        run_salvage(sources, lake, day(5))
+    accepted = snapshot(tmp_path / "the lake/raw_datas")
+    expected = [
+        ("customers", "customers/bad.csv", "salvaged", 1, 1, "signup_date"),
+        ("social_media", "social_medias/cut.json", "unreadable", 0, 0, None),
+    ]
+    for _ in range(2):
+        assert_rows(run_salvage(sources, lake, day(5)), expected)
+    assert accepted.items() < snapshot(tmp_path / "the lake/raw_datas").items()
+    assert_rows(lake.read(CUSTOMERS).select("customer_id", "signup_date"), [("007", None), ("1", date(2026, 1, 1))])
+    refused = quarantine_of(lake).read(CUSTOMERS, {"customer_id": "string", "signup_date": "string"})
+    assert_rows(refused, [("2", "2026-02-30", day(5), "bad")])
+
+
+def test_new_columns_widen_the_raw_table(spark, tmp_path, lake, warehouse):
+    source = CustomerFiles(spark, tmp_path / "source", prefix="exports", folder="everyone")
+    for files in (
+        {"exports/1.csv": "Customer ID,E_Mail,Email,\n1,first,second,unnamed\n"},
+        {
+            "exports_trial/2.csv": "customer_id,Tier.Name,Tier.Name,Date_Of_Birth\n2,gold,ignored,01/02/1990\n3,NA\n",
+            "exports/rejected.csv": "Signup_Date,Never\nsoon,x\n",
+        },
+    ):
+        write_files(tmp_path / "source", files)
+        extract_feed(source, lake, day(5))
+        Loader(lake, warehouse, day(5), [source.feed], new_columns=True).run()
+    assert (lake.root / "raw_datas").names() == ["everyone"]
+    stored = warehouse.raw(CUSTOMERS).read()
+    assert stored.columns[-2:] == ["manifest", "tier.name"]
+    assert_rows(
+        stored.select("customer_id", "email", "date_of_birth", "`tier.name`"),
+        [("1", "first", None, None), ("2", None, date(1990, 1, 2), "gold"), ("3", None, None, None)],
+    )
+    added = profile_loaded_files(warehouse, CUSTOMERS).where("added")
+    assert_rows(added, [("1", "tier.name", True, 1, 1, 0), ("2", "tier.name", True, 2, 1, 1)])
+
+
+def test_a_ragged_sheet_keeps_its_cells_and_blank_rows(spark, tmp_path):
+    write_files(tmp_path, {"_staff.csv": 'Id,Name,Years\r\n1,Al,3,North\r\n\r\n2,"B\no"\n'})
+    table = grid_to_table(read_sheet_export(spark, tmp_path / "_staff.csv"))
+    assert_rows(table, [("1", "Al", "3", "North"), ("", "", "", ""), ("2", "B\no", "", "")])
 
 
 def test_the_sheet_lands_once_as_written(spark, tmp_path, lake):

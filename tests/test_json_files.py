@@ -3,7 +3,7 @@ import json
 import pytest
 
 from caselake.operators.conform import FAULT
-from caselake.sources.json_files import read_json
+from caselake.sources.json_files import documents, read_json
 from caselake.sources.listing import INPUT
 from tests.builders import listed_files
 from tests.compare import assert_rows
@@ -38,6 +38,11 @@ INVALID = {
     "trailing field": json.dumps(RECORDS) + ', "more": 1',
     "trailing value": json.dumps(RECORDS) + ", []",
     "bad record": "[" + ",\n".join([*LINES, '{"Agent": oops}', *LINES]) + "]",
+    "doubled comma": "[" + ",,".join(LINES) + "]",
+    "leading comma": "[," + ",".join(LINES) + "]",
+    "comma at the end": json.dumps(RECORDS) + ",",
+    "comma after the cells": '{"Agent": {"0": 1,}}',
+    "bad number": '[{"Agent": 01.5}]',
     "single quotes": "[{'Agent': 1}]",
     "not a table": "[1,\n2]",
     "text": "hello",
@@ -45,9 +50,9 @@ INVALID = {
 }
 
 
-@pytest.fixture(params=[0, 2**30], ids=["split", "whole"])
+@pytest.fixture(params=[(0, 1), (0, 70), (2**30, 70)], ids=["at every comma", "split", "whole"])
 def read(request, spark, tmp_path, tiny_splits):
-    return lambda files: read_json(spark, listed_files(spark, tmp_path, files), ["postid", "agent"], request.param)
+    return lambda files: read_json(spark, listed_files(spark, tmp_path, files), ["postid", "agent"], *request.param)
 
 
 def test_layout_does_not_matter(read):
@@ -56,6 +61,24 @@ def test_layout_does_not_matter(read):
     assert_rows(result, [(name, *value, None) for name in VALID for value in values])
 
 
+def test_numbers_keep_their_spelling(read):
+    numbers = ["12345678.0", "1001.10", "-0", "-0.50", "1E3", "123456789012345678901234567890"]
+    records = "[" + ",".join(f'{{"Post ID": "at: 1.50 \\": 2.0", "Agent":\n{number}}}' for number in numbers) + "]"
+    cells = '{"Agent": {' + ",".join(f'"{index}":{number}' for index, number in enumerate(numbers)) + "}}"
+    expected = [(text, number) for text in ('at: 1.50 ": 2.0', None) for number in numbers]
+    assert_rows(read({"records": records, "cells": cells}).select("postid", "agent"), expected)
+
+
+@pytest.mark.parametrize("document", [RECORDS, BY_FIELD], ids=["records", "by field"])
+def test_one_long_line_is_parsed_in_small_pieces_by_several_tasks(spark, tmp_path, tiny_splits, document):
+    text = json.dumps(document)
+    pieces = documents(spark, listed_files(spark, tmp_path, {"f": text}), text[0], 0, 50)
+    longest, tasks = pieces.selectExpr("length(value) AS size", "spark_partition_id() AS task").selectExpr(
+        "max(size)", "count(DISTINCT task)"
+    ).first()
+    assert longest < 130 < len(text) / 5 and tasks > 1
+
+
 def test_invalid_documents_are_flagged(read):
     flagged = read({**INVALID, "sound": VALID["record per line"]}).where(f"`{FAULT}` IS NOT NULL")
     assert {row[INPUT] for row in flagged.collect()} == set(INVALID)

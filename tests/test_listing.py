@@ -4,11 +4,21 @@ from datetime import UTC, datetime
 
 import pytest
 
-from caselake.sources.listing import in_batches, inventory, list_files
+from caselake.sources.content_tags import inventory
+from caselake.sources.listing import in_batches, list_files
+from caselake.storage import scratch
 from tests.builders import write_files
 from tests.compare import assert_rows
 
-FILES = {"call logs/día [1].CSV": "é\n" * 10, "call logs/deep/100%+.gz": "not compressed\n", "top": "x"}
+FILES = {
+    "call logs/día [1].CSV": "é\n" * 10,
+    "call logs/deep/100%+.gz": "not compressed\n",
+    "top": "x",
+    "_late/.marked {1} 5%.json": "\ufeff[1,2,3]",
+    "_returns": "a\r\rb\r\n\n",
+    "upload._COPYING_": "no separator",
+    "empty": "",
+}
 
 
 @pytest.mark.parametrize("in_memory", [5, 2**20], ids=["streamed", "in memory"])
@@ -29,6 +39,12 @@ def test_a_missing_prefix_has_no_files(tmp_path, folder):
     assert inventory(folder / "absent").count() == 0
 
 
+def test_a_prefix_need_not_end_at_a_slash_and_a_long_listing_is_paged(tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(scratch, "ROWS_PER_PAGE", 2)
+    write_files(tmp_path, dict.fromkeys(["a/b/1", "a/b_trial/2", "a/b3", "a/c"], "x"))
+    assert_rows(list_files(folder, ["a/b"]).select("file_key"), [("a/b/1",), ("a/b_trial/2",), ("a/b3",)])
+
+
 def test_batches_hold_every_row_once(spark):
     batches = list(in_batches(spark.range(0, 7, 1, 2), 3))
     assert [[row.id for row in batch] for batch in batches] == [[0, 1, 2], [3, 4, 5], [6]]

@@ -6,16 +6,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from caselake.control.ledger import loaded_files
-from caselake.control.manifests import manifest_build, read_manifest
+from caselake.control.ledger import changed_files, loaded_files
+from caselake.control.manifests import manifest_build, read_manifest, write_manifests
 from caselake.feeds import AGENTS, CALL_LOGS, WEBFORMS
 from caselake.plans.bulk_load import load_manifest, load_prefix, replay_manifests
 from caselake.plans.load import Loader
 from caselake.plans.upkeep import compact
+from caselake.session import session_settings
 from caselake.sources.literals import literal_rows
 from caselake.sources.tables import MANIFEST_ENTRIES
+from caselake.storage.location import Location
 from caselake.storage.warehouse import Warehouse
-from tests.builders import day, write_files
+from tests.builders import day, snapshot, write_files
 from tests.compare import assert_rows
 
 
@@ -62,14 +64,40 @@ def test_new_and_changed_files_are_appended_once(land, loader, loaded_ids, wareh
     assert loaded_files(warehouse.ledger.read(), WEBFORMS).count() == 0
 
 
-def test_a_change_that_keeps_size_and_time_is_found_by_rehashing(land, loader, loaded_ids):
+def test_a_change_that_keeps_size_and_time_is_found(land, loader, loaded_ids):
     land("f.parquet", "a")
     loader().run()
     land("f.parquet", "b")
-    loader(rehash=True).run()
+    loader().run()
     assert loaded_ids() == ["a", "b"]
 
 
+def test_trusting_times_hashes_a_touched_file_only_once(land, loader, loaded_ids, warehouse):
+    for call_id, modified in (("a", 1_000), ("a", 2_000), ("b", 2_000)):
+        land("f.parquet", call_id, modified=modified)
+        loader(trust_times=True).run()
+    assert loaded_ids() == ["a"]
+    assert_rows(warehouse.ledger.read().select("last_modified"), [(datetime(1970, 1, 1, 0, 33, 20),)])
+
+
+def test_a_stores_own_tags_are_used(land, loader, warehouse, monkeypatch):
+    monkeypatch.setattr(Location, "_tag_reader", lambda folder: lambda status: '"made-up tag"')
+    land("f.parquet", "a")
+    loader().run()
+    assert_rows(warehouse.ledger.read().select("file_etag"), [("made-up tag",)])
+
+
+def test_any_name_loads_and_a_run_with_nothing_to_do_writes_nothing(land, loader, loaded_ids, tmp_path):
+    land("_b.parquet", "b")
+    land("_late/.c.parquet", "c")
+    land("zero bytes.parquet").write_bytes(b"")
+    land("_temporary/unfinished.parquet", "ignored")
+    assert loader().run().report.first() == ("call_logs", "success", 3, 2, 2)
+    before = snapshot(tmp_path)
+    assert loader().run().report.first() == ("call_logs", "skipped", 0, 0, 2)
+    assert loaded_ids() == ["b", "c"] and snapshot(tmp_path) == before
+
+
 def test_a_stop_before_the_ledger_update_doubles_nothing(land, loader, loaded_ids, warehouse):
     land("kept.parquet", "k")
     land("changed.parquet", "old")
@@ -139,13 +167,13 @@ def test_a_manifest_load_needs_its_mandatory_files(land, folder, warehouse, load
 
 def test_json_is_loaded_by_name_with_detected_formats(tmp_path, folder, warehouse):
     write_files(
-        tmp_path, {"f 1.json": '{"other": 1, "request_date": "20/01/2026", "request_id": ""}\n{"agent_id": 7}\n'}
+        tmp_path, {"_f 1.json": '{"other": 1, "request_date": "20/01/2026", "request_id": ""}\n{"agent_id": 7}\n'}
     )
-    (folder / "manifest").create(json.dumps({"entries": [{"url": f"{folder}/f 1.json"}]}))
+    (folder / "manifest").create(json.dumps({"entries": [{"url": f"{folder}/_f 1.json"}]}))
     loaded = load_manifest(folder / "manifest", warehouse, WEBFORMS, "json").read()
     assert_rows(
         loaded.select("request_id", "agent_id", "request_date", "source_stem"),
-        [("", None, day(20), "f 1"), (None, "7", None, "f 1")],
+        [("", None, day(20), "_f 1"), (None, "7", None, "_f 1")],
     )
 
 
@@ -165,8 +193,10 @@ def test_replayed_manifests_succeed_or_fail_on_their_own(spark, land, lake, ware
 
 
 def test_built_manifests_are_json_documents_with_the_reported_entries(spark, odd_tables, lake):
-    manifest_build(spark, odd_tables, lake.url)
-    entries = manifest_build(spark, odd_tables, lake.url).orderBy("entry_no").collect()
+    in_one_piece = manifest_build(spark, odd_tables, lake.url)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        entries = write_manifests(changed_files(spark, odd_tables), lake.root, 3).orderBy("entry_no").collect()
+    assert_rows(in_one_piece, entries)
     keys = {entry.manifest_key for entry in entries}
     assert len(keys) == len((lake.root / "temp_manifests_folder").names()) == 5
     for key in keys:

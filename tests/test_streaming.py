@@ -63,12 +63,24 @@ def test_call_log_files_land_exactly_once(spark, arrivals, tmp_path, table):
     for runner in arrivals.with_replay:
         ingest_call_logs(source, table, runner)
     write_files(
-        tmp_path / "source", {"call logs/again/a.csv": "agentid,CALL: ID\ny,2\n", "call logs/b.CSV": "callid\n3\n"}
+        tmp_path / "source", {"call logs/_again/.a.csv": "agentid,CALL: ID\ny,2\n", "call logs/b.CSV": "callid\n3\n"}
     )
     for _ in range(2):
         ingest_call_logs(source, table, arrivals.runner, files_per_batch=1)
     landed = table.read().where("load_timestamp IS NOT NULL").select("callid", "agentid", "file_key")
-    assert_rows(landed, [*[("1", "x", "call logs/a.csv")] * 2, ("2", "y", "call logs/again/a.csv")])
+    assert_rows(landed, [*[("1", "x", "call logs/a.csv")] * 2, ("2", "y", "call logs/_again/.a.csv")])
+
+
+def test_a_running_ingest_notices_new_files(spark, tmp_path, table):
+    source = CallLogFiles(spark, tmp_path / "source")
+    running = ingest_call_logs(source, table, Runner(tmp_path / "progress", "1 second"))
+    write_files(tmp_path / "upload", {"call logs/_a.csv": "Call ID\n1\n", "call logs/again/_a.csv": "Call ID\n2\n"})
+    (tmp_path / "upload").rename(tmp_path / "source")
+    for _ in range(120):
+        if table.was_written() or running.awaitTermination(1):
+            break
+    running.stop()
+    assert_rows(table.read().select("callid"), [("1",), ("2",)])
 
 
 def test_a_repeated_call_is_dropped_across_restarts(spark, arrivals, tmp_path):
