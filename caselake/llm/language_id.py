@@ -109,7 +109,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def label_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``words``: in order, each ``word`` that has a letter, its likeliest ``lang`` and that one's ``probability``."""
+    """Add ``words``: in order, each ``word`` with a letter, its likeliest ``lang`` and that one's ``probability``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def per_text(words: Words, marginals: np.ndarray) -> pa.Array:

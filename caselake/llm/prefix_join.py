@@ -32,7 +32,8 @@ def with_prefixes(points: DataFrame, prefixes: DataFrame, store: Store) -> DataF
         return points.where("false").selectExpr("*", "'' AS prefix", "'' AS tag")
     stack = [f"stack_{word}" for word in range(len(slots) // 64 + 1)]
 
-    numbered = literal_rows(spark, [(slot, *kind) for slot, kind in enumerate(slots)], "slot int, length int, tag string")
+    places = [(slot, *kind) for slot, kind in enumerate(slots)]
+    numbered = literal_rows(spark, places, "slot int, length int, tag string")
     ends = prefixes.join(F.broadcast(numbered), ["length", "tag"]).selectExpr(
         "explode(array(binary(prefix), concat(binary(prefix), X'FF'))) AS position",
         *(f"if(slot div 64 = {word}, shiftleft(1L, slot % 64), 0L) AS {name}" for word, name in enumerate(stack)),

@@ -57,7 +57,8 @@ class RelativeParse:
         """
         spans = []
         for start, end in self.factors():
-            across = self._proposed[bisect_left(self._proposed, end - self._window + 1) : bisect_left(self._proposed, end)]
+            first, last = (bisect_left(self._proposed, at) for at in (end - self._window + 1, end))
+            across = self._proposed[first:last]
             end = next((at + self._window for at in reversed(across) if self._sources(at)), end)
             if spans and start <= spans[-1][1]:
                 start = spans.pop()[0]

@@ -31,7 +31,11 @@ TOKENS_PER_BATCH = 1 << 20
 
 
 def write_token_store(
-    docs: DataFrame, folder: Location, tokenizer: SharedTokenizer, frame_tokens: int = 1 << 15, file_tokens: int = 1 << 28
+    docs: DataFrame,
+    folder: Location,
+    tokenizer: SharedTokenizer,
+    frame_tokens: int = 1 << 15,
+    file_tokens: int = 1 << 28,
 ) -> None:
     """Encode every text and write the ids in ascending ``doc_id`` order. A folder with a store is never overwritten.
 

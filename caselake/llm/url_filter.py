@@ -29,7 +29,7 @@ def _host_key(host: str) -> str:
 
 
 def split_urls(pages: DataFrame) -> DataFrame:
-    """Add each ``url``'s ``host``, with A-Z lower-cased, and ``path``. Both are empty if it is null or has no ``://``."""
+    """Add each ``url``'s ``host``, with A-Z lower-cased, and ``path``. Both are empty for null or without ``://``."""
     host, path = (f"coalesce(regexp_extract(make_valid_utf8(url), {_URL_PARTS}, {part}), '')" for part in (1, 2))
     return pages.withColumns({"host": F.expr(_ascii_lower(host)), "path": F.expr(path)})
 

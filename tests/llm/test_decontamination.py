@@ -29,7 +29,8 @@ def brute_force(rows, benchmark, window):
             holders.setdefault(own[at : at + window], set()).add(str(item_id))
     widths = set(map(len, holders))
     for doc_id, own in ((doc_id, words(text)) for doc_id, text in rows):
-        hits = [(at, width) for width in widths for at in range(len(own) - width + 1) if own[at : at + width] in holders]
+        stretches = ((at, width) for width in widths for at in range(len(own) - width + 1))
+        hits = [(at, width) for at, width in stretches if own[at : at + width] in holders]
         found = set().union(*(holders[own[at : at + width]] for at, width in hits)) - {"None"}
         yield doc_id, len(own), len({at + step for at, width in hits for step in range(width)}), sorted(found)
 
@@ -53,7 +54,8 @@ def test_the_suffix_array_matches_brute_force(documents, asked, width):
 @pytest.mark.parametrize("block_bytes", [1 << 20, 1500])
 def test_hits_match_brute_force_on_odd_rows(spark, block_bytes):
     benchmark = [(item_id, prose(-item_id - 500, 30, vocabulary=3)) for item_id in range(20)]
-    benchmark += [(30, "Two-WORDS"), (31, None), (32, "?!"), (33, "ha " * 50), (None, "ÉCOLE\u00a0X\u2003Y"), benchmark[0]]
+    benchmark += [(30, "Two-WORDS"), (31, None), (32, "?!"), (33, "ha " * 50)]
+    benchmark += [(None, "ÉCOLE X Y"), benchmark[0]]
     benchmark += [(34, prose(3, 20_000)), (34, prose(1, 7)), (35, "words one")]
     rows = [*odd_documents(), *((doc_id, prose(doc_id, 40, vocabulary=3)) for doc_id in range(60))]
     found = find_contamination(corpus(spark, rows), items(spark, benchmark), 7, block_bytes)

@@ -23,7 +23,13 @@ DEFINED = (
     jobs.contamination_report,
     jobs.repeated_passage_report,
 )
-OTHERS = (jobs.token_store_report, jobs.simhash_groups, jobs.quality_scores, jobs.document_languages, jobs.packed_pieces)
+OTHERS = (
+    jobs.token_store_report,
+    jobs.simhash_groups,
+    jobs.quality_scores,
+    jobs.document_languages,
+    jobs.packed_pieces,
+)
 
 
 def changed_tables(source: str, target: Path, **changes) -> str:
@@ -62,7 +68,8 @@ def test_held_out_answers_and_sources_do_not_reach_a_model(spark, small_tables,
             for row in rows
         ]
 
-    changed = changed_tables(small_tables, tmp_path, labels=spoiled(5, 0, quality=0), documents=spoiled(4, 2, lang="xx"))
+    changes = {"labels": spoiled(5, 0, quality=0), "documents": spoiled(4, 2, lang="xx")}
+    changed = changed_tables(small_tables, tmp_path, **changes)
     assert_rows(job(spark, changed), job(spark, small_tables).collect())
 
 
@@ -73,7 +80,8 @@ def test_every_stage_takes_effect(spark, medium_tables):
         assert result.dtypes == docs.dtypes
         stages.append(result)
     good, trimmed, distinct, clean = stages
-    assert_rows(good.select("doc_id"), jobs.quality_scores(spark, medium_tables).where("predicted = 1").select("doc_id").collect())
+    accepted = jobs.quality_scores(spark, medium_tables).where("predicted = 1")
+    assert_rows(good.select("doc_id"), accepted.select("doc_id").collect())
     assert trimmed.where("n_chars != length(text)").isEmpty() and not trimmed.exceptAll(good).isEmpty()
     assert docs.count() > good.count() == trimmed.count() > distinct.count() > clean.count() > 0.7 * docs.count()
     assert distinct.select("text").distinct().count() == distinct.count()

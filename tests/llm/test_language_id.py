@@ -50,7 +50,8 @@ def path_scores(scores, transitions):
 
 def test_forward_backward_matches_summing_over_all_paths():
     numbers = np.random.default_rng(0)
-    lengths, scores, transitions = np.array([2, 0, 5, 1, 5]), numbers.normal(0, 2, (13, 3)), numbers.normal(0, 1, (3, 3))
+    lengths = np.array([2, 0, 5, 1, 5])
+    scores, transitions = numbers.normal(0, 2, (13, 3)), numbers.normal(0, 1, (3, 3))
     marginals, moves = np.zeros((13, 3)), np.zeros((3, 3))
     for start, end in pairwise([0, 2, 7, 8, 13]):
         paths, totals = path_scores(scores[start:end], transitions)
@@ -92,7 +93,8 @@ def test_odd_rows_get_a_learned_language_or_none(spark, model):
     assert len(found) == len(rows) and model.languages == tuple(SYLLABLES)
     for row in found:
         has_letter = any(map(str.isalpha, row.text or ""))
-        assert row.lang_pred in SYLLABLES and 0 < row.score <= 1 if has_letter else (row.lang_pred, row.score) == ("und", 0)
+        assert row.lang_pred in (SYLLABLES if has_letter else ["und"])
+        assert 0 < row.score <= 1 if has_letter else row.score == 0
     assert [(row.lang_pred, round(row.score, 2)) for row in found if row.doc_id == 2] == [("bb", 0.75)]
     assert identify_languages(corpus(spark, []), model).collect() == []
 

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from caselake.llm import quality
 from caselake.llm.jobs import quality_scores
-from caselake.llm.text_statistics import STATISTICS, text_statistics
+from caselake.llm.text_statistics import text_statistics
 from caselake.sources.literals import literal_rows
 from caselake.sources.tables import read_table
 from tests.llm.corpora import corpus, odd_documents, prose, with_clashing_columns

@@ -33,7 +33,8 @@ def crowded_points(seed: int) -> list[int]:
     chooser = random.Random(seed)
     points = [chooser.getrandbits(64) for _ in range(400)]
     for _ in range(700):
-        points.append(chooser.choice(points) ^ sum(1 << bit for bit in chooser.sample(range(64), chooser.randint(1, 4))))
+        flipped = sum(1 << bit for bit in chooser.sample(range(64), chooser.randint(1, 4)))
+        points.append(chooser.choice(points) ^ flipped)
     return sorted({*points, 0, 2**64 - 1, *(points[0] ^ chooser.getrandbits(11) << 20 for _ in range(400))})
 
 
@@ -61,7 +62,8 @@ def test_spanning_pairs_connect_the_same_points_with_fewer_rows(spark):
 def test_the_tree_prunes_nearly_all_comparisons():
     points = np.unique(np.random.default_rng(0).integers(2**64, size=100_000, dtype=np.uint64))
     tree = VantageTree(points, 32)
-    compared = sum(len(queries.points) * len(tree.leaves[leaf]) for leaf, queries in tree.visit(Queries.of(points[:99]), 3))
+    visits = tree.visit(Queries.of(points[:99]), 3)
+    compared = sum(len(queries.points) * len(tree.leaves[leaf]) for leaf, queries in visits)
     assert compared < 0.05 * 99 * len(points)
 
 

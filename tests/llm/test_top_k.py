@@ -14,7 +14,8 @@ def vectors(spark, rows):
 
 def brute_force(queries, candidates, k):
     for query_id, query in queries:
-        scored = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
+        others = [candidate for candidate in candidates if candidate[0] != query_id]
+        scored = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in others]
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scored)[:k], 1))
 
 
@@ -43,4 +44,5 @@ def test_scores_beyond_64_bits_are_refused(spark):
 def test_quantizing_rounds_down_and_leaves_out_unusable_vectors(spark):
     unusable = [None, [1.0, None], [float("nan")], [float("inf")], [0.0, float("-inf")]]
     rows = [(1, [0.5, -0.001, 0.003]), (2, []), (None, [1.0]), *enumerate(unusable, 3)]
-    assert_rows(quantize(literal_rows(spark, rows, "vec_id bigint, embedding array<float>")), [(1, [128, -1, 0]), (2, [])])
+    embeddings = literal_rows(spark, rows, "vec_id bigint, embedding array<float>")
+    assert_rows(quantize(embeddings), [(1, [128, -1, 0]), (2, [])])

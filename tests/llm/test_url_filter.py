@@ -78,7 +78,10 @@ def test_a_deep_stack_is_carried_across_ranges_without_python(spark, no_broadcas
         plans.append(physical_plan(rows))
         return materialize(rows)
 
-    tables = literal_rows(spark, points, "number int, key string"), literal_rows(spark, prefixes, "prefix string, tag string")
+    tables = (
+        literal_rows(spark, points, "number int, key string"),
+        literal_rows(spark, prefixes, "prefix string, tag string"),
+    )
     with session_settings(spark, MANY_RANGES):
         found = store(with_prefixes(*tables, store))
     assert_rows(found, [(*point, *prefix) for point in points for prefix in prefixes if point[1].startswith(prefix[0])])
