@@ -1,7 +1,7 @@
 """A tokenized corpus for training: seekable token files in ``doc_id`` order, and a manifest that lists them.
 
 Tasks stream the files through ``pyarrow.fs``, as training loaders do, so the folder must be reachable with the
-executors' own credentials. Every attempt writes under new names and only the manifest, which Spark commits, makes a
+executors' own credentials. Every attempt writes under new names and only the manifest, which appears last, makes a
 file part of the store. What a lost or speculative task leaves behind is therefore never read.
 """
 
@@ -46,6 +46,8 @@ def write_token_store(
         frame_tokens: Ids per frame. Smaller frames compress worse and make reading one document cheaper.
         file_tokens: A file ends with the batch of documents that takes it to this many ids.
     """
+    if (folder / "manifest").exists():
+        raise FileExistsError(f"{folder} holds a token store already")
     url, width = folder.url, 2 if tokenizer.largest_id < 1 << 16 else 4
 
     def write_files(batches: Batches) -> Batches:
@@ -69,7 +71,9 @@ def write_token_store(
 
     rows = id_and_text(docs).selectExpr("*", "xxhash64(text) AS tie")
     ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    map_batches(ordered, write_files, MANIFEST).write.parquet((folder / "manifest").url)
+    with folder.staging() as staging:
+        map_batches(ordered, write_files, MANIFEST).write.parquet((staging / "manifest").url)
+        (staging / "manifest").move_to(folder / "manifest")
 
 
 def read_token_store(folder: Location, doc_ids: Collection[int] | None = None) -> DataFrame:
