@@ -19,7 +19,7 @@ import json
 import math
 import uuid
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +55,7 @@ class IndexState:
     min_length: int
     shards: int
     version: int = 0
-    runs: tuple[str, ...] = ()
+    runs: list[str] = field(default_factory=list)
     current: str | None = None
 
 
@@ -98,7 +98,7 @@ class LineIndex:
         """Fold all runs into one, so that later updates read less. Earlier folders are left for retention rules."""
         name = uuid.uuid4().hex
         self._write(self.counts(), name, "counts")
-        self._advance(runs=(name,))
+        self._advance(runs=[name])
 
     def clean(
         self, docs: DataFrame, with_counts: bool = True, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
@@ -142,7 +142,7 @@ class LineIndex:
             keys = keys.withColumn("shard", F.expr(f"bigint(conv(left(hex(digest), 8), 16, 10)) % {state.shards}"))
             by_shard = keys.groupBy("shard").cogroup(self._current("filters").groupBy("shard"))
             self._write(by_shard.applyInArrow(_updated_filter, _SCHEMAS["filters"]), name, "filters")
-        self._advance(runs=(*state.runs, name), current=name)
+        self._advance(runs=[*state.runs, name], current=name)
 
     def _suspect_lines(self, docs: DataFrame, max_broadcast_bytes: int) -> DataFrame:
         """``row_key``, ``line`` and ``digest`` of the lines that no filter rules out."""
@@ -172,15 +172,15 @@ class LineIndex:
         return dict.fromkeys(shards.tolist()) | {shard: CuckooFilter.from_bytes(buckets) for shard, buckets in fitting}
 
     def _current(self, table: str) -> DataFrame:
-        return self._read(table, (self.state.current,) if self.state.current else ())
+        return self._read(table, [self.state.current] if self.state.current else [])
 
-    def _read(self, table: str, names: tuple[str, ...]) -> DataFrame:
+    def _read(self, table: str, names: list[str]) -> DataFrame:
         spark, paths = self.folder.spark, [(self.folder / name / table).exact for name in names]
         return spark.read.schema(_SCHEMAS[table]).parquet(*paths) if paths else literal_rows(spark, [], _SCHEMAS[table])
 
     def _write(self, rows: DataFrame, name: str, table: str) -> DataFrame:
         rows.write.parquet((self.folder / name / table).url)
-        return self._read(table, (name,))
+        return self._read(table, [name])
 
     def _advance(self, **changes: object) -> None:
         state = replace(self.state, version=self.state.version + 1, **changes)
