@@ -93,15 +93,14 @@ def comparable_fields(customers: DataFrame) -> DataFrame:
 def with_holders(fields: DataFrame) -> DataFrame:
     """Add ``holders_of_<field>``: how many different people have a common value, and 0 for any other value.
 
-    Holders are told apart by disagreeing in the other fields, so one person's many ids do not make a value common.
-    Nor does one differing detail: the count is that of the other field with the second most values.
+    Holders are told apart by disagreeing in name or birth date, so one person's many ids do not make a value common.
     """
     counted = fields
     for field in FIELDS:
         frequent = materialize(fields.groupBy(field).count().where(f"count > {MAX_VARIANTS}").dropna().drop("count"))
-        variants = ", ".join(f"count(DISTINCT {other})" for other in FIELDS if other != field)
+        variants = ", ".join(f"count(DISTINCT {other})" for other in ("name", "date_of_birth") if other != field)
         holders = lookup(fields, frequent, [field], "left_semi").groupBy(field)
-        holders = holders.agg(*named(**{f"holders_of_{field}": f"sort_array(array({variants}), false)[1]"}))
+        holders = holders.agg(*named(**{f"holders_of_{field}": f"greatest({variants}, 0)"}))
         counted = lookup(counted, materialize(holders.where(f"holders_of_{field} > {MAX_VARIANTS}")), [field])
     return counted.fillna(0, [f"holders_of_{field}" for field in FIELDS])
 
@@ -165,6 +164,7 @@ def match_rules(model: MatchModel, customers: int, threshold: float, conclusive:
     """Per pattern, the condition on a customer under which all who agree with it in these fields are one person.
 
     The model's odds hold for a value of typical frequency. They fall by as much as a common value is more frequent.
+    Placeholders tend to come together, so at least one of the values must not be far more frequent than is typical.
     """
     discounts = {
         field: f"greatest(holders_of_{field} / {literal(float(customers * chance + 1))}, 1)"
@@ -172,10 +172,10 @@ def match_rules(model: MatchModel, customers: int, threshold: float, conclusive:
     }
     several = [pattern for pattern in PATTERNS if len(pattern) > 1]
     margins = model.odds(several) * (1 - threshold) / threshold
-    rules = {
-        pattern: f"{' * '.join(discounts[field] for field in sorted(pattern))} <= {literal(float(margin))}"
-        for pattern, margin in zip(several, margins)
-    }
+    rules = {}
+    for pattern, margin in zip(several, margins.tolist()):
+        own = [discounts[field] for field in sorted(pattern)]
+        rules[pattern] = f"{' * '.join(own)} <= {literal(margin)} AND least({', '.join(own)}) <= {MAX_VARIANTS}"
     return rules | dict.fromkeys([frozenset(FIELDS), *(frozenset([field]) for field in conclusive)], "true")
 
 

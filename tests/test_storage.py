@@ -98,6 +98,6 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_a_warehouse_publishes_its_tables_for_sql(spark, warehouse):
     warehouse.raw(AGENTS).replace(spark.range(2))
-    warehouse.fact.replace(spark.range(1, 5))
+    warehouse.fact.replace(spark.range(1, 5).selectExpr("*", "id AS complaint_id", "date(NULL) AS load_timestamp"))
     assert warehouse.publish_views() == ["raw_agents", "mart_fact_complaints"]
     assert_rows(spark.sql("SELECT id FROM raw_agents JOIN mart_fact_complaints USING (id)"), [(1,)])
