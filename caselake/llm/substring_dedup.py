@@ -15,12 +15,10 @@ a chance of n / 2^64, if a different window with its hash gets between it and it
 """
 
 import math
-from collections.abc import Iterator
-from itertools import groupby
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -28,8 +26,9 @@ from pyspark.sql.types import DataType
 
 from caselake.executors import Batches, map_batches
 from caselake.functions.expressions import named
-from caselake.llm.arrays import equal_runs, expand_ranges, run_starts
+from caselake.llm.arrays import expand_ranges, list_array, run_starts
 from caselake.llm.corpus import DOC_ID, TEXT_BYTES, id_and_text, private_name, text_batches
+from caselake.llm.packed_shuffle import MAX_FAN_OUT, PARCELS, Route
 from caselake.llm.relative_lz import RelativeParse, window_hashes
 from caselake.session import session_settings
 from caselake.storage.scratch import materialize, materialized
@@ -40,12 +39,18 @@ BUCKET_TEXT_BYTES = 12 << 20
 RESULT = "struct<n_words: bigint, n_removed: bigint, spans: array<struct<start: bigint, length: bigint>>, kept: binary>"
 # The index is as large as the corpus, so its shuffle files should not wait for the garbage collector.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
-Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
+# The records that are shuffled. An entry is a window's hash, document and position. A referral is a source document,
+# a later reader, and the first and last of the windows of one block that the reader has too.
+_ENTRIES, _REFERRALS = range(2)
+_WIDTHS = (3, 4)
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, block_windows: int = BLOCK_WINDOWS, bucket_bytes: int = BUCKET_TEXT_BYTES
+    docs: DataFrame,
+    window: int = 13,
+    block_windows: int = BLOCK_WINDOWS,
+    bucket_bytes: int = BUCKET_TEXT_BYTES,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Find every word that is covered by a run of ``window`` words which a document with a smaller id has too.
 
@@ -57,9 +62,12 @@ def remove_repeated_passages(
     Args:
         block_windows: The windows that start in one reference block.
         bucket_bytes: The amount of text per bucket of the index.
+        max_fan_out: The most buckets that one task sends to; more are reached in several hops.
     """
     blocks, result = private_name(), private_name()
-    references = _reference_blocks(id_and_text(docs).dropna(), window, block_windows, bucket_bytes)
+    indexed = id_and_text(docs).dropna()
+    buckets = math.ceil((indexed.selectExpr("sum(length(text))").first()[0] or 1) / bucket_bytes)
+    references = _reference_blocks(indexed, window, block_windows, Route.to(buckets, _WIDTHS, max_fan_out))
 
     def parse(texts: pa.Array, their_blocks: pa.Array) -> pa.Array:
         parsed = [_cut_passages(text.as_py(), own.as_py(), window) for text, own in zip(texts, their_blocks)]
@@ -85,8 +93,8 @@ def _cut_passages(text: bytes, blocks: list[bytes] | None, window: int) -> tuple
     return len(words), len(words) - len(kept), [(start, end - start) for start, end in spans], b" ".join(kept)
 
 
-def _reference_blocks(texts: DataFrame, window: int, block_windows: int, bucket_bytes: int) -> DataFrame:
-    """Per ``doc_id``, ``blocks`` of earlier documents that hold between them all its windows that any earlier one has."""
+def _reference_blocks(texts: DataFrame, window: int, block_windows: int, route: Route) -> DataFrame:
+    """Per ``doc_id``, ``blocks`` of earlier documents, which hold all its windows that any earlier one has."""
 
     def cut_blocks(batches: Batches) -> Batches:
         for batch, sources in text_batches(batches):
@@ -97,57 +105,51 @@ def _reference_blocks(texts: DataFrame, window: int, block_windows: int, bucket_
             yield pa.record_batch({"doc_id": pa.array(readers, pa.int64()), "block": pa.array(blocks, pa.binary())})
 
     with session_settings(texts.sparkSession, _RELEASE_SHUFFLES):
-        referrals = _referrals(texts, window, block_windows, bucket_bytes)
-        stretches = referrals.groupBy("doc_id", "reader", "block").agg(*named(first="min(first)", last="max(last)"))
-        requests = stretches.groupBy("doc_id").agg(*named(requests="collect_list(struct(reader, first, last))"))
-        with materialized(requests) as stored:
+        with materialized(_requests(texts, window, block_windows, route)) as stored:
             blocks = map_batches(texts.join(stored, "doc_id"), cut_blocks, "doc_id bigint, block binary")
             per_reader = blocks.groupBy("doc_id").agg(*named(blocks="collect_set(block)"))
             return materialize(per_reader, "reference-blocks")
 
 
-def _referrals(texts: DataFrame, window: int, block_windows: int, bucket_bytes: int) -> DataFrame:
-    """Which windows, from ``first`` to ``last``, of which ``block`` of ``doc_id`` a later document (``reader``) has.
+def _requests(texts: DataFrame, window: int, block_windows: int, route: Route) -> DataFrame:
+    """Per source ``doc_id``, the ``requests`` of later documents: a ``reader``, and a ``first`` and ``last`` window.
 
-    Index entries travel packed, one row per batch and bucket, at about ten bytes each. The referrals within a batch
-    are known before the shuffle and travel along, to spare a second pass over the texts.
+    Entries travel to the bucket of their hash, and then referrals to that of their source. Both are reduced after
+    every hop. There is never more than one referral for a repeated window, however many documents share it.
     """
-    buckets = max(1, math.ceil((texts.selectExpr("sum(length(text))").first()[0] or 0) / bucket_bytes))
 
-    def index_batches(batches: Batches) -> Batches:
+    def forward(hop: int, bucket: int, entries: np.ndarray, referrals: np.ndarray) -> Batches:
+        firsts, found = _chain(entries)
+        if hop < route.hops:
+            yield from route.parcels(bucket, hop, _ENTRIES, entries.compress(firsts, axis=1))
+        yield from route.parcels(bucket, hop, _REFERRALS, _merged(np.hstack([referrals, found]), block_windows))
+
+    def index(batches: Batches) -> Batches:
         for batch, own_texts in text_batches(batches):
             entries = _entries(batch["doc_id"].to_numpy(), own_texts, window)
-            firsts, referrals = _chain(entries, block_windows)
-            for bucket, members, own in _by_bucket(entries[0][firsts], referrals[1], buckets):
-                packed = _pack([column[firsts[members]] for column in entries[1:]])
-                row = {"hashes": entries[0][firsts[members]].tobytes(), "places": packed}
-                yield pa.RecordBatch.from_pylist([{"bucket": bucket, **row, "referrals": _pack(referrals[:, own])}])
-
-    def link_batches(batches: Batches) -> Batches:
-        for _, rows in groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row["bucket"]):
-            hashes, places, referrals = [], [], []
-            for row in rows:
-                hashes.append(np.frombuffer(row["hashes"], np.uint64))
-                places.append(_unpack(row["places"], 2))
-                referrals.append(_unpack(row["referrals"], 5))
-            hashes, places = np.concatenate(hashes), np.hstack(places)
-            referrals.append(_chain((hashes, *places), block_windows)[1])
-            yield pa.record_batch(dict(zip(("doc_id", "reader", "block", "first", "last"), np.hstack(referrals))))
-
-    index = map_batches(texts, index_batches, "bucket bigint, hashes binary, places binary, referrals binary")
-    by_bucket = index.repartitionById(buckets, F.col("bucket").cast("int")).sortWithinPartitions("bucket")
-    return map_batches(by_bucket, link_batches, "doc_id bigint, reader bigint, block bigint, first bigint, last bigint")
-
-
-def _entries(doc_ids: np.ndarray, texts: list[bytes], window: int) -> Entries:
-    """The hash, document and position of every window."""
-    hashes = [window_hashes(text.split(), window) for text in texts]
+            yield from forward(0, int(entries[0].sum()), entries, np.empty((_WIDTHS[_REFERRALS], 0), np.int64))
+
+    def per_source(_: int, __: np.ndarray, referrals: np.ndarray) -> Batches:
+        source, *fields = _merged(referrals, block_windows)
+        sources, counts = np.unique(source, return_counts=True)
+        requests = pa.StructArray.from_arrays(fields, ["reader", "first", "last"])
+        yield pa.record_batch({"doc_id": sources, "requests": list_array(requests, counts)})
+
+    parcels = map_batches(texts, index, PARCELS)
+    for hop in range(1, 2 * route.hops):
+        parcels = route.deliver(parcels, partial(forward, hop), PARCELS)
+    schema = "doc_id bigint, requests array<struct<reader: bigint, first: bigint, last: bigint>>"
+    return route.deliver(parcels, per_source, schema)
+
+
+def _entries(doc_ids: np.ndarray, texts: list[bytes], window: int) -> np.ndarray:
+    hashes = [window_hashes(text.split(), window).view(np.int64) for text in texts]
     counts = np.array([len(own) for own in hashes])
-    return np.concatenate(hashes), np.repeat(doc_ids, counts), expand_ranges(np.zeros_like(counts), counts)
+    return np.array([np.concatenate(hashes), np.repeat(doc_ids, counts), expand_ranges(np.zeros_like(counts), counts)])
 
 
-def _chain(entries: Entries, block_windows: int) -> tuple[np.ndarray, np.ndarray]:
-    """The entry of each hash's first holder, and referrals of all other holders to the holder before them."""
+def _chain(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which entry is each hash's first, and a referral of every other holder to the holder before it."""
     hashes, doc_ids, positions = entries
     order = np.argsort(hashes)
     new_hash = run_starts(hashes[order])
@@ -155,37 +157,14 @@ def _chain(entries: Entries, block_windows: int) -> tuple[np.ndarray, np.ndarray
     shared = shared[np.lexsort([positions[shared], doc_ids[shared], hashes[shared]])]
     is_first = np.ones(len(hashes), bool)
     is_first[shared] = run_starts(hashes[shared])
-
     holders = shared[run_starts(hashes[shared], doc_ids[shared])]
     later = np.flatnonzero(~is_first[holders])
-    source, reader, position = doc_ids[holders[later - 1]], doc_ids[holders[later]], positions[holders[later - 1]]
-    order = np.lexsort([position, reader, source])
-    source, reader, position = source[order], reader[order], position[order]
-    block = position // block_windows
-    first = run_starts(source, reader, block)
-    referrals = [source[first], reader[first], block[first], position[first], position[np.roll(first, -1)]]
-    return np.flatnonzero(is_first), np.array(referrals)
-
-
-def _by_bucket(hashes: np.ndarray, readers: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each bucket that gets anything, with the indexes of its hashes and of its referrals."""
-
-    def members(keys: np.ndarray) -> dict[int, np.ndarray]:
-        bucket = (keys % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        return {int(bucket[order[run.start]]): order[run] for run in equal_runs(bucket[order])}
-
-    of_hashes, of_referrals, nothing = members(hashes), members(readers), np.empty(0, np.int64)
-    for bucket in of_hashes.keys() | of_referrals.keys():
-        yield bucket, of_hashes.get(bucket, nothing), of_referrals.get(bucket, nothing)
-
-
-def _pack(columns: np.ndarray | list[np.ndarray]) -> bytes:
-    """Columns of slowly changing integers, as compressed byte planes of their differences."""
-    steps = np.diff(np.array(columns, "<i8"), prepend=0)
-    return zstandard.compress(np.ascontiguousarray(steps).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    source, reader = holders[later - 1], holders[later]
+    return is_first, np.array([doc_ids[source], doc_ids[reader], positions[source], positions[source]])
 
 
-def _unpack(packed: bytes, columns: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.frombuffer(planes.T.tobytes(), "<i8").reshape(columns, -1).cumsum(1)
+def _merged(referrals: np.ndarray, block_windows: int) -> np.ndarray:
+    """One referral per source, reader and block, in that order."""
+    source, reader, first, last = referrals.take(np.lexsort(referrals[2::-1]), axis=1)
+    starts = np.flatnonzero(run_starts(source, reader, first // block_windows))
+    return np.array([source[starts], reader[starts], first[starts], np.maximum.reduceat(last, starts)])

@@ -24,7 +24,8 @@ def brute_force(rows, width):
         for window in windows(words, width):
             first.setdefault(window, doc_id)
     for doc_id, words in split:
-        starts = [at for at, window in enumerate(windows(words, width)) if doc_id is not None and first[window] < doc_id]
+        own = windows(words, width) if doc_id is not None else []
+        starts = [at for at, window in enumerate(own) if first[window] < doc_id]
         removed = {at + step for at in starts for step in range(width)}
         yield doc_id, len(words), len(removed), b" ".join(w for at, w in enumerate(words) if at not in removed).decode()
 
@@ -49,13 +50,13 @@ def test_equal_hashes_alone_remove_nothing(monkeypatch):
     assert RelativeParse(b"x a b y z".split(), [b"q a b r s"], 2).duplicate_spans() == [(1, 3)]
 
 
-@pytest.mark.parametrize("rows_per_batch", [3, 10_000])
-def test_odd_rows_match_brute_force(spark, no_broadcast, rows_per_batch):
+@pytest.mark.parametrize("rows_per_batch, max_fan_out", [(3, 2), (3, 100), (10_000, 100)])
+def test_odd_rows_match_brute_force(spark, no_broadcast, rows_per_batch, max_fan_out):
     chance_repeats = [(doc_id, prose(doc_id + 50, 60, vocabulary=3)) for doc_id in range(60)]
     common_passage = [(doc_id, f"{prose(doc_id, 9)}\n{prose(7, 55)} {prose(-doc_id, 3)}") for doc_id in range(100, 160)]
     rows = [*odd_documents(), *chance_repeats, *common_passage]
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(rows_per_batch)}):
-        cleaned = remove_repeated_passages(corpus(spark, rows), 8, block_windows=20, bucket_bytes=200_000)
+        cleaned = remove_repeated_passages(corpus(spark, rows), 8, 20, bucket_bytes=200_000, max_fan_out=max_fan_out)
         assert_rows(cleaned.select("doc_id", "n_words", "n_removed", "kept_text"), brute_force(rows, 8))
 
 
