@@ -104,7 +104,8 @@ def near_duplicate_groups(
         rows = store(docs.select(*named(row_key=ROW_KEY), fingerprint))
         first = "min(struct(row_key.doc_id IS NULL AS no_id, row_key))"
         points = store(rows.groupBy("fingerprint").agg(*named(first=first)))
-        labels = connected_components(close_pairs(points, max_distance, shard_size, spanning=True), store)
+        # Two attempts of a task may choose different spanning pairs. Storing them keeps a shuffle from mixing both.
+        labels = connected_components(store(close_pairs(points, max_distance, shard_size, spanning=True)), store)
         labelled = points.join(labels.selectExpr("node AS fingerprint", "component"), "fingerprint", "left")
         labelled = store(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
         keepers = labelled.groupBy("component").agg(*named(keeper="min(first).row_key"))

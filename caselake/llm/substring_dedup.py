@@ -135,7 +135,8 @@ def _requests(texts: DataFrame, window: int, block_windows: int, route: Route) -
         requests = pa.StructArray.from_arrays(fields, ["reader", "first", "last"])
         yield pa.record_batch({"doc_id": sources, "requests": list_array(requests, counts)})
 
-    parcels = map_batches(texts, index, PARCELS)
+    # In a fixed order, a task that is run again forms the same batches, and so sends the same parcels.
+    parcels = map_batches(texts.sortWithinPartitions("doc_id", "text"), index, PARCELS)
     for hop in range(1, 2 * route.hops):
         parcels = route.deliver(parcels, partial(forward, hop), PARCELS)
     schema = "doc_id bigint, requests array<struct<reader: bigint, first: bigint, last: bigint>>"
