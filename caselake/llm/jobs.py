@@ -118,6 +118,20 @@ def repeated_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256")
 
 
+JOBS = (
+    token_store_report,
+    simhash_groups,
+    quality_scores,
+    nearest_vectors,
+    url_verdicts,
+    frequent_line_report,
+    contamination_report,
+    document_languages,
+    packed_pieces,
+    repeated_passage_report,
+)
+
+
 def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labels that the quality model may learn from."""
     return read_table(spark, tables_dir, "labels").where(f"NOT ({QUALITY_HELD_OUT})")

@@ -5,6 +5,7 @@ import random
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ CLASHING = (
 
 
 def tokenizer_file(name: str) -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("set TOKENIZER_DIR to the folder of the tokenizer files", allow_module_level=True)
     return str(Path(os.environ["TOKENIZER_DIR"], name))
 
 

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from caselake.definitions import definitions
 from caselake.llm import jobs
+from caselake.llm.__main__ import main
 from caselake.sources.tables import read_table
 from caselake.storage.scratch import materialize
 from tests.compare import assert_matches_sql, assert_rows
@@ -23,13 +24,6 @@ DEFINED = (
     jobs.contamination_report,
     jobs.repeated_passage_report,
 )
-OTHERS = (
-    jobs.token_store_report,
-    jobs.simhash_groups,
-    jobs.quality_scores,
-    jobs.document_languages,
-    jobs.packed_pieces,
-)
 
 
 def changed_tables(source: str, target: Path, **changes) -> str:
@@ -46,11 +40,16 @@ def test_a_job_returns_what_its_definition_says(spark, medium_tables, job):
     assert_matches_sql(job(spark, medium_tables), definitions()[job.__name__], medium_tables)
 
 
-@pytest.mark.parametrize("job", [*DEFINED, *OTHERS, corpus_pipeline.run])
+@pytest.mark.parametrize("job", [*jobs.JOBS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, small_tables, tmp_path, job):
     assert job(spark, changed_tables(small_tables, tmp_path, **dict.fromkeys(TABLES, lambda _: []))).collect() == []
 
 
+def test_a_job_runs_from_the_command_line(spark, small_tables, tmp_path):
+    main(["contamination_report", f"--tables={small_tables}", f"--output={tmp_path}/report"])
+    assert spark.read.parquet(f"{tmp_path}/report").count() == read_table(spark, small_tables, "documents").count()
+
+
 def test_the_token_report_describes_the_ids_in_order(spark, small_tables):
     plain, expected, start = Tokenizer.from_file(tokenizer_file(jobs.STORE_TOKENIZER)), [], 0
     for row in read_table(spark, small_tables, "documents").orderBy("doc_id").collect():
