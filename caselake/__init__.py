@@ -1,3 +1,3 @@
 """A customer-complaint warehouse on PySpark: extract, load, model, check and report."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
