@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caselake.executors import Batches, map_batches
 from caselake.functions.expressions import literal, named, quoted
 from caselake.sources.listing import INPUT, StoredFile, scan
-from caselake.storage.scratch import materialize, materialized
+from caselake.storage.scratch import materialize, workspace
 
 BLOCK_BYTES = 2 * 2**20
 
@@ -139,8 +139,9 @@ def read_pieces(spark: SparkSession, files: Sequence[StoredFile], grammar: Gramm
     noted = f"{_BLOCK}, size bigint, effects array<array<bigint>>, content binary"
     placed = f"{_BLOCK}, position bigint, kept bigint, in_quotes boolean, depth bigint"
     parted = f"{_FILE} string, position bigint, value binary, start_depth bigint, end_depth bigint"
-    with materialized(map_batches(read_lines(spark, files, grammar.separator), note_effects, noted)) as blocks:
-        states = blocks.drop("content").groupBy(INPUT).applyInArrow(follow, placed)
+    with workspace(spark) as store:
+        blocks = store(map_batches(read_lines(spark, files, grammar.separator), note_effects, noted))
+        states = store(blocks.drop("content").groupBy(INPUT).applyInArrow(follow, placed))
         parts = map_batches(blocks.join(states, [INPUT, "split", "block"]), cut, parted)
         parts = materialize(parts.withColumn("value", parts.value.cast("string")), "pieces")
     is_whole = "start_depth IS NOT NULL AND end_depth IS NOT NULL"
@@ -168,7 +169,7 @@ def _parts(block: dict, grammar: Grammar) -> Iterator[tuple]:
 
 
 def _joined_scraps(scraps: DataFrame) -> DataFrame:
-    """Join each scrap that starts at a cut with those that follow it. There are two per block."""
+    """Join each scrap that starts at a cut with those that follow it. Only their places meet in the window."""
     record = f"count(start_depth) OVER (PARTITION BY {_FILE} ORDER BY position)"
     joined = named(
         position="min(position)",
@@ -176,4 +177,6 @@ def _joined_scraps(scraps: DataFrame) -> DataFrame:
         start_depth="max(start_depth)",
         end_depth="coalesce(max(end_depth), 0L)",
     )
-    return scraps.selectExpr("*", f"{record} AS record").groupBy(INPUT, "record").agg(*joined).drop("record")
+    # An empty scrap shares its position, and so its record, with the next one.
+    records = scraps.selectExpr(_FILE, "position", f"{record} AS record").distinct()
+    return scraps.join(records, [INPUT, "position"]).groupBy(INPUT, "record").agg(*joined).drop("record")

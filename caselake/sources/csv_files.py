@@ -107,7 +107,10 @@ def read_csv(
     names = {file: unique_names(map(rename, header.fields)) for file, header in headers.items()}
     wanted = list(dict.fromkeys([*columns, *(name for found in names.values() for name in found if keep_extra)]))
     layouts = {
-        file.file_key: (headers[file].start, [found.index(name) if name in found else -1 for name in wanted])
+        file.file_key: {
+            "start": headers[file].start,
+            "positions": [found.index(name) if name in found else -1 for name in wanted],
+        }
         for file, found in names.items()
     }
     pieces = _pieces(spark, headers, split_above, block_bytes)

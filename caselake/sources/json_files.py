@@ -14,6 +14,7 @@ from caselake.sources.blocks import BLOCK_BYTES, Cut, State, read_pieces, read_w
 from caselake.sources.listing import INPUT, StoredFile
 from caselake.sources.literals import literal_rows
 from caselake.storage.location import Location
+from caselake.storage.scratch import materialize
 
 # Larger documents are cut at the commas between their records or cells, however long their lines, and parsed in pieces.
 SPLIT_ABOVE_BYTES = 16 * 2**20
@@ -133,7 +134,7 @@ def _with_resumed_field(pieces: DataFrame) -> DataFrame:
     latest = f"last({begun}, true) OVER ({earlier})"
     names = pieces.selectExpr(_FILE, "position", "start_depth", "json_object_keys(value) AS names")
     resumed = names.selectExpr(_FILE, "position", f"if(start_depth = 2, {latest}, NULL) AS resumed")
-    return pieces.join(resumed, [INPUT, "position"])
+    return pieces.join(materialize(resumed, "fields"), [INPUT, "position"], "left")
 
 
 def _parse(texts: DataFrame, shape: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Small tables that the program itself holds, such as the files of a batch or a list of checks."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -8,7 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from caselake.functions.expressions import ddl
+from caselake.functions.expressions import ddl, literal, quoted
+
+# Up to this many entries, searching a constant map costs less than the job that would broadcast a table.
+CONSTANT_MAP_ENTRIES = 32
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
@@ -20,5 +24,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | St
 
 def with_mapped(rows: DataFrame, key: str, values: Mapping[str, object], column: str, kind: str) -> DataFrame:
     """Add a column with each row's entry in ``values``, a mapping of bounded size such as one batch's files."""
+    if len(values) <= CONSTANT_MAP_ENTRIES:
+        entries = f"from_json({literal(json.dumps(dict(values)))}, 'map<string, {kind}>')"
+        return rows.selectExpr("*", f"{entries}[{quoted(key)}] AS {quoted(column)}")
     table = literal_rows(rows.sparkSession, values.items(), ddl({key: "string", column: kind}))
     return rows.join(F.broadcast(table), key, "left")

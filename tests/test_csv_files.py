@@ -47,6 +47,12 @@ def test_headers_may_be_long_and_span_lines(spark, tmp_path):
     assert_rows(read_csv(spark, files, ["first\nname", "column299"], keep_extra=False), [("f", "0", "300")])
 
 
+def test_a_large_batch_keeps_each_files_own_order(spark, tmp_path):
+    texts = {f"_{number}": f"a,b\n{number},x\n" if number % 2 else f"b,a\nx,{number}\n" for number in range(40)}
+    expected = [(f"_{number}", str(number), "x") for number in range(40)]
+    assert_rows(read_csv(spark, listed_files(spark, tmp_path, texts), ["a", "b"]), expected)
+
+
 def test_no_files_give_no_rows(spark):
     assert_rows(read_csv(spark, [], ["a"]), [])
 

@@ -69,14 +69,12 @@ def test_numbers_keep_their_spelling(read):
     assert_rows(read({"records": records, "cells": cells}).select("postid", "agent"), expected)
 
 
-@pytest.mark.parametrize("document", [RECORDS, BY_FIELD], ids=["records", "by field"])
+@pytest.mark.parametrize("document", [RECORDS * 20, {"Agent": dict(enumerate(range(2000)))}], ids=["records", "cells"])
 def test_one_long_line_is_parsed_in_small_pieces_by_several_tasks(spark, tmp_path, tiny_splits, document):
     text = json.dumps(document)
-    pieces = documents(spark, listed_files(spark, tmp_path, {"f": text}), text[0], 0, 50)
-    longest, tasks = pieces.selectExpr("length(value) AS size", "spark_partition_id() AS task").selectExpr(
-        "max(size)", "count(DISTINCT task)"
-    ).first()
-    assert longest < 130 < len(text) / 5 and tasks > 1
+    pieces = documents(spark, listed_files(spark, tmp_path, {"f": text}), text[0], 0, 200)
+    sizes, tasks = zip(*pieces.selectExpr("length(value)", "spark_partition_id()").collect())
+    assert max(sizes) < 500 < len(text) / 30 and len(set(tasks)) > 5
 
 
 def test_invalid_documents_are_flagged(read):
