@@ -19,7 +19,7 @@ from caselake.functions.expressions import literal, named, one_of
 from caselake.models.dimensions import read_agents
 from caselake.models.fact import DURATION_SECONDS, HAS_RESOLUTION_TIME, IS_OPEN, read_current
 from caselake.operators.skew import lookup
-from caselake.storage.scratch import materialize, scratch_folder
+from caselake.storage.scratch import materialize, materialized, scratch_folder
 
 HASHED_FEATURES = 2**13
 _FIT = {"weightCol": "weight", "regParam": 1e-3, "maxIter": 40, "tol": 1e-5}
@@ -44,10 +44,10 @@ def fit_and_save(training: DataFrame, features: Sequence[str], estimator: Estima
     Examples with equal features and label are reduced to one weighted example first. That is the only pass over
     all of them, however many iterations the estimator needs.
     """
-    weighted = materialize(training.groupBy(*features, "label").agg(*named(weight="count(*)")), "examples")
     path = model_dir or scratch_folder(training.sparkSession, "model").url
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    Pipeline(stages=[hasher, estimator]).fit(weighted).save(path)
+    with materialized(training.groupBy(*features, "label").agg(*named(weight="count(*)"))) as weighted:
+        Pipeline(stages=[hasher, estimator]).fit(weighted).save(path)
     return path
 
 

@@ -132,3 +132,5 @@ def test_points_that_share_a_grid_cell_can_still_get_segments_of_their_own(spark
     profiles = literal_rows(spark, [(0, 0, 0, share) for share in (0.0, 0.0, 0.0, 0.1, 0.1, 0.9, 1.0)], schema)
     assert sorted(fit_means(profiles, count=2)[:, -1]) == pytest.approx([0.04, 0.95])
     assert sorted(fit_means(profiles, count=5)[:, -1]) == pytest.approx([0.0, 0.1, 0.9, 1.0])
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        fit_means(profiles, count=5, max_iterations=1)
