@@ -83,6 +83,10 @@ class Location:
     def _path(self):
         return self._path_class(self.url + "/")
 
+    def settings(self, prefix: str) -> dict[str, str]:
+        """The session's Hadoop settings that start with ``prefix``, by the rest of their names."""
+        return dict(_hadoop(self.spark)[1].getPropsWithPrefix(prefix))
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
