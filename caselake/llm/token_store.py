@@ -1,25 +1,24 @@
 """A tokenized corpus for training: seekable token files in ``doc_id`` order, and a manifest that lists them.
 
-Tasks stream the files through ``pyarrow.fs``, as training loaders do, so the folder must be reachable with the
-executors' own credentials. Every attempt writes under new names and only the manifest, which appears last, makes a
-file part of the store. What a lost or speculative task leaves behind is therefore never read.
+Tasks stream the files themselves, as training loaders do; ``task_files`` says how they reach the folder. Every
+attempt writes under new names and only the manifest, which appears last, makes a file part of the store. What a lost
+or speculative task leaves behind is therefore never read.
 """
 
 import uuid
 from collections.abc import Collection, Iterator
 from itertools import chain
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from caselake.executors import Batches, map_batches
 from caselake.llm.arrays import binary_array, bounded_runs, offsets_of
 from caselake.llm.corpus import id_and_text, text_batches
+from caselake.llm.task_files import TaskFolder
 from caselake.llm.token_files import TokenFile, TokenFileWriter
 from caselake.llm.tokenizing import SharedTokenizer
 from caselake.sources.literals import literal_rows
@@ -48,10 +47,10 @@ def write_token_store(
     """
     if (folder / "manifest").exists():
         raise FileExistsError(f"{folder} holds a token store already")
-    url, width = folder.url, 2 if tokenizer.largest_id < 1 << 16 else 4
+    target, width = TaskFolder.of(folder), 2 if tokenizer.largest_id < 1 << 16 else 4
 
     def write_files(batches: Batches) -> Batches:
-        system, path = _file_system(url)
+        system, path = target.connect()
         part, start = TaskContext.get().partitionId(), 0
         encoded = ((batch["doc_id"], *tokenizer.encode(texts)) for batch, texts in text_batches(batches))
         for first in encoded:
@@ -82,10 +81,10 @@ def read_token_store(folder: Location, doc_ids: Collection[int] | None = None) -
     Returns ``doc_id``, ``start`` (the ids of all documents before it in the store), ``n_tokens`` and ``ids``
     (little-endian unsigned 32-bit integers). A damaged frame fails the read.
     """
-    url, wanted = folder.url, None if doc_ids is None else np.unique(np.array(list(doc_ids), np.int64))
+    source, wanted = TaskFolder.of(folder), None if doc_ids is None else np.unique(np.array(list(doc_ids), np.int64))
 
     def read_files(batches: Batches) -> Batches:
-        system, path = _file_system(url)
+        system, path = source.connect()
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             if wanted is None or ((wanted >= entry["least_id"]) & (wanted <= entry["greatest_id"])).any():
                 with system.open_input_file(f"{path}/{entry['file']}") as stream:
@@ -120,11 +119,3 @@ def _read_documents(file: TokenFile, start: int, wanted: np.ndarray | None) -> I
                 "ids": binary_array(ids, offsets_of(counts[run])),
             }
         )
-
-
-def _file_system(url: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a Hadoop URL, which is not percent-encoded and calls S3 ``s3a``."""
-    scheme, _, rest = url.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
