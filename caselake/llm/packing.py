@@ -2,6 +2,7 @@
 
 A document is cut only if it is longer than a sequence. Pieces are dealt at random into groups of a few thousand,
 which mixes sources and gives every group the corpus's spread of lengths, and each group is packed by itself.
+Spark sorts the pieces and they stream past the tree, so a task holds the room left in each bin, never a group's ids.
 """
 
 import math
@@ -13,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caselake.executors import Batches, map_batches, prepare_executors
+from caselake.executors import Batches, map_batches
 from caselake.functions.expressions import named
 from caselake.llm.arrays import binary_array, expand_ranges, offsets_of
 from caselake.llm.corpus import id_and_text, private_name, text_batches
@@ -24,7 +25,10 @@ DOCUMENTS_PER_GROUP = 4096
 
 
 class CapacityTree:
-    """A tournament tree over bins: every node holds the most room that any bin below it has left."""
+    """A tournament tree over bins: every node holds the most room that any bin below it has left.
+
+    It starts with at least ``bins`` bins, and doubles them whenever an item fits into none.
+    """
 
     def __init__(self, bins: int, capacity: int):
         self._capacity = capacity
@@ -33,9 +37,11 @@ class CapacityTree:
 
     def place(self, size: int) -> tuple[int, int]:
         """Put an item into the first bin that has room. Returns that bin and how full it was."""
-        room, node = self._room, 1
-        if room[node] < size:
+        if size > self._capacity:
             raise ValueError(f"no sequence has room for a piece of {size} tokens")
+        if self._room[1] < size:
+            self._double()
+        room, node = self._room, 1
         while node < self._first_leaf:
             node = 2 * node + (room[2 * node] < size)
         placed = node - self._first_leaf, self._capacity - room[node]
@@ -44,6 +50,13 @@ class CapacityTree:
             room[node] = max(room[2 * node], room[2 * node + 1])
         return placed
 
+    def _double(self) -> None:
+        leaves = self._room[self._first_leaf :] + [self._capacity] * self._first_leaf
+        self._first_leaf = len(leaves)
+        self._room = room = [0] * len(leaves) + leaves
+        for node in reversed(range(1, len(leaves))):
+            room[node] = max(room[2 * node], room[2 * node + 1])
+
 
 def cut_documents(docs: DataFrame, tokenizer: SharedTokenizer, capacity: int) -> DataFrame:
     """Encode every text and cut its ids into pieces of ``capacity``, the last one shorter.
@@ -83,7 +96,7 @@ def cut_documents(docs: DataFrame, tokenizer: SharedTokenizer, capacity: int) ->
 
 
 def group_count(docs: DataFrame, documents_per_group: int = DOCUMENTS_PER_GROUP) -> int:
-    """How many groups a corpus needs. Larger groups waste slightly less and need more memory."""
+    """How many groups a corpus needs. Larger groups waste slightly less and make for fewer tasks."""
     return max(1, math.ceil(docs.count() / documents_per_group))
 
 
@@ -95,17 +108,21 @@ def place_pieces(pieces: DataFrame, capacity: int, groups: int, seed: int = 0) -
     """
     group = private_name()
 
-    def pack(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("length", "descending"), ("draw", "ascending")])
-        tree = CapacityTree(len(table), capacity)
-        bins, offsets = np.array([tree.place(length) for length in table["length"].to_pylist()]).T
-        sequence_ids = (table[group][0].as_py() << 32) + bins
-        return table.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+    def pack(batches: Batches) -> Batches:
+        current, tree = None, None
+        for batch in batches:
+            places = np.empty((2, len(batch)), np.int64)
+            for row, (own, length) in enumerate(zip(batch[group].to_pylist(), batch["length"].to_pylist())):
+                if own != current:
+                    current, tree = own, CapacityTree(1, capacity)
+                places[:, row] = tree.place(length)
+            sequence_ids = (batch[group].to_numpy() << 32) + places[0]
+            yield batch.append_column("sequence_id", sequence_ids).append_column("offset", places[1])
 
-    prepare_executors(pieces.sparkSession)
     dealt = pieces.drop("sequence_id", "offset").withColumn(group, F.expr(f"pmod(xxhash64({seed}, draw), {groups})"))
     schema = dealt.selectExpr("*", "bigint(NULL) AS sequence_id", "bigint(NULL) AS offset").schema
-    return dealt.groupBy(group).applyInArrow(pack, schema).drop(group, "draw")
+    decreasing = dealt.repartition(group).sortWithinPartitions(group, F.desc("length"), "draw")
+    return map_batches(decreasing, pack, schema.toDDL()).drop(group, "draw")
 
 
 def pack_documents(docs: DataFrame, tokenizer: SharedTokenizer, capacity: int, seed: int = 0) -> DataFrame:

@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 from caselake.llm.packing import CapacityTree, assemble_sequences, cut_documents, pack_documents, place_pieces
 from caselake.llm.tokenizing import SharedTokenizer
+from caselake.session import session_settings
 from tests.llm.corpora import corpus, odd_documents, prose, tokenizer_file
 
 WORD_BPE = tokenizer_file("word_bpe_49k.json")
@@ -19,9 +20,9 @@ def tokenizer(spark):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 20), max_size=70))
-def test_the_tree_finds_the_first_bin_with_room(sizes):
-    tree, filled = CapacityTree(len(sizes), 20), [0] * len(sizes)
+@given(st.lists(st.integers(1, 20), max_size=70), st.integers(0, 70))
+def test_the_tree_finds_the_first_bin_with_room(sizes, bins):
+    tree, filled = CapacityTree(bins, 20), [0] * len(sizes)
     for size in sizes:
         first = next(number for number, used in enumerate(filled) if used + size <= 20)
         assert tree.place(size) == (first, filled[first])
@@ -51,6 +52,14 @@ def test_the_packing_does_not_depend_on_partitions(spark, tokenizer):
     assert one == many
 
 
+def test_a_group_may_arrive_in_many_batches(spark, tokenizer):
+    rows = [(doc_id, prose(doc_id, doc_id % 40)) for doc_id in range(200)]
+    pieces = cut_documents(corpus(spark, rows), tokenizer, 64).selectExpr("*", "'mine' AS `odd name`")
+    at_once = sorted(place_pieces(pieces, 64, groups=3).collect())
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert sorted(place_pieces(pieces, 64, groups=3).collect()) == at_once
+
+
 def test_repeated_rows_spread_over_the_groups(spark, tokenizer):
     placed = place_pieces(cut_documents(corpus(spark, [(1, "same")] * 400), tokenizer, 64), 64, groups=4)
     assert max(Counter(row.sequence_id >> 32 for row in placed.collect()).values()) < 160
