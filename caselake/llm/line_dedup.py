@@ -9,8 +9,8 @@ A line's key is the line without ASCII white space at its ends and with A-Z lowe
   deletes those that fall below it, which is safe because the counts say exactly which keys are in.
 
 Cleaning probes the filters where the texts lie, and only the lines that they let through are checked against the
-exact table. The index never changes a text, so deleting documents and cleaning the originals again brings back
-every line that is no longer frequent.
+exact table: on the spot while it is small enough to broadcast, and by a join beyond that. The index never changes a
+text, so deleting documents and cleaning the originals again brings back every line that is no longer frequent.
 """
 
 from __future__ import annotations
@@ -24,13 +24,21 @@ from dataclasses import asdict, dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselake.executors import Batches, map_batches
 from caselake.functions.expressions import named
-from caselake.llm.arrays import equal_runs
-from caselake.llm.corpus import ROW_KEY_TYPE, id_and_text, key_and_text, private_name, text_batches, with_finding
+from caselake.llm.arrays import equal_runs, list_array
+from caselake.llm.corpus import (
+    ROW_KEY_TYPE,
+    id_and_text,
+    key_and_text,
+    private_name,
+    text_batches,
+    text_function,
+    with_finding,
+)
 from caselake.llm.cuckoo import DIGEST, CuckooFilter, FilterFull
 from caselake.operators.skew import lookup
 from caselake.sources.literals import literal_rows
@@ -45,6 +53,10 @@ _SCHEMAS = {
     "frequent": "digest binary",
     "filters": "shard bigint, buckets binary",
 }
+_WHOLE_DIGEST = f"S{DIGEST.itemsize}"
+
+# By shard. None stands for a filter that was not sent along, and so rules nothing out.
+Filters = dict[int, CuckooFilter | None]
 
 
 @dataclass(frozen=True)
@@ -110,16 +122,19 @@ class LineIndex:
 
         Args:
             with_counts: Whether to add ``n_lines``, counted before dropping, and ``n_dropped``.
-            max_broadcast_bytes: So much of the filters is sent to the tasks. Lines of the other shards go straight
-                to the exact table, which changes the cost and not the result.
+            max_broadcast_bytes: So much of the index is sent to the tasks, which changes the cost and not the result.
+                If the frequent keys fit into half of it, no text is shuffled. Lines of the shards whose filters do
+                not fit go straight to the exact table.
         """
         dropped, lines = private_name(), private_name()
-        with materialized(self._suspect_lines(docs, max_broadcast_bytes)) as suspects:
-            confirmed = lookup(suspects, self._current("frequent"), ["digest"], "left_semi")
-            findings = materialize(confirmed.groupBy("row_key").agg(F.collect_set("line").alias(dropped)), "lines")
-        split = with_finding(docs, findings, dropped).withColumn(lines, F.split(F.coalesce("text", F.lit("")), "\n"))
+        key_bytes = self._current("frequent").count() * DIGEST.itemsize
+        if 2 * key_bytes <= max_broadcast_bytes:
+            marked = docs.withColumn(dropped, self._lines_in_place(docs, max_broadcast_bytes - key_bytes))
+        else:
+            marked = with_finding(docs, self._lines_by_join(docs, max_broadcast_bytes, dropped), dropped)
+        split = marked.withColumn(lines, F.split(F.coalesce("text", F.lit("")), "\n"))
         kept = f"transform(array_except(sequence(0, size({lines}) - 1), {dropped}), line -> {lines}[line])"
-        text = F.expr(f"if({dropped} IS NULL OR text IS NULL, text, array_join({kept}, '\\n'))")
+        text = F.expr(f"if(array_size({dropped}) > 0 AND text IS NOT NULL, array_join({kept}, '\\n'), text)")
         counts = {
             "n_lines": F.expr(f"bigint(size({lines}))"),
             "n_dropped": F.expr(f"bigint(coalesce(array_size({dropped}), 0))"),
@@ -144,26 +159,35 @@ class LineIndex:
             self._write(by_shard.applyInArrow(_updated_filter, _SCHEMAS["filters"]), name, "filters")
         self._advance(runs=[*state.runs, name], current=name)
 
-    def _suspect_lines(self, docs: DataFrame, max_broadcast_bytes: int) -> DataFrame:
-        """``row_key``, ``line`` and ``digest`` of the lines that no filter rules out."""
-        shards, min_length = self.state.shards, self.state.min_length
-        filters = docs.sparkSession.sparkContext.broadcast(self._filters_within(max_broadcast_bytes))
+    def _lines_in_place(self, docs: DataFrame, max_filter_bytes: int) -> Column:
+        """The numbers of each text's frequent lines, confirmed in a broadcast copy of the frequent keys."""
+        state, broadcast = self.state, docs.sparkSession.sparkContext.broadcast
+        filters = broadcast(self._filters_within(max_filter_bytes))
+        frequent = broadcast(np.sort(_digest_array(self._current("frequent").toArrow()["digest"], _WHOLE_DIGEST)))
+
+        def frequent_lines(texts: list[bytes]) -> pa.Array:
+            suspects = _suspect_lines(texts, filters.value, state)
+            asked = _digest_array(suspects["digest"], _WHOLE_DIGEST)
+            found = suspects.filter(frequent.value.searchsorted(asked) < frequent.value.searchsorted(asked, "right"))
+            return list_array(found["line"], np.bincount(found["row"].to_numpy(), minlength=len(texts)))
+
+        return text_function(docs, frequent_lines, "array<int>")
+
+    def _lines_by_join(self, docs: DataFrame, max_filter_bytes: int, column: str) -> DataFrame:
+        """Per ``row_key``, the numbers of its frequent lines as ``column``, confirmed by a join."""
+        state, filters = self.state, docs.sparkSession.sparkContext.broadcast(self._filters_within(max_filter_bytes))
 
         def probe(batches: Batches) -> Batches:
             for batch, texts in text_batches(batches):
-                found = [(row, *line) for row, text in enumerate(texts) for line in _line_digests(text, min_length)]
-                rows, lines, digests = zip(*found) if found else ((), (), ())
-                table = {
-                    "row_key": batch["row_key"].take(pa.array(rows, pa.int32())),
-                    "line": pa.array(lines, pa.int32()),
-                    "digest": pa.array(digests, pa.binary()),
-                }
-                suspect = _may_be_frequent(np.frombuffer(b"".join(digests), DIGEST), filters.value, shards)
-                yield pa.record_batch(table).filter(suspect)
-
-        return map_batches(key_and_text(docs), probe, f"row_key {ROW_KEY_TYPE}, line int, digest binary")
-
-    def _filters_within(self, max_bytes: int) -> dict[int, CuckooFilter | None]:
+                found = _suspect_lines(texts, filters.value, state)
+                yield found.set_column(0, "row_key", batch["row_key"].take(found["row"]))
+
+        probed = map_batches(key_and_text(docs), probe, f"row_key {ROW_KEY_TYPE}, line int, digest binary")
+        with materialized(probed) as suspects:
+            confirmed = lookup(suspects, self._current("frequent"), ["digest"], "left_semi")
+            return materialize(confirmed.groupBy("row_key").agg(F.collect_set("line").alias(column)), "lines")
+
+    def _filters_within(self, max_bytes: int) -> Filters:
         """The shards that have a filter: the filter itself for as many as fit ``max_bytes``, None for the rest."""
         stored = self._current("filters")
         shards, sizes = np.array(sorted(stored.select("shard", F.length("buckets")).collect()), int).reshape(-1, 2).T
@@ -227,7 +251,7 @@ def _references(docs: DataFrame, min_length: int) -> DataFrame:
 
 def _updated_filter(keys: pa.Table, stored: pa.Table) -> pa.Table:
     """A shard's filter after its keys' changes. It is built from the exact keys if it is new or runs full."""
-    digests, change = np.frombuffer(b"".join(keys["digest"].to_pylist()), DIGEST), keys["change"].to_numpy()
+    digests, change = _digest_array(keys["digest"]), keys["change"].to_numpy()
     updated = None
     if len(stored):
         updated = CuckooFilter.from_bytes(stored["buckets"][0].as_py())
@@ -240,7 +264,20 @@ def _updated_filter(keys: pa.Table, stored: pa.Table) -> pa.Table:
     return pa.table({"shard": (stored if len(stored) else keys)["shard"][:1], "buckets": [updated.to_bytes()]})
 
 
-def _may_be_frequent(digests: np.ndarray, filters: dict[int, CuckooFilter | None], shards: int) -> np.ndarray:
+def _digest_array(digests: pa.Array | pa.ChunkedArray, kind: np.dtype | str = DIGEST) -> np.ndarray:
+    return np.frombuffer(b"".join(digests.to_pylist()), kind)
+
+
+def _suspect_lines(texts: list[bytes], filters: Filters, state: IndexState) -> pa.RecordBatch:
+    """``row``, ``line`` and ``digest`` of the lines that no filter rules out, in order."""
+    found = [(row, *line) for row, text in enumerate(texts) for line in _line_digests(text, state.min_length)]
+    rows, lines, digests = zip(*found) if found else ((), (), ())
+    columns = [pa.array(rows, pa.int32()), pa.array(lines, pa.int32()), pa.array(digests, pa.binary())]
+    suspect = _may_be_frequent(np.frombuffer(b"".join(digests), DIGEST), filters, state.shards)
+    return pa.record_batch(columns, ["row", "line", "digest"]).filter(suspect)
+
+
+def _may_be_frequent(digests: np.ndarray, filters: Filters, shards: int) -> np.ndarray:
     suspect = np.zeros(len(digests), bool)
     shard_of = digests["shard"] % shards
     order = np.argsort(shard_of)

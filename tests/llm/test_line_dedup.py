@@ -6,6 +6,7 @@ import pytest
 
 from caselake.llm.cuckoo import DIGEST, CuckooFilter
 from caselake.llm.line_dedup import LineIndex, drop_frequent_lines
+from caselake.storage.scratch import materialize
 from tests.compare import assert_rows
 from tests.llm.corpora import corpus, odd_documents
 
@@ -54,6 +55,19 @@ def test_odd_rows_match_brute_force(spark, no_broadcast, min_length):
     assert cleaned.select("digest", "line", "row_key").distinct().collect() == [("mine",) * 3]
 
 
+def test_few_keys_need_no_shuffle_and_many_give_the_same_rows(spark, no_broadcast, folder, capsys):
+    rows = [*odd_documents(), *pages_of_lines(range(80), 120)]
+    docs, index = materialize(corpus(spark, rows)), LineIndex.create(folder, min_documents=3)
+    index.insert(docs)
+    for room, shuffles in ((1 << 20, False), (100, True)):
+        cleaned = index.clean(docs, max_broadcast_bytes=room)
+        cleaned.explain()
+        plan = capsys.readouterr().out
+        assert ("Exchange" in plan, plan.count("ArrowEvalPython")) == (shuffles, int(not shuffles))
+        assert_rows(report(cleaned), brute_force(rows, rows, 3))
+        assert cleaned.select("digest", "line", "row_key").distinct().collect() == [("mine",) * 3]
+
+
 def test_deleting_documents_brings_their_lines_back(spark, folder):
     first, second = pages_of_lines(range(40), 150), pages_of_lines(range(40, 200), 150)
     index = LineIndex.create(folder, min_documents=4, shards=3)
