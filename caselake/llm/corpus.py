@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from caselake.executors import Batches, map_batches, prepare_executors
 from caselake.llm.arrays import bounded_runs
+from caselake.operators.skew import estimated_bytes
 
 DOC_ID = "CAST(doc_id AS bigint)"
 # Tasks work on UTF-8 bytes, whose split, strip and lower touch ASCII only.
@@ -21,6 +22,18 @@ ROW_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 BATCH_BYTES = 4 << 20
 SUM_FAN_IN = 16
+ROW_GROUP_BYTES = 128 << 20
+
+
+def on_all_cores(docs: DataFrame) -> DataFrame:
+    """Deal a small table in few files out to all cores. Any other table stays where it lies.
+
+    Such a file is usually one row group, so one task would do all the work on its texts.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(docs) > ROW_GROUP_BYTES or 2 * len(docs.inputFiles()) > cores:
+        return docs
+    return docs.repartition(cores, "doc_id")
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:

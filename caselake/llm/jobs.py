@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from caselake.functions.expressions import named
 from caselake.llm import packing, quality
+from caselake.llm.corpus import on_all_cores
 from caselake.llm.decontamination import find_contamination
 from caselake.llm.language_id import fit_language_model, identify_languages
 from caselake.llm.line_dedup import drop_frequent_lines
@@ -58,13 +59,13 @@ def token_store_report(
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give each document its SimHash, in hexadecimal, and the least id among its near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    groups = near_duplicate_groups(read_documents(spark, tables_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document for quality, with a model that has not seen the labels of the held-out fifth."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = read_documents(spark, tables_dir)
     measured = materialize(quality.with_statistics(docs).select("doc_id", "statistics"), "statistics")
     scored = quality.score_statistics(measured, quality.fit_quality_model(measured, training_labels(spark, tables_dir)))
     predicted = f"int(score >= {QUALITY_THRESHOLD}D) AS predicted"
@@ -85,13 +86,13 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frequent_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop the lines that ten or more documents share; list each document's line counts and a digest of the rest."""
-    cleaned = drop_frequent_lines(read_table(spark, tables_dir, "documents"), FREQUENT_LINE_DOCUMENTS)
+    cleaned = drop_frequent_lines(read_documents(spark, tables_dir), FREQUENT_LINE_DOCUMENTS)
     return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(coalesce(text, ''), 256) AS kept_sha256")
 
 
 def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Say for each document how many of its words repeat ten in a row of a benchmark item, and of how many items."""
-    docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark")
     found = find_contamination(docs, benchmark, BENCHMARK_WINDOW)
     found = found.withColumn("items", F.expr("sort_array(array_distinct(array_compact(spans.item_id)))"))
     summary = named(
@@ -102,19 +103,19 @@ def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict every document's language, with a model that has not seen the held-out quarter."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = read_documents(spark, tables_dir)
     identified = identify_languages(docs, fit_language_model(docs.where(f"NOT ({LANGUAGE_HELD_OUT})")))
     return identified.selectExpr("doc_id", f"{LANGUAGE_HELD_OUT} AS held_out", "lang_pred", "score")
 
 
 def packed_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list each piece with its CRC and its place."""
-    return packing_plan(read_table(spark, tables_dir, "documents"), tokenizer_dir)
+    return packing_plan(read_documents(spark, tables_dir), tokenizer_dir)
 
 
 def repeated_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove runs of 13 words that an earlier document has; list each one's word counts and a digest of the rest."""
-    cleaned = remove_repeated_passages(read_table(spark, tables_dir, "documents"), PASSAGE_WINDOW)
+    cleaned = remove_repeated_passages(read_documents(spark, tables_dir), PASSAGE_WINDOW)
     return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256")
 
 
@@ -132,6 +133,11 @@ JOBS = (
 )
 
 
+def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, in enough partitions to keep every core busy."""
+    return on_all_cores(read_table(spark, tables_dir, "documents"))
+
+
 def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labels that the quality model may learn from."""
     return read_table(spark, tables_dir, "labels").where(f"NOT ({QUALITY_HELD_OUT})")

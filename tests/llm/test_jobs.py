@@ -11,6 +11,7 @@ import corpus_pipeline
 from caselake.definitions import definitions
 from caselake.llm import jobs
 from caselake.llm.__main__ import main
+from caselake.llm.corpus import on_all_cores
 from caselake.sources.tables import read_table
 from caselake.storage.scratch import materialize
 from tests.compare import assert_matches_sql, assert_rows
@@ -45,6 +46,13 @@ def test_empty_tables_give_no_rows(spark, small_tables, tmp_path, job):
     assert job(spark, changed_tables(small_tables, tmp_path, **dict.fromkeys(TABLES, lambda _: []))).collect() == []
 
 
+def test_only_a_table_in_too_few_files_is_dealt_out(spark, small_tables):
+    cores = spark.sparkContext.defaultParallelism
+    assert jobs.read_documents(spark, small_tables).rdd.getNumPartitions() == cores
+    many_files = materialize(spark.range(0, 10 * cores, 1, cores).toDF("doc_id"))
+    assert on_all_cores(many_files) is many_files
+
+
 def test_a_job_runs_from_the_command_line(spark, small_tables, tmp_path):
     main(["contamination_report", f"--tables={small_tables}", f"--output={tmp_path}/report"])
     assert spark.read.parquet(f"{tmp_path}/report").count() == read_table(spark, small_tables, "documents").count()
