@@ -57,7 +57,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take ``documents`` through all stages. Each result is written as Parquet and read back for the next."""
     *cleaning, (_, pack) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
+    docs = jobs.read_documents(spark, sf_dir)
     with workspace(spark) as store:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
