@@ -28,13 +28,17 @@ def count_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
         rows = rows.where("false" if least is None else f"{key} >= {literal(least)} AND {key} <= {literal(greatest)}")
     if fits_broadcast(wanted):
         return rows.join(wanted, keys, "left_semi").groupBy(*rows.columns).count()
-    words = min(size // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
-    counted = _probably_wanted(rows, wanted, keys, words).groupBy(*rows.columns).count()
+    counted = probably_wanted(rows, wanted, keys, size).groupBy(*rows.columns).count()
     return counted.join(wanted.distinct(), keys, "left_semi")
 
 
-def _probably_wanted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int) -> DataFrame:
-    """Pass the rows through a blocked Bloom filter: all bits of a key lie in one 64-bit word."""
+def probably_wanted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """All ``rows`` whose keys are among the about ``size`` ``wanted`` ones, and a few others. No row is shuffled.
+
+    The rows pass a blocked Bloom filter, in which all bits of a key lie in one 64-bit word. It has at most
+    ``MAX_FILTER_WORDS`` words; more keys only let more other rows through. Both sides must have the same key types.
+    """
+    words = min(size // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
     digest = f"xxhash64({column_list(keys)})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {58 - 6 * bit}) & 63))" for bit in range(_BITS_PER_KEY))
     probe = named(_word=f"pmod({digest}, {words})", _bits=bits)
