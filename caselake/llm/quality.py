@@ -22,6 +22,7 @@ from caselake.functions.expressions import named, quoted
 from caselake.llm.arrays import list_array
 from caselake.llm.corpus import DOC_ID, summed, text_function
 from caselake.llm.text_statistics import STATISTICS, text_statistics
+from caselake.operators.key_filter import probably_wanted
 from caselake.storage.scratch import workspace
 
 FOLDS = 5
@@ -82,6 +83,16 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     return docs.withColumn("statistics", text_function(docs, measure, "array<float>"))
 
 
+def measure_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``statistics`` of all rows whose id is in ``labels``, and of a few others, which a fit ignores.
+
+    Labels cover a small part of a large corpus. A Bloom filter spares the other texts, and none is shuffled.
+    """
+    labelled = labels.selectExpr(f"{DOC_ID} AS doc_id")
+    texts = probably_wanted(docs.selectExpr(f"{DOC_ID} AS doc_id", "text"), labelled, ["doc_id"], labelled.count())
+    return with_statistics(texts).drop("text")
+
+
 def fit_quality_model(
     measured: DataFrame,
     labels: DataFrame,

@@ -63,6 +63,18 @@ def test_odd_rows_and_labels_are_scored_and_filtered(spark):
     assert sorted(row.doc_id for row in kept.where("doc_id BETWEEN 160 AND 199").collect()) == list(range(161, 200, 2))
 
 
+def test_measuring_spares_unlabelled_texts_and_loses_no_labelled_one(spark):
+    docs = corpus(spark, [*EXAMPLES, *odd_documents()])
+    ids = [*range(0, 200, 10), 10, 900, 903, 55_555]
+    labels = with_clashing_columns(literal_rows(spark, [(doc_id,) for doc_id in [*ids, None]], "doc_id int"))
+    measured = quality.measure_labelled(docs, labels).collect()
+    everything = quality.with_statistics(docs).select("doc_id", "statistics").collect()
+    found, expected = (sorted(row for row in rows if row.doc_id in ids) for rows in (measured, everything))
+    assert found == expected and len(found) == 24
+    assert len(measured) < 35
+    assert quality.measure_labelled(docs, labels.where("false")).collect() == []
+
+
 @pytest.mark.parametrize("labels, expected", [([], 1), ([(1, 1)], 1), ([(2, 0), (4, 0)], 0)])
 def test_too_few_labels_give_one_score_for_all(spark, labels, expected):
     scores = fit(spark, EXAMPLES, labels).score(text_statistics([b"", b"Any text."]))
