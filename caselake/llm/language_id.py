@@ -66,7 +66,7 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, max_documents: int = 2400, epochs: int = 2, seed: int = 0) -> LanguageModel:
     """Learn the values of ``lang`` from ``text``. Rows with a null ``lang`` or without a letter teach nothing.
 
-    Without any such row, the model knows only ``und``.
+    Without any other row, the model knows only ``und``. Rows with the same id, text and language count once.
 
     Args:
         max_documents: The bound on the sample of whole documents that is learned from, give or take one for each
@@ -77,7 +77,7 @@ def fit_language_model(docs: DataFrame, max_documents: int = 2400, epochs: int =
     """
     labelled = docs.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
     labelled = labelled.selectExpr("string(lang) AS lang", f"{TEXT_BYTES} AS text", "xxhash64(doc_id, text) AS row")
-    sizes = dict(sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
+    sizes = dict(sorted(labelled.groupBy("lang").agg(F.count_distinct("row")).take(MAX_LANGUAGES + 1)))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     if not sizes:
@@ -141,7 +141,8 @@ def _untrained(languages: tuple[str, ...], features: WordFeatures) -> LanguageMo
 def _sample(labelled: DataFrame, sizes: dict[str, int], max_documents: int, seed: int) -> DataFrame:
     """Each language's quota of documents: ``label``, ``text``, and their ``place`` and ``share`` of the way through it.
 
-    A hash filter leaves about twice the quota, so the ranking that follows is small even for a dominant language.
+    A hash filter leaves about twice the quota, and repeats of a row collapse where they lie. So the ranking that
+    follows is small even for a dominant language or row.
     """
     total = sum(map(math.sqrt, sizes.values()))
     quotas = [
@@ -151,7 +152,7 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], max_documents: int, seed
     quotas = literal_rows(labelled.sparkSession, quotas, "lang string, label int, size bigint, quota bigint")
     drawn = labelled.join(F.broadcast(quotas), "lang").withColumn("draw", F.expr(f"pmod(xxhash64({seed}, row), size)"))
     place = "row_number() OVER (PARTITION BY label ORDER BY draw, row)"
-    ranked = drawn.where("draw < 2 * quota + 20").withColumn("place", F.expr(place)).where("place <= quota")
+    ranked = drawn.where("draw < 2 * quota + 20").distinct().withColumn("place", F.expr(place)).where("place <= quota")
     return ranked.selectExpr("label", "text", "place", "place / quota AS share")
 
 

@@ -108,3 +108,13 @@ def test_no_language_or_one(spark, rows, expected):
 def test_held_out_documents_are_identified(spark, medium_tables):
     found = document_languages(spark, medium_tables).join(read_table(spark, medium_tables, "documents"), "doc_id")
     assert found.where("held_out").selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.98
+
+
+def test_a_much_repeated_row_counts_once_in_the_sample(spark):
+    # Made-up languages. The second has one text, whose row is nearly all of the table.
+    rows = [*((doc_id, f"kala mika {'ka' * doc_id}", "ka") for doc_id in range(9)), (None, "zorr zurr zorr", "zo")]
+    once = literal_rows(spark, rows, "doc_id bigint, text string, lang string")
+    repeated = once.selectExpr("*", "explode(sequence(1, if(lang = 'zo', 50000, 1)))")
+    expected, model = (fit_language_model(docs, max_documents=8, epochs=1) for docs in (once, repeated))
+    assert np.allclose(model.parameters, expected.parameters)
+    assert identify_languages(once, model).where("lang_pred != lang").collect() == []
