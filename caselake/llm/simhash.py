@@ -119,7 +119,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Keep exactly one row of each group, with all its columns: that with the least id, also if it is repeated."""
     key, copy = private_name(), private_name()
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    keepers = groups.where("doc_id <=> component_id").selectExpr(f"string(keeper) AS {key}")
+    keepers = groups.where("doc_id <=> component_id").selectExpr(f"string(keeper) AS {key}").distinct()
     # As text the key needs no cast in the join, which therefore reuses the window's shuffle.
     keyed = docs.selectExpr("*", f"string({ROW_KEY}) AS {key}", f"xxhash64(to_json(struct(* EXCEPT (text)))) AS {copy}")
     numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy)))

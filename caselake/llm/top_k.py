@@ -70,7 +70,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_size: int = Q
     candidates each take a rank, and repeated queries are each answered. A shorter vector counts as padded with zeros.
 
     Args:
-        block_size: Queries per round of passes. One such block is all that is ever broadcast.
+        block_size: Queries that are answered together. One such block is all that is ever broadcast.
 
     Raises:
         OverflowError: If vectors are so long that scores may not fit 64 bits.
