@@ -80,8 +80,3 @@ def to_micros(timestamp: str) -> str:
 def from_micros(micros: str) -> str:
     """The inverse of ``to_micros``."""
     return f"({_EPOCH} + {MICROSECOND} * ({micros}))"
-
-
-def as_utc(instant: str) -> str:
-    """A zoned timestamp as the time that a clock in UTC shows."""
-    return from_micros(f"unix_micros({instant})")
