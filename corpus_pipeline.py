@@ -18,7 +18,8 @@ from caselake.storage.scratch import materialize, workspace
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. If none of them has a label to learn from, all stay."""
-    model = quality.fit_quality_model(quality.with_statistics(docs), jobs.training_labels(spark, sf_dir))
+    labels = jobs.training_labels(spark, sf_dir)
+    model = quality.fit_quality_model(quality.measure_labelled(docs, labels), labels)
     return quality.keep_quality(docs, model, jobs.QUALITY_THRESHOLD)
 
 
