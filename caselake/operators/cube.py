@@ -6,6 +6,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 
 from caselake.functions.expressions import column_list, named
+from caselake.operators.skew import tasks_for
+
+# Of compressed input. A task holds its cells once per sort order, each time at many times that size.
+BYTES_PER_TASK = 4 << 20
 
 
 def cube_with_distinct(rows: DataFrame, dimensions: Sequence[str], counted: str) -> DataFrame:
@@ -14,6 +18,9 @@ def cube_with_distinct(rows: DataFrame, dimensions: Sequence[str], counted: str)
     Spark's own plan copies every row once per grouping set and shuffles all the copies. Here the distinct cells
     of each value are sorted a few times, to mark the first one in every group. Those marks can simply be added
     up, so only the cells' totals are cubed.
+
+    The number of sorting tasks follows the size of the input. Left to itself, Spark would join them by the size of
+    their compressed cells, and not by the memory that all the sorts take at once.
     """
     marks = {}
     for subset, order in _sort_orders(dimensions).items():
@@ -26,6 +33,7 @@ def cube_with_distinct(rows: DataFrame, dimensions: Sequence[str], counted: str)
     return (
         rows.groupBy(counted, *dimensions)
         .count()
+        .repartition(tasks_for(rows.select(counted, *dimensions), BYTES_PER_TASK), counted)
         .selectExpr(*dimensions, "count", *marks.values())
         .groupBy(*dimensions)
         .agg(*named(count="sum(count)", **totals))

@@ -11,6 +11,10 @@ from caselake.storage.scratch import materialize
 MIN_HOT_KEYS = 32
 MAX_HOT_KEYS = 10_000
 ROWS_PER_SHARE = 2_000
+MAX_TASKS = 100_000
+
+# For rows of unknown size, Spark starts from the greatest long and scales that by the columns kept.
+_UNKNOWN_BYTES = 1 << 50
 
 
 def hot_key_filters(rows: DataFrame, *key_sets: Sequence[str]) -> list[str | None]:
@@ -33,6 +37,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
+    """How many tasks give each about ``bytes_per_task`` of ``rows`` by Spark's estimate; at least one per core."""
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    if size >= _UNKNOWN_BYTES:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(size // bytes_per_task + 1, MAX_TASKS), spark.sparkContext.defaultParallelism)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

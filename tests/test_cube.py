@@ -1,8 +1,12 @@
 import random
+import re
+
+import pytest
 
 from caselake.functions.expressions import named
 from caselake.operators.cube import cube_with_distinct
 from caselake.sources.literals import literal_rows
+from tests.builders import physical_plan
 from tests.compare import assert_rows
 
 
@@ -12,3 +16,13 @@ def test_the_cube_equals_sparks_own(spark):
     rows = literal_rows(spark, records, "a string, b string, c string, d string, who int")
     expected = rows.cube(*"abcd").agg(*named(id="grouping_id()", n="count(*)", people="count(DISTINCT who)"))
     assert_rows(cube_with_distinct(rows, list("abcd"), "who"), expected.collect())
+
+
+def test_ten_times_the_rows_are_sorted_by_ten_times_the_tasks(spark):
+    def sorting_tasks(size: int) -> int:
+        rows = spark.range(size).selectExpr("id % 3 AS a", "id % 5 AS b", "id AS who")
+        plan = physical_plan(cube_with_distinct(rows, ["a", "b"], "who"))
+        (tasks,) = re.findall(r"hashpartitioning\(who#\w+, (\d+)\), REPARTITION_BY_NUM", plan)
+        return int(tasks)
+
+    assert sorting_tasks(10**10) == pytest.approx(10 * sorting_tasks(10**9), rel=0.01)
