@@ -11,6 +11,7 @@ from caselake.operators.skew import fits_broadcast
 KEYS_PER_WORD = 4
 MAX_FILTER_WORDS = 1 << 22
 _BITS_PER_KEY = 4
+_PASSES = "_set & _bits = _bits"
 _BOUNDED_TYPES = ("string", "int", "bigint", "date", "timestamp_ntz")
 
 
@@ -38,10 +39,22 @@ def probably_wanted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], siz
     The rows pass a blocked Bloom filter, in which all bits of a key lie in one 64-bit word. It has at most
     ``MAX_FILTER_WORDS`` words; more keys only let more other rows through. Both sides must have the same key types.
     """
+    probed, bloom = _probe_and_filter(rows, wanted, keys, size)
+    return probed.join(bloom, "_word").where(_PASSES).select(*rows.columns)
+
+
+def surely_unwanted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Exactly the ``rows`` that ``probably_wanted`` drops. No row is shuffled."""
+    probed, bloom = _probe_and_filter(rows, wanted, keys, size)
+    return probed.join(bloom, "_word", "left").where(f"({_PASSES}) IS NOT TRUE").select(*rows.columns)
+
+
+def _probe_and_filter(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], size: int
+) -> tuple[DataFrame, DataFrame]:
     words = min(size // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
     digest = f"xxhash64({column_list(keys)})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {58 - 6 * bit}) & 63))" for bit in range(_BITS_PER_KEY))
     probe = named(_word=f"pmod({digest}, {words})", _bits=bits)
     bloom = wanted.select(*probe).groupBy("_word").agg(*named(_set="bit_or(_bits)"))
-    probed = rows.select("*", *probe).join(F.broadcast(bloom), "_word")
-    return probed.where("_set & _bits = _bits").select(*rows.columns)
+    return rows.select("*", *probe), F.broadcast(bloom)

@@ -9,9 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from caselake.functions.expressions import column_list, literal, named, quoted
-from caselake.operators.key_filter import count_matching
+from caselake.operators.key_filter import count_matching, probably_wanted, surely_unwanted
 from caselake.operators.latest import latest_per_key
-from caselake.operators.skew import lookup
+from caselake.operators.skew import fits_broadcast, lookup
+from caselake.operators.stack import stack
 from caselake.storage.scratch import materialized
 from caselake.storage.table import FILE_OF_ROW, Notes, Table
 
@@ -49,20 +50,21 @@ def merge_into(
         notes: What to publish together with the rows, or a function that makes that of the merge's counts.
     """
 
-    def noted(updated: int, inserted: DataFrame) -> Notes | None:
-        return notes(Merged(updated, inserted.count())) if callable(notes) else notes
+    def noted(updated: int, count_inserted: Callable[[], int]) -> Notes | None:
+        return notes(Merged(updated, count_inserted())) if callable(notes) else notes
 
     with _find_overlap(table, delta, keys) as overlap:
         if overlap is None:
             if notes or not table.exists() or not delta.isEmpty():
-                table.append(delta, noted(0, delta))
+                table.append(delta, noted(0, delta.count))
             return 0
-        rivals = overlap.inside(delta)
-        winners = latest_per_key(rivals, keys, latest_by) if latest_by else _only_row_per_key(rivals, keys)
-        updated = lookup(overlap.inside(overlap.file_rows.select(*keys)), winners, keys)
-        count, inserted = sum(overlap.rows_per_file.values()), overlap.outside(delta)
-        overlap.replace_by(updated.unionByName(inserted), noted(count, inserted))
-        return count
+        if latest_by:
+            winners = latest_per_key(overlap.candidates(delta), keys, latest_by)
+        else:
+            winners = _only_row_per_key(overlap.inside(delta), keys)
+        rows = overlap.outside(delta).unionByName(overlap.per_stored_row(winners))
+        overlap.replace_by(rows, noted(overlap.size, lambda: overlap.count_outside(delta)))
+        return overlap.size
 
 
 def upsert_latest(table: Table, rows: DataFrame, keys: Sequence[str], time: str) -> None:
@@ -88,30 +90,65 @@ def _only_row_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 class _Overlap:
     """The stored rows whose keys occur in a delta.
 
-    Finding them is one filtered scan of the key columns. All further work is on the files that hold them.
+    Finding them is one filtered scan of the key columns. All further work is on the files that hold them. If the
+    matched keys are too many to broadcast, only the rows that pass a Bloom filter of them are shuffled to be compared.
 
     Attributes:
-        matched: The keys of those rows, once for each file that holds them.
+        counts: The keys of those rows with their ``count``, once for each file that holds them.
         rows_per_file: How many of them each file holds, by its name.
     """
 
     table: Table
-    matched: DataFrame
+    keys: list[str]
+    counts: DataFrame
     rows_per_file: dict[str, int]
 
+    @property
+    def size(self) -> int:
+        return sum(self.rows_per_file.values())
+
+    @cached_property
+    def matched(self) -> DataFrame:
+        return self.counts.select(*self.keys)
+
     @cached_property
     def file_rows(self) -> DataFrame:
         return self.table.read(self.rows_per_file)
 
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """All ``rows`` with a matched key, and perhaps a few others."""
+        if fits_broadcast(self.matched):
+            return rows.join(self.matched, self.keys, "left_semi")
+        return probably_wanted(rows, self.matched, self.keys, self.size)
+
     def inside(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self.matched, self.matched.columns, "left_semi")
+        candidates = self.candidates(rows)
+        return candidates if fits_broadcast(self.matched) else lookup(candidates, self.matched, self.keys, "left_semi")
 
     def outside(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self.matched, self.matched.columns, "left_anti")
+        return stack(self._parts_outside(rows))
+
+    def count_outside(self, rows: DataFrame) -> int:
+        counted = self.candidates(rows.select(*self.keys)).groupBy(*self.keys).count()
+        (inside,) = counted.join(self.matched, self.keys, "left_semi").selectExpr("sum(count)").collect()[0]
+        return rows.count() - (inside or 0)
+
+    def per_stored_row(self, rows: DataFrame) -> DataFrame:
+        """Of ``rows`` with distinct keys, a copy for every stored row that has the same key."""
+        copies = self.counts.select(*self.keys, *named(_copies="int(count)")).join(rows, self.keys)
+        return copies.selectExpr("*", "explode(array_repeat(true, _copies)) AS _copy").drop("_copies", "_copy")
 
     def replace_by(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Rewrite the files with ``rows`` in the place of the matched rows."""
-        self.table.rewrite(self.rows_per_file, self.outside(self.file_rows).unionByName(rows), notes)
+        in_place, *shuffled = self._parts_outside(self.file_rows)
+        self.table.rewrite(self.rows_per_file, stack([*shuffled, rows]), notes, carried=in_place)
+
+    def _parts_outside(self, rows: DataFrame) -> list[DataFrame]:
+        """First the unmatched rows that are found where they lie, then any that the Bloom filter has let through."""
+        if fits_broadcast(self.matched):
+            return [rows.join(self.matched, self.keys, "left_anti")]
+        mistaken = lookup(self.candidates(rows), self.matched, self.keys, "left_anti")
+        return [surely_unwanted(rows, self.matched, self.keys, self.size), mistaken]
 
 
 @contextmanager
@@ -122,4 +159,4 @@ def _find_overlap(table: Table, delta: DataFrame, keys: Sequence[str]) -> Iterat
     stored = table.read().selectExpr(*keys, f"{FILE_OF_ROW} AS _file")
     with materialized(count_matching(stored, delta, keys)) as matched:
         rows_per_file = dict(matched.groupBy("_file").sum("count").collect())
-        yield _Overlap(table, matched.select(*keys), rows_per_file) if rows_per_file else None
+        yield _Overlap(table, list(keys), matched, rows_per_file) if rows_per_file else None

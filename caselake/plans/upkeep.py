@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from caselake.feeds import CALL_LOGS
-from caselake.functions.expressions import literal, named
+from caselake.functions.expressions import named
 from caselake.functions.times import week_of
 from caselake.models.fact import merge_complaints, read_complaints
 from caselake.operators.latest import collapse_by_max
@@ -18,7 +18,7 @@ from caselake.operators.merge import Merged, above_high_water
 from caselake.operators.skew import lookup
 from caselake.sources.literals import literal_rows
 from caselake.sources.tables import read_raw
-from caselake.storage.scratch import materialize
+from caselake.storage.scratch import materialize, materialized
 from caselake.storage.table import Notes, Table
 from caselake.storage.warehouse import Warehouse
 
@@ -45,21 +45,23 @@ def replay_weeks(fact: Table, complaints: DataFrame) -> Iterator[MergedWeek]:
 
     The fact's own high-water mark says where to begin, so a replay that was stopped is simply started again.
     Each week's figures are published together with its rows; see ``replayed_weeks``.
+
+    The complaints are read once and set aside by week. A merge reads its delta several times, and Spark skips no
+    Parquet row groups by a time without zone.
     """
     remaining = complaints.where("load_timestamp IS NOT NULL")
     size = 0
     if fact.exists():
         remaining = above_high_water(remaining, fact.read(), "load_timestamp")
         size = fact.read().count()
-    weeks = remaining.groupBy(*named(week_start=week_of("load_timestamp"))).agg(
-        *named(first_load="min(load_timestamp)", last_load="max(load_timestamp)", delta_rows="count(*)")
-    )
-    for week_start, first_load, last_load, delta_rows in sorted(weeks.collect()):
-        delta = complaints.where(f"load_timestamp BETWEEN {literal(first_load)} AND {literal(last_load)}")
-        merge_complaints(fact, delta, partial(_week_note, week_start, delta_rows, size, last_load))
-        merged = replayed_weeks(fact)[-1]
-        size = merged.fact_rows
-        yield merged
+    figures = named(week_start="date_from_unix_date(week)", last_load="max(load_timestamp)", delta_rows="count(*)")
+    with materialized(remaining.selectExpr("*", f"unix_date({week_of('load_timestamp')}) AS week"), "week") as by_week:
+        for week, week_start, last_load, delta_rows in sorted(by_week.groupBy("week").agg(*figures).collect()):
+            delta = by_week.where(f"week = {week}").drop("week")
+            merge_complaints(fact, delta, partial(_week_note, week_start, delta_rows, size, last_load))
+            merged = replayed_weeks(fact)[-1]
+            size = merged.fact_rows
+            yield merged
 
 
 def _week_note(week_start: date, delta_rows: int, earlier_size: int, mark: datetime, merged: Merged) -> Notes:

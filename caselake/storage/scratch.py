@@ -92,16 +92,21 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but only for the length of a block, so that a job that never ends leaves nothing."""
-    with workspace(rows.sparkSession) as store:
-        yield store(rows)
+def materialized(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for the length of a block, so that a job that never ends leaves nothing.
+
+    Args:
+        partition_by: A column whose values get files of their own, so that a filter on it reads only those.
+    """
+    with _shared_root(rows.sparkSession).staging() as folder:
+        yield _written(rows, folder / "rows", partition_by)
 
 
 def _result_folder(spark: SparkSession, label: str) -> Location:
     return (_temporary_folder.get() or _shared_root(spark)) / f"{label}-{uuid.uuid4().hex}"
 
 
-def _written(rows: DataFrame, folder: Location) -> DataFrame:
-    rows.write.parquet(folder.url)
+def _written(rows: DataFrame, folder: Location, partition_by: str | None = None) -> DataFrame:
+    writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
+    writer.parquet(folder.url)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.exact)

@@ -21,6 +21,8 @@ Notes = Mapping[str, str | int]
 # For a row that is read from a table: the name by which ``read`` and ``rewrite`` know its file.
 FILE_OF_ROW = "substring_index(_metadata.file_path, '/data/', -1)"
 
+ROWS_PER_FILE = 100_000
+
 _CLUSTER = "cluster"
 
 
@@ -48,14 +50,22 @@ class Table:
         cluster_by: A date or number. Every write puts its values into separate files, so that changes to recent rows
             keep touching only a few.
         sort_by: The order of the rows within a cluster's files, which lets a search for keys skip most pages.
+        rows_per_file: The most rows in one of a cluster's files, and so the most that a change to one row rewrites.
     """
 
-    def __init__(self, location: Location, cluster_by: str | None = None, sort_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        location: Location,
+        cluster_by: str | None = None,
+        sort_by: Sequence[str] = (),
+        rows_per_file: int = ROWS_PER_FILE,
+    ):
         self.spark = location.spark
         self.location = location
         self._data = location / "data"
         self._cluster_by = cluster_by
         self._sort_by = sort_by
+        self._rows_per_file = rows_per_file
         self._seen = _Version()
 
     def exists(self) -> bool:
@@ -132,8 +142,14 @@ class Table:
         version = self._current()
         return self._write(version, version.folders, _aligned(rows, version, widen), notes)
 
-    def rewrite(self, files: Collection[str], rows: DataFrame, notes: Notes | None = None) -> Table:
-        """Put ``rows`` in the place of the named files and keep all others."""
+    def rewrite(
+        self, files: Collection[str], rows: DataFrame, notes: Notes | None = None, carried: DataFrame | None = None
+    ) -> Table:
+        """Put ``rows`` in the place of the named files and keep all others.
+
+        Args:
+            carried: Rows of those files that stay as well. They are clustered already, so they are not shuffled.
+        """
         version, replaced = self._current(), set(files)
         thinned = {file.partition("/")[0] for file in replaced}
         kept, found = {}, set()
@@ -146,26 +162,32 @@ class Table:
                 kept[folder] = named
         if found != replaced:
             raise RuntimeError(f"another job has rewritten files of {self.location}")
-        return self._write(version, kept, _aligned(rows, version), notes)
+        return self._write(version, kept, _aligned(rows, version), notes, carried)
 
     def unused_files(self) -> list[str]:
         """URLs of data files that the current version does not need, for the store's retention rules."""
         written = {file for folder in self._data.names() for file in self._files_in(folder)}
         return [(self._data / file).url for file in sorted(written - self.files())]
 
-    def _write(self, base: _Version, kept: dict, rows: DataFrame, notes: Notes | None) -> Table:
+    def _write(
+        self, base: _Version, kept: dict, rows: DataFrame, notes: Notes | None, carried: DataFrame | None = None
+    ) -> Table:
         folder = uuid.uuid4().hex
-        self._writer(rows).parquet((self._data / folder).url)
+        self._writer(rows, carried).parquet((self._data / folder).url)
         all_notes = {**base.notes, **(notes or {})}
         self._publish(_Version(base.number + 1, rows.schema.jsonValue(), {**kept, folder: None}, all_notes))
         return self
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, carried: DataFrame | None) -> DataFrameWriter:
         """Spark divides large clusters among tasks and gives small ones a task to share."""
         if self._cluster_by is None:
-            return rows.write
-        clustered = rows.selectExpr("*", f"{self._cluster_by} AS {_CLUSTER}").hint("rebalance", _CLUSTER)
-        return clustered.sortWithinPartitions(_CLUSTER, *self._sort_by).write.partitionBy(_CLUSTER)
+            return (rows if carried is None else rows.unionByName(carried)).write
+        cluster = f"{self._cluster_by} AS {_CLUSTER}"
+        clustered = rows.selectExpr("*", cluster).hint("rebalance", _CLUSTER)
+        if carried is not None:
+            clustered = clustered.unionByName(carried.selectExpr("*", cluster))
+        ordered = clustered.sortWithinPartitions(_CLUSTER, *self._sort_by)
+        return ordered.write.partitionBy(_CLUSTER).option("maxRecordsPerFile", self._rows_per_file)
 
     def _files_in(self, folder: str) -> list[str]:
         names = (self._data / folder).names()

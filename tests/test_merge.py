@@ -4,7 +4,7 @@ from caselake.feeds import CALL_LOGS
 from caselake.models.fact import update_fact
 from caselake.models.staging import stage
 from caselake.operators.latest import collapse_by_max, latest_per_key
-from caselake.operators.merge import above_high_water, merge_into, upsert_latest
+from caselake.operators.merge import Merged, above_high_water, merge_into, upsert_latest
 from caselake.sources.literals import literal_rows
 from caselake.storage.table import Table
 from tests.builders import day, physical_plan, raw_rows, recording_writes
@@ -95,6 +95,29 @@ def test_merging_a_day_scans_the_keys_once_and_spares_other_days(spark, warehous
     assert "BroadcastHashJoin" in probe.partition("FileScan")[0].rpartition("Exchange hashpartitioning")[2]
 
 
+def test_a_change_rewrites_one_bounded_file_and_shuffles_none_of_its_other_rows(rows, folder):
+    stored = [("old", f"{number:02}", day(1)) for number in range(40)]
+    table = Table(folder, "date(at)", ["key"], rows_per_file=10).replace(rows(*stored))
+    before = table.files()
+    with recording_writes() as written:
+        written.set(plans := [])
+        merge_into(table, rows(("new", "00", day(2))), ["key"], "at")
+    assert len(before) == 4 and len(before - table.files()) == 1
+    assert_rows(table.read(), [("new", "00", day(2)), *stored[1:]])
+    last_branch = "".join(line for line in plans[-1].splitlines() if line.lstrip().startswith("+-"))
+    assert "LeftAnti" in last_branch and "Exchange hashpartitioning" not in last_branch
+
+
+def test_rows_that_pass_the_key_filter_by_chance_are_neither_lost_nor_doubled(rows, folder, no_broadcast):
+    stored = [("old", str(number), day(1)) for number in range(5000)] * 2
+    changes = [("new", str(number), day(2)) for number in range(0, 5000, 25)]
+    additions = [("added", f"{number}+", day(2)) for number in range(5000)] * 2
+    table, counts = Table(folder, "date(at)", ["key"]).replace(rows(*stored)), []
+    merge_into(table, rows(*changes, *additions), ["key"], "at", counts.append)
+    assert counts == [Merged(updated=400, inserted=10_000)]
+    assert_rows(table.read(), [*(row for row in stored if int(row[1]) % 25), *changes * 2, *additions])
+
+
 def test_an_older_row_never_replaces_a_newer_one(rows, folder):
     table = Table(folder)
     for batch in (rows(("new", "k", day(2))), rows(("old", "k", day(1)), ("late", "n", day(1)))):

@@ -16,7 +16,7 @@ from caselake.plans.bulk_load import as_raw
 from caselake.plans.transform import transform_warehouse
 from caselake.plans.upkeep import fact_backfill_by_week, raw_compaction, replay_weeks
 from caselake.sources.tables import read_table
-from tests.builders import raw_rows
+from tests.builders import raw_rows, recording_writes
 from tests.compare import assert_rows
 
 
@@ -46,6 +46,13 @@ def test_a_stopped_backfill_continues_from_the_facts_mark(spark, odd_tables, war
     assert_rows(stored, [(weeks[-1].fact_rows, weeks[-1].mark)])
 
 
+def test_a_backfill_reads_the_feeds_once_for_all_weeks(spark, odd_tables, warehouse):
+    with recording_writes() as written:
+        written.set(plans := [])
+        weeks = list(replay_weeks(warehouse.fact, read_complaints(spark, odd_tables)))
+    assert len(weeks) > 1 and sum("call_id" in plan for plan in plans) == 1
+
+
 def test_reports_use_the_stored_newest_states_only_while_those_are_fresh(spark, warehouse):
     root = warehouse.root.url
     for feed in COMPLAINT_FEEDS:
