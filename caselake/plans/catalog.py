@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caselake.feeds import FEEDS
 from caselake.functions.expressions import literal, quoted
 from caselake.models.staging import has_key, staged_columns, view_name
-from caselake.operators.stack import stack
-from caselake.quality.profiles import count_cells, text_cells
+from caselake.quality.profiles import count_columns
 from caselake.session import in_parallel
 from caselake.sources.literals import literal_rows
 from caselake.storage.warehouse import Warehouse
@@ -20,7 +19,7 @@ from caselake.storage.warehouse import Warehouse
 STAGING, ANALYTICS = "staging", "analytics"
 MARTS = ("dim_customers", "dim_agents", "fact_complaints")
 
-_COLUMNS = "schema_name string, model string, column_name string, column_no int, data_type string"
+_COLUMNS = "position int, schema_name string, model string, column_name string, column_no int, data_type string"
 
 
 def publish_catalog(warehouse: Warehouse, staging: str = STAGING, analytics: str = ANALYTICS) -> None:
@@ -45,11 +44,8 @@ def describe_catalog(spark: SparkSession, staging: str = STAGING, analytics: str
         for name, rows in models.items()
         for number, (column, kind) in enumerate(rows.dtypes, 1)
     ]
-    cells = stack(
-        rows.selectExpr(f"{literal(schema)} AS schema_name", f"{literal(model)} AS model", text_cells(rows.columns))
-        for (schema, model), rows in models.items()
-    )
-    return count_cells(literal_rows(reader, columns, _COLUMNS), cells, ["schema_name", "model"])
+    listed = literal_rows(reader, [(position, *column) for position, column in enumerate(columns)], _COLUMNS)
+    return count_columns(listed, list(models.values())).drop("position")
 
 
 def _tables_in(spark: SparkSession, schema: str) -> list:

@@ -1,5 +1,6 @@
 """What the raw tables look like: gaps, cardinality and the keys that dominate them."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from caselake.sources.literals import literal_rows
 from caselake.sources.tables import read_raw_tables
 from caselake.storage.warehouse import Warehouse
 
+# Values of these types are equal exactly if their texts are, so they need not be spelled out to be counted.
+_COUNTED_AS_STORED = ("int", "bigint", "date", "timestamp_ntz")
+
 
 def text_cells(columns: Sequence[str]) -> str:
     """SQL that turns a row into one row of ``column_name`` and ``value`` for each of the columns."""
@@ -26,8 +30,30 @@ def text_cells(columns: Sequence[str]) -> str:
 def count_cells(columns: DataFrame, cells: DataFrame, owner: Sequence[str]) -> DataFrame:
     """Add the exact ``n_rows``, ``n_null`` and ``n_distinct`` of its cells to each ``owner``'s ``column_name``."""
     keys = [*owner, "column_name"]
+    return _with_counts(columns, [cells], keys)
+
+
+def count_columns(columns: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:
+    """Like ``count_cells``, for whole tables. The ``position`` of ``columns`` counts from 0 through all their columns.
+
+    Each type is counted apart, so that a cell is no more than that number and its value as it is stored.
+    """
+    cells, first = defaultdict(list), 0
+    for rows in tables:
+        values = defaultdict(list)
+        for position, (name, kind) in enumerate(rows.dtypes, first):
+            kind = kind if kind in _COUNTED_AS_STORED else "string"
+            values[kind].append(f"CAST({quoted(name)} AS {kind}) AS `{position}`")
+        first += len(rows.columns)
+        for kind, selected in values.items():
+            unpivoted = rows.selectExpr(*selected).unpivot([], None, "position", "value")
+            cells[kind].append(unpivoted.selectExpr("int(position) AS position", "value"))
+    return _with_counts(columns, [stack(alike) for alike in cells.values()], ["position"])
+
+
+def _with_counts(columns: DataFrame, cells: Sequence[DataFrame], keys: list[str]) -> DataFrame:
     counts = {"n_rows": "sum(count)", "n_null": "sum(count) FILTER (WHERE value IS NULL)", "n_distinct": "count(value)"}
-    counted = cells.groupBy(*keys, "value").count().groupBy(*keys).agg(*named(**counts))
+    counted = stack(part.groupBy(*keys, "value").count().groupBy(*keys).agg(*named(**counts)) for part in cells)
     figures = [f"coalesce({name}, 0) AS {name}" for name in counts]
     return columns.join(counted, keys, "left").selectExpr(*columns.columns, *figures)
 
